@@ -67,8 +67,10 @@ def hot_pages(events: DataFrame, min_share: float = 0.0005, error: float = 0.000
         .agg(*aggregates(rows="count(*)", pages=f"approx_top_k_accumulate(page, {tracked})"))
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(pages, {tracked}), {listed})"
+    # Grouping by a constant gives no row for no input, where an ungrouped merge would fail.
     return (
-        partial.agg(*aggregates(titled_rows="sum(rows)", top=top))
+        partial.groupBy(F.lit("all"))
+        .agg(*aggregates(titled_rows="sum(rows)", top=top))
         .selectExpr("titled_rows", "inline(top) AS (page, approx_edits)")
         .where(f"approx_edits >= {min_share - error}D * titled_rows")
         .selectExpr(
