@@ -6,7 +6,16 @@ Decoded events have the same columns as the archive, so every analysis runs on e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions.json_shapes import AnyObject, Boolean, Integer, Object, Text, decode, parse
+from editpulse.functions.json_shapes import (
+    AnyObject,
+    Boolean,
+    Integer,
+    Object,
+    Text,
+    decode,
+    named_struct,
+    parse,
+)
 from editpulse.rules import ANONYMOUS_USER, UNKNOWN_SITE
 
 # The fields of an event on the wire.
@@ -37,7 +46,8 @@ _COLUMNS_FROM_WIRE = {
     "change_epoch": "decoded.timestamp",
     "page_length": "CAST(decoded.length AS struct<new_len: int, old_len: int>)",
     "edit_comment": "decoded.comment",
-    "meta": "decoded.meta",
+    "meta": "to_json(decoded.meta)",
+    "meta_object": "decoded.meta",
 }
 
 _WIRE_FROM_COLUMNS = {
@@ -51,7 +61,7 @@ _WIRE_FROM_COLUMNS = {
     "timestamp": "coalesce(change_epoch, 0)",
     "length": "CAST(page_length AS struct<new: int, old: int>)",
     "comment": "edit_comment",
-    "meta": "if(try_cast(_meta AS struct<>) IS NULL, NULL, _meta)",
+    "meta": "if(try_cast(meta_object AS struct<>) IS NULL, NULL, meta_object)",
     "lengthNew": "length_new",
     "lengthOld": "length_old",
 }
@@ -89,13 +99,10 @@ def events_of_records(records: DataFrame) -> DataFrame:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Add ``record_key``, the site, and ``record_value``, the event as JSON."""
-    members = ", ".join(f"'{name}', {sql}" for name, sql in _WIRE_FROM_COLUMNS.items())
-    value = to_wire_json(F.expr(f"named_struct({members})"))
-    return (
-        parse(events, "meta", "_meta")
-        .withColumns({"record_key": F.col("site"), "record_value": value})
-        .drop("_meta")
-    )
+    if "meta_object" not in events.columns:
+        events = parse(events, "meta", "meta_object")
+    value = to_wire_json(F.expr(named_struct(_WIRE_FROM_COLUMNS)))
+    return events.withColumns({"record_key": F.col("site"), "record_value": value})
 
 
 def to_wire_json(value: Column) -> Column:

@@ -1,13 +1,13 @@
-"""Strict, typed JSON decoding as Spark SQL expressions.
-
-``from_json`` cannot tell an object from a string that looks like one, and either rejects every
-quoted number or accepts any text. So text is parsed once into a VARIANT, whose values keep the
-kind they were written with, and a declared shape yields two expressions over it: whether the text
-is valid, and its typed value. Validity looks mostly at kinds, which is cheap; Catalyst then prunes
-the conversion of every field that a job does not read.
+"""Typed JSON decoding with exact rules, as Spark SQL expressions.
 
 The rules: unknown names are ignored, the last of a repeated name counts, any field may be absent
-or null, and whatever follows the first complete value is ignored.
+or null, and whatever follows the first complete value is ignored. Each shape below says what else
+may stand for it. Anything else makes the whole text invalid.
+
+``from_json`` is fast but does not follow these rules: it rejects quoted numbers, and reads an
+object in a text field as its text. So its result is used only where it is beyond doubt, which is
+nearly always. The other texts are parsed into a VARIANT, whose values keep the kind they were
+written with, and are checked and converted field by field.
 """
 
 from abc import ABC, abstractmethod
@@ -15,11 +15,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_unread')"""
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _ANY_NUMBER = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+# A bare number or keyword is complete whatever follows it, though the parser wants a separator.
+_BARE_VALUE = r"\A[ \t\r\n]*+(true|false|null|-?\d)"
+# How from_json renders an object, an array or a fraction that it finds in a text field.
+_RENDERED_VALUE = r'\A(\{["}]|\[.*\]\z|"-?Infinity|-?\d+\.\d+(E|\z))'
 
 
 @dataclass(frozen=True)
@@ -27,7 +33,7 @@ class Node:
     """A place in a parsed document.
 
     ``document`` is SQL for the VARIANT. ``spelled`` is SQL for the same document with its numbers
-    quoted; it is only evaluated for the rare number whose spelling matters.
+    quoted; it is only evaluated for a number whose spelling matters.
     """
 
     document: str
@@ -40,13 +46,10 @@ class Node:
     def cast(self, sql_type: str) -> str:
         return f"try_variant_get({self.document}, '{self.path}', '{sql_type}')"
 
-    @property
-    def kind(self) -> str:
-        return f"schema_of_variant({self.cast('variant')})"
-
-    @property
-    def is_fraction_or_huge(self) -> str:
-        return f"{self.kind} RLIKE '^(DECIMAL|DOUBLE)'"
+    def is_a(self, *kinds: str) -> str:
+        """SQL for whether the value is of one of the VARIANT types; an absent one is VOID."""
+        kind = f"coalesce(schema_of_variant({self.cast('variant')}), 'VOID')"
+        return f"{kind} RLIKE '^({'|'.join(kinds)})'"
 
     @property
     def spelling(self) -> str:
@@ -54,46 +57,48 @@ class Node:
 
 
 class Shape(ABC):
-    """What a JSON value must look like."""
+    """What a JSON value must look like. The methods return SQL."""
 
-    safe_kinds: tuple[str, ...] = ()
+    sql_type: str
 
     @abstractmethod
     def value(self, node: Node) -> str:
-        """SQL for the typed value; null where it is missing."""
+        """The typed value; null where it is missing."""
 
     def fits(self, node: Node) -> str:
-        """SQL for whether the value is present and has this shape."""
+        """Whether the value is present and has this shape."""
         return f"({self.value(node)}) IS NOT NULL"
 
-    def fits_or_is_missing(self, node: Node) -> str:
-        """SQL for whether the value is acceptable in a field."""
-        kinds = ", ".join(f"'{kind}'" for kind in ("VOID", *self.safe_kinds))
-        return f"(coalesce({node.kind}, 'VOID') IN ({kinds}) OR {self.fits(node)})"
+    def doubts(self, value: str) -> list[str]:
+        """The conditions under which what ``from_json`` read as ``value`` may break the rules."""
+        return []
 
 
 class Text(Shape):
     """A string. A number or boolean stands for its own spelling."""
 
-    safe_kinds = ("STRING", "BIGINT", "BOOLEAN")
+    sql_type = "string"
 
     def value(self, node: Node) -> str:
         return f"""CASE
-            WHEN {node.kind} IN ('STRING', 'BIGINT', 'BOOLEAN') THEN {node.cast("string")}
-            WHEN {node.is_fraction_or_huge} THEN {node.spelling} END"""
+            WHEN {node.is_a("STRING", "BIGINT", "BOOLEAN")} THEN {node.cast("string")}
+            WHEN {node.is_a("DECIMAL", "DOUBLE")} THEN {node.spelling} END"""
+
+    def doubts(self, value: str) -> list[str]:
+        return [f"{value} RLIKE r'(?s){_RENDERED_VALUE}'"]
 
 
 class Boolean(Shape):
     """A boolean, the same in quotes, or an integer of which only 0 is false."""
 
-    safe_kinds = ("BOOLEAN", "BIGINT")
+    sql_type = "boolean"
 
     def value(self, node: Node) -> str:
         return f"""CASE
-            WHEN {node.kind} IN ('BOOLEAN', 'BIGINT') THEN {node.cast("boolean")}
-            WHEN {node.cast("string")} IN ('true', 'false') THEN {node.cast("boolean")}
-            WHEN {node.is_fraction_or_huge}
-                THEN if({node.spelling} RLIKE r'{_WHOLE_NUMBER}', true, NULL) END"""
+            WHEN {node.is_a("BIGINT")} OR {node.cast("string")} IN ('true', 'false')
+                THEN {node.cast("boolean")}
+            WHEN {node.is_a("DECIMAL", "DOUBLE")} AND {node.spelling} RLIKE r'{_WHOLE_NUMBER}'
+                THEN true END"""
 
 
 @dataclass(frozen=True)
@@ -102,77 +107,92 @@ class Integer(Shape):
 
     sql_type: str = "bigint"
 
-    @property
-    def safe_kinds(self) -> tuple[str, ...]:
-        return ("BIGINT",) if self.sql_type == "bigint" else ()
-
     def value(self, node: Node) -> str:
         return f"""CASE
-            WHEN {node.kind} = 'BIGINT' OR {node.is_fraction_or_huge}
-                OR {node.cast("string")} RLIKE r'{_WHOLE_NUMBER}'
+            WHEN {node.is_a("DECIMAL", "DOUBLE")} OR {node.cast("string")} RLIKE r'{_WHOLE_NUMBER}'
             THEN {node.cast(self.sql_type)} END"""
 
 
-class EpochMillis(Shape):
+class EpochMillis(Integer):
     """An integer of epoch milliseconds within the years 1 to 9999."""
 
-    def value(self, node: Node) -> str:
-        return Integer().value(node)
+    _IN_RANGE = "BETWEEN -62135596800000 AND 253402300799999"
 
     def fits(self, node: Node) -> str:
-        return f"(({self.value(node)}) BETWEEN -62135596800000 AND 253402300799999) IS TRUE"
+        return f"(({self.value(node)}) {self._IN_RANGE}) IS TRUE"
+
+    def doubts(self, value: str) -> list[str]:
+        return [f"{value} NOT {self._IN_RANGE}"]
 
 
 class Double(Shape):
     """A finite number, with or without quotes."""
 
-    safe_kinds = ("BIGINT",)
+    sql_type = "double"
 
     def value(self, node: Node) -> str:
-        return f"""CASE
-            WHEN {node.is_fraction_or_huge} OR {node.cast("string")} RLIKE r'{_ANY_NUMBER}'
-            THEN {node.cast("double")} END"""
+        return f"if({node.cast('string')} RLIKE r'{_ANY_NUMBER}', {node.cast('double')}, NULL)"
 
     def fits(self, node: Node) -> str:
-        finite = f"abs({self.value(node)}) < double('Infinity')"
-        return f"({node.kind} LIKE 'DECIMAL%' OR {finite}) IS TRUE"
+        return f"(abs({self.value(node)}) < double('Infinity')) IS TRUE"
+
+    def doubts(self, value: str) -> list[str]:
+        return [f"abs({value}) >= double('Infinity')"]
 
 
 class AnyObject(Shape):
-    """An object with any content, kept as JSON text."""
+    """An object with any content."""
 
-    def value(self, node: Node) -> str:
-        return f"if({self.fits(node)}, to_json({node.cast('variant')}), NULL)"
+    sql_type = "variant"
 
-    def fits(self, node: Node) -> str:
-        return f"{node.cast('struct<>')} IS NOT NULL"
+    def value(self, node: Node) -> str:
+        return f"if({node.is_a('OBJECT')}, {node.cast('variant')}, NULL)"
 
-    def fits_or_is_missing(self, node: Node) -> str:
-        return f"({self.fits(node)} OR coalesce({node.kind}, 'VOID') = 'VOID')"
+    def doubts(self, value: str) -> list[str]:
+        is_object = f"try_cast({value} AS struct<>) IS NOT NULL"
+        return [f"NOT ({value} IS NULL OR {is_object})"]
 
 
 @dataclass(frozen=True)
-class Object(AnyObject):
+class Object(Shape):
     """An object with known fields, decoded to a struct."""
 
     fields: Mapping[str, Shape]
 
+    @property
+    def members(self) -> str:
+        return ", ".join(f"`{name}`: {shape.sql_type}" for name, shape in self.fields.items())
+
+    @property
+    def sql_type(self) -> str:
+        return f"struct<{self.members}>"
+
     def value(self, node: Node) -> str:
-        members = ", ".join(
-            f"'{name}', {shape.value(node.field(name))}" for name, shape in self.fields.items()
-        )
-        return f"if({super().fits(node)}, named_struct({members}), NULL)"
+        values = {name: shape.value(node.field(name)) for name, shape in self.fields.items()}
+        return f"if({node.cast('struct<>')} IS NULL, NULL, {named_struct(values)})"
 
     def fits(self, node: Node) -> str:
-        checks = [shape.fits_or_is_missing(node.field(name)) for name, shape in self.fields.items()]
-        return "(" + " AND ".join([super().fits(node), *checks]) + ")"
+        checks = [
+            f"({node.field(name).is_a('VOID')} OR {shape.fits(node.field(name))})"
+            for name, shape in self.fields.items()
+        ]
+        return f"({node.cast('struct<>')} IS NOT NULL AND {' AND '.join(checks)})"
+
+    def doubts(self, value: str) -> list[str]:
+        return [
+            doubt for name, shape in self.fields.items() for doubt in shape.doubts(f"{value}.{name}")
+        ]
 
 
 @dataclass(frozen=True)
 class Array(Shape):
-    """An array in which every entry has one shape."""
+    """An array in which every entry is an object of one shape."""
 
-    entry: Shape
+    entry: Object
+
+    @property
+    def sql_type(self) -> str:
+        return f"array<{self.entry.sql_type}>"
 
     def value(self, node: Node) -> str:
         return self._each(node, self.entry.value(self._entry(node)))
@@ -181,56 +201,92 @@ class Array(Shape):
         checks = self._each(node, self.entry.fits(self._entry(node)))
         return f"array_contains({checks}, false) IS FALSE"
 
+    def doubts(self, value: str) -> list[str]:
+        doubtful = " OR ".join(["_entry IS NULL", *self.entry.doubts("_entry")])
+        return [f"{value} IS NULL", f"exists({value}, _entry -> {doubtful})"]
+
     @staticmethod
     def _entry(node: Node) -> Node:
-        return Node("entry", f"variant_get({node.spelled}, '{node.path}', 'array<variant>')[place]")
+        spelled = f"variant_get({node.spelled}, '{node.path}', 'array<variant>')[_place]"
+        return Node("_entry", spelled)
 
     @staticmethod
     def _each(node: Node, body: str) -> str:
-        return f"transform({node.cast('array<variant>')}, (entry, place) -> {body})"
+        return f"transform({node.cast('array<variant>')}, (_entry, _place) -> {body})"
 
 
-def parse(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add column ``text`` parsed as a VARIANT, which is null where the text is not well-formed.
+def named_struct(members: Mapping[str, str]) -> str:
+    """SQL for a struct of the named SQL expressions."""
+    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in members.items()) + ")"
 
-    Switches on the session's ``spark.sql.variant.allowDuplicateKeys``. The one-element generator
-    keeps the optimizer from copying the parse into each filter and field that uses its result.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.selectExpr("*", f"explode(array(try_parse_json(`{text}`))) AS `{into}`")
 
-
-def decode(rows: DataFrame, text: str, shape: Shape) -> DataFrame:
-    """Add ``well_formed``, ``valid`` and ``decoded``, which is meaningful only where valid."""
-    root = _root(text)
-    return _with_decoded(rows, text, shape.fits(root), shape.value(root))
+def parse(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """Add column ``text`` parsed as a VARIANT, which is null where the text cannot be parsed."""
+    return _with_fields_of(rows, named_struct({into: f"try_parse_json(`{text}`)"}))
 
 
-def decode_by(rows: DataFrame, text: str, selector: str, shapes: Mapping[str, Shape]) -> DataFrame:
-    """Like :func:`decode`, where column ``selector`` names each row's shape.
+def well_formed(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose column ``text`` starts with a complete JSON value of any shape."""
+    readable = f"_document IS NOT NULL OR `{text}` RLIKE r'{_BARE_VALUE}'"
+    return parse(rows, text, "_document").where(readable).drop("_document")
 
-    ``decoded`` has one field per shape, null for all but the row's own. A row that names no known
-    shape is invalid.
-    """
-    root = _root(text)
-    cases = " ".join(f"WHEN '{name}' THEN {shape.fits(root)}" for name, shape in shapes.items())
-    members = ", ".join(
-        f"'{name}', if(`{selector}` = '{name}', {shape.value(root)}, NULL)"
-        for name, shape in shapes.items()
-    )
-    valid = f"CASE `{selector}` {cases} ELSE false END"
-    return _with_decoded(rows, text, valid, f"named_struct({members})")
 
+def decode(rows: DataFrame, text: str, shape: Object | Array) -> DataFrame:
+    """Add ``well_formed``, ``valid`` and ``decoded``, which is null unless the text is valid."""
+    decoded = _with_fields_of(rows, _decoding(f"`{text}`", shape))
+    return decoded.selectExpr("*", "decoded IS NOT NULL AS valid")
 
-def _root(text: str) -> Node:
-    quoted = f"regexp_replace(`{text}`, r'{_STRING_OR_NUMBER}', '\"$1$2\"')"
-    return Node("_document", f"try_parse_json({quoted})")
 
+def decode_by(
+    rows: DataFrame, text: str, selector: str, shapes: Mapping[str, Object | Array]
+) -> DataFrame:
+    """Add ``valid`` and a column per shape, where column ``selector`` names each row's shape.
 
-def _with_decoded(rows: DataFrame, text: str, valid: str, decoded: str) -> DataFrame:
-    columns = {"well_formed": "_document IS NOT NULL", "valid": valid, "decoded": decoded}
-    return (
-        parse(rows, text, "_document")
-        .withColumns({name: F.expr(sql) for name, sql in columns.items()})
-        .drop("_document")
-    )
+    Only the row's own shape is decoded. A row that names no known shape is invalid.
+    """
+    columns = {
+        name: f"if(`{selector}` = '{name}', {_decoding(f'`{text}`', shape)}.decoded, NULL)"
+        for name, shape in shapes.items()
+    }
+    valid = " OR ".join(f"`{name}` IS NOT NULL" for name in shapes)
+    return _with_fields_of(rows, named_struct(columns)).selectExpr("*", f"{valid} AS valid")
+
+
+def _decoding(text: str, shape: Object | Array) -> str:
+    """SQL for a struct of ``well_formed`` and ``decoded``."""
+    if isinstance(shape, Object):
+        source, members, doubts = text, shape.members, shape.doubts("_read")
+        read = named_struct({name: f"_read.{name}" for name in shape.fields})
+    else:
+        # from_json reports errors only for objects, so a list is wrapped in one. A comma after the
+        # list could add members to the wrapper.
+        source, members = f"""concat('{{"list":', {text}, '}}')""", f"list: {shape.sql_type}"
+        read = "_read.list"
+        doubts = [rf"{text} RLIKE r'\]\s*,'", *shape.doubts(read)]
+    quoted = f"regexp_replace({text}, r'{_STRING_OR_NUMBER}', '\"$1$2\"')"
+    root = Node("_document", f"try_parse_json({quoted})")
+    checked = {
+        "well_formed": f"_document IS NOT NULL OR ({text} RLIKE r'{_BARE_VALUE}') IS TRUE",
+        "decoded": f"if({shape.fits(root)}, {shape.value(root)}, NULL)",
+    }
+    choice = f"""if(
+        {" OR ".join(["_read IS NULL", "_read._unread IS NOT NULL", *doubts])},
+        {_let("_document", f"try_parse_json({text})", named_struct(checked))},
+        {named_struct({"well_formed": "true", "decoded": read})})"""
+    schema = f"struct<{members}, _unread: string>"
+    return _let("_read", f"from_json({source}, '{schema}', {_STRICT})", choice)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, as ``name`` within ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _with_fields_of(rows: DataFrame, struct: str) -> DataFrame:
+    """Add a struct's fields through a generator, so that no later filter evaluates it again.
+
+    Also switches on the session's ``spark.sql.variant.allowDuplicateKeys``, which has no
+    counterpart per expression.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.selectExpr("*", f"inline(array({struct}))")

@@ -19,6 +19,7 @@ from editpulse.functions.json_shapes import (
     Text,
     decode,
     decode_by,
+    named_struct,
 )
 from editpulse.rules import ALERTS, BOT_RATIO, DESTINATION_PREFIX, STATS, TOP_WIKIS, Windowing
 
@@ -101,7 +102,7 @@ def with_delivery(messages: DataFrame) -> DataFrame:
     fields in their proper types, and ``edits`` is the number of edits it speaks of.
     """
     filled = {
-        channel: f"if(channel = '{channel}', {_filled(shape, f'decoded.`{channel}`')}, NULL)"
+        channel: f"if(`{channel}` IS NULL, NULL, {_filled(shape, f'`{channel}`')})"
         for channel, shape in SHAPES.items()
     }
     payloads = [to_wire_json(F.col(f"`{channel}`")) for channel in SHAPES]
@@ -116,7 +117,7 @@ def with_delivery(messages: DataFrame) -> DataFrame:
                 "edits": F.coalesce(*edits),
             }
         )
-        .drop("decoded", *SHAPES)
+        .drop(*SHAPES)
     )
 
 
@@ -125,11 +126,11 @@ def result_json(channel: str) -> Column:
     shape = SHAPES[channel]
     if isinstance(shape, Array):
         return to_wire_json(F.col("entries"))
-    members = []
-    for name, field in shape.fields.items():
-        value = f"unix_millis({_snake(name)})" if isinstance(field, EpochMillis) else _snake(name)
-        members.append(f"'{name}', {value}")
-    return to_wire_json(F.expr(f"named_struct({', '.join(members)})"))
+    members = {
+        name: f"unix_millis({_snake(name)})" if isinstance(field, EpochMillis) else _snake(name)
+        for name, field in shape.fields.items()
+    }
+    return to_wire_json(F.expr(named_struct(members)))
 
 
 def as_messages(
@@ -175,5 +176,4 @@ def _filled_fields(shape: Object, value: str) -> dict[str, str]:
 def _filled(shape: Object | Array, value: str) -> str:
     if isinstance(shape, Array):
         return f"transform({value}, item -> {_filled(shape.entry, 'item')})"
-    members = ", ".join(f"'{name}', {sql}" for name, sql in _filled_fields(shape, value).items())
-    return f"named_struct({members})"
+    return named_struct(_filled_fields(shape, value))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from editpulse.session import shuffle_partitions
 
-_MIN_BLOCKS = 16
+_MIN_BLOCKS = 64
 _MAX_BLOCKS = 4096
 _CUT_SAMPLE = 0.02
 

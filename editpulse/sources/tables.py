@@ -54,16 +54,15 @@ class Table:
         self._schema_when_new = schema
         self.path = str(path).rstrip("/")
         self._files = Files(spark)
-        self._superseded: set[str] = set()
-        listings = [name for name in self._files.names(f"{self.path}/versions") if name[0].isdigit()]
-        if listings:
-            self._listing = json.loads(self._files.read_text(f"{self.path}/versions/{listings[-1]}"))
+        if version := self._latest_version():
+            self._listing = json.loads(self._files.read_text(f"{self.path}/{_listing_name(version)}"))
         else:
             self._listing = {
                 "version": 0,
                 "partitioning": partitioning,
                 "schema": None,
                 "folders": {},
+                "replaced": [],
                 "batch_id": -1,
                 "notes": {},
             }
@@ -147,24 +146,25 @@ class Table:
             "version": before["version"] + 1,
             "schema": self._widened_schema(rows),
             "folders": {folder: held for folder, held in folders.items() if held},
+            "replaced": [
+                *self._part_names(parts),
+                *(f"data/{folder}" for folder, held in folders.items() if not held),
+                _listing_name(before["version"]),
+            ],
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
             "notes": {**before["notes"], **notes},
         }
-        self._files.create_text(self._listing_path(after["version"]), json.dumps(after))
+        if self._latest_version() != before["version"]:
+            raise FileExistsError(f"another writer has changed the table at {self.path}")
         # Files stay for one more change after they were replaced, for readers that are under way.
         self.vacuum()
-        self._superseded = {
-            self._listing_path(before["version"]),
-            *self._paths(parts),
-            *(f"{self.path}/data/{folder}" for folder, held in folders.items() if not held),
-        }
+        self._files.create_text(f"{self.path}/{_listing_name(after['version'])}", json.dumps(after))
         self._listing = after
 
     def vacuum(self) -> None:
-        """Delete the replaced files now. Only files that this process wrote are ever deleted."""
-        for path in sorted(self._superseded, reverse=True):
-            self._files.discard(path)
-        self._superseded = set()
+        """Delete the files that the last change replaced, if this process wrote them."""
+        for name in self._listing["replaced"]:
+            self._files.discard(f"{self.path}/{name}")
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs left and the table no longer reads, for an operator to purge."""
@@ -191,13 +191,21 @@ class Table:
     def _part(self) -> Column:
         return F.expr(self._listing["partitioning"])
 
-    def _paths(self, parts: Collection[int] | None) -> list[str]:
+    def _part_names(self, parts: Collection[int] | None) -> list[str]:
         return [
-            f"{self.path}/data/{folder}/part={part}"
+            f"data/{folder}/part={part}"
             for folder, held in self._listing["folders"].items()
             for part in held
             if parts is None or part in parts
         ]
 
-    def _listing_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:012d}.json"
+    def _paths(self, parts: Collection[int] | None) -> list[str]:
+        return [f"{self.path}/{name}" for name in self._part_names(parts)]
+
+    def _latest_version(self) -> int:
+        names = self._files.names(f"{self.path}/versions")
+        return max((int(name.removesuffix(".json")) for name in names if name[0] != "_"), default=0)
+
+
+def _listing_name(version: int) -> str:
+    return f"versions/{version:012d}.json"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.functions.json_shapes import parse
+from editpulse.functions.json_shapes import well_formed
 from editpulse.operators.lateness import is_late, with_stream_time
 from editpulse.operators.throttle import throttle
 from editpulse.rules import ALERTS, FEED_GAP, WINDOWS, Windowing
@@ -28,8 +28,7 @@ def start_live_feed(
         last_passed = advanced_clock(gate.read(), "record_time") if gate.parts else None
         passed = throttle(batch, "record_time", ["partition_no", "record_offset"], gap, last_passed)
         with cached(passed):
-            readable = parse(passed, "record_value", "document").where("document IS NOT NULL")
-            output.publish(readable.drop("document"), batch_id)
+            output.publish(well_formed(passed, "record_value"), batch_id)
             times = with_carried(passed.select("record_time"), gate)
             gate.overwrite(times.selectExpr("max(record_time) AS record_time"), batch_id)
 

@@ -36,7 +36,7 @@ log = logging.getLogger(__name__)
 DELIVERY_SCHEMA = """
     message_id bigint, deployment_id bigint, destination string, record_time timestamp,
     payload string, edits bigint"""
-SKIPPED_SCHEMA = f"{SCHEMAS['result_records']}, well_formed boolean"
+SKIPPED_SCHEMA = SCHEMAS["result_records"]
 LATEST_SCHEMA = f"{SCHEMAS['latest_cache']}, message_id bigint"
 
 
