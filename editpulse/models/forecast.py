@@ -2,7 +2,8 @@
 
 The trailing mean is thrown off for five windows by every burst. This linear model sees recent
 counts with bursts capped, slower averages, and the final moments of the last window, and learns
-from all sites together how far to trust each.
+from all sites together how far to trust each. A burst that is still going on enters by its square
+root, because bursts are short and extrapolating a large one overshoots.
 """
 
 from datetime import datetime, timedelta
@@ -20,7 +21,8 @@ from editpulse.sources.scratch import materialize
 WINDOW = 5 * MINUTE
 TRAILING_WINDOWS = 5
 
-_FEATURES = ("level", "last_hour", "recent", "last", "closing", "closing_burst")
+_FEATURES = ("uncapped_level", "level", "last_hour", "recent", "last", "closing", "closing_burst")
+_LEVEL_WINDOWS = 72
 _IN_TURN = "PARTITION BY site ORDER BY step"
 
 
@@ -34,10 +36,11 @@ def site_windows(
     """
     size = micros(WINDOW)
     offset = f"(unix_micros(event_time) - {to_micros(split)}L)"
+    in_last_fifth = f"pmod({offset}, {size}) >= {size * 4 // 5}"
     counts = materialize(
         events.where(F.col("event_time") < instant(split + horizon * WINDOW))
         .groupBy("site", F.expr(f"({offset} - pmod({offset}, {size})) div {size} AS step"))
-        .agg(*aggregates(edits="count(*)", at_end=f"count_if(pmod({offset}, {size}) >= 0.8 * {size})"))
+        .agg(*aggregates(edits="count(*)", end_rate=f"5 * count_if({in_last_fifth})"))
     )
     first_step = counts.selectExpr("coalesce(min(step), 0)").first()[0]
     first_step = min(max(first_step, -(history // WINDOW)), -TRAILING_WINDOWS)
@@ -48,25 +51,25 @@ def site_windows(
         .selectExpr("site", f"explode(sequence({first_step}L, {horizon - 1}L)) AS step")
     )
     lags = ", ".join(f"lag(edits, {n}, 0) OVER ({_IN_TURN})" for n in (1, 2, 3))
+    usual = f"greatest(sort_array(array({lags}))[1], {_mean_before('edits', _LEVEL_WINDOWS)})"
     return (
         grid.join(counts, ["site", "step"], "left")
-        .fillna(0, ["edits", "at_end"])
-        .selectExpr(
-            "*", f"2 * greatest(sort_array(array({lags}))[1], {_mean_before('edits', 72)}) + 5 AS cap"
-        )
-        .selectExpr("*", "least(edits, cap) AS calm", "least(5 * at_end, cap) AS calm_end")
+        .fillna(0, ["edits", "end_rate"])
+        .selectExpr("*", f"2 * {usual} + 5 AS cap")
+        .selectExpr("*", "least(edits, cap) AS calm", "least(end_rate, cap) AS calm_end")
         .selectExpr(
             "site",
             "step",
             f"timestamp_micros({to_micros(split)}L + step * {size}) AS window_start",
             "edits",
             f"{_mean_before('edits', TRAILING_WINDOWS)} AS trailing_mean",
-            f"{_mean_before('calm', 72)} AS level",
+            f"{_mean_before('edits', _LEVEL_WINDOWS)} AS uncapped_level",
+            f"{_mean_before('calm', _LEVEL_WINDOWS)} AS level",
             f"{_mean_before('calm', 12)} AS last_hour",
             f"{_mean_before('calm', 3)} AS recent",
             f"{_mean_before('calm', 1)} AS last",
             f"{_mean_before('calm_end', 1)} AS closing",
-            f"{_mean_before('5 * at_end - calm_end', 1)} AS closing_burst",
+            f"{_mean_before('sqrt(end_rate - calm_end)', 1)} AS closing_burst",
         )
     )
 
@@ -78,7 +81,7 @@ def train(windows: DataFrame, folder: str) -> None:
     prior = windows.sparkSession.sql("SELECT explode(array(0D, 1D)) AS edits").selectExpr("*", *steady)
     examples = windows.select("edits", *_FEATURES).unionByName(prior)
     # The variance of a count grows with its level, so busy sites get less weight per window.
-    weighted = _with_features(examples).selectExpr("*", "1 / (1 + level + closing_burst) AS weight")
+    weighted = _with_features(examples).selectExpr("*", "1 / (1 + level) AS weight")
     learner = LinearRegression(
         labelCol="edits", weightCol="weight", solver="normal", fitIntercept=False, regParam=0.001
     )
