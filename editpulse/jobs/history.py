@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.results import results_of
 from editpulse.functions.times import DAY, instant
 from editpulse.operators.history import hourly_stats, sample_and_hold
-from editpulse.operators.ordered import Ordering, running_count, with_running
+from editpulse.operators.ordered import in_blocks, running_count, with_running
 from editpulse.operators.ranking import newest
 from editpulse.rules import BOT_RATIO, HISTORY_RETENTION, SNAPSHOT_INTERVALS, STATS
 from editpulse.session import cached, shuffle_partitions
@@ -49,9 +49,10 @@ def record_snapshots(
     hours = range(time_part(since), time_part(until) + 1)
     missing = due.join(history.read(hours), SNAPSHOT_KEY, "left_anti")
     # Ids only have to be distinct, so any division into blocks will do.
-    anywhere = F.pmod(F.xxhash64(*SNAPSHOT_KEY), 4 * shuffle_partitions(history.spark))
+    block = F.pmod(F.xxhash64(*SNAPSHOT_KEY), 4 * shuffle_partitions(history.spark))
+    ordering = in_blocks([], SNAPSHOT_KEY, block)
     with cached(missing):
-        numbered = with_running(missing, Ordering([], SNAPSHOT_KEY, anywhere), number=running_count())
+        numbered = with_running(missing, ordering, number=running_count())
         history.append(
             numbered.selectExpr(
                 f"{last_id}L + number AS snapshot_id",

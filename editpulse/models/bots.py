@@ -18,20 +18,18 @@ from editpulse.models.reports import write_report
 from editpulse.session import cached
 from editpulse.sources.scratch import materialize
 
-_FEATURES = 1 << 17
+_FEATURES = 1 << 15
 _SCORE_BINS = 10_000
 
-# Names are split where case or script changes, and numbers in comments are dropped.
+# The capitalized words of a name and the words of a comment are tokens as they stand.
 _TOKENS = r"""concat(
     array(
         concat('user ', editor),
         concat('site ', site),
         concat('type ', coalesce(change_type, '')),
-        concat('size ', ceil(log2(edit_size + 1))),
-        concat('form ', regexp_replace(regexp_replace(editor, r'\p{L}+', 'a'), r'\d+', '0')),
-        concat('note ', ceil(log2(coalesce(length(edit_comment), 0) + 1)))),
+        concat('size ', ceil(log2(edit_size + 1)))),
     regexp_extract_all(editor, r'\p{Lu}\p{Ll}+', 0),
-    regexp_extract_all(lower(coalesce(edit_comment, '')), r'\p{L}+|[^\p{L}\s\d]+', 0))"""
+    split(coalesce(edit_comment, ''), ' '))"""
 
 
 def train(events: DataFrame, folder: str, iterations: int = 15) -> None:

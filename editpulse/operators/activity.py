@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.measures import aggregates, percentage
 from editpulse.functions.times import DAY, HOUR, MINUTE, floor_time, micros
 from editpulse.operators.metrics import edit_stats, site_counts
-from editpulse.operators.ordered import Ordering, previous, running_sum, with_running
+from editpulse.operators.ordered import in_blocks, previous, running_sum, with_running
 from editpulse.operators.ranking import top_n
 from editpulse.operators.spikes import with_severity
 from editpulse.rules import BOT_RATIO, CRITICAL, TOP_SITES, WARNING, WINDOWS
@@ -86,7 +86,7 @@ def rolling_unique_users(events: DataFrame, spans: Sequence[int] = (5, 60)) -> D
         .groupBy(F.timestamp_micros("minute").alias("window_start"))
         .agg(*aggregates(users_1m="count_if(leaves = 0)", **changes))
     )
-    ordering = Ordering([], ["window_start"], floor_time("window_start", DAY))
+    ordering = in_blocks([], ["window_start"], floor_time("window_start", DAY))
     totals = {name: running_sum(F.col(name)) for name in changes}
     return with_running(minutes, ordering, **totals).where("users_1m > 0")
 
@@ -98,7 +98,7 @@ def top_site_movers(counts: DataFrame, n: int = TOP_SITES) -> DataFrame:
         .groupBy("window_start")
         .agg(*aggregates(sites="sort_array(collect_list(struct(rank_no, site))).site"))
     )
-    ordering = Ordering([], ["window_start"], floor_time("window_start", DAY))
+    ordering = in_blocks([], ["window_start"], floor_time("window_start", DAY))
     movement = """CASE
         WHEN previous_rank IS NULL THEN 'entered'
         WHEN rank_no IS NULL THEN 'left'

@@ -15,8 +15,8 @@ from editpulse.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, mic
 from editpulse.operators.history import MESSAGE_ORDER
 from editpulse.operators.lateness import with_stream_time
 from editpulse.operators.ordered import (
-    Ordering,
     balanced,
+    in_blocks,
     previous,
     running_count,
     running_sum,
@@ -76,7 +76,7 @@ def outages(events: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
     slots = events.groupBy(floor_time("event_time", longer_than).alias("slot")).agg(
         *aggregates(gap_end="min(event_time)", last_at="max(event_time)")
     )
-    ordering = Ordering([], ["slot"], floor_time("slot", DAY))
+    ordering = in_blocks([], ["slot"], floor_time("slot", DAY))
     length = micros_between("gap_start", "gap_end")
     minutes_apart = micros_between(floor_time("gap_start", MINUTE), floor_time("gap_end", MINUTE))
     return (
@@ -119,7 +119,7 @@ def publish_lag(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Da
             other_minute="sum(moved)",
         )
     )
-    ordering = Ordering(["site"], ["lag"], F.shiftright("lag", 20))
+    ordering = in_blocks(["site"], ["lag"], F.shiftright("lag", 20))
     cumulative = with_running(
         histogram.where("lag IS NOT NULL"), ordering, reached=running_sum(F.col("rows"))
     )

@@ -3,19 +3,76 @@
 Such a consumer's clock, its stream time, is the greatest event time it has seen. It drops an event
 whose window has closed by that clock. Spark's watermark moves only between micro-batches and so
 keeps more; these operators apply the strict rule, to audit it and to tune the grace.
+
+Telling whether an event is late does not take its stream time. It is enough to know which arrival
+closed its window, and that is one row per window, so the events need not be sorted or shuffled.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates, percentage
-from editpulse.functions.times import DAY, MINUTE, SECOND, floor_time, micros, shift
-from editpulse.operators.metrics import edit_stats
-from editpulse.operators.ordered import Ordering, Running, balanced, running_max, with_running
+from editpulse.functions.times import DAY, MICROSECOND, MINUTE, SECOND, floor_time, micros
+from editpulse.operators.ordered import balanced, in_blocks, running_max, running_min, with_running
 from editpulse.operators.spikes import spikes
 from editpulse.rules import ALERTS, SPIKE_RULE, STATS, WINDOWS, SpikeRule, Windowing
+from editpulse.sources.scratch import materialize
+
+
+def closings(
+    rows: DataFrame,
+    windowings: Sequence[Windowing],
+    keys: Sequence[str] = (),
+    arrival: str = "seq",
+    time: str = "event_time",
+) -> DataFrame:
+    """For each closed window that holds rows, ``closed_by``: the first ``arrival`` to close it.
+
+    Every key has its own clock. ``size_micros`` and ``grace_micros`` tell the windowings apart.
+    """
+    rules = [(micros(windowing.size), micros(windowing.grace)) for windowing in windowings]
+    # Rows within one slot of this length lie in the same windows and close the same windows.
+    slot = floor_time(time, math.gcd(*(span for rule in rules for span in rule)) * MICROSECOND)
+    clock = [*keys, "size_micros", "grace_micros"]
+    listed = ", ".join(f"({size}L, {grace}L)" for size, grace in rules)
+    windows = (
+        rows.groupBy(*keys, F.unix_micros(slot).alias("slot"))
+        .agg(F.min(arrival).alias("arrival"))
+        .selectExpr("*", f"inline(array({listed})) AS (size_micros, grace_micros)")
+        .selectExpr(
+            *clock,
+            "stack(2, slot, NULL, slot - size_micros - grace_micros, arrival) AS (time, closer)",
+        )
+        .groupBy(*clock, F.expr("pmod(time, size_micros) - time AS age"))
+        .agg(*aggregates(closer="min(closer)", holds_rows="bool_or(closer IS NULL)"))
+    )
+    # Whatever closes a window closes all earlier ones too.
+    backwards = in_blocks(clock, ["age"], F.expr(f"age div {micros(DAY)}"))
+    return materialize(
+        with_running(windows, backwards, closed_by=running_min("closer"))
+        .where("holds_rows AND closed_by IS NOT NULL")
+        .selectExpr(*clock, "timestamp_micros(-age) AS window_start", "closed_by")
+    )
+
+
+def with_lateness(
+    rows: DataFrame,
+    windowing: Windowing,
+    keys: Sequence[str] = (),
+    arrival: str = "seq",
+    time: str = "event_time",
+) -> DataFrame:
+    """Add ``window_start``, ``closed_by``, which is null while the window is open, and ``late``."""
+    window = [*keys, "window_start"]
+    closed = closings(rows, [windowing], keys, arrival, time).select(*window, "closed_by")
+    return (
+        rows.withColumn("window_start", windowing.start(time))
+        .join(closed, window, "left")
+        .selectExpr("*", f"({arrival} > closed_by) IS TRUE AS late")
+    )
 
 
 def with_stream_time(
@@ -25,13 +82,8 @@ def with_stream_time(
     return with_running(rows, balanced(rows, keys, [arrival]), stream_time=running_max(time))
 
 
-def is_late(windowing: Windowing, time: str = "event_time") -> Column:
-    """Whether a row's window had closed by its ``stream_time``."""
-    return windowing.closes_at(time) <= F.col("stream_time")
-
-
 def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -> DataFrame:
-    """One row per event and ``analysis`` that would drop it.
+    """One row per event and ``analysis`` that would drop it, with the stream time at its arrival.
 
     Alerts keep a clock per topic partition; the other analyses share a single one.
     """
@@ -41,7 +93,7 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
             F.struct(
                 F.lit(analysis).alias("analysis"),
                 windows[analysis].start("event_time").alias("window_start"),
-                is_late(windows[analysis]).alias("late"),
+                windows[analysis].closes_at("event_time").alias("closes_at"),
             )
             for analysis in analyses
         ]
@@ -49,7 +101,7 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
             with_stream_time(events, keys)
             .where("stream_time > event_time")
             .select("seq", "event_time", "stream_time", F.inline(F.array(*verdicts)))
-            .where("late")
+            .where("closes_at <= stream_time")
             .select("seq", "analysis", "event_time", "window_start", "stream_time")
         )
 
@@ -59,44 +111,30 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
 
 def replay_edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
     """Stats of the closed windows without their late events, and the event that closed each."""
-    stats = edit_stats(with_stream_time(events).where(~is_late(windowing)), windowing)
-    # An event closes one last window and all before it, so the least closing event of a window is
-    # a running minimum that goes back in time.
-    last_closed = windowing.start(shift("event_time", -(windowing.size + windowing.grace)))
-    closers = events.groupBy(last_closed.alias("window_start")).agg(F.min("seq").alias("seq"))
-    timeline = stats.unionByName(closers, allowMissingColumns=True).selectExpr(
-        "*", "-unix_micros(window_start) AS age", "seq IS NULL AS is_stats"
-    )
-    backwards = Ordering([], ["age", "is_stats"], -F.unix_micros(floor_time("window_start", DAY)))
     return (
-        with_running(timeline, backwards, closed_by_seq=Running(F.col("seq"), F.min))
-        .where("is_stats AND closed_by_seq IS NOT NULL")
-        .select("window_start", "closed_by_seq", "total_edits", "unique_users", "avg_edit_size")
+        with_lateness(events, windowing)
+        .where("seq < closed_by")
+        .groupBy("window_start", F.col("closed_by").alias("closed_by_seq"))
+        .agg(
+            *aggregates(
+                total_edits="count(*)",
+                unique_users="count(DISTINCT editor)",
+                avg_edit_size="avg(edit_size)",
+            )
+        )
     )
 
 
 def replay_spikes(events: DataFrame, rule: SpikeRule = SPIKE_RULE) -> DataFrame:
     """The spikes found when each topic partition keeps its own clock and baselines."""
-    windowing = rule.windowing
     counts = (
-        with_stream_time(events, ["partition_no"])
-        .where(~is_late(windowing))
-        .groupBy("partition_no", "site", windowing.start("event_time").alias("window_start"))
+        with_lateness(events, rule.windowing, ["partition_no"])
+        .where("seq < closed_by")
+        .groupBy("partition_no", "site", "window_start")
         .agg(*aggregates(edits="count(*)"))
     )
-    clocks = events.groupBy("partition_no").agg(F.max("event_time").alias("stream_time"))
-    return (
-        spikes(counts, rule, ["partition_no", "site"])
-        .join(clocks, "partition_no")
-        .where(windowing.closes_at("window_start") <= F.col("stream_time"))
-        .selectExpr(
-            "partition_no",
-            "site AS wiki",
-            "window_start",
-            "severity",
-            "edits AS edit_count",
-            "baseline",
-        )
+    return spikes(counts, rule, ["partition_no", "site"]).selectExpr(
+        "partition_no", "site AS wiki", "window_start", "severity", "edits AS edit_count", "baseline"
     )
 
 
@@ -105,31 +143,30 @@ def grace_backtest(
     window_minutes: Sequence[int] = (1, 5),
     grace_seconds: Sequence[int] = (0, 10, 30, 60, 300),
 ) -> DataFrame:
-    """How many events and windows each window size and grace would lose, in one pass."""
+    """How many events and windows each window size and grace would lose."""
     setting = ["window_minutes", "grace_seconds"]
-    windows = []
-    for minutes in window_minutes:
-        start = floor_time("event_time", minutes * MINUTE)
-        overdue = F.unix_micros("stream_time") - F.unix_micros(shift(start, minutes * MINUTE))
-        windows.append(
-            F.struct(
-                F.lit(minutes).alias("window_minutes"),
-                start.alias("window_start"),
-                overdue.alias("overdue_micros"),
-            )
+    grid = [(minutes, seconds) for minutes in window_minutes for seconds in grace_seconds]
+    closed = closings(events, [Windowing(size * MINUTE, grace * SECOND) for size, grace in grid])
+    own_windows = [
+        F.struct(
+            F.lit(micros(size * MINUTE)).alias("size_micros"),
+            floor_time("event_time", size * MINUTE).alias("window_start"),
         )
-    graces = ", ".join(map(str, grace_seconds))
+        for size in window_minutes
+    ]
     dropped = (
-        with_stream_time(events)
-        .where("stream_time > event_time")
-        .select(F.inline(F.array(*windows)))
-        .selectExpr("*", f"explode(array({graces})) AS grace_seconds")
-        .where(f"overdue_micros >= grace_seconds * {micros(SECOND)}L")
-        .select(*setting, "window_start")
+        events.select("seq", F.inline(F.array(*own_windows)))
+        .join(closed, ["size_micros", "window_start"])
+        .where("seq > closed_by")
+        .selectExpr(
+            f"int(size_micros div {micros(MINUTE)}) AS window_minutes",
+            f"int(grace_micros div {micros(SECOND)}) AS grace_seconds",
+            "window_start",
+        )
     )
     # One row without a window per setting, so that a setting that drops nothing is reported too.
-    grid = ", ".join(f"({size}, {grace})" for size in window_minutes for grace in grace_seconds)
-    settings = events.sparkSession.sql(f"VALUES {grid} AS settings({', '.join(setting)})")
+    settings = events.sparkSession.sql(f"VALUES {', '.join(map(str, grid))}").toDF(*setting)
+    all_events = events.selectExpr("count(*)").scalar()
     return (
         dropped.unionByName(settings, allowMissingColumns=True)
         .groupBy(setting)
@@ -137,7 +174,7 @@ def grace_backtest(
         .select(
             *setting,
             "dropped",
-            percentage("dropped", events.selectExpr("count(*)").scalar()).alias("dropped_percentage"),
+            percentage("dropped", all_events).alias("dropped_percentage"),
             F.col("affected").alias("windows_affected"),
         )
     )

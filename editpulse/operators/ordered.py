@@ -9,7 +9,6 @@ that row in front. The result equals the plain window's wherever the cuts fall.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +24,13 @@ _CUT_SAMPLE = 0.02
 class Ordering:
     """Rows grouped by ``keys`` and sorted ascending by the never-null columns ``order``.
 
-    ``block`` must not decrease along a key's rows. It is null, or left out, for keys that are
-    small enough to stay whole.
+    ``cut`` adds the column ``_block``, which must not decrease along a key's rows. It is null for
+    keys that are small enough to stay whole. Without ``cut``, all keys stay whole.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column | None = None
+    cut: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -58,12 +57,22 @@ def running_max(column: str) -> Running:
     return Running(F.col(column), F.max)
 
 
+def running_min(column: str) -> Running:
+    """The least value up to and including each row."""
+    return Running(F.col(column), F.min)
+
+
 def previous(*columns: Column | str, where: Column | None = None) -> Running:
     """A struct of ``columns`` from the nearest earlier row, or the nearest that meets ``where``."""
     value = F.struct(*columns)
     return Running(value if where is None else F.when(where, value), include_current=False)
 
 
+def in_blocks(keys: Sequence[str], order: Sequence[str], block: Column) -> Ordering:
+    """An ordering cut by ``block``, for rows that are known to be few per value of it."""
+    return Ordering(keys, order, lambda rows: rows.withColumn("_block", block))
+
+
 def balanced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
     """An ordering that cuts large keys so that no block holds more than a task's share of rows.
 
@@ -85,25 +94,29 @@ def balanced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     )
     if not _repeated(hashes):
         return Ordering(keys, order)
-    levels, applies = [], f"{key_hash} IN ({_repeated(hashes)})"
-    is_large = applies
-    for value, points in zip(values, cuts):
-        levels.append(f"if({applies}, {_cuts_passed(value, points)}, {blocks})")
-        if not _repeated(points):
-            break
-        applies += f" AND {value} IN ({_repeated(points)})"
-    block = reduce(lambda major, minor: f"({major}) * {blocks + 1}L + {minor}", levels)
-    return Ordering(keys, order, F.expr(f"if({is_large}, {block}, NULL)"))
+
+    def cut(uncut: DataFrame) -> DataFrame:
+        block = f"if({key_hash} IN ({_repeated(hashes)}), 0L, NULL)"
+        is_tied = "true"
+        for value, points in zip(values, cuts):
+            uncut = _with_cuts_passed(uncut.withColumn("_block", F.expr(block)), value, points)
+            block = f"_block * {blocks + 1} + if({is_tied}, _passed, {blocks})"
+            if not _repeated(points):
+                break
+            is_tied += f" AND {value} IN ({_repeated(points)})"
+        return uncut.withColumn("_block", F.expr(block)).drop("_passed")
+
+    return Ordering(keys, order, cut)
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
     """Add each of ``columns``, folded along ``ordering``."""
     keys, order = list(ordering.keys), list(ordering.order)
     inputs = rows.withColumns({name: running.value for name, running in columns.items()})
-    if ordering.block is None:
+    if ordering.cut is None:
         return inputs.withColumns(_folds(columns, keys, order))
 
-    inputs = inputs.withColumn("_block", ordering.block)
+    inputs = ordering.cut(inputs)
     summaries = (
         inputs.where("_block IS NOT NULL")
         .groupBy(*keys, "_block")
@@ -137,12 +150,19 @@ def _summary(name: str, running: Running, order: list[str]) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
 
-def _cuts_passed(value: str, cuts: list[float]) -> str:
-    """SQL for how many distinct cuts are at or below ``value``, by binary search."""
-    points = [_long(cut) for cut in sorted(set(cuts))]
-    steps = [str(1 << bit) for bit in reversed(range(len(points).bit_length()))]
-    return f"""aggregate(array({", ".join(steps)}), 0, (passed, step) ->
-        if(get(array({", ".join(points)}), passed + step - 1) <= {value}, passed + step, passed))"""
+def _with_cuts_passed(rows: DataFrame, value: str, cuts: list[float]) -> DataFrame:
+    """Add ``_passed``, the number of distinct cuts at or below ``value``.
+
+    A binary search with one projection per step, which unlike a lambda stays in generated code.
+    """
+    points = sorted(set(cuts))
+    listed = ", ".join(map(_long, points))
+    passed = "0"
+    for bit in reversed(range(len(points).bit_length())):
+        reached = f"get(array({listed}), {passed} + {2**bit - 1}) <= {value}"
+        rows = rows.withColumn("_passed", F.expr(f"{passed} + if({reached}, {2**bit}, 0)"))
+        passed = "_passed"
+    return rows
 
 
 def _repeated(quantiles: list[float]) -> str:

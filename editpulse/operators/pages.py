@@ -17,20 +17,15 @@ FOLLOWUP_SPAN = 30 * MINUTE
 
 
 def top_pages(events: DataFrame, n: int = 10, period: timedelta = HOUR) -> DataFrame:
-    """Each period's ``n`` most changed pages across all sites."""
-    counts = (
-        events.where("title IS NOT NULL")
-        .groupBy(floor_time("event_time", period).alias("hour_start"), *PAGE)
-        .agg(
-            *aggregates(
-                edits="count(*)",
-                bot_edits="count_if(is_bot)",
-                unique_users="count(DISTINCT editor)",
-            )
-        )
-    )
-    return top_n(counts, ["hour_start"], [F.desc("edits"), *PAGE], n).select(
-        "hour_start", "rank_no", *PAGE, "edits", "bot_edits", "unique_users"
+    """Each period's ``n`` most changed pages across all sites. Users are counted for those only."""
+    key = ["hour_start", *PAGE]
+    paged = events.where("title IS NOT NULL").withColumn(key[0], floor_time("event_time", period))
+    counts = paged.groupBy(key).agg(*aggregates(edits="count(*)"))
+    ranked = materialize(top_n(counts, ["hour_start"], [F.desc("edits"), *PAGE], n))
+    return (
+        paged.join(ranked, key)
+        .groupBy("hour_start", "rank_no", *PAGE, "edits")
+        .agg(*aggregates(bot_edits="count_if(is_bot)", unique_users="count(DISTINCT editor)"))
     )
 
 
@@ -43,21 +38,21 @@ def edit_wars(events: DataFrame, min_reverts: int = 3) -> DataFrame:
     ordering = balanced(edits, PAGE, ["event_time", "seq"])
     is_revert = """length_new <> length_old AND editor <> before.editor
         AND length_new = before.length_old AND length_old = before.length_new"""
-    return (
+    measures = {
+        "reverts": "count(*)",
+        "reverting_users": "count(DISTINCT editor)",
+        "first_revert_at": "min(event_time)",
+        "last_revert_at": "max(event_time)",
+    }
+    wars = materialize(
         with_running(edits, ordering, before=previous("editor", "length_new", "length_old"))
-        .selectExpr(*PAGE, f"if({is_revert}, struct(editor, event_time), NULL) AS revert")
+        .where(is_revert)
         .groupBy(PAGE)
-        .agg(
-            *aggregates(
-                edits="count(*)",
-                reverts="count(revert)",
-                reverting_users="count(DISTINCT revert.editor)",
-                first_revert_at="min(revert.event_time)",
-                last_revert_at="max(revert.event_time)",
-            )
-        )
+        .agg(*aggregates(**measures))
         .where(F.col("reverts") >= min_reverts)
     )
+    totals = edits.join(wars, PAGE, "left_semi").groupBy(PAGE).agg(*aggregates(edits="count(*)"))
+    return totals.join(wars, PAGE)
 
 
 def page_states(events: DataFrame) -> DataFrame:

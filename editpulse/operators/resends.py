@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
 from editpulse.functions.times import MINUTE, floor_time, micros, micros_between
+from editpulse.sources.scratch import materialize
 
 CHANGE = ["site", "change_id"]
 RESEND_GAP = 10 * MINUTE
@@ -31,9 +32,11 @@ def drop_resends(
     copies = events.where("change_id IS NOT NULL").select(*CHANGE, "event_time", "seq")
     if seen is not None:
         copies = copies.unionByName(seen, allowMissingColumns=True)
-    slots = copies.groupBy(*CHANGE, floor_time("event_time", gap).alias("slot")).agg(
+    slot, slot_key = floor_time("event_time", gap), [*CHANGE, "slot"]
+    slots = copies.groupBy(*CHANGE, slot.alias("slot")).agg(
         *aggregates(
             first="min(struct(event_time, seq))",
+            copies="count(seq)",
             last_at="max(event_time)",
             seen_at="min(event_time) FILTER (WHERE seq IS NULL)",
         )
@@ -43,10 +46,16 @@ def drop_resends(
         micros_between(F.lag("last_at").over(in_turn), "first.event_time"),
         micros_between("first.event_time", F.coalesce("seen_at", F.lead("seen_at").over(in_turn))),
     )
-    originals = (
-        slots.select("first.seq", nearest_copy.alias("nearest_copy"))
-        .where(f"nearest_copy IS NULL OR nearest_copy > {micros(gap)}L")
-        .select("seq")
+    original = F.when(F.coalesce(nearest_copy > micros(gap), F.lit(True)), F.col("first.seq"))
+    # Only the few slots that lose a copy are joined back to the wide rows.
+    contested = materialize(
+        slots.select(*slot_key, "copies", original.alias("original")).where(
+            "copies > if(original IS NULL, 0, 1)"
+        )
+    )
+    return (
+        events.withColumn("slot", slot)
+        .join(contested, slot_key, "left")
+        .where("copies IS NULL OR seq = original")
+        .select(events.columns)
     )
-    kept = events.join(originals, "seq", "left_semi").select(events.columns)
-    return kept.unionByName(events.where("change_id IS NULL"))

@@ -6,25 +6,25 @@ work out in parallel where each possible entry would leave the gate. Those outco
 within larger blocks in the same way. At the top one short walk fixes the true entry of each large
 block, which is handed back down until every small block can list the instants that pass.
 
-At every level a row is a span: if ``first`` is the next instant to pass, ``last`` is the final one
-to pass in that block. A single instant is a span of its own.
+At every level a block holds spans, in order of time: if ``firsts[i]`` is the next instant to
+pass, ``lasts[i]`` is the final one to pass in its smaller block. An instant is a span of its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates, percentage
-from editpulse.functions.times import HOUR, MINUTE, instant, micros
+from editpulse.functions.times import instant, micros
 from editpulse.operators.ranking import top_n
 from editpulse.rules import FEED_GAP
 from editpulse.sources.scratch import materialize
 
-BLOCK_SIZES = (2 * MINUTE, 4 * HOUR)
+# Blocks are sized so that none can hold more spans, or take more steps to walk, than this.
+MAX_SPANS = 2_000_000
+MAX_STEPS = 500
 
 
 def throttle(
@@ -33,19 +33,28 @@ def throttle(
     ties: Sequence[str],
     gap: timedelta = FEED_GAP,
     last_passed: datetime | None = None,
-    block_sizes: Sequence[timedelta] = BLOCK_SIZES,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
-    """The rows that pass, taken in order of ``time`` and then ``ties``.
-
-    ``last_passed`` continues an earlier run. Each block size must be a multiple of the one before.
-    """
+    """The rows that pass, in order of ``time`` and ``ties``. ``last_passed`` continues a run."""
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
     if last_passed is not None:
         rows = rows.where(F.col(time) >= instant(last_passed + gap))
-    instants = rows.selectExpr(f"unix_micros({time}) AS first").distinct()
-    passing = _passing(instants.selectExpr("first", "first AS last"), micros(gap), block_sizes)
-    times = materialize(passing.selectExpr(f"timestamp_micros(first) AS {time}"))
+    instants = rows.selectExpr(f"unix_micros({time}) AS first")
+    origin, end, whole_millis = instants.selectExpr(
+        "min(first)", "max(first)", "bool_and(first % 1000 = 0)"
+    ).first()
+    if origin is None:
+        return rows
+    sizes = _block_sizes(end - origin, 1000 if whole_millis else 1, micros(gap), max_steps)
+    blocks = (
+        instants.selectExpr(f"first - {origin}L AS first")
+        .groupBy(_block(sizes[0]))
+        .agg(*aggregates(firsts="sort_array(collect_set(first))"))
+        .selectExpr("*", "firsts AS lasts")
+    )
+    passing = _passing(blocks, sizes, micros(gap), max_steps)
+    times = materialize(passing.selectExpr(f"timestamp_micros(first + {origin}L) AS {time}"))
     return top_n(rows.join(times, time, "left_semi"), [time], ties, 1).select(rows.columns)
 
 
@@ -66,49 +75,53 @@ def feed_coverage(events: DataFrame, gap: timedelta = FEED_GAP) -> DataFrame:
     )
 
 
-def _passing(spans: DataFrame, gap: int, block_sizes: Sequence[timedelta]) -> DataFrame:
-    """The spans that the gate really goes through."""
-    schema = "first bigint, last bigint"
-    outcomes, walk = _block_functions(gap)
-    if not block_sizes:
-        return spans.groupBy().applyInArrow(walk, schema)
-    block = F.expr(f"first - pmod(first, {micros(block_sizes[0])}L)")
-    entries = _passing(spans.groupBy(block).applyInArrow(outcomes, schema), gap, block_sizes[1:])
-    marked = spans.unionByName(entries.select("first"), allowMissingColumns=True)
-    return marked.groupBy(block).applyInArrow(lambda table: walk(table, marked=True), schema)
-
-
-def _block_functions(gap: int) -> tuple[Callable, Callable]:
-    """The two per-block steps. As closures they reach executors without the package."""
-
-    def linked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted spans, and for each the position of the span that the gate takes next."""
-        spans = table.drop_null().sort_by("first")
-        first, last = spans["first"].to_numpy(), spans["last"].to_numpy()
-        return first, last, np.searchsorted(first, last + gap)
-
-    def outcomes(table: pa.Table) -> pa.Table:
-        """One span for each way into the block."""
-        first, last, following = linked(table)
-        # Whatever passed before the block can hold back only what lies within a gap of its start.
-        ways_in = min(np.searchsorted(first, first[0] + gap) + 1, len(first))
-        step = np.where(following < len(first), following, np.arange(len(first)))
-        positions = np.arange(ways_in)
-        while not np.array_equal(moved := step[positions], positions):
-            positions = moved
-        return pa.table({"first": first[:ways_in], "last": last[positions]})
-
-    def walk(table: pa.Table, *, marked: bool = False) -> pa.Table:
-        """The spans taken from the entry mark, a row without ``last``, or else from the start."""
-        first, last, following = linked(table)
-        position = 0
-        if marked:
-            marks = table.filter(table["last"].is_null())["first"].to_pylist()
-            position = np.searchsorted(first, marks[0]) if marks else len(first)
-        taken = []
-        while position < len(first):
-            taken.append(position)
-            position = following[position]
-        return pa.table({"first": first[taken], "last": last[taken]})
-
-    return outcomes, walk
+def _block_sizes(span: int, resolution: int, gap: int, max_steps: int) -> list[int]:
+    """Block lengths in microseconds, each a multiple of the last, until one covers the span."""
+    ways_in = gap // resolution + 2
+    fan_in = max(2, min(max_steps, MAX_SPANS // ways_in))
+    sizes = [min(max_steps * gap, MAX_SPANS * resolution)]
+    while sizes[-1] <= span:
+        sizes.append(sizes[-1] * fan_in)
+    return sizes
+
+
+def _block(size: int) -> Column:
+    return F.expr(f"first div {size} AS block")
+
+
+def _passing(blocks: DataFrame, sizes: Sequence[int], gap: int, max_steps: int) -> DataFrame:
+    """The ``first`` of each span that the gate really goes through."""
+    steps = f"sequence(1, least(size(firsts), {max_steps}))"
+    if len(sizes) == 1:
+        entered = blocks.selectExpr("*", "0 AS entry")
+    else:
+        # Whatever passed before a block can hold back only what lies within a gap of its start.
+        last_way_in = _first_from(f"firsts[0] + {gap}L", "0", otherwise="size(firsts) - 1")
+        following = _first_from(f"lasts[at] + {gap}L", "at", otherwise="at")
+        way_out = f"aggregate({steps}, way_in, (at, step) -> {following})"
+        outcome = f"struct(firsts[way_in] AS first, lasts[{way_out}] AS last)"
+        larger = (
+            blocks.selectExpr(f"inline(transform(sequence(0, {last_way_in}), way_in -> {outcome}))")
+            .groupBy(_block(sizes[1]))
+            .agg(*aggregates(spans="sort_array(collect_list(struct(first, last)))"))
+            .selectExpr("block", "inline(array((spans.first AS firsts, spans.last AS lasts)))")
+        )
+        entries = _passing(larger, sizes[1:], gap, max_steps).select("first", _block(sizes[0]))
+        entered = blocks.join(entries, "block").selectExpr(
+            "*", "int(array_position(firsts, first)) - 1 AS entry"
+        )
+    at = "element_at(taken, -1)"
+    following = _first_from(f"lasts[{at}] + {gap}L", at, otherwise="NULL")
+    taken = f"""array_compact(aggregate({steps}, array(entry),
+        (taken, step) -> if({at} IS NULL, taken, array_append(taken, {following}))))"""
+    return entered.selectExpr(f"explode(transform({taken}, at -> firsts[at])) AS first")
+
+
+def _first_from(time: str, before: str, otherwise: str) -> str:
+    """SQL for the position of the first span from ``time`` on, by binary search past ``before``."""
+    further = "place + shiftleft(1, bit)"
+    return f"""aggregate(
+        sequence(int(log2(size(firsts))), 0, -1),
+        {before},
+        (place, bit) -> if(get(firsts, {further}) < {time}, {further}, place),
+        place -> if(place + 1 < size(firsts), place + 1, {otherwise}))"""

@@ -13,12 +13,12 @@ def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_connection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed connection's lines, counted as empty, skipped, rejected or accepted."""
-    return audits.connection_audit(read_table(spark, data_dir, "feed_lines"))
+    return audits.connection_audit(read_table(spark, data_dir, "feed_lines", spread=True))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value kinds that the feed really sends, known to the event schema or not."""
-    return audits.schema_drift(read_table(spark, data_dir, "feed_lines"))
+    return audits.schema_drift(read_table(spark, data_dir, "feed_lines", spread=True))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,9 @@ def publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skew, double landings, invalid values, wrong keys and disorder per partition and hour."""
-    return audits.partition_health(read_table(spark, data_dir, "change_records"))
+    return audits.partition_health(read_table(spark, data_dir, "change_records", spread=True))
 
 
 def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published bot ratio agrees with the five minute stats that it covers."""
-    return audits.reconciliation(read_table(spark, data_dir, "result_records"))
+    return audits.reconciliation(read_table(spark, data_dir, "result_records", spread=True))

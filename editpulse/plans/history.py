@@ -91,7 +91,7 @@ def ratio_snapshot_append(
     """The rows that an hour of five-minute ticks adds to a stored copy of the bot-ratio history."""
     ratios = history_table(spark, work_dir or scratch_folder(spark), BOT_RATIO)
     ratios.create(_snapshots(spark, data_dir, BOT_RATIO))
-    messages = read_table(spark, data_dir, "result_records")
+    messages = read_table(spark, data_dir, "result_records", spread=True)
     added = record_snapshots(messages, ratios, BOT_RATIO, start, start + HOUR)
     return added.select(*SNAPSHOT_KEY, *SNAPSHOT_VALUES[BOT_RATIO])
 
@@ -126,7 +126,7 @@ def history_hourly_compaction(
 
 def feed_to_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stats history that ingest, analytics and snapshots build from the lines of the feed."""
-    lines = stream_table(spark, data_dir, "feed_lines")
+    lines = stream_table(spark, data_dir, "feed_lines", spread=True)
     store = run_feed_to_history(lines, work_dir or scratch_folder(spark))
     snapshots = store.history(spark, STATS).read()
     return snapshots.select(

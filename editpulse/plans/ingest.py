@@ -16,7 +16,7 @@ from editpulse.streaming.runner import Runner
 def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The keyed JSON records that the streaming ingest publishes for the lines of the feed."""
     folder = Folder(work_dir or scratch_folder(spark))
-    lines = stream_table(spark, data_dir, "feed_lines")
+    lines = stream_table(spark, data_dir, "feed_lines", spread=True)
     runner = Runner(f"{folder.path}/checkpoint")
     start_ingest(lines, folder / "records", folder, runner).awaitTermination()
     return (folder / "records").read(spark, RECORD_SCHEMA)
@@ -24,7 +24,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The quarantine of feed lines that look like events but cannot be decoded."""
-    lines = read_table(spark, data_dir, "feed_lines")
+    lines = read_table(spark, data_dir, "feed_lines", spread=True)
     return archive.quarantine_lines(lines, work_dir or scratch_folder(spark)).read()
 
 
@@ -33,7 +33,7 @@ def capture_file_backfill(
 ) -> DataFrame:
     """Edits per site and minute of the events' own time, loaded from text captures of the feed."""
     captures = f"{scratch_folder(spark)}/captures"
-    write_captures(read_table(spark, data_dir, "feed_lines"), captures)
+    write_captures(read_table(spark, data_dir, "feed_lines", spread=True), captures)
     folder = work_dir or scratch_folder(spark)
     events = archive.backfill_captures(read_captures(spark, captures), folder).read()
     return events.groupBy(floor_time("event_time", MINUTE).alias("window_start"), "site").agg(

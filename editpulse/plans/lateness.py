@@ -6,7 +6,7 @@ from editpulse.jobs.corrections import CorrectableStats
 from editpulse.operators import lateness
 from editpulse.rules import STATS, WINDOWS
 from editpulse.sources.inputs import read_changes
-from editpulse.sources.scratch import materialize, scratch_folder
+from editpulse.sources.scratch import scratch_folder
 
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,7 @@ def stats_correction_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """A stored table of on-time minute stats after the late events were merged into it."""
-    timed = lateness.with_stream_time(read_changes(spark, data_dir))
-    late = lateness.is_late(WINDOWS[STATS]).alias("late")
-    events = materialize(timed.select("seq", "event_time", "editor", "edit_size", late))
+    events = lateness.with_lateness(read_changes(spark, data_dir), WINDOWS[STATS])
     table = CorrectableStats(spark, work_dir or scratch_folder(spark))
     table.load(events.where("NOT late"))
     table.merge(events.where("late"))

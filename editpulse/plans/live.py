@@ -59,7 +59,7 @@ def stream_analytics_fanout(
 ) -> DataFrame:
     """The keyed JSON messages of all four analyses, run together on the raw topic."""
     output, runner = _workplace(spark, work_dir)
-    raw = stream_table(spark, data_dir, "change_records")
+    raw = stream_table(spark, data_dir, "change_records", spread=True)
     analytics.start_analytics(raw, output, runner).await_termination()
     return with_delivery(output.read(spark, _PUBLISHED)).selectExpr(
         "channel",
@@ -156,7 +156,7 @@ def _published_results(
     spark: SparkSession, data_dir: str, work_dir: str | None, channel: str, *keep: str
 ) -> DataFrame:
     output, runner = _workplace(spark, work_dir)
-    events = events_of_records(stream_table(spark, data_dir, "change_records"))
+    events = events_of_records(stream_table(spark, data_dir, "change_records", spread=True))
     analytics.ANALYSES[channel](events, output, runner).awaitTermination()
     results = results_of(output.read(spark, _PUBLISHED), channel, *keep)
     return results.drop("message_id", "deployment_id", "record_time")

@@ -47,7 +47,7 @@ def latest_top_wikis(
 
 def top_wikis_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published list of busiest sites as ranked rows; serving keeps only the latest."""
-    lists = results_of(read_table(spark, data_dir, "result_records"), TOP_WIKIS)
+    lists = results_of(read_table(spark, data_dir, "result_records", spread=True), TOP_WIKIS)
     return ranked_entries(lists).select(
         "message_id", "rank_no", "deployment_id", "record_time", "wiki", "edits", "percentage"
     )
@@ -55,12 +55,12 @@ def top_wikis_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published alert once, with how often it was delivered."""
-    return latest.alert_log(read_table(spark, data_dir, "result_records"))
+    return latest.alert_log(read_table(spark, data_dir, "result_records", spread=True))
 
 
 def cache_expiry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a deployment had nothing to serve because a value had expired."""
-    return latest.expiry_gaps(read_table(spark, data_dir, "result_records"))
+    return latest.expiry_gaps(read_table(spark, data_dir, "result_records", spread=True))
 
 
 def stream_result_routing(
@@ -111,5 +111,5 @@ def _serving_job(
     spark: SparkSession, data_dir: str, work_dir: str | None
 ) -> tuple[DataFrame, serving.ServingStore, Runner]:
     folder = work_dir or scratch_folder(spark)
-    messages = stream_table(spark, data_dir, "result_records")
+    messages = stream_table(spark, data_dir, "result_records", spread=True)
     return messages, serving.ServingStore(folder), Runner(f"{folder}/checkpoint")

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from editpulse.session import is_single_machine
+
 _created: set[str] = set()
 
 
@@ -108,7 +110,7 @@ class Files:
         folder = self._spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
             return folder
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(self._spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="editpulse-"))
         return context.getCheckpointDir()

@@ -33,22 +33,25 @@ SCHEMAS = {
         bot_percentage double, recorded_at timestamp""",
 }
 
-# Decoding JSON costs far more than reading it, so a table too small to give every core a split
-# of this size is dealt out first. Larger tables are decoded where they are read.
-_JSON_TABLES = ("change_records", "feed_lines", "result_records")
 _BYTES_PER_CORE = 8 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a batch."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table as a batch.
+
+    Decoding JSON costs far more than reading it. With ``spread``, a table that is too small to give
+    every core a split is dealt out over them; a larger one is processed where it is read.
+    """
     path = _table_path(data_dir, name)
-    return _dealt_out(spark.read.schema(SCHEMAS[name]).parquet(path), path, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _dealt_out(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table as a stream. ``spread`` is as for :func:`read_table`."""
     path = _table_path(data_dir, name)
-    return _dealt_out(stream_files(spark, path, SCHEMAS[name]), path, name)
+    rows = stream_files(spark, path, SCHEMAS[name])
+    return _dealt_out(rows, path) if spread else rows
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +64,13 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_defaults(stream_table(spark, data_dir, "wiki_changes"))
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet file, or a folder as files arrive in it.
 
-    By default everything present at the start forms the first micro-batch, so none of a backlog
-    is late, however it is spread over files.
+    Everything present at the start forms the first micro-batch, so none of a backlog is late,
+    however it is spread over files.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern may also match a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     is_file = Files(spark).is_file(path)
@@ -82,9 +81,7 @@ def _table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _dealt_out(rows: DataFrame, path: str, name: str) -> DataFrame:
-    if name not in _JSON_TABLES:
-        return rows
+def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if Files(spark).size(path) < cores * _BYTES_PER_CORE else rows

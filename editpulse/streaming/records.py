@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.functions.json_shapes import well_formed
-from editpulse.operators.lateness import is_late, with_stream_time
+from editpulse.operators.lateness import with_lateness
 from editpulse.operators.throttle import throttle
 from editpulse.rules import ALERTS, FEED_GAP, WINDOWS, Windowing
 from editpulse.session import cached
@@ -45,15 +45,13 @@ def start_late_quarantine(
     """Split records by whether their window had closed on their partition's own, carried clock."""
 
     def split(batch: DataFrame, batch_id: int, clocks: Table) -> None:
-        timed = with_stream_time(batch, ["partition_no"], "record_offset", "record_time")
+        judged = with_lateness(batch, windowing, ["partition_no"], "record_offset", "record_time")
+        late = F.col("late")
         if clocks.parts:
-            timed = timed.join(clocks.read(), "partition_no", "left").withColumn(
-                "stream_time", F.greatest("stream_time", "clock")
-            )
-        judged = timed.select(*batch.columns, is_late(windowing, "record_time").alias("late"))
-        with cached(judged):
-            on_time.publish(judged.where("NOT late").drop("late"), batch_id)
-            quarantine.publish(judged.where("late").drop("late"), batch_id)
+            judged = judged.join(clocks.read(), "partition_no", "left")
+            late |= (windowing.closes_at("record_time") <= F.col("clock")).eqNullSafe(True)
+        on_time.publish(judged.where(~late).select(batch.columns), batch_id)
+        quarantine.publish(judged.where(late).select(batch.columns), batch_id)
         times = with_carried(batch.selectExpr("partition_no", "record_time AS clock"), clocks)
         clocks.overwrite(times.groupBy("partition_no").agg(F.max("clock").alias("clock")), batch_id)
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from editpulse.functions.times import from_micros, interval
-from editpulse.session import default_settings
+from editpulse.session import default_settings, is_single_machine
 from editpulse.sources.files import Files
 from editpulse.sources.tables import UNPARTITIONED, Table
 from editpulse.sources.topics import Topic
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 STREAM_SETTINGS = {
     # State grows with the active users, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -76,13 +77,14 @@ class Runner:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        if not Files(spark).is_local(self.checkpoint):
-            return STREAM_SETTINGS
-        return {
-            **STREAM_SETTINGS,
-            # State partitions are not coalesced, and 200 of them would swamp a single machine.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        }
+        settings = dict(STREAM_SETTINGS)
+        if is_single_machine(spark):
+            # State partitions are not coalesced, and 200 of them would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if Files(spark).is_local(self.checkpoint):
+            # On a mounted file system, the default manager starts a process for every rename.
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+        return settings
 
 
 class QueryGroup:

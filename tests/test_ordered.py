@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from editpulse.functions.times import MICROSECOND, SECOND
+from editpulse.functions.times import MICROSECOND
 from editpulse.operators.ordered import (
     Ordering,
     balanced,
+    in_blocks,
     previous,
     running_count,
     running_max,
@@ -43,7 +44,7 @@ def test_running_values_equal_a_sequential_loop(spark, cut, keys):
     order = ["major", "minor"]
     ordering = {
         "whole": lambda: Ordering(keys, order),
-        "fixed": lambda: Ordering(keys, order, F.shiftright("major", 3)),
+        "fixed": lambda: in_blocks(keys, order, F.shiftright("major", 3)),
         "balanced": lambda: balanced(table, keys, order),
     }[cut]()
     folded = with_running(
@@ -70,7 +71,7 @@ def test_running_values_equal_a_sequential_loop(spark, cut, keys):
 def test_a_hot_key_is_cut_even_where_its_rows_tie(spark):
     rows, table = skewed_rows(spark, 200_000)
     ordering = balanced(table, ["key"], ["major", "minor"])
-    sizes = Counter(tuples(table.select("key", ordering.block.alias("block"))))
+    sizes = Counter(tuples(ordering.cut(table), "key", "_block"))
     assert max(sizes.values()) < len(rows) / 32
     assert {key for key, block in sizes if block is not None} == {None}
 
@@ -91,16 +92,17 @@ def test_the_gap_counts_from_the_last_row_that_passed(spark):
 
 
 @pytest.mark.parametrize(
-    ("gap_micros", "step_micros", "block_seconds"),
-    [(200_000, 1, (120, 14400)), (200_000, 50_000, (1, 4, 32)), (2_500_001, 1000, (1, 10))],
+    ("gap_micros", "step_micros", "max_steps"),
+    [(200_000, 1000, 500), (200_000, 1, 500), (200_000, 50_000, 7), (2_500_001, 1000, 20)],
 )
-def test_a_feed_without_pauses_is_thinned_like_a_loop(spark, gap_micros, step_micros, block_seconds):
+def test_a_feed_without_pauses_is_thinned_like_a_loop(
+    spark, gap_micros, step_micros, max_steps
+):
     rng = random.Random(gap_micros)
     times = [rng.randrange(-150_000_000, 150_000_000, step_micros) for _ in range(20_000)]
-    times += [10**10, 10**10 + gap_micros - 1, -(10**11)]
+    times += [10**10, 10**10 + step_micros, -(10**11)]
     arrivals = events(spark, [change(time / 10**6) for time in times])
-    sizes = [seconds * SECOND for seconds in block_seconds]
-    kept = throttle(arrivals, "event_time", ["seq"], gap_micros * MICROSECOND, block_sizes=sizes)
+    kept = throttle(arrivals, "event_time", ["seq"], gap_micros * MICROSECOND, max_steps=max_steps)
     assert tuples(kept, "seq") == passing(times, gap_micros)
 
 
