@@ -12,7 +12,7 @@ from editpulse import plans
 from editpulse.jobs import archive, history
 from editpulse.rules import HISTORY_RETENTION, STATS
 from editpulse.session import build_session
-from editpulse.sources.captures import read_captures
+from editpulse.sources.captures import stream_captures
 from editpulse.sources.inputs import SCHEMAS
 from editpulse.sources.topics import Folder, topic_at
 from editpulse.streaming.analytics import start_analytics
@@ -47,26 +47,26 @@ def run(args: argparse.Namespace) -> None:
 
 def ingest(args: argparse.Namespace) -> None:
     """Turn feed lines into event records keyed by site."""
-    lines = _stream(build_session(), args.lines, "feed_lines")
+    lines = Folder(args.lines).stream(build_session(), SCHEMAS["feed_lines"], in_slices=True)
     start_ingest(lines, topic_at(args.records), Folder(args.reports), _runner(args)).awaitTermination()
 
 
 def analyze(args: argparse.Namespace) -> None:
     """Run the four analyses on event records and publish their results."""
-    records = _stream(build_session(), args.records, "change_records")
+    records = _records(args)
     queries = start_analytics(records, topic_at(args.results), _runner(args), args.deployment)
     queries.await_termination()
 
 
 def feed(args: argparse.Namespace) -> None:
     """Thin event records to a live feed of at most five per second."""
-    records = _stream(build_session(), args.records, "change_records")
+    records = _records(args)
     start_live_feed(records, topic_at(args.output), _runner(args)).awaitTermination()
 
 
 def serve(args: argparse.Namespace) -> None:
     """Deliver results, and keep their latest values and their history."""
-    messages = _stream(build_session(), args.results, "result_records")
+    messages = Folder(args.results).stream(build_session(), SCHEMAS["result_records"], in_slices=True)
     start_serving(messages, ServingStore(args.store), _runner(args), args.new_only).awaitTermination()
 
 
@@ -77,8 +77,12 @@ def archive_records(args: argparse.Namespace) -> None:
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Load text captures of the feed into a typed table."""
-    archive.backfill_captures(read_captures(build_session(), args.captures), args.archive)
+    """Load text captures of the feed into a typed table, each file once."""
+
+    def load(captures: DataFrame, batch_id: int) -> None:
+        archive.backfill_captures(captures, args.archive, batch_id)
+
+    _runner(args).each_batch(stream_captures(build_session(), args.captures), load).awaitTermination()
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -102,8 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.action(args)
 
 
-def _stream(spark: SparkSession, location: str, table: str) -> DataFrame:
-    return topic_at(location).stream(spark, SCHEMAS[table])
+def _records(args: argparse.Namespace) -> DataFrame:
+    return topic_at(args.records).stream(build_session(), SCHEMAS["change_records"])
 
 
 def _runner(args: argparse.Namespace) -> Runner:
@@ -149,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     serving.add_argument("--new-only", action="store_true", help="skip the backlog at first start")
 
     command("archive", archive_records, records="a folder", archive="a folder")
-    command("backfill", backfill, captures="a folder of text files", archive="a folder")
+    stream("backfill", backfill, captures="a folder of text files", archive="a folder")
     command("compact", compact, history="the store's history folder", hourly="a folder")
     sweeping = command("sweep", sweep, history="the store's history folder")
     sweeping.add_argument("--as-of", required=True, type=datetime.fromisoformat)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.events import decode_events, encode_events
 from editpulse.functions.feed import decode_lines, with_fault
 from editpulse.functions.times import DAY
-from editpulse.session import cached, shuffle_partitions
+from editpulse.session import cached
 from editpulse.sources.tables import Table, by_time
 from editpulse.sources.topics import Topic
 
@@ -43,9 +43,7 @@ def archive_records(records: DataFrame, folder: str) -> Table:
     events = Table(spark, f"{folder}/events", by_time("event_time"))
     invalid = Table(spark, f"{folder}/invalid", by_time("event_time", DAY))
     timed = records.selectExpr(*_RECORD_KEY, "record_time AS event_time", "record_value")
-    new = events.unseen(timed, _RECORD_KEY)
-    # A fixed number of tasks, since the adaptive planner sees the bytes but not the cost of JSON.
-    distinct = new.repartition(shuffle_partitions(spark), *_RECORD_KEY).distinct()
+    distinct = events.unseen(timed, _RECORD_KEY).distinct()
     origin = [*_RECORD_KEY, "event_time"]
     decoded = decode_events(distinct, "record_value").selectExpr(
         *origin,
@@ -71,11 +69,11 @@ def quarantine_lines(lines: DataFrame, path: str) -> Table:
     return quarantine
 
 
-def backfill_captures(captures: DataFrame, folder: str) -> Table:
+def backfill_captures(captures: DataFrame, folder: str, batch_id: int = 0) -> Table:
     """Load captured lines into the tables ``events`` and ``rejected`` below ``folder``.
 
     Captures have no arrival times, so ``event_time`` is the event's own time, and an event whose
-    time is no date is rejected. The tables are replaced, so a rerun adds nothing twice.
+    time is no date is rejected. Each ``batch_id`` is loaded once, so a rerun adds nothing.
     """
     spark = captures.sparkSession
     events, rejected = Table(spark, f"{folder}/events"), Table(spark, f"{folder}/rejected")
@@ -93,10 +91,9 @@ def backfill_captures(captures: DataFrame, folder: str) -> Table:
         )
     )
     with cached(decoded):
-        rejected.overwrite(
-            decoded.where("fault IS NOT NULL").select("capture_file", "fault", "line_text")
-        )
-        events.overwrite(decoded.where("fault IS NULL").drop("fault", "line_text"))
+        faulty = decoded.where("fault IS NOT NULL").select("capture_file", "fault", "line_text")
+        rejected.append(faulty, batch_id)
+        events.append(decoded.where("fault IS NULL").drop("fault", "line_text"), batch_id)
     return events
 
 

@@ -175,6 +175,33 @@ def partition_health(records: DataFrame) -> DataFrame:
     )
 
 
+def result_delays(messages: DataFrame, overdue: timedelta = MINUTE) -> DataFrame:
+    """Per deployment, how long after its window closed each minute's stats first came out.
+
+    ``missing_minutes`` counts the minutes between the first and the last that never came at all.
+    """
+    windowing = WINDOWS[STATS]
+    delay = micros_between(windowing.closes_at("minute"), "first_at") / micros(SECOND)
+    span = f"(unix_micros(max(minute)) - unix_micros(min(minute))) div {micros(windowing.size)} + 1"
+    return (
+        results_of(messages, STATS)
+        .where("unix_micros(window_start) <> 0")
+        .groupBy("deployment_id", windowing.start("window_start").alias("minute"))
+        .agg(*aggregates(first_at="min(record_time)"))
+        .withColumn("delay", delay)
+        .groupBy("deployment_id")
+        .agg(
+            *aggregates(
+                published_minutes="count(*)",
+                missing_minutes=f"{span} - count(*)",
+                overdue_minutes=f"count_if(delay > {overdue.total_seconds()})",
+                mean_delay_seconds="avg(delay)",
+                max_delay_seconds="max(delay)",
+            )
+        )
+    )
+
+
 def reconciliation(messages: DataFrame) -> DataFrame:
     """Compare each published bot ratio with the published stats of the minutes it covers."""
     ratio_size = WINDOWS[BOT_RATIO].size

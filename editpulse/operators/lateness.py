@@ -75,6 +75,11 @@ def with_lateness(
     )
 
 
+def published_events(events: DataFrame, windowing: Windowing, keys: Sequence[str] = ()) -> DataFrame:
+    """The events that reach a result: they were on time, and their window has closed since."""
+    return with_lateness(events, windowing, keys).where("seq < closed_by")
+
+
 def with_stream_time(
     rows: DataFrame, keys: Sequence[str] = (), arrival: str = "seq", time: str = "event_time"
 ) -> DataFrame:
@@ -112,8 +117,7 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
 def replay_edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
     """Stats of the closed windows without their late events, and the event that closed each."""
     return (
-        with_lateness(events, windowing)
-        .where("seq < closed_by")
+        published_events(events, windowing)
         .groupBy("window_start", F.col("closed_by").alias("closed_by_seq"))
         .agg(
             *aggregates(
@@ -128,8 +132,7 @@ def replay_edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS])
 def replay_spikes(events: DataFrame, rule: SpikeRule = SPIKE_RULE) -> DataFrame:
     """The spikes found when each topic partition keeps its own clock and baselines."""
     counts = (
-        with_lateness(events, rule.windowing, ["partition_no"])
-        .where("seq < closed_by")
+        published_events(events, rule.windowing, ["partition_no"])
         .groupBy("partition_no", "site", "window_start")
         .agg(*aggregates(edits="count(*)"))
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
@@ -45,6 +45,11 @@ def merge_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return newest(stored.unionByName(entries), ENTRY_KEY, ["written_at", "message_id"])
 
 
+def live_entries(entries: DataFrame, as_of: Column) -> DataFrame:
+    """The cache entries that had been written, and had not yet expired, at ``as_of``."""
+    return entries.where((F.col("written_at") <= as_of) & (as_of < F.col("expires_at")))
+
+
 def expiry_gaps(messages: DataFrame, lifetime: timedelta = LATEST_LIFETIME) -> DataFrame:
     """The periods in which a value had expired; ``restored_at`` is null if it still is.
 

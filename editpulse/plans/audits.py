@@ -36,6 +36,11 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.partition_health(read_table(spark, data_dir, "change_records", spread=True))
 
 
+def result_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployment, how promptly and how completely its minute stats were published."""
+    return audits.result_delays(read_table(spark, data_dir, "result_records", spread=True))
+
+
 def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published bot ratio agrees with the five minute stats that it covers."""
     return audits.reconciliation(read_table(spark, data_dir, "result_records", spread=True))

@@ -126,7 +126,7 @@ def history_hourly_compaction(
 
 def feed_to_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stats history that ingest, analytics and snapshots build from the lines of the feed."""
-    lines = stream_table(spark, data_dir, "feed_lines", spread=True)
+    lines = stream_table(spark, data_dir, "feed_lines", spread=True, in_slices=True)
     store = run_feed_to_history(lines, work_dir or scratch_folder(spark))
     snapshots = store.history(spark, STATS).read()
     return snapshots.select(

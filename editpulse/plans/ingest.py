@@ -16,10 +16,10 @@ from editpulse.streaming.runner import Runner
 def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The keyed JSON records that the streaming ingest publishes for the lines of the feed."""
     folder = Folder(work_dir or scratch_folder(spark))
-    lines = stream_table(spark, data_dir, "feed_lines", spread=True)
+    lines = stream_table(spark, data_dir, "feed_lines", spread=True, in_slices=True)
     runner = Runner(f"{folder.path}/checkpoint")
     start_ingest(lines, folder / "records", folder, runner).awaitTermination()
-    return (folder / "records").read(spark, RECORD_SCHEMA)
+    return (folder / "records").read(spark, RECORD_SCHEMA).drop("partition_no", "record_offset")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.jobs.corrections import CorrectableStats
-from editpulse.operators import lateness
-from editpulse.rules import STATS, WINDOWS
+from editpulse.operators import lateness, metrics
+from editpulse.rules import BOT_RATIO, STATS, TOP_WIKIS, WINDOWS
 from editpulse.sources.inputs import read_changes
 from editpulse.sources.scratch import scratch_folder
 
@@ -19,6 +19,18 @@ def edit_stats_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.replay_edit_stats(read_changes(spark, data_dir))
 
 
+def top_wikis_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest sites of a record-by-record run: no late events, and no open windows."""
+    events = lateness.published_events(read_changes(spark, data_dir), WINDOWS[TOP_WIKIS])
+    return metrics.top_sites(metrics.site_counts(events))
+
+
+def bot_ratio_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bot ratios of a record-by-record run: no late events, and no open windows."""
+    events = lateness.published_events(read_changes(spark, data_dir), WINDOWS[BOT_RATIO])
+    return metrics.bot_ratio(events)
+
+
 def spike_alerts_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes of a record-by-record run in which each topic partition has its own state."""
     return lateness.replay_spikes(read_changes(spark, data_dir))

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.functions.results import ranked_entries, results_of
+from editpulse.functions.times import instant
 from editpulse.jobs.history import SNAPSHOT_KEY, SNAPSHOT_VALUES
 from editpulse.operators import latest
 from editpulse.rules import BOT_RATIO, STATS, TOP_WIKIS
@@ -14,6 +15,7 @@ from editpulse.streaming import serving
 from editpulse.streaming.runner import Runner
 
 DEFAULT_AS_OF = datetime(2025, 4, 13, 12, 50, tzinfo=timezone.utc)
+DEFAULT_CACHE_TIME = datetime(2025, 4, 13, 12, 0, tzinfo=timezone.utc)
 
 
 def latest_stats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -45,6 +47,13 @@ def latest_top_wikis(
     )
 
 
+def live_cache_entries(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CACHE_TIME
+) -> DataFrame:
+    """The stored latest values that can be served at a given time, without reading any message."""
+    return latest.live_entries(read_table(spark, data_dir, "latest_cache"), instant(as_of))
+
+
 def top_wikis_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published list of busiest sites as ranked rows; serving keeps only the latest."""
     lists = results_of(read_table(spark, data_dir, "result_records", spread=True), TOP_WIKIS)
@@ -86,10 +95,14 @@ def stream_stats_snapshots(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The history that a stream records of each deployment's last stats, once a minute."""
-    messages, store, runner = _serving_job(spark, data_dir, work_dir)
-    serving.start_snapshots(messages, store, runner, STATS).awaitTermination()
-    snapshots = store.history(spark, STATS).read()
-    return snapshots.select(*SNAPSHOT_KEY, "snapshot_id", *SNAPSHOT_VALUES[STATS])
+    return _recorded_history(spark, data_dir, work_dir, STATS)
+
+
+def stream_ratio_snapshots(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The history that a stream records of each deployment's last bot ratio, every five minutes."""
+    return _recorded_history(spark, data_dir, work_dir, BOT_RATIO)
 
 
 def stream_serving_fanout(
@@ -107,9 +120,18 @@ def _live(spark: SparkSession, data_dir: str, channel: str, as_of: datetime) ->
     return live.select(*leading, *live.drop(*leading, "record_time").columns)
 
 
+def _recorded_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None, channel: str
+) -> DataFrame:
+    messages, store, runner = _serving_job(spark, data_dir, work_dir)
+    serving.start_snapshots(messages, store, runner, channel).awaitTermination()
+    snapshots = store.history(spark, channel).read()
+    return snapshots.select(*SNAPSHOT_KEY, "snapshot_id", *SNAPSHOT_VALUES[channel])
+
+
 def _serving_job(
     spark: SparkSession, data_dir: str, work_dir: str | None
 ) -> tuple[DataFrame, serving.ServingStore, Runner]:
     folder = work_dir or scratch_folder(spark)
-    messages = stream_table(spark, data_dir, "result_records", spread=True)
+    messages = stream_table(spark, data_dir, "result_records", spread=True, in_slices=True)
     return messages, serving.ServingStore(folder), Runner(f"{folder}/checkpoint")

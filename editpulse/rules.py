@@ -17,6 +17,9 @@ RESULT_CHANNELS = (STATS, TOP_WIKIS, BOT_RATIO, ALERTS)
 CACHED_CHANNELS = (STATS, TOP_WIKIS, BOT_RATIO)
 DESTINATION_PREFIX = "/topic/"
 
+# The partitions of the raw topic.
+RECORD_PARTITIONS = 6
+
 # Stand-ins for an event without a site or a user.
 UNKNOWN_SITE = "unknown"
 ANONYMOUS_USER = "anonymous"

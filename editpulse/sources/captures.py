@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_COLUMNS = ("_metadata.file_path AS capture_file", "value AS line_text")
+
 
 def write_captures(lines: DataFrame, folder: str) -> None:
     """Land the text of feed lines as UTF-8 files in a new folder."""
@@ -10,5 +12,9 @@ def write_captures(lines: DataFrame, folder: str) -> None:
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line_text`` of all capture files below a folder, with each line's ``capture_file``."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return lines.selectExpr("_metadata.file_path AS capture_file", "value AS line_text")
+    return spark.read.text(folder, recursiveFileLookup=True).selectExpr(*_COLUMNS)
+
+
+def stream_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_captures`, as finished files arrive in the folder."""
+    return spark.readStream.text(folder, recursiveFileLookup=True).selectExpr(*_COLUMNS)

@@ -33,7 +33,8 @@ SCHEMAS = {
         bot_percentage double, recorded_at timestamp""",
 }
 
-_BYTES_PER_CORE = 8 << 20
+_SPREAD_BYTES_PER_CORE = 8 << 20
+_SLICE_BYTES_PER_CORE = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -47,10 +48,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _dealt_out(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table as a stream. ``spread`` is as for :func:`read_table`."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, in_slices: bool = False
+) -> DataFrame:
+    """One input table as a stream. See :func:`read_table` and :func:`stream_files` for the options."""
     path = _table_path(data_dir, name)
-    rows = stream_files(spark, path, SCHEMAS[name])
+    rows = stream_files(spark, path, SCHEMAS[name], in_slices)
     return _dealt_out(rows, path) if spread else rows
 
 
@@ -64,13 +67,17 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_defaults(stream_table(spark, data_dir, "wiki_changes"))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, in_slices: bool = False) -> DataFrame:
     """Stream a Parquet file, or a folder as files arrive in it.
 
     Everything present at the start forms the first micro-batch, so none of a backlog is late,
-    however it is spread over files.
+    however it is spread over files. A job that drops nothing as late can take a backlog
+    ``in_slices`` of about one split per core, which bounds what it caches and what a stop repeats.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if in_slices:
+        slice_bytes = spark.sparkContext.defaultParallelism * _SLICE_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", slice_bytes)
     # The file source takes a plain path for a folder; a pattern may also match a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     is_file = Files(spark).is_file(path)
@@ -84,4 +91,5 @@ def _table_path(data_dir: str, name: str) -> str:
 def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if Files(spark).size(path) < cores * _BYTES_PER_CORE else rows
+    is_small = Files(spark).size(path) < cores * _SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows

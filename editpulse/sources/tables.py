@@ -179,7 +179,10 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, list[int]]:
         path = self._files.unique_path(f"{self.path}/data")
         parted = rows.withColumn("part", self._part())
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        if self._listing["partitioning"] != UNPARTITIONED:
+            # Gathers each part into a few files, and splits a large one over many tasks.
+            parted = parted.hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(path)
         names = [name for name in self._files.names(path) if name.startswith("part=")]
         return {path.rpartition("/")[2]: [int(name.removeprefix("part=")) for name in names]}
 

@@ -6,7 +6,6 @@ from typing import Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from editpulse.sources.files import Files
@@ -19,11 +18,8 @@ class Topic(Protocol):
     def __truediv__(self, name: str) -> "Topic":
         """A topic of the same kind whose name extends this one's."""
 
-    def attach(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that sends a whole stream here."""
-
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
-        """Send one numbered batch here."""
+    def publish(self, rows: DataFrame, batch_id: int) -> bool:
+        """Send one numbered batch here. False means that it was here already and was not read."""
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Everything published so far and from now on."""
@@ -31,7 +27,10 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of Parquet files. A batch appears whole and exactly once, even if it is replayed."""
+    """A folder of Parquet files. A batch appears whole and exactly once, even if it is replayed.
+
+    Unlike with Spark's file sink, that holds for every reader, also for one of the parent folder.
+    """
 
     path: str
 
@@ -42,29 +41,27 @@ class Folder:
         """The part of the folder that holds one published batch."""
         return self / f"batch={batch_id}"
 
-    def attach(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").option("path", self.path)
-
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, rows: DataFrame, batch_id: int) -> bool:
         files = Files(rows.sparkSession)
         target = self.batch(batch_id).path
         if files.exists(target):
-            return
+            return False
         # Spark's readers skip names that start with an underscore.
         draft = files.unique_path(self.path, "_draft-")
         rows.write.parquet(draft)
         files.publish(draft, target)
+        return True
 
     def read(self, spark: SparkSession, schema: str | StructType) -> DataFrame:
         """Everything published so far."""
         paths = [self.path] if Files(spark).exists(self.path) else []
         return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, in_slices: bool = False) -> DataFrame:
         files = Files(spark)
         if not files.exists(self.path):
             files.make_folder(self.path)
-        return stream_files(spark, self.path, schema)
+        return stream_files(spark, self.path, schema, in_slices)
 
 
 @dataclass(frozen=True)
@@ -78,11 +75,9 @@ class KafkaTopic:
     def __truediv__(self, name: str) -> "KafkaTopic":
         return KafkaTopic(self.servers, f"{self.name}.{name}", self.options)
 
-    def attach(self, stream: DataFrame) -> DataStreamWriter:
-        return to_kafka(stream).writeStream.format("kafka").options(**self._options("topic"))
-
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, rows: DataFrame, batch_id: int) -> bool:
         to_kafka(rows).write.format("kafka").options(**self._options("topic")).save()
+        return True
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")

@@ -116,7 +116,7 @@ def start_analytics(
     narrow = events_of_records(records).select(StructType.fromDDL(_ANALYSIS_INPUT).names)
     group = QueryGroup()
     try:
-        decoder = (runner / "decode").each_batch(narrow, decoded.publish)
+        decoder = (runner / "decode").into(narrow, decoded)
         group.add(decoder)
         if runner.every is None:
             decoder.awaitTermination()

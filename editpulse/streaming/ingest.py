@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from editpulse.functions.events import encode_events
 from editpulse.functions.feed import decode_lines, with_fault
+from editpulse.rules import RECORD_PARTITIONS
 from editpulse.session import cached
 from editpulse.sources.topics import Folder, Topic
 from editpulse.streaming.runner import Runner
@@ -16,7 +17,8 @@ log = logging.getLogger(__name__)
 
 RECORD_SCHEMA = """
     line_id bigint, record_time timestamp, record_key string, record_value string,
-    change_id string, bot boolean, length_new int, length_old int"""
+    change_id string, bot boolean, length_new int, length_old int, partition_no int,
+    record_offset bigint"""
 REJECTED_SCHEMA = """
     line_id bigint, connection_id bigint, received_at timestamp, excerpt string, fault string"""
 PROGRESS_SCHEMA = """
@@ -39,6 +41,8 @@ def start_ingest(lines: DataFrame, output: Topic, reports: Folder, runner: Runne
             *rejected_columns,
             "outcome",
             "received_at AS record_time",
+            f"pmod(hash(record_key), {RECORD_PARTITIONS}) AS partition_no",
+            "line_id AS record_offset",
             "record_key",
             "if(outcome = 'accepted', record_value, NULL) AS record_value",
             "change_id",

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.functions.times import from_micros, interval
 from editpulse.session import default_settings, is_single_machine
@@ -40,13 +40,21 @@ class Runner:
 
     def into(self, stream: DataFrame, output: Topic) -> StreamingQuery:
         """Append a stream to a topic."""
-        return self._start(stream.sparkSession, output.attach(stream))
+
+        def publish(rows: DataFrame, batch_id: int) -> None:
+            if not output.publish(rows, batch_id):
+                _drain(rows)
+
+        return self.each_batch(stream, publish)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Call ``handle(rows, batch_id)`` per micro-batch. The last call is repeated after a crash."""
-        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle))
+        trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        with default_settings(stream.sparkSession, self._settings(stream.sparkSession)):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def carrying(
         self,
@@ -64,18 +72,12 @@ class Runner:
         def step(rows: DataFrame, batch_id: int) -> None:
             carried = Table(rows.sparkSession, f"{self.checkpoint}/carried", partitioning)
             if carried.has_batch(batch_id):
-                # Stateful operators upstream commit only when their output is read.
-                rows.write.format("noop").mode("append").save()
+                _drain(rows)
             else:
                 handle(rows, batch_id, carried)
 
         return self.each_batch(stream, step)
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        with default_settings(spark, self._settings(spark)):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         settings = dict(STREAM_SETTINGS)
         if is_single_machine(spark):
@@ -124,3 +126,8 @@ def advanced_clock(rows: DataFrame, time: str, before: int | None = None) -> dat
 def with_carried(rows: DataFrame, carried: Table) -> DataFrame:
     """The rows together with those carried over from earlier micro-batches."""
     return rows.unionByName(carried.read(), allowMissingColumns=True) if carried.parts else rows
+
+
+def _drain(rows: DataFrame) -> None:
+    """Read a replayed batch all the same, since stateful operators commit only when they are read."""
+    rows.write.format("noop").mode("append").save()

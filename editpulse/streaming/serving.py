@@ -15,7 +15,7 @@ from editpulse.functions.results import results_of, valid_messages, with_deliver
 from editpulse.functions.times import MICROSECOND, from_micros, to_micros
 from editpulse.jobs.history import SNAPSHOT_KEY, SNAPSHOT_VALUES, expire, history_table
 from editpulse.operators.history import DEPLOYMENT, MESSAGE_ORDER, sample_and_hold
-from editpulse.operators.latest import ENTRY_KEY, entries_of, merge_entries
+from editpulse.operators.latest import ENTRY_KEY, entries_of, live_entries, merge_entries
 from editpulse.operators.ranking import newest
 from editpulse.rules import (
     CACHED_CHANNELS,
@@ -79,7 +79,7 @@ class ServingStore:
         )
         contents = delivered.unionByName(skipped)
         now = contents.selectExpr("max(record_time)").scalar()
-        live = self.latest(spark).read().where(F.col("expires_at") > now)
+        live = live_entries(self.latest(spark).read(), now)
         others = [live.select(*ENTRY_KEY, "message_id")] + [
             self.history(spark, name)
             .read()
