@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse import plans
+from editpulse.functions.times import HOUR, SECOND
 from editpulse.jobs import archive, history
 from editpulse.rules import HISTORY_RETENTION, STATS
 from editpulse.session import build_session
@@ -48,7 +49,8 @@ def run(args: argparse.Namespace) -> None:
 def ingest(args: argparse.Namespace) -> None:
     """Turn feed lines into event records keyed by site."""
     lines = Folder(args.lines).stream(build_session(), SCHEMAS["feed_lines"], in_slices=True)
-    start_ingest(lines, topic_at(args.records), Folder(args.reports), _runner(args)).awaitTermination()
+    records, reports = topic_at(args.records), Folder(args.reports)
+    start_ingest(lines, records, reports, _runner(args)).awaitTermination()
 
 
 def analyze(args: argparse.Namespace) -> None:
@@ -66,8 +68,9 @@ def feed(args: argparse.Namespace) -> None:
 
 def serve(args: argparse.Namespace) -> None:
     """Deliver results, and keep their latest values and their history."""
-    messages = Folder(args.results).stream(build_session(), SCHEMAS["result_records"], in_slices=True)
-    start_serving(messages, ServingStore(args.store), _runner(args), args.new_only).awaitTermination()
+    results, store = Folder(args.results), ServingStore(args.store)
+    messages = results.stream(build_session(), SCHEMAS["result_records"], in_slices=True)
+    start_serving(messages, store, _runner(args), args.new_only).awaitTermination()
 
 
 def archive_records(args: argparse.Namespace) -> None:
@@ -82,7 +85,8 @@ def backfill(args: argparse.Namespace) -> None:
     def load(captures: DataFrame, batch_id: int) -> None:
         archive.backfill_captures(captures, args.archive, batch_id)
 
-    _runner(args).each_batch(stream_captures(build_session(), args.captures), load).awaitTermination()
+    arriving = stream_captures(build_session(), args.captures)
+    _runner(args).each_batch(arriving, load).awaitTermination()
 
 
 def compact(args: argparse.Namespace) -> None:
@@ -93,8 +97,8 @@ def compact(args: argparse.Namespace) -> None:
 
 def sweep(args: argparse.Namespace) -> None:
     """Drop expired snapshots, and print the folders of earlier runs that are now unused."""
-    retention = timedelta(hours=args.keep_hours)
-    for table in history.sweep_history(build_session(), args.history, args.as_of, retention).values():
+    swept = history.sweep_history(build_session(), args.history, args.as_of, args.keep_hours * HOUR)
+    for table in swept.values():
         for folder in table.unused_folders():
             print(folder)
 
@@ -111,7 +115,7 @@ def _records(args: argparse.Namespace) -> DataFrame:
 
 
 def _runner(args: argparse.Namespace) -> Runner:
-    return Runner(args.checkpoint, timedelta(seconds=args.every) if args.every else None)
+    return Runner(args.checkpoint, args.every * SECOND if args.every else None)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,5 +161,5 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", compact, history="the store's history folder", hourly="a folder")
     sweeping = command("sweep", sweep, history="the store's history folder")
     sweeping.add_argument("--as-of", required=True, type=datetime.fromisoformat)
-    sweeping.add_argument("--keep-hours", type=float, default=HISTORY_RETENTION / timedelta(hours=1))
+    sweeping.add_argument("--keep-hours", type=float, default=HISTORY_RETENTION / HOUR)
     return parser

@@ -63,11 +63,11 @@ class Shape(ABC):
 
     @abstractmethod
     def value(self, node: Node) -> str:
-        """The typed value; null where it is missing."""
+        """The typed value; null where it is missing or of another kind."""
 
-    def fits(self, node: Node) -> str:
-        """Whether the value is present and has this shape."""
-        return f"({self.value(node)}) IS NOT NULL"
+    def fits(self, node: Node, value: str) -> str:
+        """Whether ``node``, which gave ``value``, is present and has this shape."""
+        return f"{value} IS NOT NULL"
 
     def doubts(self, value: str) -> list[str]:
         """The conditions under which what ``from_json`` read as ``value`` may break the rules."""
@@ -118,8 +118,8 @@ class EpochMillis(Integer):
 
     _IN_RANGE = "BETWEEN -62135596800000 AND 253402300799999"
 
-    def fits(self, node: Node) -> str:
-        return f"(({self.value(node)}) {self._IN_RANGE}) IS TRUE"
+    def fits(self, node: Node, value: str) -> str:
+        return f"({value} {self._IN_RANGE}) IS TRUE"
 
     def doubts(self, value: str) -> list[str]:
         return [f"{value} NOT {self._IN_RANGE}"]
@@ -133,8 +133,8 @@ class Double(Shape):
     def value(self, node: Node) -> str:
         return f"if({node.cast('string')} RLIKE r'{_ANY_NUMBER}', {node.cast('double')}, NULL)"
 
-    def fits(self, node: Node) -> str:
-        return f"(abs({self.value(node)}) < double('Infinity')) IS TRUE"
+    def fits(self, node: Node, value: str) -> str:
+        return f"(abs({value}) < double('Infinity')) IS TRUE"
 
     def doubts(self, value: str) -> list[str]:
         return [f"abs({value}) >= double('Infinity')"]
@@ -171,16 +171,18 @@ class Object(Shape):
         values = {name: shape.value(node.field(name)) for name, shape in self.fields.items()}
         return f"if({node.cast('struct<>')} IS NULL, NULL, {named_struct(values)})"
 
-    def fits(self, node: Node) -> str:
-        checks = [
-            f"({node.field(name).is_a('VOID')} OR {shape.fits(node.field(name))})"
-            for name, shape in self.fields.items()
-        ]
-        return f"({node.cast('struct<>')} IS NOT NULL AND {' AND '.join(checks)})"
+    def fits(self, node: Node, value: str) -> str:
+        checks = [f"{value} IS NOT NULL"]
+        for name, shape in self.fields.items():
+            field = node.field(name)
+            checks.append(f"({shape.fits(field, f'{value}.{name}')} OR {field.is_a('VOID')})")
+        return f"({' AND '.join(checks)})"
 
     def doubts(self, value: str) -> list[str]:
         return [
-            doubt for name, shape in self.fields.items() for doubt in shape.doubts(f"{value}.{name}")
+            doubt
+            for name, shape in self.fields.items()
+            for doubt in shape.doubts(f"{value}.{name}")
         ]
 
 
@@ -197,8 +199,8 @@ class Array(Shape):
     def value(self, node: Node) -> str:
         return self._each(node, self.entry.value(self._entry(node)))
 
-    def fits(self, node: Node) -> str:
-        checks = self._each(node, self.entry.fits(self._entry(node)))
+    def fits(self, node: Node, value: str) -> str:
+        checks = self._each(node, self.entry.fits(self._entry(node), f"{value}[_place]"))
         return f"array_contains({checks}, false) IS FALSE"
 
     def doubts(self, value: str) -> list[str]:
@@ -265,9 +267,10 @@ def _decoding(text: str, shape: Object | Array) -> str:
         doubts = [rf"{text} RLIKE r'\]\s*,'", *shape.doubts(read)]
     quoted = f"regexp_replace({text}, r'{_STRING_OR_NUMBER}', '\"$1$2\"')"
     root = Node("_document", f"try_parse_json({quoted})")
+    fits = shape.fits(root, "_value")
     checked = {
         "well_formed": f"_document IS NOT NULL OR ({text} RLIKE r'{_BARE_VALUE}') IS TRUE",
-        "decoded": f"if({shape.fits(root)}, {shape.value(root)}, NULL)",
+        "decoded": _let("_value", shape.value(root), f"if({fits}, _value, NULL)"),
     }
     choice = f"""if(
         {" OR ".join(["_read IS NULL", "_read._unread IS NOT NULL", *doubts])},

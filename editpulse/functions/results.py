@@ -79,8 +79,9 @@ def results_of(messages: DataFrame, channel: str, *keep: str) -> DataFrame:
     else:
         columns = []
         for name, value in _filled_fields(shape, "decoded").items():
-            is_time = isinstance(shape.fields[name], EpochMillis)
-            columns.append(f"{f'timestamp_millis({value})' if is_time else value} AS {_snake(name)}")
+            if isinstance(shape.fields[name], EpochMillis):
+                value = f"timestamp_millis({value})"
+            columns.append(f"{value} AS {_snake(name)}")
     return (
         decode(own, "record_value", shape)
         .where("valid")

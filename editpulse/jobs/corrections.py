@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from editpulse.functions.measures import aggregates
+from editpulse.operators.skew import lookup
 from editpulse.rules import STATS, WINDOWS, Windowing
 from editpulse.session import cached
 from editpulse.sources.tables import Table, by_time
@@ -46,8 +47,9 @@ class CorrectableStats:
             )
             totals = self._on_time.read(hours).selectExpr("*", "false AS late")
             minutes = arrived.select("window_start").distinct()
-            corrected = _stats(totals.unionByName(late_totals).join(minutes, "window_start", "semi"))
-            untouched = self.stats.read(hours).join(minutes, "window_start", "anti")
+            affected = lookup(totals, minutes, ["window_start"], "left_semi", spread_by="editor")
+            corrected = _stats(affected.unionByName(late_totals))
+            untouched = self.stats.read(hours).join(minutes, "window_start", "left_anti")
             self.stats.replace(untouched.unionByName(corrected), hours)
 
     def _window_start(self) -> Column:

@@ -42,7 +42,7 @@ def train(events: DataFrame, folder: str, iterations: int = 15) -> None:
         labelled.selectExpr(f"{_TOKENS} AS tokens", "double(bot) AS label").union(prior)
     ).select("features", "label")
     with cached(examples):
-        # This penalty is a unit normal prior per token, which keeps rare tokens from being memorized.
+        # This penalty is a unit normal prior per token, so rare tokens are not memorized.
         learner = LogisticRegression(
             maxIter=iterations, regParam=1 / examples.count(), standardization=False
         )

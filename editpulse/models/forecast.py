@@ -78,7 +78,7 @@ def train(windows: DataFrame, folder: str) -> None:
     """Fit the model in one pass and store it below ``folder``."""
     # A steady site as a weak prior keeps the fit defined when there is little to learn from.
     steady = [f"{'0D' if name == 'closing_burst' else 'edits'} AS {name}" for name in _FEATURES]
-    prior = windows.sparkSession.sql("SELECT explode(array(0D, 1D)) AS edits").selectExpr("*", *steady)
+    prior = windows.sparkSession.sql("VALUES 0D, 1D").toDF("edits").selectExpr("*", *steady)
     examples = windows.select("edits", *_FEATURES).unionByName(prior)
     # The variance of a count grows with its level, so busy sites get less weight per window.
     weighted = _with_features(examples).selectExpr("*", "1 / (1 + level) AS weight")

@@ -77,7 +77,9 @@ def rolling_unique_users(events: DataFrame, spans: Sequence[int] = (5, 60)) -> D
         f"named_struct('minute', least(minute + {micros(span * MINUTE)}L, next), 'leaves', {span})"
         for span in spans
     ]
-    changes = {f"users_{span}m": f"count_if(leaves = 0) - count_if(leaves = {span})" for span in spans}
+    changes = {
+        f"users_{span}m": f"count_if(leaves = 0) - count_if(leaves = {span})" for span in spans
+    }
     minutes = (
         events.select("editor", minute)
         .distinct()

@@ -19,6 +19,7 @@ from editpulse.operators.ordered import (
     in_blocks,
     previous,
     running_count,
+    running_max,
     running_sum,
     with_running,
 )
@@ -111,32 +112,33 @@ def publish_lag(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> Da
             )
         )
     )
-    sites = histogram.groupBy("site").agg(
-        *aggregates(
-            timed="sum(if(lag IS NULL, 0, rows))",
-            untimed="sum(if(lag IS NULL, rows, 0))",
-            lag_max="max(lag)",
-            other_minute="sum(moved)",
-        )
-    )
-    ordering = in_blocks(["site"], ["lag"], F.shiftright("lag", 20))
+    totals = {
+        "timed": "sum(if(lag IS NULL, 0, rows))",
+        "untimed": "sum(if(lag IS NULL, rows, 0))",
+        "lag_max": "max(lag)",
+        "other_minute": "sum(moved)",
+    }
+    # A site's totals go in front of its lags, from where the running values hand them on.
+    sites = histogram.groupBy("site").agg(*aggregates(**totals)).withColumn("lag", F.lit(-(2**63)))
     cumulative = with_running(
-        histogram.where("lag IS NOT NULL"), ordering, reached=running_sum(F.col("rows"))
+        sites.unionByName(histogram.where("lag IS NOT NULL"), allowMissingColumns=True),
+        in_blocks(["site"], ["lag"], F.shiftright("lag", 20)),
+        reached=running_sum(F.col("rows")),
+        total=running_max("timed"),
     )
     quantiles = {
-        f"lag_p{percent}": f"min(lag) FILTER (WHERE reached * 100 >= timed * {percent})"
+        f"lag_p{percent}": f"min(lag) FILTER (WHERE reached * 100 >= total * {percent})"
         for percent in percents
     }
     return (
-        sites.join(cumulative, "site", "left")
-        .groupBy(sites.columns)
-        .agg(*aggregates(**quantiles))
+        cumulative.groupBy("site")
+        .agg(*aggregates(**quantiles, **{name: f"max({name})" for name in totals}))
         .select("site", "timed", "untimed", *quantiles, "lag_max", "other_minute")
     )
 
 
 def partition_health(records: DataFrame) -> DataFrame:
-    """Load, double landings, invalid values, wrong keys and disorder per topic partition and hour."""
+    """Load, double landings, invalid values, wrong keys and disorder per partition and hour."""
     group = ["partition_no", "hour_start"]
     hourly = records.withColumn("hour_start", floor_time("record_time", HOUR))
     # Order needs only the narrow columns, and content needs no order, so they are read apart.

@@ -14,6 +14,7 @@ from editpulse.functions.measures import aggregates
 from editpulse.operators.graphs import TASK_EDGES, components, pagerank
 from editpulse.operators.ordered import balanced, previous, with_running
 from editpulse.operators.pages import PAGE
+from editpulse.operators.skew import lookup
 from editpulse.sources.scratch import materialize
 
 _MEMBERSHIPS_PER_MATRIX = 4096
@@ -22,7 +23,8 @@ _MEMBERSHIPS_PER_MATRIX = 4096
 def events_of_persons(events: DataFrame) -> DataFrame:
     """The events of named users who have no event that is flagged as a bot's."""
     bots = events.where("is_bot").select("user_name").distinct()
-    return events.where("user_name IS NOT NULL AND NOT is_bot").join(bots, "user_name", "left_anti")
+    unflagged = events.where("user_name IS NOT NULL AND NOT is_bot")
+    return lookup(unflagged, bots, ["user_name"], "left_anti", spread_by="seq")
 
 
 def coediting_groups(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -38,7 +40,7 @@ def coediting_groups(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
     )
     hubs = edited.groupBy(PAGE).agg(*aggregates(a="min(user_name)", editors="count(*)"))
     links = (
-        edited.join(hubs.where("editors > 1"), PAGE)
+        lookup(edited, hubs.where("editors > 1"), PAGE, "inner", spread_by="user_name")
         .selectExpr("a", "user_name AS b")
         .where("a <> b")
         .distinct()
@@ -53,7 +55,7 @@ def coediting_groups(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
     groups = members.groupBy("component").agg(
         *aggregates(group_name="min(user_name)", group_size="count(*)")
     )
-    return members.join(groups, "component").drop("component")
+    return lookup(members, groups, ["component"], "inner", spread_by="user_name").drop("component")
 
 
 def site_overlap(events: DataFrame) -> DataFrame:
@@ -120,8 +122,9 @@ def site_flow_rank(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
         .agg(*aggregates(weight="count(*)"))
     )
     scores = pagerank(events.selectExpr("site AS node").distinct(), moves, task_edges=task_edges)
+    both_ends = "stack(2, target, weight, 0L, source, 0L, weight) AS (site, arrive, leave)"
     traffic = (
-        moves.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (site, arrive, leave)")
+        moves.selectExpr(both_ends)
         .groupBy("site")
         .agg(*aggregates(moves_in="sum(arrive)", moves_out="sum(leave)"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
+from editpulse.operators.skew import lookup
 from editpulse.sources.scratch import materialize
 
 TASK_EDGES = 1_000_000
@@ -35,7 +36,7 @@ def components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     # The later, smaller steps are composed first.
     for merged in reversed(merges):
         renamed = labels.selectExpr("node AS component", "component AS final")
-        labels = merged.join(renamed, "component", "left").selectExpr(
+        labels = lookup(merged, renamed, ["component"], "left", spread_by="node").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels
@@ -96,9 +97,11 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    ones = merged.selectExpr("node AS a", "component AS one")
+    others = merged.selectExpr("node AS b", "component AS other")
+    half_renamed = lookup(edges, ones, ["a"], "inner", spread_by="b")
     return (
-        edges.join(merged.selectExpr("node AS a", "component AS one"), "a")
-        .join(merged.selectExpr("node AS b", "component AS other"), "b")
+        lookup(half_renamed, others, ["b"], "inner", spread_by="a")
         .where("one <> other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
         .distinct()
@@ -131,4 +134,5 @@ def _pagerank_in_one_task(links: DataFrame, negligible: float) -> DataFrame:
             visits += walkers
         return pd.DataFrame({"node": names, "score": visits / visits.sum()})
 
-    return links.groupBy().applyInPandas(score, f"node {dict(links.dtypes)['source']}, score double")
+    node_type = dict(links.dtypes)["source"]
+    return links.groupBy().applyInPandas(score, f"node {node_type}, score double")

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
-from editpulse.functions.times import HOUR, MINUTE, ceil_time, floor_time, instant, micros, to_micros
+from editpulse.functions.times import (
+    HOUR,
+    MINUTE,
+    ceil_time,
+    floor_time,
+    instant,
+    micros,
+    to_micros,
+)
 from editpulse.operators.ordered import balanced, previous, running_count, running_sum, with_running
 from editpulse.operators.ranking import newest, top_n
 from editpulse.rules import HISTORY_LENGTH
@@ -49,7 +57,7 @@ def sample_and_hold(
 
 
 def last_snapshots(snapshots: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
-    """Each deployment's last ``n`` snapshots, with ``position_no`` from 1 for the oldest of them."""
+    """Each deployment's last ``n`` snapshots, with ``position_no`` from 1 for the oldest."""
     last = top_n(snapshots, DEPLOYMENT, [F.desc(name) for name in RECORDING_ORDER], n)
     kept = F.max("rank_no").over(Window.partitionBy(DEPLOYMENT))
     return last.withColumn("position_no", kept - F.col("rank_no") + 1).drop("rank_no")
@@ -61,7 +69,7 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshots_between(snapshots: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The snapshots recorded from ``start`` through ``end``, with ``position_no`` per deployment."""
+    """The snapshots from ``start`` through ``end``, with ``position_no`` per deployment."""
     within = snapshots.where(F.col("recorded_at").between(instant(start), instant(end)))
     ordering = balanced(within, DEPLOYMENT, RECORDING_ORDER)
     numbered = with_running(within, ordering, position_no=running_count())

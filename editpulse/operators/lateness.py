@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from editpulse.functions.measures import aggregates, percentage
 from editpulse.functions.times import DAY, MICROSECOND, MINUTE, SECOND, floor_time, micros
 from editpulse.operators.ordered import balanced, in_blocks, running_max, running_min, with_running
+from editpulse.operators.skew import lookup
 from editpulse.operators.spikes import spikes
 from editpulse.rules import ALERTS, SPIKE_RULE, STATS, WINDOWS, SpikeRule, Windowing
-from editpulse.sources.scratch import materialize
 
 
 def closings(
@@ -51,7 +51,7 @@ def closings(
     )
     # Whatever closes a window closes all earlier ones too.
     backwards = in_blocks(clock, ["age"], F.expr(f"age div {micros(DAY)}"))
-    return materialize(
+    return (
         with_running(windows, backwards, closed_by=running_min("closer"))
         .where("holds_rows AND closed_by IS NOT NULL")
         .selectExpr(*clock, "timestamp_micros(-age) AS window_start", "closed_by")
@@ -68,14 +68,14 @@ def with_lateness(
     """Add ``window_start``, ``closed_by``, which is null while the window is open, and ``late``."""
     window = [*keys, "window_start"]
     closed = closings(rows, [windowing], keys, arrival, time).select(*window, "closed_by")
-    return (
-        rows.withColumn("window_start", windowing.start(time))
-        .join(closed, window, "left")
-        .selectExpr("*", f"({arrival} > closed_by) IS TRUE AS late")
-    )
+    windowed = rows.withColumn("window_start", windowing.start(time))
+    judged = lookup(windowed, closed, window, "left", spread_by=arrival)
+    return judged.selectExpr("*", f"({arrival} > closed_by) IS TRUE AS late")
 
 
-def published_events(events: DataFrame, windowing: Windowing, keys: Sequence[str] = ()) -> DataFrame:
+def published_events(
+    events: DataFrame, windowing: Windowing, keys: Sequence[str] = ()
+) -> DataFrame:
     """The events that reach a result: they were on time, and their window has closed since."""
     return with_lateness(events, windowing, keys).where("seq < closed_by")
 
@@ -137,7 +137,12 @@ def replay_spikes(events: DataFrame, rule: SpikeRule = SPIKE_RULE) -> DataFrame:
         .agg(*aggregates(edits="count(*)"))
     )
     return spikes(counts, rule, ["partition_no", "site"]).selectExpr(
-        "partition_no", "site AS wiki", "window_start", "severity", "edits AS edit_count", "baseline"
+        "partition_no",
+        "site AS wiki",
+        "window_start",
+        "severity",
+        "edits AS edit_count",
+        "baseline",
     )
 
 
@@ -152,14 +157,14 @@ def grace_backtest(
     closed = closings(events, [Windowing(size * MINUTE, grace * SECOND) for size, grace in grid])
     own_windows = [
         F.struct(
-            F.lit(micros(size * MINUTE)).alias("size_micros"),
+            F.lit(micros(size * MINUTE)).cast("bigint").alias("size_micros"),
             floor_time("event_time", size * MINUTE).alias("window_start"),
         )
         for size in window_minutes
     ]
+    windowed = events.select("seq", F.inline(F.array(*own_windows)))
     dropped = (
-        events.select("seq", F.inline(F.array(*own_windows)))
-        .join(closed, ["size_micros", "window_start"])
+        lookup(windowed, closed, ["size_micros", "window_start"], "inner", spread_by="seq")
         .where("seq > closed_by")
         .selectExpr(
             f"int(size_micros div {micros(MINUTE)}) AS window_minutes",

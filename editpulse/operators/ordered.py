@@ -6,18 +6,13 @@ the few summaries before it are combined into one carry row, and the window runs
 that row in front. The result equals the plain window's wherever the cuts fall.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.session import shuffle_partitions
-
-_MIN_BLOCKS = 64
-_MAX_BLOCKS = 4096
-_CUT_SAMPLE = 0.02
+from editpulse.operators.skew import is_frequent, key_hash, quantiles
 
 
 @dataclass(frozen=True)
@@ -81,29 +76,25 @@ def balanced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     at the quantiles of the first order column, and where many rows tie, at those of the next.
     Only the placing of cuts uses a sample: every row is processed.
     """
-    blocks = min(max(2 * shuffle_partitions(rows.sparkSession), _MIN_BLOCKS), _MAX_BLOCKS)
     types = dict(rows.dtypes)
     values = [
         f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})"
         for name in order
     ]
-    key_hash = f"hash({', '.join(keys)})" if keys else "0"
-    sample = rows.selectExpr(key_hash, *values).toDF("_hash", *order).sample(_CUT_SAMPLE, seed=0)
-    hashes, *cuts = sample.approxQuantile(
-        sample.columns, [n / blocks for n in range(1, blocks)], 0.1 / blocks
-    )
-    if not _repeated(hashes):
+    hashes, *cuts = quantiles(rows, [key_hash(keys), *values])
+    is_large = is_frequent(key_hash(keys), hashes)
+    if not is_large:
         return Ordering(keys, order)
 
     def cut(uncut: DataFrame) -> DataFrame:
-        block = f"if({key_hash} IN ({_repeated(hashes)}), 0L, NULL)"
-        is_tied = "true"
+        block, tied_so_far = f"if({is_large}, 0L, NULL)", "true"
         for value, points in zip(values, cuts):
             uncut = _with_cuts_passed(uncut.withColumn("_block", F.expr(block)), value, points)
-            block = f"_block * {blocks + 1} + if({is_tied}, _passed, {blocks})"
-            if not _repeated(points):
+            beyond = len(points) + 1
+            block = f"_block * {beyond + 1} + if({tied_so_far}, _passed, {beyond})"
+            if not (is_tied := is_frequent(value, points)):
                 break
-            is_tied += f" AND {value} IN ({_repeated(points)})"
+            tied_so_far += f" AND {is_tied}"
         return uncut.withColumn("_block", F.expr(block)).drop("_passed")
 
     return Ordering(keys, order, cut)
@@ -123,9 +114,11 @@ def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> Dat
         .agg(*(_summary(name, running, order).alias(name) for name, running in columns.items()))
     )
     carries = summaries.withColumns(_folds(columns, keys, ["_block"], earlier_only=True))
-    # A carry row has null order columns, so it sorts before the rows of its block.
+    # A carry row has null order columns, so it sorts before the rows of its block. Left to itself,
+    # the window would accept rows that are already partitioned by their key alone.
     return (
         inputs.unionByName(carries, allowMissingColumns=True)
+        .repartition(*keys, "_block")
         .withColumns(_folds(columns, [*keys, "_block"], order))
         .where(F.col(order[0]).isNotNull())
         .drop("_block")
@@ -150,25 +143,16 @@ def _summary(name: str, running: Running, order: list[str]) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
 
-def _with_cuts_passed(rows: DataFrame, value: str, cuts: list[float]) -> DataFrame:
+def _with_cuts_passed(rows: DataFrame, value: str, cuts: list[int]) -> DataFrame:
     """Add ``_passed``, the number of distinct cuts at or below ``value``.
 
     A binary search with one projection per step, which unlike a lambda stays in generated code.
     """
     points = sorted(set(cuts))
-    listed = ", ".join(map(_long, points))
+    listed = ", ".join(f"{point}L" for point in points)
     passed = "0"
     for bit in reversed(range(len(points).bit_length())):
         reached = f"get(array({listed}), {passed} + {2**bit - 1}) <= {value}"
         rows = rows.withColumn("_passed", F.expr(f"{passed} + if({reached}, {2**bit}, 0)"))
         passed = "_passed"
     return rows
-
-
-def _repeated(quantiles: list[float]) -> str:
-    """An SQL list of the values that are frequent enough to be more than one quantile."""
-    return ", ".join(_long(value) for value, count in Counter(quantiles).items() if count > 1)
-
-
-def _long(value: float) -> str:
-    return f"{min(int(value), 2**63 - 1)}L"

@@ -10,6 +10,7 @@ from editpulse.functions.measures import aggregates
 from editpulse.functions.times import HOUR, MINUTE, floor_time, micros
 from editpulse.operators.ordered import balanced, previous, running_sum, with_running
 from editpulse.operators.ranking import top_n
+from editpulse.operators.skew import lookup
 from editpulse.sources.scratch import materialize
 
 PAGE = ["site", "title"]
@@ -21,9 +22,9 @@ def top_pages(events: DataFrame, n: int = 10, period: timedelta = HOUR) -> DataF
     key = ["hour_start", *PAGE]
     paged = events.where("title IS NOT NULL").withColumn(key[0], floor_time("event_time", period))
     counts = paged.groupBy(key).agg(*aggregates(edits="count(*)"))
-    ranked = materialize(top_n(counts, ["hour_start"], [F.desc("edits"), *PAGE], n))
+    ranked = top_n(counts, ["hour_start"], [F.desc("edits"), *PAGE], n)
     return (
-        paged.join(ranked, key)
+        lookup(paged, ranked, key, "inner", spread_by="seq")
         .groupBy("hour_start", "rank_no", *PAGE, "edits")
         .agg(*aggregates(bot_edits="count_if(is_bot)", unique_users="count(DISTINCT editor)"))
     )
@@ -44,15 +45,16 @@ def edit_wars(events: DataFrame, min_reverts: int = 3) -> DataFrame:
         "first_revert_at": "min(event_time)",
         "last_revert_at": "max(event_time)",
     }
-    wars = materialize(
+    wars = (
         with_running(edits, ordering, before=previous("editor", "length_new", "length_old"))
         .where(is_revert)
         .groupBy(PAGE)
         .agg(*aggregates(**measures))
         .where(F.col("reverts") >= min_reverts)
     )
-    totals = edits.join(wars, PAGE, "left_semi").groupBy(PAGE).agg(*aggregates(edits="count(*)"))
-    return totals.join(wars, PAGE)
+    contested = lookup(edits, wars, PAGE, "inner", spread_by="seq")
+    totals = contested.groupBy(wars.columns).agg(*aggregates(edits="count(*)"))
+    return totals.select(*PAGE, "edits", *measures)
 
 
 def page_states(events: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def creation_followups(events: DataFrame, span: timedelta = FOLLOWUP_SPAN) -> Da
         *PAGE, "seq", "editor", "event_time", "change_type", "-unix_micros(event_time) AS age"
     )
     creations = paged.where("change_type = 'new'")
-    edits = paged.where("change_type = 'edit'").join(creations.select(PAGE).distinct(), PAGE, "semi")
+    created = creations.select(PAGE).distinct()
+    edits = lookup(paged.where("change_type = 'edit'"), created, PAGE, "left_semi", spread_by="seq")
     shared = [*PAGE, "seq", "editor", "event_time"]
     # At one instant the end of a span (-1) comes first, then the edits (0), then its start (1).
     marks = creations.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
 from editpulse.functions.times import MINUTE, floor_time, micros, micros_between
-from editpulse.sources.scratch import materialize
+from editpulse.operators.skew import lookup
 
 CHANGE = ["site", "change_id"]
 RESEND_GAP = 10 * MINUTE
@@ -47,15 +47,11 @@ def drop_resends(
         micros_between("first.event_time", F.coalesce("seen_at", F.lead("seen_at").over(in_turn))),
     )
     original = F.when(F.coalesce(nearest_copy > micros(gap), F.lit(True)), F.col("first.seq"))
+    verdicts = slots.select(*slot_key, "copies", original.alias("original"))
     # Only the few slots that lose a copy are joined back to the wide rows.
-    contested = materialize(
-        slots.select(*slot_key, "copies", original.alias("original")).where(
-            "copies > if(original IS NULL, 0, 1)"
-        )
-    )
+    contested = verdicts.where("copies > if(original IS NULL, 0, 1)")
     return (
-        events.withColumn("slot", slot)
-        .join(contested, slot_key, "left")
+        lookup(events.withColumn("slot", slot), contested, slot_key, "left", spread_by="seq")
         .where("copies IS NULL OR seq = original")
         .select(events.columns)
     )

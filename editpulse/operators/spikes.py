@@ -15,8 +15,8 @@ from pyspark.sql.window import WindowSpec
 from editpulse.functions.measures import aggregates
 from editpulse.functions.times import interval, shift
 from editpulse.operators.metrics import site_counts
+from editpulse.operators.skew import lookup
 from editpulse.rules import CRITICAL, SPIKE_RULE, WARNING, SpikeRule
-from editpulse.sources.scratch import materialize
 
 # The text of an alert: severity, site, count, baseline and multiple.
 ALERT_MESSAGE = "%s: %s had %d edits/min (baseline: %.1f) — %.1fx normal"
@@ -92,10 +92,10 @@ def incidents(
 def attribution(events: DataFrame, rule: SpikeRule = SPIKE_RULE) -> DataFrame:
     """Explain each spike by its bot edits, its users, and the user and page that drove it."""
     spike = ["site", "window_start"]
-    found = materialize(spikes(site_counts(events, rule.windowing), rule).select(spike))
+    found = spikes(site_counts(events, rule.windowing), rule).select(spike)
+    windowed = events.withColumn("window_start", rule.windowing.start("event_time"))
     tallies = (
-        events.withColumn("window_start", rule.windowing.start("event_time"))
-        .join(found, spike, "left_semi")
+        lookup(windowed, found, spike, "left_semi", spread_by="seq")
         .groupingSets([[*spike, "editor"], [*spike, "title"]], *spike, "editor", "title")
         .agg(*aggregates(rows="count(*)", bot_rows="count_if(is_bot)"))
     )

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from editpulse.functions.measures import aggregates, percentage
 from editpulse.functions.times import instant, micros
 from editpulse.operators.ranking import top_n
+from editpulse.operators.skew import lookup
 from editpulse.rules import FEED_GAP
+from editpulse.session import shuffle_partitions
 from editpulse.sources.scratch import materialize
 
 # Blocks are sized so that none can hold more spans, or take more steps to walk, than this.
@@ -40,7 +42,7 @@ def throttle(
         raise ValueError("the gap must be positive")
     if last_passed is not None:
         rows = rows.where(F.col(time) >= instant(last_passed + gap))
-    instants = rows.selectExpr(f"unix_micros({time}) AS first")
+    instants = rows.dropna(subset=time).selectExpr(f"unix_micros({time}) AS first")
     origin, end, whole_millis = instants.selectExpr(
         "min(first)", "max(first)", "bool_and(first % 1000 = 0)"
     ).first()
@@ -51,11 +53,14 @@ def throttle(
         instants.selectExpr(f"first - {origin}L AS first")
         .groupBy(_block(sizes[0]))
         .agg(*aggregates(firsts="sort_array(collect_set(first))"))
-        .selectExpr("*", "firsts AS lasts")
+        # Walking a block costs far more than its few bytes suggest to the adaptive planner.
+        .repartition(shuffle_partitions(rows.sparkSession), F.hash("block"))
+        .selectExpr("*", "firsts AS lasts", f"{_links_of_instants(micros(gap))} AS links")
     )
     passing = _passing(blocks, sizes, micros(gap), max_steps)
-    times = materialize(passing.selectExpr(f"timestamp_micros(first + {origin}L) AS {time}"))
-    return top_n(rows.join(times, time, "left_semi"), [time], ties, 1).select(rows.columns)
+    times = passing.selectExpr(f"timestamp_micros(first + {origin}L) AS {time}")
+    candidates = lookup(rows, times, [time], "left_semi", spread_by=ties[-1])
+    return top_n(candidates, [time], ties, 1).select(rows.columns)
 
 
 def feed_coverage(events: DataFrame, gap: timedelta = FEED_GAP) -> DataFrame:
@@ -86,28 +91,35 @@ def _block_sizes(span: int, resolution: int, gap: int, max_steps: int) -> list[i
 
 
 def _block(size: int) -> Column:
-    return F.expr(f"first div {size} AS block")
+    # Declared non-null, or the join adds a filter that keeps the two passes from sharing a shuffle.
+    return F.expr(f"coalesce(first div {size}, 0) AS block")
 
 
 def _passing(blocks: DataFrame, sizes: Sequence[int], gap: int, max_steps: int) -> DataFrame:
-    """The ``first`` of each span that the gate really goes through."""
+    """The ``first`` of each span that the gate really goes through.
+
+    A block's ``links`` lead from each span to the next one to pass, or to itself if it is the last.
+    """
     steps = f"sequence(1, least(size(firsts), {max_steps}))"
     if len(sizes) == 1:
         entered = blocks.selectExpr("*", "0 AS entry")
     else:
         # Whatever passed before a block can hold back only what lies within a gap of its start.
         last_way_in = _first_from(f"firsts[0] + {gap}L", "0", otherwise="size(firsts) - 1")
-        following = _first_from(f"lasts[at] + {gap}L", "at", otherwise="at")
-        way_out = f"aggregate({steps}, way_in, (at, step) -> {following})"
+        way_out = f"aggregate({steps}, way_in, (at, step) -> links[at])"
+        link = _first_from(f"last + {gap}L", "at", otherwise="at")
         outcome = f"struct(firsts[way_in] AS first, lasts[{way_out}] AS last)"
         larger = (
             blocks.selectExpr(f"inline(transform(sequence(0, {last_way_in}), way_in -> {outcome}))")
             .groupBy(_block(sizes[1]))
             .agg(*aggregates(spans="sort_array(collect_list(struct(first, last)))"))
             .selectExpr("block", "inline(array((spans.first AS firsts, spans.last AS lasts)))")
+            .selectExpr("*", f"transform(lasts, (last, at) -> {link}) AS links")
         )
         entries = _passing(larger, sizes[1:], gap, max_steps).select("first", _block(sizes[0]))
-        entered = blocks.join(entries, "block").selectExpr(
+        # There is at most one entry per block.
+        strategy = "broadcast" if sizes[-1] // sizes[0] <= MAX_SPANS else "shuffle_hash"
+        entered = blocks.join(entries.hint(strategy), "block").selectExpr(
             "*", "int(array_position(firsts, first)) - 1 AS entry"
         )
     at = "element_at(taken, -1)"
@@ -117,6 +129,17 @@ def _passing(blocks: DataFrame, sizes: Sequence[int], gap: int, max_steps: int)
     return entered.selectExpr(f"explode(transform({taken}, at -> firsts[at])) AS first")
 
 
+def _links_of_instants(gap: int) -> str:
+    """SQL for the links of a smallest block, by one merge instead of a search per instant.
+
+    The times at which the gate reopens, made even, are sorted in among the instants, made odd.
+    """
+    merged = f"""sort_array(concat(
+        transform(firsts, time -> 2 * (time + {gap}L)), transform(firsts, time -> 2 * time + 1)))"""
+    places = f"array_remove(transform({merged}, (time, place) -> if(time % 2 = 0, place, -1)), -1)"
+    return f"transform({places}, (place, at) -> if(place - at < size(firsts), place - at, at))"
+
+
 def _first_from(time: str, before: str, otherwise: str) -> str:
     """SQL for the position of the first span from ``time`` on, by binary search past ``before``."""
     further = "place + shiftleft(1, bit)"

@@ -62,7 +62,9 @@ def top_wikis_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.top_site_movers(metrics.site_counts(read_changes(spark, data_dir)))
 
 
-def approx_unique_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_unique_users(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct users per site and hour and above, answered from stored sketches."""
     path = f"{work_dir or scratch_folder(spark)}/user-sketches"
     stored = Table(spark, path, by_time("hour_start", DAY))

@@ -107,13 +107,13 @@ def snapshot_retention(
     for channel in HISTORIES:
         history_table(spark, folder, channel).create(_snapshots(spark, data_dir, channel))
     tables = sweep_history(spark, folder, as_of)
-    stats, ratios = (
-        tables[channel]
-        .read()
-        .selectExpr(f"'{channel}' AS history_name", "snapshot_id", *SNAPSHOT_KEY, f"{edits} AS edits")
-        for channel, edits in ((STATS, "total_edits"), (BOT_RATIO, "bot_edits + human_edits"))
-    )
-    return stats.unionByName(ratios)
+    edits = {STATS: "total_edits", BOT_RATIO: "bot_edits + human_edits"}
+
+    def remaining(channel: str) -> DataFrame:
+        columns = [f"'{channel}' AS history_name", "snapshot_id", *SNAPSHOT_KEY]
+        return tables[channel].read().selectExpr(*columns, f"{edits[channel]} AS edits")
+
+    return remaining(STATS).unionByName(remaining(BOT_RATIO))
 
 
 def history_hourly_compaction(

@@ -13,7 +13,9 @@ from editpulse.streaming.ingest import RECORD_SCHEMA, start_ingest
 from editpulse.streaming.runner import Runner
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The keyed JSON records that the streaming ingest publishes for the lines of the feed."""
     folder = Folder(work_dir or scratch_folder(spark))
     lines = stream_table(spark, data_dir, "feed_lines", spread=True, in_slices=True)

@@ -112,7 +112,8 @@ def stream_page_state_upsert(
 ) -> DataFrame:
     """The stored table of every page's event count, last editor and current length."""
     output, runner = _workplace(spark, work_dir)
-    changes.start_page_states(stream_changes(spark, data_dir), output.path, runner).awaitTermination()
+    events = stream_changes(spark, data_dir)
+    changes.start_page_states(events, output.path, runner).awaitTermination()
     pages = changes.page_table(spark, output.path).read()
     return pages.select("site", "title", "edits", "last_event_at", "last_user", "current_length")
 

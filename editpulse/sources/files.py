@@ -98,6 +98,7 @@ class Files:
             return False
         system, target = self._locate(path)
         system.delete(target, True)
+        system.cancelDeleteOnExit(target)
         _created.discard(path)
         return True
 

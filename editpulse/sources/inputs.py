@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, spread: bool = False, in_slices: bool = False
 ) -> DataFrame:
-    """One input table as a stream. See :func:`read_table` and :func:`stream_files` for the options."""
+    """One input table as a stream, with the options of ``read_table`` and ``stream_files``."""
     path = _table_path(data_dir, name)
     rows = stream_files(spark, path, SCHEMAS[name], in_slices)
     return _dealt_out(rows, path) if spread else rows

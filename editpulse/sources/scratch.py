@@ -1,22 +1,44 @@
 """Working storage in the cluster's shared folder, which survives the loss of executors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.sources.files import Files
 
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Files(spark).scratch_folder()
+    """A new folder below ``spark.checkpoint.dir``, kept until its scope or the application ends."""
+    folder = Files(spark).scratch_folder()
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block, so that a stream piles none up."""
+    folders: list[str] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            Files(spark).discard(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and read them back.
+    """Write rows to a scratch table and read them back, which cuts their lineage."""
+    return materialize_with_size(rows)[0]
+
 
-    This cuts their lineage and gives the planner their true size, so that a join broadcasts them
-    when they are small and shuffles them when they are not.
-    """
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, together with the number of bytes written."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Files(spark).size(path)

@@ -55,7 +55,8 @@ class Table:
         self.path = str(path).rstrip("/")
         self._files = Files(spark)
         if version := self._latest_version():
-            self._listing = json.loads(self._files.read_text(f"{self.path}/{_listing_name(version)}"))
+            listing = self._files.read_text(f"{self.path}/{_listing_name(version)}")
+            self._listing = json.loads(listing)
         else:
             self._listing = {
                 "version": 0,
@@ -120,7 +121,7 @@ class Table:
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Rewrite only the parts that ``rows``, one per key, fall in, as ``merge(stored, rows)``."""
+        """Rewrite the parts that ``rows``, one per key, fall in, as ``merge(stored, rows)``."""
         if not self.parts or self.has_batch(batch_id):
             self.append(rows, batch_id)
             return
@@ -167,7 +168,7 @@ class Table:
             self._files.discard(f"{self.path}/{name}")
 
     def unused_folders(self) -> list[str]:
-        """Folders that earlier runs left and the table no longer reads, for an operator to purge."""
+        """The folders that the table no longer reads. Purge them only while nothing writes."""
         on_disk = {
             f"{self.path}/data/{folder}/{name}"
             for folder in self._files.names(f"{self.path}/data")
@@ -187,7 +188,7 @@ class Table:
         return {path.rpartition("/")[2]: [int(name.removeprefix("part=")) for name in names]}
 
     def _widened_schema(self, rows: DataFrame) -> str:
-        """The stored columns, followed by any new ones of ``rows``, which older rows read as null."""
+        """The stored columns, then any new ones of ``rows``, which older rows read as null."""
         stored = self.read(()).dtypes if self.exists else []
         return ", ".join(f"`{name}` {kind}" for name, kind in dict(stored + rows.dtypes).items())
 

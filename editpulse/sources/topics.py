@@ -66,7 +66,7 @@ class Folder:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of keyed JSON records. Needs Spark's Kafka connector; a replay may repeat rows."""
+    """A Kafka topic of keyed records. Needs Spark's Kafka connector; a replay may repeat rows."""
 
     servers: str
     name: str

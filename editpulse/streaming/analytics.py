@@ -25,7 +25,8 @@ from editpulse.sources.tables import Table
 from editpulse.sources.topics import Folder, Topic
 from editpulse.streaming.runner import QueryGroup, Runner, with_carried
 
-_ANALYSIS_INPUT = "event_time timestamp, site string, editor string, is_bot boolean, edit_size bigint"
+_ANALYSIS_INPUT = """
+    event_time timestamp, site string, editor string, is_bot boolean, edit_size bigint"""
 
 
 def start_edit_stats(

@@ -13,7 +13,7 @@ from editpulse.streaming.serving import ServingStore, start_snapshots
 
 
 def run_feed_to_history(lines: DataFrame, folder: str, deployment_id: int = 0) -> ServingStore:
-    """Take the feed lines that have arrived through all three stages, with outputs below ``folder``.
+    """Take the lines that have arrived through all three stages, with outputs below ``folder``.
 
     Each stage reads what the one before has stored and has its own checkpoint, so a rerun picks up
     where the last one stopped. The ingest's progress reports serve as heartbeats: a feed that sends

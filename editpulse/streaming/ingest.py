@@ -27,7 +27,9 @@ PROGRESS_SCHEMA = """
     latest struct<wiki: string, change_type: string, user_name: string>"""
 
 
-def start_ingest(lines: DataFrame, output: Topic, reports: Folder, runner: Runner) -> StreamingQuery:
+def start_ingest(
+    lines: DataFrame, output: Topic, reports: Folder, runner: Runner
+) -> StreamingQuery:
     """Publish each line that carries an event as a keyed record.
 
     Below ``reports``, ``rejected`` gets the start of each line that only looks like an event, and
@@ -73,7 +75,7 @@ def _report_progress(decoded: DataFrame, progress: Folder, batch_id: int) -> Non
         f"count_if({accepted}) AS published",
         f"count_if({accepted}) + {before.published_total if before else 0} AS published_total",
         "max(received_at) AS last_received_at",
-        f"max_by(struct(wiki, change_type, user_name), line_id) FILTER (WHERE {accepted}) AS latest",
+        f"max_by(struct(wiki, change_type, user_name), if({accepted}, line_id, NULL)) AS latest",
     )
     progress.publish(report, batch_id)
     if log.isEnabledFor(logging.INFO):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from editpulse.functions.times import from_micros, interval
 from editpulse.session import default_settings, is_single_machine
 from editpulse.sources.files import Files
+from editpulse.sources.scratch import scratch_scope
 from editpulse.sources.tables import UNPARTITIONED, Table
 from editpulse.sources.topics import Topic
 
@@ -21,6 +22,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merges a busy key's events into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch is cached only briefly, and its JSON does not compress by dictionary.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -50,9 +53,14 @@ class Runner:
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``handle(rows, batch_id)`` per micro-batch. The last call is repeated after a crash."""
+        """Call ``handle(rows, batch_id)`` per micro-batch. After a crash, the last one repeats."""
+
+        def step(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                handle(rows, batch_id)
+
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(step).trigger(**trigger)
         with default_settings(stream.sparkSession, self._settings(stream.sparkSession)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
@@ -129,5 +137,5 @@ def with_carried(rows: DataFrame, carried: Table) -> DataFrame:
 
 
 def _drain(rows: DataFrame) -> None:
-    """Read a replayed batch all the same, since stateful operators commit only when they are read."""
+    """Read a replayed batch all the same, since stateful operators commit only when read."""
     rows.write.format("noop").mode("append").save()

@@ -69,7 +69,7 @@ class ServingStore:
         self.latest(entries.sparkSession).create(entries.withColumn("message_id", no_message))
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """Per deployment and channel: messages delivered and skipped, the live one, and snapshots."""
+        """Per deployment and channel: deliveries, skips, the live message and snapshots."""
         channel = f"substring(destination, {len(DESTINATION_PREFIX) + 1}) AS channel"
         delivered = self.delivered.read(spark, DELIVERY_SCHEMA).selectExpr(
             "deployment_id", channel, "record_time", "'delivered' AS store"

@@ -16,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from editpulse.functions.events import with_defaults
+from editpulse.operators.skew import BROADCAST_SETTING
 from editpulse.sources.inputs import SCHEMAS
 
 START = datetime(2025, 4, 13, 12, 0, tzinfo=timezone.utc)
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def at(seconds: float) -> datetime:

@@ -48,7 +48,8 @@ def test_the_stages_feed_each_other(spark, run, tmp_path):
     ]
 
     run("feed ~/records ~/feed --checkpoint ~/state/feed")
-    assert tuples(spark.read.parquet(f"{tmp_path}/feed"), "record_offset") == [(0,), (1,), (3,), (4,)]
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    assert tuples(feed, "record_offset") == [(0,), (1,), (3,), (4,)]
     for _ in range(2):
         run("archive ~/records ~/archive")
     assert Table(spark, f"{tmp_path}/archive/events").read().count() == 5

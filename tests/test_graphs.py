@@ -60,7 +60,8 @@ def test_pagerank_with_a_cycle_a_dead_end_and_an_island(spark, task_edges):
         spark.createDataFrame(edges, "source string, target string, weight bigint"),
         task_edges=task_edges,
     )
-    assert dict(tuples(scores)) == pytest.approx(stationary_shares(list("abcde"), weights), rel=1e-6)
+    shares = stationary_shares(list("abcde"), weights)
+    assert dict(tuples(scores)) == pytest.approx(shares, rel=1e-6)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])

@@ -85,7 +85,7 @@ def test_five_tight_clusters_with_stored_centres(spark, data_root, tmp_path, sca
     points, numbers = table[:, :-1], table[:, -1].astype(int)
     assert set(numbers) == set(range(5))
     means = np.array([points[numbers == number].mean(axis=0) for number in range(5)])
-    assert ((points - means[numbers]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[numbers]) ** 2).sum() <= 0.6 * len(points) * points.var(axis=0).sum()
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == numbers).mean() >= 0.95
     stored = np.array(tuples(spark.read.parquet(f"{tmp_path}/centres")))
     assert stored[:, 1:] == pytest.approx(means)

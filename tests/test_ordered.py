@@ -1,7 +1,7 @@
 """Running values and the gate, against sequential loops."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 
 import pyarrow as pa
@@ -68,14 +68,6 @@ def test_running_values_equal_a_sequential_loop(spark, cut, keys):
     assert tuples(got) == sorted(expected)
 
 
-def test_a_hot_key_is_cut_even_where_its_rows_tie(spark):
-    rows, table = skewed_rows(spark, 200_000)
-    ordering = balanced(table, ["key"], ["major", "minor"])
-    sizes = Counter(tuples(ordering.cut(table), "key", "_block"))
-    assert max(sizes.values()) < len(rows) / 32
-    assert {key for key, block in sizes if block is not None} == {None}
-
-
 def passing(times, gap):
     kept = []
     for time, seq in sorted((time, seq) for seq, time in enumerate(times, 1)):

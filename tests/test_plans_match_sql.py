@@ -3,7 +3,8 @@
 import pytest
 
 from editpulse.plans import catalog, equivalent_sql
-from tests.helpers import assert_same, run_sql
+from editpulse.session import default_settings
+from tests.helpers import NO_BROADCASTS, assert_same, run_sql
 
 PLANS = catalog()
 STATEMENTS = equivalent_sql()
@@ -18,6 +19,23 @@ def test_plan_matches_its_sql(spark, request, tables, name):
     assert_same(PLANS[name](spark, folder), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "edit_wars",
+        "grace_backtest",
+        "live_feed",
+        "spike_attribution",
+        "stream_dedup_changes",
+        "stream_late_quarantine",
+        "top_pages",
+    ],
+)
+def test_salted_joins_give_the_same_rows_as_broadcasts(spark, awkward_dir, name):
+    with default_settings(spark, NO_BROADCASTS):
+        assert_same(PLANS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", sorted(PLANS))
 def test_plan_runs_on_empty_tables(spark, empty_dir, name):
     fixed_sizes = {"grace_backtest": 10, "spike_threshold_backtest": 15}

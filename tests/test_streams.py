@@ -155,7 +155,7 @@ def test_routing_delivers_each_valid_message_once_with_defaults(spark, request,
     def filled(value, shape):
         if isinstance(shape, list):
             return [filled(entry, shape[0]) for entry in value]
-        return {name: field if shape[name] == "text" else field or 0 for name, field in value.items()}
+        return {name: got if shape[name] == "text" else got or 0 for name, got in value.items()}
 
     rows = table_rows(request.getfixturevalue(tables), "result_records")
     expected, skipped = {}, []

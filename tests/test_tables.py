@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from editpulse.sources.files import Files
-from editpulse.sources.scratch import materialize
+from editpulse.sources.scratch import materialize, scratch_scope
 from editpulse.sources.tables import Table
 from editpulse.sources.topics import Folder, KafkaTopic, from_kafka, to_kafka, topic_at
 from tests.helpers import at, tuples
@@ -80,6 +80,13 @@ def test_scratch_tables_are_written_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inner,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert ids(outer) == [0] and not Files(spark).exists(inner)
+
+
 def test_a_folder_holds_each_batch_once(spark, tmp_path):
     folder = Folder(str(tmp_path / "topic"))
     assert ids(folder.read(spark, "id bigint")) == []
