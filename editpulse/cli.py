@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from editpulse import plans
 from editpulse.functions.times import HOUR, SECOND
@@ -68,7 +68,7 @@ def feed(args: argparse.Namespace) -> None:
 
 def serve(args: argparse.Namespace) -> None:
     """Deliver results, and keep their latest values and their history."""
-    results, store = Folder(args.results), ServingStore(args.store)
+    results, store = topic_at(args.results), ServingStore(args.store)
     messages = results.stream(build_session(), SCHEMAS["result_records"], in_slices=True)
     start_serving(messages, store, _runner(args), args.new_only).awaitTermination()
 
@@ -153,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     analyzing = stream("analyze", analyze, records=_TOPIC, results=_TOPIC)
     analyzing.add_argument("--deployment", type=int, default=0, help="this installation's id")
     stream("feed", feed, records=_TOPIC, output=_TOPIC)
-    serving = stream("serve", serve, results="a folder", store="a folder")
+    serving = stream("serve", serve, results=_TOPIC, store="a folder")
     serving.add_argument("--new-only", action="store_true", help="skip the backlog at first start")
 
     command("archive", archive_records, records="a folder", archive="a folder")

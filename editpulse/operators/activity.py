@@ -48,7 +48,8 @@ def dashboard(events: DataFrame) -> DataFrame:
 def rollup(events: DataFrame) -> DataFrame:
     """Edit stats and bot share by hour, site and change type, with every subtotal.
 
-    Events are reduced per editor before they are copied into the eight groupings.
+    A cube would shuffle eight copies of every row to count distinct users. Here events are reduced
+    per editor and an editor's rows brought together first, so the copies never leave their task.
     """
     dimensions = ["hour_start", "site", "change_type"]
     per_editor = events.groupBy(
@@ -57,10 +58,22 @@ def rollup(events: DataFrame) -> DataFrame:
         F.expr("coalesce(change_type, 'unknown') AS change_type"),
         "editor",
     ).agg(*aggregates(rows="count(*)", bot_rows="count_if(is_bot)", size="sum(double(edit_size))"))
-    return per_editor.cube(dimensions).agg(
-        *aggregates(edits="sum(rows)", unique_users="count(DISTINCT editor)"),
-        percentage(F.sum("bot_rows"), F.sum("rows")).alias("bot_percentage"),
-        *aggregates(avg_edit_size="sum(size) / sum(rows)"),
+    subsets = f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS subset"
+    masked = [
+        F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}")
+        for bit, name in enumerate(dimensions)
+    ]
+    return (
+        per_editor.repartition("editor")
+        .selectExpr("*", subsets)
+        .groupBy("editor", *masked)
+        .agg(*aggregates(rows="sum(rows)", bot_rows="sum(bot_rows)", size="sum(size)"))
+        .groupBy(dimensions)
+        .agg(
+            *aggregates(edits="sum(rows)", unique_users="count(*)"),
+            percentage(F.sum("bot_rows"), F.sum("rows")).alias("bot_percentage"),
+            *aggregates(avg_edit_size="sum(size) / sum(rows)"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates, percentage
-from editpulse.functions.times import MINUTE, interval
+from editpulse.functions.times import MINUTE, interval, micros
 from editpulse.operators.ranking import top_n_with_share
 from editpulse.rules import ALERTS, BOT_RATIO, STATS, TOP_SITES, TOP_WIKIS, WINDOWS, Windowing
 
@@ -24,26 +24,22 @@ def with_grace(events: DataFrame, grace: timedelta, counted: Column | None = Non
     return timed if counted is None else timed.where(counted | F.isnull("event_time"))
 
 
-def editor_totals(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
-    """``edits`` and ``total_size`` per ``window`` and editor.
+def edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
+    """Each window's edit count, exact distinct users, mean edit size and rate.
 
-    Rows without an editor are heartbeats: they close windows but are not counted.
+    Grouping by editor first spreads a window, and its streaming state, over all tasks. Rows without
+    an editor are heartbeats: they close windows but are not counted.
     """
     return (
         with_grace(events, windowing.grace, counted=F.isnotnull("editor"))
-        .groupBy(_window(windowing), "editor")
-        .agg(*aggregates(edits="count(*)", total_size="sum(edit_size)"))
-    )
-
-
-def stats_of_editor_totals(totals: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
-    """Edit stats from one row per window and editor."""
-    return (
-        totals.groupBy("window")
-        .agg(*aggregates(total_edits="sum(edits)", unique_users="count(*)", size="sum(total_size)"))
+        .groupBy(_window(events, windowing), "editor")
+        .agg(*aggregates(edits="count(*)", size="sum(edit_size)"))
+        .groupBy("window")
+        .agg(*aggregates(total_edits="sum(edits)", unique_users="count(*)", size="sum(size)"))
+        .selectExpr("*", _window_start(events))
         .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
+            "window_start",
+            f"timestamp_micros(unix_micros(window_start) + {micros(windowing.size)}) AS window_end",
             "total_edits",
             "unique_users",
             "size / total_edits AS avg_edit_size",
@@ -52,21 +48,13 @@ def stats_of_editor_totals(totals: DataFrame, windowing: Windowing = WINDOWS[STA
     )
 
 
-def edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
-    """Each window's edit count, exact distinct users, mean edit size and rate.
-
-    Grouping by editor first spreads a window, and its streaming state, over all tasks.
-    """
-    return stats_of_editor_totals(editor_totals(events, windowing), windowing)
-
-
 def site_counts(events: DataFrame, windowing: Windowing = WINDOWS[TOP_WIKIS]) -> DataFrame:
     """``edits`` and ``bot_edits`` per site and non-empty window."""
     return (
         with_grace(events, windowing.grace)
-        .groupBy(_window(windowing), "site")
+        .groupBy(_window(events, windowing), "site")
         .agg(*aggregates(edits="count(*)", bot_edits="count_if(is_bot)"))
-        .selectExpr("site", "window.start AS window_start", "edits", "bot_edits")
+        .selectExpr("site", _window_start(events), "edits", "bot_edits")
     )
 
 
@@ -87,15 +75,12 @@ def top_lists(ranked: DataFrame) -> DataFrame:
 
 def window_summary(counts: DataFrame) -> DataFrame:
     """Each window's number of active sites, its edits and its busiest site."""
-    return (
-        counts.groupBy("window_start")
-        .agg(
-            *aggregates(
-                active_sites="count(*)",
-                total_edits="sum(edits)",
-                top_site="min_by(site, struct(-edits, site))",
-                top_edits="max(edits)",
-            )
+    return counts.groupBy("window_start").agg(
+        *aggregates(
+            active_sites="count(*)",
+            total_edits="sum(edits)",
+            top_site="min_by(site, struct(-edits, site))",
+            top_edits="max(edits)",
         )
     )
 
@@ -104,9 +89,9 @@ def bot_ratio(events: DataFrame, windowing: Windowing = WINDOWS[BOT_RATIO]) -> D
     """Each window's bot edits, human edits and bot percentage."""
     return (
         with_grace(events, windowing.grace)
-        .groupBy(_window(windowing))
+        .groupBy(_window(events, windowing))
         .agg(*aggregates(bot_edits="count_if(is_bot)", human_edits="count_if(NOT is_bot)"))
-        .selectExpr("window.start AS window_start", "bot_edits", "human_edits")
+        .selectExpr(_window_start(events), "bot_edits", "human_edits")
         .withColumn("bot_percentage", percentage("bot_edits", F.expr("bot_edits + human_edits")))
     )
 
@@ -131,5 +116,12 @@ def sliding_site_rates(
     )
 
 
-def _window(windowing: Windowing) -> Column:
-    return F.window("event_time", interval(windowing.size))
+def _window(events: DataFrame, windowing: Windowing) -> Column:
+    """A stream needs Spark's window struct to close windows; a batch groups faster by the start."""
+    if events.isStreaming:
+        return F.window("event_time", interval(windowing.size))
+    return windowing.start("event_time").alias("window")
+
+
+def _window_start(events: DataFrame) -> str:
+    return "window.start AS window_start" if events.isStreaming else "window AS window_start"

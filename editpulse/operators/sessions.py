@@ -1,4 +1,8 @@
-"""Runs of events that end with a silence. On a stream, a run is emitted once it has ended."""
+"""Runs of events that end with a silence. On a stream, a run is emitted once it has ended.
+
+Watermarks move in whole milliseconds, so a run whose grace ends within the very millisecond of the
+newest event is emitted with the next event instead.
+"""
 
 from datetime import timedelta
 

@@ -55,6 +55,14 @@ class Files:
         _created.add(path)
         return path
 
+    def adopt_contents(self, folder: str) -> list[str]:
+        """The names in a folder that this process has just written, now removable one by one."""
+        if folder not in _created:
+            raise ValueError(f"{folder} was not created by this process")
+        names = self.names(folder)
+        _created.update(f"{folder}/{name}" for name in names if not name.startswith("_"))
+        return names
+
     def scratch_folder(self) -> str:
         """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
         path = self.unique_path(self._shared_folder(), "editpulse-")
@@ -94,7 +102,7 @@ class Files:
 
     def discard(self, path: str) -> bool:
         """Remove a path if this process created it, and tell whether that is so."""
-        if path not in _created and path.rpartition("/")[0] not in _created:
+        if path not in _created:
             return False
         system, target = self._locate(path)
         system.delete(target, True)

@@ -184,7 +184,7 @@ class Table:
             # Gathers each part into a few files, and splits a large one over many tasks.
             parted = parted.hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(path)
-        names = [name for name in self._files.names(path) if name.startswith("part=")]
+        names = [name for name in self._files.adopt_contents(path) if name.startswith("part=")]
         return {path.rpartition("/")[2]: [int(name.removeprefix("part=")) for name in names]}
 
     def _widened_schema(self, rows: DataFrame) -> str:

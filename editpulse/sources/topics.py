@@ -1,5 +1,6 @@
 """Append-only outputs that a later stage can read as a stream: folders and Kafka topics."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from editpulse.sources.files import Files
 from editpulse.sources.inputs import stream_files
 
+_SLICE_RECORDS_PER_CORE = 1_000_000
+
 
 class Topic(Protocol):
     """An output of one job. Like Spark's own sinks, it belongs with that job's checkpoint."""
@@ -21,8 +24,8 @@ class Topic(Protocol):
     def publish(self, rows: DataFrame, batch_id: int) -> bool:
         """Send one numbered batch here. False means that it was here already and was not read."""
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Everything published so far and from now on."""
+    def stream(self, spark: SparkSession, schema: str, in_slices: bool = False) -> DataFrame:
+        """Everything published here or below, with the backlog as one batch or ``in_slices``."""
 
 
 @dataclass(frozen=True)
@@ -76,16 +79,22 @@ class KafkaTopic:
         return KafkaTopic(self.servers, f"{self.name}.{name}", self.options)
 
     def publish(self, rows: DataFrame, batch_id: int) -> bool:
-        to_kafka(rows).write.format("kafka").options(**self._options("topic")).save()
+        to_kafka(rows).write.format("kafka").options(**self._options(topic=self.name)).save()
         return True
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        records = from_kafka(reader.options(**self._options("subscribe")).load())
-        return records.select(StructType.fromDDL(schema).names)
+    def stream(self, spark: SparkSession, schema: str, in_slices: bool = False) -> DataFrame:
+        options = {
+            "subscribePattern": rf"{re.escape(self.name)}(\..+)?",
+            "startingOffsets": "earliest",
+        }
+        if in_slices:
+            cores = spark.sparkContext.defaultParallelism
+            options["maxOffsetsPerTrigger"] = str(cores * _SLICE_RECORDS_PER_CORE)
+        rows = spark.readStream.format("kafka").options(**self._options(**options)).load()
+        return from_kafka(rows).select(StructType.fromDDL(schema).names)
 
-    def _options(self, topic_option: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, topic_option: self.name, **self.options}
+    def _options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 def topic_at(location: str) -> Folder | KafkaTopic:
@@ -102,8 +111,11 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as keyed records."""
+    """Rows of Spark's Kafka source as keyed records, or as the result messages of deployment 0."""
     return rows.selectExpr(
+        "shiftleft(offset, 16) + partition AS message_id",
+        "0L AS deployment_id",
+        "substring_index(topic, '.', -1) AS channel",
         "offset AS record_offset",
         "partition AS partition_no",
         "timestamp AS record_time",

@@ -8,12 +8,17 @@ from editpulse.sources.inputs import SCHEMAS
 from tests.awkward import write_tables
 from tests.helpers import land
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Tiny jobs end before the optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from editpulse.sources.files import Files
+from editpulse.sources.inputs import SCHEMAS
 from editpulse.sources.scratch import materialize, scratch_scope
 from editpulse.sources.tables import Table
 from editpulse.sources.topics import Folder, KafkaTopic, from_kafka, to_kafka, topic_at
@@ -97,10 +99,16 @@ def test_a_folder_holds_each_batch_once(spark, tmp_path):
 
 def test_kafka_rows_map_to_records_and_back(spark):
     rows = spark.createDataFrame(
-        [("é".encode(), b"{}", 3, 42, at(5)), (None, None, 0, 1, at(6))],
-        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+        [("é".encode(), b"{}", "r.alerts", 3, 42, at(5)), (None, None, "r.stats", 0, 1, at(6))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
-    assert tuples(from_kafka(rows)) == [(1, 0, at(6), None, None), (42, 3, at(5), "é", "{}")]
+    records = from_kafka(rows).select(StructType.fromDDL(SCHEMAS["change_records"]).names)
+    assert tuples(records) == [(1, 0, at(6), None, None), (42, 3, at(5), "é", "{}")]
+    messages = from_kafka(rows).select(StructType.fromDDL(SCHEMAS["result_records"]).names)
+    assert [channel for _, channel in tuples(messages, "message_id", "channel")] == [
+        "stats",
+        "alerts",
+    ]
     assert tuples(to_kafka(from_kafka(rows)), "key", "value") == [(None, None), ("é", "{}")]
     assert topic_at("kafka://a:1,b:2/edits") / "stats" == KafkaTopic("a:1,b:2", "edits.stats")
     assert topic_at("hdfs://name/edits") / "stats" == Folder("hdfs://name/edits/stats")
