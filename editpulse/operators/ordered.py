@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.operators.skew import is_frequent, key_hash, quantiles
+from editpulse.operators.skew import Distribution, distributions, key_hash
 
 
 @dataclass(frozen=True)
@@ -71,30 +71,28 @@ def in_blocks(keys: Sequence[str], order: Sequence[str], block: Column) -> Order
 def balanced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
     """An ordering that cuts large keys so that no block holds more than a task's share of rows.
 
-    Runs one narrow job that finds quantiles of the keys' hash and of the order columns, which must
-    be timestamps, integers or booleans. A key is large if its hash spans two quantiles. It is cut
-    at the quantiles of the first order column, and where many rows tie, at those of the next.
-    Only the placing of cuts uses a sample: every row is processed.
+    Runs one narrow job that finds the hot keys and quantiles of the order columns, which must be
+    timestamps, integers or booleans. A hot key is cut at the quantiles of the first order column,
+    and where many rows tie, at those of the next.
     """
     types = dict(rows.dtypes)
     values = [
         f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})"
         for name in order
     ]
-    hashes, *cuts = quantiles(rows, [key_hash(keys), *values])
-    is_large = is_frequent(key_hash(keys), hashes)
-    if not is_large:
+    hashes, *columns = distributions(rows, key_hash(keys), *values)
+    if not hashes.hot:
         return Ordering(keys, order)
 
     def cut(uncut: DataFrame) -> DataFrame:
-        block, tied_so_far = f"if({is_large}, 0L, NULL)", "true"
-        for value, points in zip(values, cuts):
-            uncut = _with_cuts_passed(uncut.withColumn("_block", F.expr(block)), value, points)
-            beyond = len(points) + 1
+        block, tied_so_far = f"if({hashes.is_hot}, 0L, NULL)", "true"
+        for column in columns:
+            uncut = _with_cuts_passed(uncut.withColumn("_block", F.expr(block)), column)
+            beyond = len(column.cuts) + 1
             block = f"_block * {beyond + 1} + if({tied_so_far}, _passed, {beyond})"
-            if not (is_tied := is_frequent(value, points)):
+            if not column.hot:
                 break
-            tied_so_far += f" AND {is_tied}"
+            tied_so_far += f" AND {column.is_hot}"
         return uncut.withColumn("_block", F.expr(block)).drop("_passed")
 
     return Ordering(keys, order, cut)
@@ -143,16 +141,15 @@ def _summary(name: str, running: Running, order: list[str]) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
 
-def _with_cuts_passed(rows: DataFrame, value: str, cuts: list[int]) -> DataFrame:
-    """Add ``_passed``, the number of distinct cuts at or below ``value``.
+def _with_cuts_passed(rows: DataFrame, column: Distribution) -> DataFrame:
+    """Add ``_passed``, the number of the column's cuts at or below its value.
 
     A binary search with one projection per step, which unlike a lambda stays in generated code.
     """
-    points = sorted(set(cuts))
-    listed = ", ".join(f"{point}L" for point in points)
+    listed = ", ".join(f"{point}L" for point in column.cuts)
     passed = "0"
-    for bit in reversed(range(len(points).bit_length())):
-        reached = f"get(array({listed}), {passed} + {2**bit - 1}) <= {value}"
+    for bit in reversed(range(len(column.cuts).bit_length())):
+        reached = f"get(array({listed}), {passed} + {2**bit - 1}) <= {column.value}"
         rows = rows.withColumn("_passed", F.expr(f"{passed} + if({reached}, {2**bit}, 0)"))
         passed = "_passed"
     return rows

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ BROADCAST_SETTING = "spark.editpulse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 8 << 20
 _MIN_SHARES = 64
 _MAX_SHARES = 4096
-_SAMPLE = 0.02
+_SAMPLE = 0.04
 
 
 def shares(spark: SparkSession) -> int:
@@ -22,22 +23,37 @@ def shares(spark: SparkSession) -> int:
     return min(max(2 * shuffle_partitions(spark), _MIN_SHARES), _MAX_SHARES)
 
 
-def quantiles(rows: DataFrame, values: Sequence[str]) -> list[list[int]]:
-    """For each integer SQL expression, the points that divide the rows into equal shares.
+@dataclass(frozen=True)
+class Distribution:
+    """How the integer SQL expression ``value`` is spread over some rows.
 
-    They are estimated from a sample, so they may steer how work is divided but never a result.
+    ``cuts`` divide the rows into about equal shares. A ``hot`` value fills half a task or more.
     """
-    parts = shares(rows.sparkSession)
-    names = [f"value_{place}" for place in range(len(values))]
-    sample = rows.selectExpr(*values).toDF(*names).sample(_SAMPLE, seed=0)
-    found = sample.approxQuantile(names, [n / parts for n in range(1, parts)], 0.1 / parts)
-    return [[min(int(point), 2**63 - 1) for point in points] for points in found]
+
+    value: str
+    cuts: Sequence[int]
+    hot: Sequence[int]
+
+    @property
+    def is_hot(self) -> str:
+        """SQL for whether a row has one of the hot values."""
+        return f"{self.value} IN ({', '.join(f'{point}L' for point in self.hot)})"
 
 
-def is_frequent(value: str, points: Sequence[int]) -> str | None:
-    """SQL for whether ``value`` is one that spans two of its quantiles, if there is any such."""
-    repeated = [f"{point}L" for point, count in Counter(points).items() if count > 1]
-    return f"{value} IN ({', '.join(repeated)})" if repeated else None
+def distributions(rows: DataFrame, *values: str) -> list[Distribution]:
+    """Estimate distributions from a sample. They may steer how work is divided, never a result."""
+    spark = rows.sparkSession
+    parts = shares(spark)
+    shares_per_half_task = max(1, parts // (2 * shuffle_partitions(spark)))
+    names = [f"value_{place}" for place in range(len(values))]
+    sample = rows.selectExpr(*values).toDF(*names).sample(_SAMPLE, seed=0)
+    quantiles = sample.approxQuantile(names, [n / parts for n in range(1, parts)], 0.1 / parts)
+    found = []
+    for value, points in zip(values, quantiles):
+        counts = Counter(min(int(point), 2**63 - 1) for point in points)
+        hot = [point for point, count in counts.items() if count > shares_per_half_task]
+        found.append(Distribution(value, sorted(counts), hot))
+    return found
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -60,10 +76,10 @@ def lookup(
     table, size = materialize_with_size(table)
     if size <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(table), list(keys), how)
-    is_hot = is_frequent(key_hash(keys), *quantiles(rows, [key_hash(keys)]))
-    if not is_hot:
+    (hashes,) = distributions(rows, key_hash(keys))
+    if not hashes.hot:
         return rows.join(table, list(keys), how)
-    salts = shares(spark)
+    is_hot, salts = hashes.is_hot, shares(spark)
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """How streaming jobs are started, and where they keep what must survive a stop."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -26,6 +27,8 @@ STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -61,7 +64,9 @@ class Runner:
 
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(step).trigger(**trigger)
-        with default_settings(stream.sparkSession, self._settings(stream.sparkSession)):
+        spark = stream.sparkSession
+        # A query copies the session's settings as it starts.
+        with _starting, default_settings(spark, self._settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def carrying(

@@ -1,18 +1,21 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from editpulse.session import build_session
+from editpulse.sources.files import Files
 from editpulse.sources.inputs import SCHEMAS
 from tests.awkward import write_tables
+from tests.failures import publish_and_stop
 from tests.helpers import land
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    # Tiny jobs end before the optimizing compiler would pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "8g",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -23,6 +26,36 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs():
+    with patch.object(Files, "publish", publish_and_stop):
+        yield
+
+
+@pytest.fixture(scope="session")
+def background():
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(spark, request, background):
+    """Run ``check(spark, **parameters)`` for all cases of this test at once, and await this one.
+
+    Small Spark jobs spend most of their time waiting. Each case gets a session of its own.
+    """
+    pool, outcomes = background
+
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in outcomes:
+                outcomes[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

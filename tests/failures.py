@@ -1,31 +1,42 @@
 """Stopping a job at each of the points where it makes something durable."""
 
 from collections.abc import Callable
+from pathlib import Path
 from typing import Any
-from unittest.mock import patch
 
 from editpulse.sources.files import Files
 
 _MESSAGE = "the test stopped the job here"
 _MAX_ATTEMPTS = 30
 
+_publish = Files.publish
+_places_by_folder: dict[Path, set[Path]] = {}
 
-def despite_stops(job: Callable[[], Any]) -> Any:
-    """Run ``job`` again and again, stopping it right after each new place that it publishes to."""
-    publish, places = Files.publish, set()
 
-    def publish_and_stop(files: Files, draft: str, path: str) -> None:
-        publish(files, draft, path)
-        place = path.rpartition("/")[0]
-        if place not in places:
+def publish_and_stop(files: Files, draft: str, path: str) -> None:
+    """Stands in for ``Files.publish`` throughout the tests."""
+    _publish(files, draft, path)
+    place = Path(path).parent
+    for folder in Path(path).parents:
+        places = _places_by_folder.get(folder)
+        if places is not None and place not in places:
             places.add(place)
             raise RuntimeError(_MESSAGE)
 
-    with patch.object(Files, "publish", publish_and_stop):
+
+def despite_stops(folder: Path, job: Callable[[], Any]) -> Any:
+    """Rerun ``job`` until it ends, stopping it after each new place it publishes to in a folder."""
+    places = _places_by_folder[folder] = set()
+    try:
         for _ in range(_MAX_ATTEMPTS):
             try:
-                return job()
+                result = job()
             except Exception as error:
                 if _MESSAGE not in str(error):
                     raise
+            else:
+                assert places, "the job was never stopped"
+                return result
+    finally:
+        del _places_by_folder[folder]
     raise AssertionError("the job never came to its end")

@@ -111,7 +111,7 @@ def test_archiving_again_adds_only_new_records(spark, tmp_path):
     first = [record(1, 0), record(1, 0), record(2, 1, "{"), record(1, 4000, partition=1)]
     for landed in (first, [*first, record(3, 2), record(4, 3, "[]")]):
         records = frame(spark, "change_records", landed)
-        stored = despite_stops(lambda: archive.archive_records(records, str(tmp_path)))
+        stored = despite_stops(tmp_path, lambda: archive.archive_records(records, str(tmp_path)))
     assert tuples(stored.read(), "partition_no", "record_offset") == [(0, 1), (0, 3), (1, 1)]
     invalid = Table(spark, f"{tmp_path}/invalid").read()
     assert tuples(invalid, "record_value", "fault") == [("[]", "mistyped"), ("{", "malformed")]
@@ -119,7 +119,7 @@ def test_archiving_again_adds_only_new_records(spark, tmp_path):
 
 def test_quarantining_again_adds_no_line_twice(spark, tmp_path):
     lines = frame(spark, "feed_lines", [line(1, 0, "{"), line(2, 0, "{"), line(3, 0, "{}")])
-    quarantine = despite_stops(lambda: archive.quarantine_lines(lines, str(tmp_path)))
+    quarantine = despite_stops(tmp_path, lambda: archive.quarantine_lines(lines, str(tmp_path)))
     assert tuples(quarantine.read(), "line_id") == [(1,), (2,)]
 
 
@@ -134,7 +134,7 @@ def test_captures_split_at_line_breaks_and_need_a_real_date(spark, tmp_path):
     lines = frame(spark, "feed_lines", [line(n, 0, text) for n, text in enumerate(texts)])
     write_captures(lines, f"{tmp_path}/captures")
     captures = read_captures(spark, f"{tmp_path}/captures")
-    stored = despite_stops(lambda: archive.backfill_captures(captures, str(tmp_path)))
+    stored = despite_stops(tmp_path, lambda: archive.backfill_captures(captures, str(tmp_path)))
     seconds = stored.read().selectExpr("unix_seconds(event_time)")
     assert tuples(seconds) == [(0,), (61,), (253402300799,)]
     rejected = Table(spark, f"{tmp_path}/rejected").read()
@@ -175,7 +175,7 @@ def test_recording_keeps_stored_rows_and_gives_new_ones_unused_ids(spark, tmp_pa
     assert tuples(table.read(), "snapshot_id") == [(1,), (2,), (3,), (4,)]
 
 
-@pytest.mark.parametrize("run", [lambda job: job(), despite_stops], ids=["straight", "stopped"])
+@pytest.mark.parametrize("run", [lambda _, job: job(), despite_stops], ids=["straight", "stopped"])
 def test_a_sweep_removes_only_what_is_over_a_day_old_from_storage(spark, tmp_path, run):
     ages = [3 * DAY, DAY + 0.000001, DAY, 0, -DAY]
     originals = {}
@@ -183,7 +183,8 @@ def test_a_sweep_removes_only_what_is_over_a_day_old_from_storage(spark, tmp_pat
         rows = [{"recorded_at": at(600 - age), "total_edits": 7, "bot_edits": 7} for age in ages]
         originals[channel] = snapshots(spark, name, rows)
         history.history_table(spark, str(tmp_path), channel).create(originals[channel])
-    for channel, table in run(lambda: history.sweep_history(spark, str(tmp_path), at(600))).items():
+    swept = run(tmp_path, lambda: history.sweep_history(spark, str(tmp_path), at(600)))
+    for channel, table in swept.items():
         assert tuples(table.read()) == tuples(originals[channel])[2:]
         files = (tmp_path / channel).rglob("*.parquet")
         on_disk = [n for file in files for n in pq.read_table(file)["snapshot_id"].to_pylist()]
@@ -201,12 +202,15 @@ def test_compaction_replaces_its_hours_but_outlives_retention(spark, tmp_path):
 
 
 def test_late_events_are_merged_once_and_users_stay_distinct(spark, tmp_path):
+    def reopened():
+        return CorrectableStats(spark, str(tmp_path))
+
     users = [(0, "ann"), (7200, "ann"), (1, "ann"), (61, "bob"), (2, "bob")]
     arrivals = events(spark, [change(second, user=user, new=second) for second, user in users])
-    despite_stops(lambda: CorrectableStats(spark, str(tmp_path)).load(arrivals.where("seq <= 2")))
+    despite_stops(tmp_path, lambda: reopened().load(arrivals.where("seq <= 2")))
     for late in ("seq IN (3, 4)", "seq >= 3"):
-        despite_stops(lambda: CorrectableStats(spark, str(tmp_path)).merge(arrivals.where(late)))
-    assert tuples(CorrectableStats(spark, str(tmp_path)).stats.read()) == [
+        despite_stops(tmp_path, lambda: reopened().merge(arrivals.where(late)))
+    assert tuples(reopened().stats.read()) == [
         (at(0), 3, 2, 1.0, 2, "updated"),
         (at(60), 1, 1, 61.0, 1, "inserted"),
         (at(7200), 1, 1, 7200.0, 0, "unchanged"),

@@ -12,11 +12,14 @@ STATEMENTS = equivalent_sql()
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_plan_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same(PLANS[name](spark, folder), expected)
+def test_plan_matches_its_sql(side_by_side, data_dir, awkward_dir, tables, name):
+    def check(spark, tables, name):
+        folder = data_dir if tables == "data_dir" else awkward_dir
+        expected = run_sql(folder, STATEMENTS[name])
+        assert expected.num_rows > 0
+        assert_same(PLANS[name](spark, folder), expected)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
@@ -25,18 +28,27 @@ def test_plan_matches_its_sql(spark, request, tables, name):
         "edit_wars",
         "grace_backtest",
         "live_feed",
+        "spike_alerts_replay",
         "spike_attribution",
+        "stats_correction_merge",
         "stream_dedup_changes",
         "stream_late_quarantine",
+        "stream_new_page_followups",
         "top_pages",
     ],
 )
-def test_salted_joins_give_the_same_rows_as_broadcasts(spark, awkward_dir, name):
-    with default_settings(spark, NO_BROADCASTS):
-        assert_same(PLANS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+def test_salted_joins_give_the_same_rows_as_broadcasts(side_by_side, awkward_dir, name):
+    def check(spark, name):
+        with default_settings(spark, NO_BROADCASTS):
+            assert_same(PLANS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
-    fixed_sizes = {"grace_backtest": 10, "spike_threshold_backtest": 15}
-    assert len(PLANS[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+def test_plan_runs_on_empty_tables(side_by_side, empty_dir, name):
+    def check(spark, name):
+        fixed_sizes = {"grace_backtest": 10, "spike_threshold_backtest": 15}
+        assert len(PLANS[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+
+    side_by_side(check)

@@ -35,7 +35,7 @@ def fed(spark, folder, plan, table, *deliveries):
     """The plan's result after it was run, with stops, on each delivery of rows in turn."""
     for rows in deliveries:
         land(folder / "data", table, rows)
-        result = despite_stops(lambda: plan(spark, str(folder / "data"), str(folder / "work")))
+        result = despite_stops(folder, lambda: plan(spark, f"{folder}/data", f"{folder}/work"))
     return result
 
 
@@ -61,15 +61,19 @@ def fed(spark, folder, plan, table, *deliveries):
     ],
 )
 def test_stops_and_restarts_do_not_change_the_result(
-    spark, awkward_dir, tmp_path, name, table, arrival_order
+    side_by_side, awkward_dir, tmp_path_factory, name, table, arrival_order
 ):
-    rows = table_rows(awkward_dir, table)
-    rows.sort(key=lambda row: [row[column] for column in arrival_order.split()])
-    land(tmp_path / "data", "latest_cache", table_rows(awkward_dir, "latest_cache"))
-    first, second = len(rows) // 5, len(rows) * 3 // 4
-    deliveries = rows[:first], rows[first:second], rows[second:]
-    result = fed(spark, tmp_path, catalog()[name], table, *deliveries)
-    assert_same(result, run_sql(awkward_dir, equivalent_sql()[name]))
+    def check(spark, name, table, arrival_order):
+        folder = tmp_path_factory.mktemp(name)
+        rows = table_rows(awkward_dir, table)
+        rows.sort(key=lambda row: [row[column] for column in arrival_order.split()])
+        land(folder / "data", "latest_cache", table_rows(awkward_dir, "latest_cache"))
+        first, second = len(rows) // 5, len(rows) * 3 // 4
+        deliveries = rows[:first], rows[first:second], rows[second:]
+        result = fed(spark, folder, catalog()[name], table, *deliveries)
+        assert_same(result, run_sql(awkward_dir, equivalent_sql()[name]))
+
+    side_by_side(check)
 
 
 def test_a_backlog_is_never_late_but_later_arrivals_for_closed_windows_are(spark, tmp_path):
