@@ -25,7 +25,7 @@ _ANY_NUMBER = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # A bare number or keyword is complete whatever follows it, though the parser wants a separator.
 _BARE_VALUE = r"\A[ \t\r\n]*+(true|false|null|-?\d)"
 # How from_json renders an object, an array or a fraction that it finds in a text field.
-_RENDERED_VALUE = r'\A(\{["}]|\[.*\]\z|"-?Infinity|-?\d+\.\d+(E|\z))'
+_RENDERED_VALUE = r'\A(\{.*\}\z|\[.*\]\z|"-?Infinity|-?\d+\.\d+(E|\z))'
 
 
 @dataclass(frozen=True)

@@ -19,13 +19,14 @@ from editpulse.operators.skew import Distribution, distributions, key_hash
 class Ordering:
     """Rows grouped by ``keys`` and sorted ascending by the never-null columns ``order``.
 
-    ``cut`` adds the column ``_block``, which must not decrease along a key's rows. It is null for
-    keys that are small enough to stay whole. Without ``cut``, all keys stay whole.
+    ``cut`` adds the column ``_block``, which must not decrease along a key's rows. It may differ
+    only within the keys that meet the SQL condition ``is_cut``. Without it, all keys stay whole.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cut: Callable[[DataFrame], DataFrame] | None = None
+    is_cut: str = "true"
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ def balanced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
             tied_so_far += f" AND {column.is_hot}"
         return uncut.withColumn("_block", F.expr(block)).drop("_passed")
 
-    return Ordering(keys, order, cut)
+    return Ordering(keys, order, cut, hashes.is_hot)
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
@@ -106,8 +107,9 @@ def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> Dat
         return inputs.withColumns(_folds(columns, keys, order))
 
     inputs = ordering.cut(inputs)
+    # A filter on the block itself would be pushed through the search, tripling at every step.
     summaries = (
-        inputs.where("_block IS NOT NULL")
+        inputs.where(ordering.is_cut)
         .groupBy(*keys, "_block")
         .agg(*(_summary(name, running, order).alias(name) for name, running in columns.items()))
     )
@@ -146,10 +148,11 @@ def _with_cuts_passed(rows: DataFrame, column: Distribution) -> DataFrame:
 
     A binary search with one projection per step, which unlike a lambda stays in generated code.
     """
-    listed = ", ".join(f"{point}L" for point in column.cuts)
+    # Folds to a constant array, without thousands of literals to parse at every step.
+    cuts = f"CAST(split('{','.join(map(str, column.cuts))}', ',') AS array<bigint>)"
     passed = "0"
     for bit in reversed(range(len(column.cuts).bit_length())):
-        reached = f"get(array({listed}), {passed} + {2**bit - 1}) <= {column.value}"
+        reached = f"get({cuts}, {passed} + {2**bit - 1}) <= {column.value}"
         rows = rows.withColumn("_passed", F.expr(f"{passed} + if({reached}, {2**bit}, 0)"))
         passed = "_passed"
     return rows

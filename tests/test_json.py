@@ -29,6 +29,7 @@ VALUES = [
     '["line\\u2028break"]',
     '{"a":{"b":[1,"1",2.5,null]}}',
     '{"a":1,"a":"last"}',
+    '{ "a" : 1 }',
     '{"new":5,"old":"6","other":[]}',
     '{"new":"x","new":5}',
     '{"new":5,"new":"x"}',

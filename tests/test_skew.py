@@ -33,6 +33,16 @@ def test_running_values_split_it_even_if_the_input_is_partitioned_by_key(rows):
     assert numbered.where("key = -1 AND number <> id / 3 + 1").count() == 0
 
 
+def test_thousands_of_cuts_for_a_large_cluster_still_give_a_small_plan(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = cluster.range(ROWS).selectExpr("id", "if(id < 100000, 0, id) AS time")
+    ordering = balanced(rows, [], ["time", "id"])
+    assert ordering.cut(rows).select("_block").distinct().count() > 2000
+    numbered = with_running(rows, ordering, number=running_count())
+    assert numbered.where("number = id + 1").count() == ROWS
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_it_and_equals_a_plain_join(spark, rows, how):
     table = spark.range(-1, 4000).selectExpr("id AS key", "-id AS label")
