@@ -227,10 +227,10 @@ def parse(rows: DataFrame, text: str, into: str) -> DataFrame:
     return _with_fields_of(rows, named_struct({into: f"try_parse_json(`{text}`)"}))
 
 
-def well_formed(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose column ``text`` starts with a complete JSON value of any shape."""
-    readable = f"_document IS NOT NULL OR `{text}` RLIKE r'{_BARE_VALUE}'"
-    return parse(rows, text, "_document").where(readable).drop("_document")
+def with_well_formed(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``well_formed``: whether ``text`` starts with a complete JSON value of any shape."""
+    well_formed = f"{_is_well_formed(f'`{text}`')} AS well_formed"
+    return parse(rows, text, "_document").selectExpr("*", well_formed).drop("_document")
 
 
 def decode(rows: DataFrame, text: str, shape: Object | Array) -> DataFrame:
@@ -269,7 +269,7 @@ def _decoding(text: str, shape: Object | Array) -> str:
     root = Node("_document", f"try_parse_json({quoted})")
     fits = shape.fits(root, "_value")
     checked = {
-        "well_formed": f"_document IS NOT NULL OR ({text} RLIKE r'{_BARE_VALUE}') IS TRUE",
+        "well_formed": _is_well_formed(text),
         "decoded": _let("_value", shape.value(root), f"if({fits}, _value, NULL)"),
     }
     choice = f"""if(
@@ -280,6 +280,10 @@ def _decoding(text: str, shape: Object | Array) -> str:
     return _let("_read", f"from_json({source}, '{schema}', {_STRICT})", choice)
 
 
+def _is_well_formed(text: str) -> str:
+    return f"_document IS NOT NULL OR ({text} RLIKE r'{_BARE_VALUE}') IS TRUE"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once, as ``name`` within ``body``."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -20,6 +20,7 @@ from editpulse.functions.json_shapes import (
     decode,
     decode_by,
     named_struct,
+    with_well_formed,
 )
 from editpulse.rules import ALERTS, BOT_RATIO, DESTINATION_PREFIX, STATS, TOP_WIKIS, Windowing
 
@@ -96,6 +97,23 @@ def valid_messages(messages: DataFrame, channels: tuple[str, ...]) -> DataFrame:
     return decode_by(own, "record_value", "channel", shapes).where("valid").select(messages.columns)
 
 
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """The messages that are not valid on their channel, unchanged."""
+    checked = decode_by(messages, "record_value", "channel", SHAPES)
+    return checked.where("NOT valid").select(messages.columns)
+
+
+def with_message_fault(invalid: DataFrame) -> DataFrame:
+    """Add to invalid messages their ``fault``: misrouted, empty, malformed or mistyped."""
+    fault = (
+        F.when(~F.col("channel").isin(*SHAPES), "misrouted")
+        .when(F.expr("coalesce(record_value, '') = ''"), "empty")
+        .when(F.col("well_formed"), "mistyped")
+        .otherwise("malformed")
+    )
+    return with_well_formed(invalid, "record_value").select(*invalid.columns, fault.alias("fault"))
+
+
 def with_delivery(messages: DataFrame) -> DataFrame:
     """Add ``valid`` and, for valid messages, what their subscribers get.
 

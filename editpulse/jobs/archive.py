@@ -43,7 +43,7 @@ def archive_records(records: DataFrame, folder: str) -> Table:
     events = Table(spark, f"{folder}/events", by_time("event_time"))
     invalid = Table(spark, f"{folder}/invalid", by_time("event_time", DAY))
     timed = records.selectExpr(*_RECORD_KEY, "record_time AS event_time", "record_value")
-    distinct = events.unseen(timed, _RECORD_KEY).distinct()
+    distinct = events.unseen(timed.dropDuplicates(_RECORD_KEY), _RECORD_KEY)
     origin = [*_RECORD_KEY, "event_time"]
     decoded = decode_events(distinct, "record_value").selectExpr(
         *origin,

@@ -69,8 +69,8 @@ def with_lateness(
     window = [*keys, "window_start"]
     closed = closings(rows, [windowing], keys, arrival, time).select(*window, "closed_by")
     windowed = rows.withColumn("window_start", windowing.start(time))
-    judged = lookup(windowed, closed, window, "left", spread_by=arrival)
-    return judged.selectExpr("*", f"({arrival} > closed_by) IS TRUE AS late")
+    marked = lookup(windowed, closed, window, "left", spread_by=arrival)
+    return marked.selectExpr("*", f"({arrival} > closed_by) IS TRUE AS late")
 
 
 def published_events(

@@ -21,7 +21,10 @@ GRACE = 30 * SECOND
 def editor_sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, grace: timedelta = GRACE
 ) -> DataFrame:
-    """Each named user's runs of events that are at most ``gap`` apart, across all sites."""
+    """Each named user's runs of events that are at most ``gap`` apart, across all sites.
+
+    A session's state is a few counters and its set of sites, however many events it has.
+    """
     return (
         with_grace(events, grace, counted=F.isnotnull("user_name"))
         .groupBy("user_name", F.session_window("event_time", interval(gap)))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editpulse.functions.results import invalid_messages, with_message_fault
 from editpulse.operators import audits
+from editpulse.rules import EXCERPT_LENGTH
 from editpulse.sources.inputs import read_changes, read_table
 
 
@@ -36,6 +38,15 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.partition_health(read_table(spark, data_dir, "change_records", spread=True))
 
 
+def result_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result messages that serving would skip, with an excerpt and the kind of fault."""
+    invalid = invalid_messages(read_table(spark, data_dir, "result_records", spread=True))
+    excerpt = f"left(record_value, {EXCERPT_LENGTH}) AS excerpt"
+    return with_message_fault(invalid).selectExpr(
+        "message_id", "deployment_id", "channel", "record_time", excerpt, "fault"
+    )
+
+
 def result_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deployment, how promptly and how completely its minute stats were published."""
     return audits.result_delays(read_table(spark, data_dir, "result_records", spread=True))

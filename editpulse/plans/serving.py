@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse.functions.results import ranked_entries, results_of
 from editpulse.functions.times import instant
 from editpulse.jobs.history import SNAPSHOT_KEY, SNAPSHOT_VALUES
+from editpulse.jobs.results import rebuild_results
 from editpulse.operators import latest
 from editpulse.rules import BOT_RATIO, STATS, TOP_WIKIS
-from editpulse.sources.inputs import read_table, stream_table
+from editpulse.sources.inputs import SCHEMAS, read_changes, read_table, stream_table
 from editpulse.sources.scratch import scratch_folder
+from editpulse.sources.topics import Folder
 from editpulse.streaming import serving
 from editpulse.streaming.runner import Runner
 
@@ -72,6 +74,15 @@ def cache_expiry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.expiry_gaps(read_table(spark, data_dir, "result_records", spread=True))
 
 
+def rebuilt_result_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The four result topics recomputed from the event archive, to refill the serving side."""
+    outputs = Folder(work_dir or scratch_folder(spark))
+    rebuild_results(read_changes(spark, data_dir), outputs)
+    return outputs.read(spark, SCHEMAS["result_records"])
+
+
 def stream_result_routing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 -- uses: changes
-WITH judged AS (
+WITH marked AS (
     SELECT
         *,
         size > 0
@@ -21,6 +21,6 @@ SELECT
     count(DISTINCT editor) FILTER (is_revert) AS reverting_users,
     min(event_time) FILTER (is_revert) AS first_revert_at,
     max(event_time) FILTER (is_revert) AS last_revert_at
-FROM judged
+FROM marked
 GROUP BY site, title
 HAVING reverts >= 3

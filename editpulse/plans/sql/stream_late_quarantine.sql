@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT
         partition_no,
         time_bucket(INTERVAL 1 MINUTE, record_time) AS window_start,
@@ -13,5 +13,5 @@ SELECT
     window_start,
     count(*) FILTER (late IS NOT TRUE) AS on_time_rows,
     count(*) FILTER (late) AS late_rows
-FROM judged
+FROM marked
 GROUP BY partition_no, window_start

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.functions.json_shapes import well_formed
+from editpulse.functions.json_shapes import with_well_formed
 from editpulse.operators.lateness import with_lateness
+from editpulse.operators.skew import lookup
 from editpulse.operators.throttle import throttle
 from editpulse.rules import ALERTS, FEED_GAP, WINDOWS, Windowing
 from editpulse.session import cached
@@ -28,7 +29,8 @@ def start_live_feed(
         last_passed = advanced_clock(gate.read(), "record_time") if gate.parts else None
         passed = throttle(batch, "record_time", ["partition_no", "record_offset"], gap, last_passed)
         with cached(passed):
-            output.publish(well_formed(passed, "record_value"), batch_id)
+            readable = with_well_formed(passed, "record_value").where("well_formed")
+            output.publish(readable.select(batch.columns), batch_id)
             times = with_carried(passed.select("record_time"), gate)
             gate.overwrite(times.selectExpr("max(record_time) AS record_time"), batch_id)
 
@@ -45,13 +47,13 @@ def start_late_quarantine(
     """Split records by whether their window had closed on their partition's own, carried clock."""
 
     def split(batch: DataFrame, batch_id: int, clocks: Table) -> None:
-        judged = with_lateness(batch, windowing, ["partition_no"], "record_offset", "record_time")
+        marked = with_lateness(batch, windowing, ["partition_no"], "record_offset", "record_time")
         late = F.col("late")
         if clocks.parts:
-            judged = judged.join(clocks.read(), "partition_no", "left")
+            marked = lookup(marked, clocks.read(), ["partition_no"], "left", "record_offset")
             late |= (windowing.closes_at("record_time") <= F.col("clock")).eqNullSafe(True)
-        on_time.publish(judged.where(~late).select(batch.columns), batch_id)
-        quarantine.publish(judged.where(late).select(batch.columns), batch_id)
+        on_time.publish(marked.where(~late).select(batch.columns), batch_id)
+        quarantine.publish(marked.where(late).select(batch.columns), batch_id)
         times = with_carried(batch.selectExpr("partition_no", "record_time AS clock"), clocks)
         clocks.overwrite(times.groupBy("partition_no").agg(F.max("clock").alias("clock")), batch_id)
 

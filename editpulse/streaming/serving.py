@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from editpulse.functions.measures import aggregates
-from editpulse.functions.results import results_of, valid_messages, with_delivery
+from editpulse.functions.results import (
+    results_of,
+    valid_messages,
+    with_delivery,
+    with_message_fault,
+)
 from editpulse.functions.times import MICROSECOND, from_micros, to_micros
 from editpulse.jobs.history import SNAPSHOT_KEY, SNAPSHOT_VALUES, expire, history_table
 from editpulse.operators.history import DEPLOYMENT, MESSAGE_ORDER, sample_and_hold
@@ -36,7 +41,7 @@ log = logging.getLogger(__name__)
 DELIVERY_SCHEMA = """
     message_id bigint, deployment_id bigint, destination string, record_time timestamp,
     payload string, edits bigint"""
-SKIPPED_SCHEMA = SCHEMAS["result_records"]
+SKIPPED_SCHEMA = f"{SCHEMAS['result_records']}, fault string"
 LATEST_SCHEMA = f"{SCHEMAS['latest_cache']}, message_id bigint"
 
 
@@ -169,10 +174,11 @@ def _deliver(checked: DataFrame, batch_id: int, store: ServingStore) -> None:
     for channel in RESULT_CHANNELS:
         deliveries = checked.where(f"valid AND channel = '{channel}'").select(columns)
         (store.delivered / channel).publish(deliveries, batch_id)
-    skipped = checked.where("NOT valid").select(StructType.fromDDL(SKIPPED_SCHEMA).names)
-    store.skipped.publish(skipped, batch_id)
+    invalid = with_message_fault(checked.where("NOT valid"))
+    store.skipped.publish(invalid.select(StructType.fromDDL(SKIPPED_SCHEMA).names), batch_id)
     if log.isEnabledFor(logging.INFO):
-        log.info("Batch %d: %d invalid messages set aside", batch_id, skipped.count())
+        faults = dict(invalid.groupBy("fault").count().collect())
+        log.info("Batch %d: invalid messages set aside: %s", batch_id, faults or "none")
 
 
 def _renew_latest(valid: DataFrame, store: ServingStore) -> None:

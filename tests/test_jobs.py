@@ -164,7 +164,7 @@ def test_recording_keeps_stored_rows_and_gives_new_ones_unused_ids(spark, tmp_pa
         table = history.history_table(spark, str(tmp_path), "bot-ratio")
         return table, history.record_snapshots(sent, table, "bot-ratio", at(0), at(600))
 
-    table, added_by_rerun = despite_stops(record_snapshots)
+    table, added_by_rerun = despite_stops(tmp_path, record_snapshots)
     assert added_by_rerun.count() == 0
     assert tuples(table.read(), "recorded_at", "bot_edits") == [
         (at(-DAY), 98),

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from editpulse.functions.results import ranked_entries, results_of
 from editpulse.plans import catalog, equivalent_sql, history, ingest, live, serving
-from editpulse.sources.inputs import stream_table
+from editpulse.sources.inputs import SCHEMAS, stream_table
 from editpulse.sources.topics import Folder
 from editpulse.streaming.analytics import start_analytics
 from editpulse.streaming.ingest import PROGRESS_SCHEMA, REJECTED_SCHEMA
@@ -109,6 +109,16 @@ def test_the_fan_out_publishes_what_the_four_analyses_compute(spark, awkward_dir
         assert edits == edits_of(value)
 
 
+def test_results_rebuilt_from_the_archive_equal_those_of_replaying_it(spark, awkward_dir, tmp_path):
+    ingest.republish_changes(spark, awkward_dir, f"{tmp_path}/records")
+    records = Folder(f"{tmp_path}/records").stream(spark, SCHEMAS["change_records"])
+    outputs = Folder(f"{tmp_path}/results")
+    start_analytics(records, outputs, Runner(f"{tmp_path}/checkpoint")).await_termination()
+    rebuilt = serving.rebuilt_result_messages(spark, awkward_dir)
+    assert len(set(tuples(rebuilt, "channel"))) == 4
+    assert_same(rebuilt, outputs.read(spark, SCHEMAS["result_records"]))
+
+
 def edits_of(value: dict | list) -> int:
     if isinstance(value, list):
         return sum(entry["edits"] for entry in value)
