@@ -13,7 +13,6 @@ from editpulse.functions.measures import aggregates, percentage
 from editpulse.functions.results import results_of
 from editpulse.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, micros, micros_between
 from editpulse.operators.history import MESSAGE_ORDER
-from editpulse.operators.lateness import with_stream_time
 from editpulse.operators.ordered import (
     balanced,
     in_blocks,
@@ -142,14 +141,17 @@ def partition_health(records: DataFrame) -> DataFrame:
     group = ["partition_no", "hour_start"]
     hourly = records.withColumn("hour_start", floor_time("record_time", HOUR))
     # Order needs only the narrow columns, and content needs no order, so they are read apart.
+    # Copies tie on their offset and could not be cut into blocks, so they are counted off first.
+    once = hourly.groupBy(*group, "record_offset", "record_time").count()
+    ordering = balanced(hourly, ["partition_no"], ["record_offset"])
     order = (
-        with_stream_time(hourly, ["partition_no"], "record_offset", "record_time")
-        .groupBy(*group, "record_offset")
-        .agg(*aggregates(copies="count(*)", behind="bool_or(record_time < stream_time)"))
+        with_running(once, ordering, stream_time=running_max("record_time"))
         .groupBy(group)
         .agg(
             *aggregates(
-                records="count(*)", extra_copies="sum(copies - 1)", out_of_order="count_if(behind)"
+                records="count(*)",
+                extra_copies="sum(count - 1)",
+                out_of_order="count_if(record_time < stream_time)",
             )
         )
     )

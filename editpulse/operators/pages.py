@@ -104,28 +104,26 @@ def creation_followups(events: DataFrame, span: timedelta = FOLLOWUP_SPAN) -> Da
 
     by_page = balanced(timeline, PAGE, ["age", "mark", "seq"])
     is_edit = F.col("mark") == 0
-    edits_passed = running_sum(is_edit)
-    own = with_running(timeline, replace(by_page, keys=[*PAGE, "editor"]), passed=edits_passed)
     everyone = with_running(
-        timeline, by_page, passed=edits_passed, next=previous("editor", "event_time", where=is_edit)
+        timeline,
+        by_page,
+        all_edits=running_sum(is_edit),
+        next=previous("editor", "event_time", where=is_edit),
     )
-    # If the next edit is the creator's, the first follow-up is where that run of edits ends.
-    handover = previous("next.event_time", where=is_edit & F.expr("next.editor <> editor"))
-    first_other = "if(next.editor <> editor, next.event_time, handover.event_time)"
-    readings = (
-        with_running(everyone, by_page, handover=handover)
-        .selectExpr(*shared, "mark", "passed", f"if(mark = 1, {first_other}, NULL) AS first_other")
-        .unionByName(own.selectExpr(*shared, "mark", "-passed AS passed"), allowMissingColumns=True)
+    readings = with_running(
+        everyone,
+        replace(by_page, keys=[*PAGE, "editor"]),
+        own_edits=running_sum(is_edit),
+        handover=previous("next.event_time", where=is_edit & F.expr("next.editor <> editor")),
     )
+    followups = "sum(mark * (all_edits - own_edits))"
+    # If the next edit is the creator's, the first follow-up is where that run of edits ends.
+    first = "max_by(if(next.editor <> editor, next.event_time, handover.event_time), mark)"
     return (
         readings.where(~is_edit)
         .groupBy("seq", *PAGE, F.col("event_time").alias("created_at"))
-        .agg(
-            *aggregates(
-                followups="sum(mark * passed)",
-                first_followup_at="if(sum(mark * passed) > 0, max(first_other), NULL)",
-            )
-        )
+        .agg(*aggregates(followups=followups, first_followup_at=first))
+        .withColumn("first_followup_at", F.expr("if(followups > 0, first_followup_at, NULL)"))
     )
 
 

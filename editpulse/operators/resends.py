@@ -31,7 +31,8 @@ def drop_resends(
     """
     copies = events.where("change_id IS NOT NULL").select(*CHANGE, "event_time", "seq")
     if seen is not None:
-        copies = copies.unionByName(seen, allowMissingColumns=True)
+        relevant = lookup(seen, copies.select(CHANGE).distinct(), CHANGE, "left_semi", "event_time")
+        copies = copies.unionByName(relevant, allowMissingColumns=True)
     slot, slot_key = floor_time("event_time", gap), [*CHANGE, "slot"]
     slots = copies.groupBy(*CHANGE, slot.alias("slot")).agg(
         *aggregates(
