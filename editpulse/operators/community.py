@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from editpulse.functions.measures import aggregates
-from editpulse.operators.graphs import TASK_EDGES, components, pagerank
+from editpulse.operators.graphs import components, pagerank
 from editpulse.operators.ordered import balanced, previous, with_running
 from editpulse.operators.pages import PAGE
 from editpulse.operators.skew import lookup
@@ -27,7 +27,7 @@ def events_of_persons(events: DataFrame) -> DataFrame:
     return lookup(unflagged, bots, ["user_name"], "left_anti", spread_by="seq")
 
 
-def coediting_groups(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def coediting_groups(events: DataFrame) -> DataFrame:
     """Group the persons whom shared pages link, directly or through others.
 
     Linking each of a page's editors to one of them joins the same groups as linking every pair.
@@ -45,17 +45,17 @@ def coediting_groups(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
         .where("a <> b")
         .distinct()
     )
-    labels = components(materialize(links), task_edges).withColumnRenamed("node", "user_name")
+    labels = components(materialize(links)).withColumnRenamed("node", "user_name")
     members = materialize(
         edited.select("user_name")
         .distinct()
         .join(labels, "user_name", "left")
-        .selectExpr("user_name", "coalesce(component, user_name) AS component")
+        .selectExpr("user_name", "coalesce(component, user_name) AS group_name")
     )
-    groups = members.groupBy("component").agg(
-        *aggregates(group_name="min(user_name)", group_size="count(*)")
+    groups = members.groupBy("group_name").agg(*aggregates(group_size="count(*)"))
+    return lookup(members, groups, ["group_name"], "inner", spread_by="user_name").select(
+        "user_name", "group_name", "group_size"
     )
-    return lookup(members, groups, ["component"], "inner", spread_by="user_name").drop("component")
 
 
 def site_overlap(events: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def site_overlap(events: DataFrame) -> DataFrame:
     )
 
 
-def site_flow_rank(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def site_flow_rank(events: DataFrame) -> DataFrame:
     """Rank all sites by PageRank over the moves that persons make from one site to another."""
     unflagged = events.where("user_name IS NOT NULL AND NOT is_bot")
     ordering = balanced(unflagged, ["user_name"], ["event_time", "seq"])
@@ -121,7 +121,7 @@ def site_flow_rank(events: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
         .groupBy("source", "target")
         .agg(*aggregates(weight="count(*)"))
     )
-    scores = pagerank(events.selectExpr("site AS node").distinct(), moves, task_edges=task_edges)
+    scores = pagerank(events.selectExpr("site AS node").distinct(), moves)
     both_ends = "stack(2, target, weight, 0L, source, 0L, weight) AS (site, arrive, leave)"
     traffic = (
         moves.selectExpr(both_ends)

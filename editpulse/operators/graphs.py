@@ -1,12 +1,11 @@
 """Connected components and PageRank over tables of edges.
 
-Both iterate with joins and write each step to shared storage, so a lost executor costs one step.
-A graph that is counted to have at most ``TASK_EDGES`` edges is finished inside one task, which
-saves the dozens of tiny jobs that the last steps would take.
+Both iterate with joins at every size and write their progress to shared storage, so a lost executor
+costs only the steps since the last write.
 """
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,85 +13,109 @@ from editpulse.functions.measures import aggregates
 from editpulse.operators.skew import lookup
 from editpulse.sources.scratch import materialize
 
-TASK_EDGES = 1_000_000
+STEPS_PER_WRITE = 6
 
 
-def components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """A ``component`` label for each ``node`` that the undirected edges ``(a, b)`` link to another.
+def components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that the undirected edges ``(a, b)`` link to another, the least it reaches.
 
-    Each step merges every node into its neighbour of least hash, or into itself. With a new hash
-    per step this removes a constant share of the nodes in expectation, even from a long chain
+    That node is its ``component``. Each step merges every node into its first neighbour, or into
+    itself, and goes on with the edges that still join different groups. The first step ranks nodes
+    by value, which finishes pairs, cliques and stars around their least node at once. Later steps
+    rank by a new hash each, which removes a constant share of the nodes even from a long chain
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = edges.where("a <> b")
     merges = []
-    while True:
-        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        edges = materialize(_contracted(edges, merged))
-        if edges.count() <= task_edges:
-            break
-    labels = _components_in_one_task(edges)
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_into_neighbours(edges, step=len(merges))))
+        edges = materialize(_contracted(edges, merges[-1]))
+    first, *later = merges
+    if not later:
+        return first
     # The later, smaller steps are composed first.
-    for merged in reversed(merges):
-        renamed = labels.selectExpr("node AS component", "component AS final")
-        labels = lookup(merged, renamed, ["component"], "left", spread_by="node").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return labels
+    groups = later.pop()
+    for merged in reversed(later):
+        groups = relabelled(merged, groups)
+    groups = materialize(groups)
+    least = groups.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return relabelled(first, relabelled(groups, least))
+
+
+def relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """``labels`` after each component that is a node of ``merges`` took that node's component."""
+    renamed = merges.selectExpr("node AS component", "component AS final")
+    return lookup(labels, renamed, ["component"], "left", spread_by="node").selectExpr(
+        "node", "coalesce(final, component) AS component"
+    )
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    task_edges: int = TASK_EDGES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """The ``score`` of each ``node`` under the edges ``(source, target, weight)``.
 
     Scores add up to 1 and are within the relative ``tolerance`` of their limit. They are
     proportional to the expected visits of walks that start once at every node and stop instead of
     jumping, which needs no special case for nodes without outgoing edges.
+
+    The walkers soon shrink by one factor per step at all nodes, so the visits still to come are
+    added as a geometric series. A node's departure from that factor is the residual of the estimate
+    there, and the largest residual bounds the relative error of every node's visits.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     totals = edges.groupBy("source").agg(*aggregates(total="sum(weight)"))
-    links = edges.join(totals, "source").selectExpr(
-        "source", "target", f"{damping}D * weight / total AS chance"
+    follow = lookup(edges, totals, ["source"], "inner", spread_by="target").selectExpr(
+        "source AS node", "target", f"{damping}D * weight / total AS chance", "0D AS stays"
     )
-    # A loop that is never taken keeps every node in the table.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance")
-    links = materialize(links.unionByName(loops))
-    # Every node has at least one visit, so this many walkers change no score by the tolerance.
-    negligible = tolerance * (1 - damping)
-    if links.count() <= task_edges:
-        return _pagerank_in_one_task(links, negligible)
-
-    state = nodes.selectExpr("node", "1D AS walkers", "1D AS visits")
+    # A loop that no walker takes carries each node's own figures to the next step.
+    loops = nodes.selectExpr("node", "node AS target", "0D AS chance", "1D AS stays")
+    links = materialize(follow.unionByName(loops))
+
+    state = links.where("stays = 1").selectExpr("node", "1D AS walkers", "0D AS visits")
     while True:
-        moved = links.join(state.withColumnRenamed("node", "source"), "source").selectExpr(
-            "target AS node", "walkers * chance AS walkers", "walkers * chance AS visits"
-        )
-        state = materialize(
-            moved.unionByName(state.selectExpr("node", "0D AS walkers", "visits"))
-            .groupBy("node")
-            .agg(*aggregates(walkers="sum(walkers)", visits="sum(visits)"))
+        for _ in range(STEPS_PER_WRITE):
+            state = _walked(state, links)
+        state = materialize(state)
+        walkers, before, visits = state.selectExpr(
+            *(f"coalesce(sum({name}), 0D)" for name in ("walkers", "before", "visits"))
+        ).first()
+        shrink = walkers / before if before else 0.0
+        departure = F.abs(F.col("walkers") - shrink * F.col("before"))
+        residual = (state.agg(F.max(departure)).first()[0] or 0.0) / (1 - shrink)
+        if math.isnan(residual):
+            raise ValueError("the weights must be positive and finite")
+        # Dividing by the estimated total can double the error.
+        if 2 * residual <= tolerance * (1 - residual):
+            expected = F.col("visits") + F.col("walkers") / (1 - shrink)
+            total = visits + walkers / (1 - shrink)
+            return state.select("node", (expected / total).alias("score"))
+
+
+def _walked(state: DataFrame, links: DataFrame) -> DataFrame:
+    return (
+        links.join(state, "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            *aggregates(
+                walkers="sum(walkers * chance)",
+                before="sum(walkers * stays)",
+                visits="sum((visits + walkers) * stays)",
+            )
         )
-        walkers, visits = state.selectExpr("sum(walkers)", "sum(visits)").first()
-        if walkers <= negligible:
-            return state.select("node", (F.col("visits") / visits).alias("score"))
+    )
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    choice = f"min_by(choice, xxhash64({seed}, choice))"
+def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    rank = f"xxhash64({step}, {{}})" if step else "{}"
     return (
         edges.selectExpr(
             "explode(array(a, b)) AS node",
-            f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice",
+            f"if({rank.format('a')} < {rank.format('b')}, a, b) AS choice",
         )
         .groupBy("node")
-        .agg(*aggregates(component=choice))
+        .agg(*aggregates(component=f"min_by(choice, {rank.format('choice')})"))
     )
 
 
@@ -106,33 +129,3 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
         .distinct()
     )
-
-
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(np.concatenate([graph["a"], graph["b"]]))
-        ends = codes.reshape(2, -1)
-        parent = np.arange(len(names))
-        while not np.array_equal(*(roots := parent[ends])):
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-        return pd.DataFrame({"node": names, "component": names[parent]})
-
-    node_type = dict(edges.dtypes)["a"]
-    return edges.groupBy().applyInPandas(label, f"node {node_type}, component {node_type}")
-
-
-def _pagerank_in_one_task(links: DataFrame, negligible: float) -> DataFrame:
-    def score(graph: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(np.concatenate([graph["source"], graph["target"]]))
-        source, target = codes.reshape(2, -1)
-        chance = graph["chance"].to_numpy()
-        walkers, visits = np.ones(len(names)), np.ones(len(names))
-        while walkers.sum() > negligible:
-            walkers = np.bincount(target, walkers[source] * chance, len(names))
-            visits += walkers
-        return pd.DataFrame({"node": names, "score": visits / visits.sum()})
-
-    node_type = dict(links.dtypes)["source"]
-    return links.groupBy().applyInPandas(score, f"node {node_type}, score double")

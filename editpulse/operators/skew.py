@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.session import shuffle_partitions
-from editpulse.sources.scratch import materialize_with_size
+from editpulse.sources.scratch import materialize, stored_bytes
 
 BROADCAST_SETTING = "spark.editpulse.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 8 << 20
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 _MIN_SHARES = 64
 _MAX_SHARES = 4096
 _SAMPLE = 0.04
@@ -62,20 +62,27 @@ def key_hash(keys: Sequence[str]) -> str:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str | None = None
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
+    """Join ``rows`` to a ``table`` that has few rows per key.
 
-    The table is written out and measured. If it is no larger than the session's
+    The table is written out and measured. If its rows, uncompressed, take no more than
     ``spark.editpulse.broadcastBytes``, it is broadcast and the rows are not shuffled. Otherwise the
     rows of a hot key are salted by the column ``spread_by``, and its table rows copied per salt.
+    Leave ``spread_by`` out where no key of the rows can be hot.
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
     spark = rows.sparkSession
-    table, size = materialize_with_size(table)
-    if size <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if stored_bytes(table) is None:
+        table = materialize(table)
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    if stored_bytes(table) <= limit and _unpacked_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
+    # Left to itself, Spark would broadcast a large table that happens to compress well.
+    table = table.hint("merge")
+    if spread_by is None:
+        return rows.join(table, list(keys), how)
     (hashes,) = distributions(rows, key_hash(keys))
     if not hashes.hot:
         return rows.join(table, list(keys), how)
@@ -83,3 +90,8 @@ def lookup(
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    """The size of the rows as JSON. Unlike the size of their files, it grows with every repeat."""
+    return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0

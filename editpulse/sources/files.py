@@ -80,12 +80,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Make a new file appear whole. Fails if the name is taken."""
         draft = self.unique_path(path.rpartition("/")[0], "_draft-")
         system, target = self._locate(draft)
         stream = system.create(target, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)

@@ -33,12 +33,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back, which cuts their lineage."""
-    return materialize_with_size(rows)[0]
-
-
-def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, together with the number of bytes written."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), Files(spark).size(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files behind the rows; None unless the rows are just columns of files."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.relation().sizeInBytes() if plan.nodeName() == "LogicalRelation" else None

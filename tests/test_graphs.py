@@ -1,4 +1,4 @@
-"""Co-editing groups and site ranks against brute force, within one task and across the cluster."""
+"""Co-editing groups and site ranks against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -39,26 +39,24 @@ def archive_and_persons(folder):
     return rows, [row for row in rows if row["user_name"] not in no_persons]
 
 
-@pytest.mark.parametrize("task_edges", [0, 10**6])
-def test_components_of_a_chain_a_star_and_a_sparse_graph(spark, task_edges):
+def test_components_of_a_chain_a_star_and_a_sparse_graph(spark):
     rng = random.Random(0)
     links = [(n, n + 1) for n in range(200)] + [(1000, 1001 + n) for n in range(300)]
     links += [tuple(rng.sample(range(2000, 2400), 2)) for _ in range(200)] * 2
     found = defaultdict(set)
-    labels = components(spark.createDataFrame(links, "a bigint, b bigint"), task_edges)
+    labels = components(spark.createDataFrame(links, "a bigint, b bigint"))
     for node, component in tuples(labels, "node", "component"):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(links)
+    assert all(component == min(nodes) for component, nodes in found.items())
 
 
-@pytest.mark.parametrize("task_edges", [0, 10**6])
-def test_pagerank_with_a_cycle_a_dead_end_and_an_island(spark, task_edges):
+def test_pagerank_with_a_cycle_a_dead_end_and_an_island(spark):
     weights = Counter({("a", "b"): 3, ("b", "a"): 1, ("b", "c"): 9, ("d", "a"): 2})
     edges = [(*pair, weight) for pair, weight in weights.items()]
     scores = pagerank(
         spark.createDataFrame([(node,) for node in "abcde"], "node string"),
         spark.createDataFrame(edges, "source string, target string, weight bigint"),
-        task_edges=task_edges,
     )
     shares = stationary_shares(list("abcde"), weights)
     assert dict(tuples(scores)) == pytest.approx(shares, rel=1e-6)
