@@ -20,6 +20,17 @@ from editpulse.llm.tasks import per_value, text_of, with_fields
 UNDETERMINED = "und"
 
 _PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
+# A thorough search for matches as short as a syllable, and frames with the least overhead.
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_LAZY,
+    "min_match": 4,
+    "search_log": 4,
+    "hash_log": 18,
+    "chain_log": 18,
+    "window_log": 20,
+    "format": zstandard.FORMAT_ZSTD1_MAGICLESS,
+    "write_content_size": False,
+}
 _LETTER = regex.compile(r"\p{L}")
 _SIGNS_TO_SPACES = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -39,14 +50,10 @@ class LanguageModel:
     """
 
     def __init__(
-        self,
-        dictionaries: Mapping[str, bytes],
-        min_margin: float = 0.02,
-        level: int = 5,
-        chunk_bytes: int = 4096,
+        self, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, chunk_bytes: int = 4096
     ) -> None:
         self.dictionaries = dict(dictionaries)
-        self.min_margin, self.level, self.chunk_bytes = min_margin, level, chunk_bytes
+        self.min_margin, self.chunk_bytes = min_margin, chunk_bytes
 
     def __call__(self, text: str) -> Prediction:
         if not self.dictionaries or not _LETTER.search(text):
@@ -65,12 +72,13 @@ class LanguageModel:
     @cached_property
     def _compressors(self) -> list:
         """One per language, and one without a dictionary if a lone language needs a rival."""
-        dictionaries = [
-            zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            for content in self.dictionaries.values()
-        ]
+        parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+        dictionaries = []
+        for content in self.dictionaries.values():
+            dictionaries.append(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
+            dictionaries[-1].precompute_compress(compression_params=parameters)
         return [
-            zstandard.ZstdCompressor(self.level, dictionary, write_content_size=False).compress
+            zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
             for dictionary in dictionaries + [None] * (len(dictionaries) == 1)
         ]
 
@@ -80,7 +88,7 @@ def fit_dictionaries(
     text: str = "text",
     lang: str = "lang",
     sample_docs: int = 256,
-    excerpt_chars: int = 512,
+    excerpt_chars: int = 1024,
     max_languages: int = 256,
 ) -> dict[str, bytes]:
     """A dictionary for each language, from excerpts of at most ``sample_docs`` of its documents.
