@@ -47,7 +47,8 @@ _KNOWN_LABEL = re.compile(
 )
 _LABEL_REACH = 16
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_CHARS_PER_NAME_PART = 4
+_CHARS_PER_NAME_PART = 3.5
+_VOWELS_IN_NAMES = 0.25
 
 
 class Span(NamedTuple):
@@ -146,6 +147,9 @@ def redact_secrets(
 
 
 def _is_name(run: str) -> bool:
-    """Whether a run is made of words, like a path or a variable, rather than of stray characters."""
+    """Whether a run is made of numbers and speakable words, like a path or a variable."""
     parts = _NAME_PART.findall(run)
-    return sum(map(len, parts)) >= _CHARS_PER_NAME_PART * len(parts)
+    letters = "".join(filter(str.isalpha, parts))
+    vowels = sum(map(letters.lower().count, "aeiou"))
+    has_long_parts = sum(map(len, parts)) >= _CHARS_PER_NAME_PART * len(parts)
+    return has_long_parts and vowels >= _VOWELS_IN_NAMES * len(letters)
