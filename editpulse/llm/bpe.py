@@ -51,20 +51,21 @@ class Backtracker:
         for last, (reach, token) in self._automaton.iter(data):
             longest[last - reach] = token
 
-        tokens, dead_ends = [], set()
+        # An empty token in front makes the first one prove that merges can form it at all.
+        tokens, dead_ends = [""], set()
         position, token = 0, longest[0]
         while position < size:
             if token is None:
                 dead_ends.add(position)
                 position -= len(tokens[-1])
                 token = next_shorter[tokens.pop()]
-            elif position + len(token) in dead_ends or tokens and not compatible(tokens[-1], token):
+            elif position + len(token) in dead_ends or not compatible(tokens[-1], token):
                 token = next_shorter[token]
             else:
                 tokens.append(token)
                 position += len(token)
                 token = longest[position]
-        return tokens
+        return tokens[1:]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives just these two."""
@@ -72,7 +73,7 @@ class Backtracker:
         parts = list(left + right)
         ranks = [rank_of(one + other, inf) for one, other in zip(parts, parts[1:])]
         seam = len(left) - 1
-        while (lowest := min(ranks)) < inf:
+        while (lowest := min(ranks, default=inf)) < inf:
             place = ranks.index(lowest)
             if place == seam:
                 return False
@@ -83,7 +84,7 @@ class Backtracker:
                 ranks[place - 1] = rank_of(parts[place - 1] + parts[place], inf)
             if place < len(ranks):
                 ranks[place] = rank_of(parts[place] + parts[place + 1], inf)
-        return len(parts) == 2
+        return len(parts) == 1 + bool(left)
 
 
 class Encoder:
