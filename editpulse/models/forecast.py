@@ -6,7 +6,7 @@ from all sites together how far to trust each. A burst that is still going on en
 root, because bursts are short and extrapolating a large one overshoots.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
-from editpulse.functions.times import DAY, MINUTE, instant, micros, to_micros
+from editpulse.functions.times import MINUTE, instant, micros, to_micros
 from editpulse.models.reports import write_report
 from editpulse.sources.scratch import materialize
 
@@ -23,16 +23,15 @@ TRAILING_WINDOWS = 5
 
 _FEATURES = ("uncapped_level", "level", "last_hour", "recent", "last", "closing", "closing_burst")
 _LEVEL_WINDOWS = 72
+_STEPS_PER_ARRAY = 2016
 _IN_TURN = "PARTITION BY site ORDER BY step"
 
 
-def site_windows(
-    events: DataFrame, split: datetime, horizon: int, history: timedelta = 7 * DAY
-) -> DataFrame:
+def site_windows(events: DataFrame, split: datetime, horizon: int) -> DataFrame:
     """Counts and features of the sites known before ``split``, empty windows included.
 
-    ``step`` numbers the windows from ``split``; they reach from ``history`` before it, or from the
-    first event, to ``horizon`` windows after it. Features use earlier windows only.
+    ``step`` numbers the windows from ``split``; they reach from each site's first event to
+    ``horizon`` windows after ``split``. Features use earlier windows only.
     """
     size = micros(WINDOW)
     offset = f"(unix_micros(event_time) - {to_micros(split)}L)"
@@ -42,13 +41,18 @@ def site_windows(
         .groupBy("site", F.expr(f"({offset} - pmod({offset}, {size})) div {size} AS step"))
         .agg(*aggregates(edits="count(*)", end_rate=f"5 * count_if({in_last_fifth})"))
     )
-    first_step = counts.selectExpr("coalesce(min(step), 0)").first()[0]
-    first_step = min(max(first_step, -(history // WINDOW)), -TRAILING_WINDOWS)
+    first_step = f"least(min(step), {-TRAILING_WINDOWS})"
+    origin = counts.selectExpr(first_step).first()[0]
+    # Steps are unrolled in two goes, so that a long history never becomes one huge array.
     grid = (
         counts.where("step < 0")
-        .select("site")
-        .distinct()
-        .selectExpr("site", f"explode(sequence({first_step}L, {horizon - 1}L)) AS step")
+        .groupBy("site")
+        .agg(*aggregates(first=first_step))
+        .selectExpr("site", f"explode(sequence(first, {horizon - 1}, {_STEPS_PER_ARRAY})) AS at")
+        .selectExpr(
+            "site", f"explode(sequence(at, least(at + {_STEPS_PER_ARRAY}, {horizon}) - 1)) AS step"
+        )
+        .selectExpr("*", f"step - ({origin}) AS elapsed")
     )
     lags = ", ".join(f"lag(edits, {n}, 0) OVER ({_IN_TURN})" for n in (1, 2, 3))
     usual = f"greatest(sort_array(array({lags}))[1], {_mean_before('edits', _LEVEL_WINDOWS)})"
@@ -111,8 +115,10 @@ def train_and_forecast(events: DataFrame, folder: str, split: datetime, horizon:
 
 
 def _mean_before(value: str, windows: int) -> str:
+    """Windows before a site's first event count as empty, back to the start of the archive."""
     frame = f"ROWS BETWEEN {windows} PRECEDING AND 1 PRECEDING"
-    return f"coalesce(avg({value}) OVER ({_IN_TURN} {frame}), 0)"
+    total = f"sum({value}) OVER ({_IN_TURN} {frame})"
+    return f"coalesce(try_divide({total}, least(elapsed, {windows})), 0)"
 
 
 def _with_features(windows: DataFrame) -> DataFrame:

@@ -117,3 +117,9 @@ def test_anomalies_are_found_and_explained_against_each_sites_own_habits(spark,
         for number, cause in enumerate(["volume", "users", "bot_share", "edit_size"], 40)
     ]
     assert scored.where("anomaly_score IS NULL OR isnan(anomaly_score)").count() == 0
+
+
+def test_the_forecast_learns_from_all_rows_before_the_split(spark):
+    daily = [change(-86400 * day) for day in range(1, 31)] + [change(-1, site="new")]
+    windows = forecast.site_windows(events(spark, daily), at(0), horizon=1).groupBy("site")
+    assert tuples(windows.agg(F.sum("edits"), F.count("*"))) == [("en", 30, 8641), ("new", 1, 6)]
