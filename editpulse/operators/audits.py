@@ -23,6 +23,7 @@ from editpulse.operators.ordered import (
     with_running,
 )
 from editpulse.operators.ranking import newest
+from editpulse.operators.skew import lookup
 from editpulse.rules import BOT_RATIO, PROGRESS_STEP, STATS, WINDOWS
 
 
@@ -62,8 +63,9 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def progress_marks(events: DataFrame, step: int = PROGRESS_STEP) -> DataFrame:
     """Every ``step``-th event in arrival order, with its number in ``published``."""
-    numbered = with_running(events, balanced(events, [], ["seq"]), published=running_count())
-    return numbered.where(f"published % {step} = 0").select(
+    arrivals = events.select("seq")
+    numbered = with_running(arrivals, balanced(arrivals, [], ["seq"]), published=running_count())
+    return lookup(events, numbered.where(f"published % {step} = 0"), ["seq"], "inner").select(
         "published", "seq", "event_time", "wiki", "change_type", "user_name"
     )
 
@@ -207,7 +209,10 @@ def result_delays(messages: DataFrame, overdue: timedelta = MINUTE) -> DataFrame
 
 
 def reconciliation(messages: DataFrame) -> DataFrame:
-    """Compare each published bot ratio with the published stats of the minutes it covers."""
+    """Compare each published bot ratio with the published stats of the minutes it covers.
+
+    A sum beyond 64 bits is null, and is never taken as equal.
+    """
     ratio_size = WINDOWS[BOT_RATIO].size
 
     def totals(channel: str, edits: str) -> DataFrame:
@@ -219,7 +224,7 @@ def reconciliation(messages: DataFrame) -> DataFrame:
             F.expr(edits).alias("edits"),
         )
 
-    both = totals(STATS, "total_edits").union(totals(BOT_RATIO, "bot_edits + human_edits"))
+    both = totals(STATS, "total_edits").union(totals(BOT_RATIO, "try_add(bot_edits, human_edits)"))
     verdict = f"""CASE
         WHEN stats_minutes < {ratio_size // WINDOWS[STATS].size} OR ratio_edits IS NULL
             THEN 'incomplete'
@@ -231,7 +236,7 @@ def reconciliation(messages: DataFrame) -> DataFrame:
         .agg(
             *aggregates(
                 stats_minutes="int(count_if(is_stats))",
-                stats_edits="sum(if(is_stats, edits, 0))",
+                stats_edits="try_sum(if(is_stats, edits, 0))",
                 ratio_edits="sum(if(is_stats, NULL, edits))",
             )
         )

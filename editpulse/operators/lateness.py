@@ -10,6 +10,7 @@ closed its window, and that is one row per window, so the events need not be sor
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,18 +81,12 @@ def published_events(
     return with_lateness(events, windowing, keys).where("seq < closed_by")
 
 
-def with_stream_time(
-    rows: DataFrame, keys: Sequence[str] = (), arrival: str = "seq", time: str = "event_time"
-) -> DataFrame:
-    """Add ``stream_time``: the greatest ``time`` up to each row, with one clock per key."""
-    return with_running(rows, balanced(rows, keys, [arrival]), stream_time=running_max(time))
-
-
 def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -> DataFrame:
     """One row per event and ``analysis`` that would drop it, with the stream time at its arrival.
 
     Alerts keep a clock per topic partition; the other analyses share a single one.
     """
+    in_order = balanced(events, [], ["seq"])
 
     def dropped_by(analyses: list[str], keys: list[str]) -> DataFrame:
         verdicts = [
@@ -103,7 +98,7 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
             for analysis in analyses
         ]
         return (
-            with_stream_time(events, keys)
+            with_running(events, replace(in_order, keys=keys), stream_time=running_max("event_time"))
             .where("stream_time > event_time")
             .select("seq", "event_time", "stream_time", F.inline(F.array(*verdicts)))
             .where("closes_at <= stream_time")

@@ -13,6 +13,7 @@ from editpulse.sources.scratch import materialize, stored_bytes
 BROADCAST_SETTING = "spark.editpulse.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 << 20
+_FILTER_WORDS = 1 << 20
 _MIN_SHARES = 64
 _MAX_SHARES = 4096
 _SAMPLE = 0.04
@@ -67,31 +68,58 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key.
 
     The table is written out and measured. If its rows, uncompressed, take no more than
-    ``spark.editpulse.broadcastBytes``, it is broadcast and the rows are not shuffled. Otherwise the
-    rows of a hot key are salted by the column ``spread_by``, and its table rows copied per salt.
-    Leave ``spread_by`` out where no key of the rows can be hot.
+    ``spark.editpulse.broadcastBytes``, it is broadcast and the rows are not shuffled. Otherwise a
+    Bloom filter keeps most rows without a match out of the shuffle, except in a left join, and the
+    rows of a hot key are salted by the column ``spread_by``. Leave that out where none can be hot.
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
-    spark = rows.sparkSession
     if stored_bytes(table) is None:
         table = materialize(table)
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if stored_bytes(table) <= limit and _unpacked_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
+    if how == "left":
+        return _salted_join(rows, table, keys, how, spread_by)
+    marked = _with_may_match(rows, table, keys)
+    suspects = marked.where("_may_match").select(rows.columns)
+    joined = _salted_join(suspects, table, keys, how, spread_by)
+    if how == "left_anti":
+        return joined.unionByName(marked.where("NOT _may_match").select(rows.columns))
+    return joined
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str | None
+) -> DataFrame:
     # Left to itself, Spark would broadcast a large table that happens to compress well.
     table = table.hint("merge")
-    if spread_by is None:
+    hashes = distributions(rows, key_hash(keys))[0] if spread_by else None
+    if hashes is None or not hashes.hot:
         return rows.join(table, list(keys), how)
-    (hashes,) = distributions(rows, key_hash(keys))
-    if not hashes.hot:
-        return rows.join(table, list(keys), how)
-    is_hot, salts = hashes.is_hot, shares(spark)
+    is_hot, salts = hashes.is_hot, shares(rows.sparkSession)
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _with_may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_may_match`` by a Bloom filter in which a key sets three bits of one 64-bit word.
+
+    The filter never has more than ``_FILTER_WORDS`` rows. A table of more than some ten million
+    keys fills it, so that ever more rows pass; a match is never lost.
+    """
+    code = f"xxhash64({', '.join(keys)})"
+    word = f"int(pmod({code}, {_FILTER_WORDS})) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (40, 46, 52))
+    words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        rows.selectExpr("*", word)
+        .join(F.broadcast(words), "_word", "left")
+        .selectExpr("*", f"(({bits}) & ~_bits = 0) IS TRUE AS _may_match")
+    )
+
+
 def _unpacked_bytes(table: DataFrame) -> int:
     """The size of the rows as JSON. Unlike the size of their files, it grows with every repeat."""
     return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
