@@ -12,6 +12,7 @@ from editpulse.functions.json_shapes import (
     Integer,
     Object,
     Text,
+    as_written,
     decode,
     named_struct,
     parse,
@@ -46,8 +47,6 @@ _COLUMNS_FROM_WIRE = {
     "change_epoch": "decoded.timestamp",
     "page_length": "CAST(decoded.length AS struct<new_len: int, old_len: int>)",
     "edit_comment": "decoded.comment",
-    "meta": "to_json(decoded.meta)",
-    "meta_object": "decoded.meta",
 }
 
 _WIRE_FROM_COLUMNS = {
@@ -61,7 +60,6 @@ _WIRE_FROM_COLUMNS = {
     "timestamp": "coalesce(change_epoch, 0)",
     "length": "CAST(page_length AS struct<new: int, old: int>)",
     "comment": "edit_comment",
-    "meta": "if(try_cast(meta_object AS struct<>) IS NULL, NULL, meta_object)",
     "lengthNew": "length_new",
     "lengthOld": "length_old",
 }
@@ -83,8 +81,13 @@ def with_defaults(events: DataFrame) -> DataFrame:
 
 
 def decode_events(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``well_formed``, ``valid`` and the event columns decoded from the JSON in ``text``."""
-    columns = [f"{sql} AS {name}" for name, sql in _COLUMNS_FROM_WIRE.items()]
+    """Add ``well_formed``, ``valid`` and the event columns decoded from the JSON in ``text``.
+
+    ``checked_meta`` repeats ``meta`` and tells :func:`encode_events` that it is a JSON object.
+    """
+    meta = as_written("decoded.meta", f"`{text}`", "meta")
+    values = {**_COLUMNS_FROM_WIRE, "meta": meta, "checked_meta": meta}
+    columns = [f"{sql} AS {name}" for name, sql in values.items()]
     return with_defaults(decode(rows, text, EVENT).selectExpr("*", *columns).drop("decoded"))
 
 
@@ -99,9 +102,13 @@ def events_of_records(records: DataFrame) -> DataFrame:
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Add ``record_key``, the site, and ``record_value``, the event as JSON."""
-    if "meta_object" not in events.columns:
+    if "checked_meta" not in events.columns:
+        document = "if(try_cast(meta_object AS struct<>) IS NULL, NULL, meta_object)"
         events = parse(events, "meta", "meta_object")
-    value = to_wire_json(F.expr(named_struct(_WIRE_FROM_COLUMNS)))
+        events = events.withColumn("checked_meta", F.expr(as_written(document, "meta")))
+    others = F.substr(to_wire_json(F.expr(named_struct(_WIRE_FROM_COLUMNS))), F.lit(2))
+    meta = F.coalesce("checked_meta", F.lit("null"))
+    value = F.concat(F.lit('{"meta":'), meta, F.lit(","), others)
     return events.withColumns({"record_key": F.col("site"), "record_value": value})
 
 

@@ -20,6 +20,8 @@ _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_unread')"""
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_FRAGILE_NUMBER = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE]|-?\d{19})'
+_MARKED = r'"([^|"]++)\|"|(")\|((?:[^"\\]++|\\.)*+")'
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _ANY_NUMBER = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # A bare number or keyword is complete whatever follows it, though the parser wants a separator.
@@ -222,6 +224,21 @@ def named_struct(members: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in members.items()) + ")"
 
 
+def as_written(value: str, text: str, field: str | None = None) -> str:
+    """SQL for the JSON of the VARIANT ``value``, which is ``text`` parsed or its ``field``.
+
+    A VARIANT would round a long number and drop the fraction of 1.0. Where the text may hold such a
+    number, it is parsed again with every number turned into a marked string, which is then undone.
+    """
+    marked = f"regexp_replace({text}, r'{_STRING_OR_NUMBER}', '\"$2|$1\"')"
+    path = f'$["|{field}"]' if field else "$"
+    rendered = f"to_json(try_variant_get(try_parse_json({marked}), '{path}'))"
+    return f"""if(
+        {value} IS NOT NULL AND {text} RLIKE r'{_FRAGILE_NUMBER}',
+        regexp_replace({rendered}, r'{_MARKED}', '$1$2$3'),
+        to_json({value}))"""
+
+
 def parse(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add column ``text`` parsed as a VARIANT, which is null where the text cannot be parsed."""
     return _with_fields_of(rows, named_struct({into: f"try_parse_json(`{text}`)"}))

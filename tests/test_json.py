@@ -10,7 +10,7 @@ from editpulse.functions.feed import decode_lines, with_fault
 from editpulse.functions.json_shapes import decode
 from editpulse.functions.results import SHAPES, result_json, results_of, with_delivery
 from tests import plain_json
-from tests.helpers import dicts, frame, line, message, tuples
+from tests.helpers import change, dicts, events, frame, line, message, tuples
 
 VALUES = [
     *"null true false 0 1 -7 1.0 1.50 -0.9 1e3 2E-2 1e400 -1e400 0.1e1".split(),
@@ -178,3 +178,17 @@ def test_results_survive_decoding_and_encoding(spark, channel, value, edits):
     delivery = with_delivery(messages).first()
     assert json.loads(encoded) == json.loads(delivery.payload) == value
     assert (delivery.destination, delivery.edits) == (f"/topic/{channel}", edits)
+
+
+def test_numbers_in_meta_stay_as_they_were_written(spark):
+    def spelled(text):
+        return json.loads(text, parse_int=lambda n: ("number", n), parse_float=lambda n: ("number", n))
+
+    meta = '{"big":%s,"huge":1e400,"one":1.0,"a|b":["|","1|",{"":-0.0}],"q":"\\":1.5"}' % ("1" * 45)
+    texts = spark.createDataFrame([(f'{{"meta":7.0,"meta":{meta}}} 2.5"',)], "text string")
+    archived = events(spark, [change(0, meta=meta)])
+    (stored,) = tuples(decode_events(texts, "text"), "meta")[0]
+    assert spelled(stored) == spelled(meta)
+    for rows in (decode_events(texts, "text"), archived):
+        (value,) = tuples(encode_events(rows), "record_value")[0]
+        assert spelled(value)["meta"] == spelled(meta)
