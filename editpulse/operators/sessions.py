@@ -1,12 +1,12 @@
 """Runs of events that end with a silence. On a stream, a run is emitted once it has ended.
 
-Watermarks move in whole milliseconds, so a run whose grace ends within the very millisecond of the
-newest event is emitted with the next event instead.
+Spark's watermark moves in whole milliseconds, but a run can end at any microsecond. So runs are
+formed on a time axis that is stretched a thousandfold, which is exact up to the year 2255.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates
@@ -17,6 +17,9 @@ SESSION_GAP = 30 * MINUTE
 SITE_SILENCE = 10 * MINUTE
 GRACE = 30 * SECOND
 
+_STRETCH = 1000
+_MAX_MICROS = 9 * 10**15
+
 
 def editor_sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, grace: timedelta = GRACE
@@ -26,12 +29,11 @@ def editor_sessions(
     A session's state is a few counters and its set of sites, however many events it has.
     """
     return (
-        with_grace(events, grace, counted=F.isnotnull("user_name"))
-        .groupBy("user_name", F.session_window("event_time", interval(gap)))
+        _runs(events, "user_name", gap, grace)
         .agg(
             *aggregates(
-                started_at="min(event_time)",
-                last_event_at="max(event_time)",
+                started_at="min(real_time)",
+                last_event_at="max(real_time)",
                 edits="count(*)",
                 bot_edits="count_if(is_bot)",
                 sites="bigint(size(collect_set(site)))",
@@ -47,13 +49,26 @@ def site_silences(
 ) -> DataFrame:
     """The events after which a site sent nothing for longer than ``silence``."""
     return (
-        with_grace(events, grace)
-        .groupBy("site", F.session_window("event_time", interval(silence)))
-        .agg(*aggregates(last="max(struct(event_time, seq))"))
+        _runs(events, "site", silence, grace)
+        .agg(*aggregates(last="max(struct(real_time, seq))"))
         .select(
             "site",
-            F.col("last.event_time").alias("last_event_at"),
-            shift("last.event_time", silence).alias("detected_at"),
+            F.col("last.real_time").alias("last_event_at"),
+            shift("last.real_time", silence).alias("detected_at"),
             F.col("last.seq").alias("last_seq"),
         )
     )
+
+
+def _runs(events: DataFrame, key: str, gap: timedelta, grace: timedelta) -> GroupedData:
+    """The events with a ``key``, grouped into runs, with their own time in ``real_time``."""
+    bounded = f"greatest(least(unix_micros(event_time), {_MAX_MICROS}), -{_MAX_MICROS})"
+    stretched = events.dropna(subset="event_time").withColumns(
+        {
+            "real_time": F.col("event_time"),
+            "event_time": F.expr(f"timestamp_micros({bounded} * {_STRETCH})"),
+        }
+    )
+    return with_grace(stretched, grace * _STRETCH, counted=F.isnotnull(key)).groupBy(
+        key, F.session_window("event_time", interval(gap * _STRETCH))
+    )
