@@ -6,7 +6,7 @@ either all of a change or none of it. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -18,6 +18,10 @@ from editpulse.session import cached
 from editpulse.sources.files import Files
 
 UNPARTITIONED = "0"
+MAX_FOLDERS = 32
+
+# Some parts of some of a table's data folders, by folder name, the oldest first.
+Folders = dict[str, list[int]]
 
 
 def by_time(time: str, size: timedelta = HOUR) -> str:
@@ -41,6 +45,9 @@ class Table:
     An existing table keeps the partitioning it was created with. Given a ``schema``, a table reads
     as empty before its first change. A change may carry the ``batch_id`` of a stream, in which
     case a replay of it is ignored, and ``notes``, a few values that are saved with its rows.
+
+    A write shuffles each part into few files. Turn ``gathers`` off where a task's rows fall in few
+    parts anyway.
     """
 
     def __init__(
@@ -49,8 +56,10 @@ class Table:
         path: str,
         partitioning: str = UNPARTITIONED,
         schema: str | None = None,
+        gathers: bool = True,
     ) -> None:
         self.spark = spark
+        self._gathers = gathers
         self._schema_when_new = schema
         self.path = str(path).rstrip("/")
         self._files = Files(spark)
@@ -90,10 +99,7 @@ class Table:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its parts."""
-        schema = self._listing["schema"] or self._schema_when_new
-        if schema is None:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.spark.read.schema(schema).parquet(*self._paths(parts))
+        return self._read(self._held(parts))
 
     def create(self, rows: DataFrame) -> "Table":
         """Fill the table with ``rows`` unless it exists already."""
@@ -134,21 +140,85 @@ class Table:
         self, rows: DataFrame, parts: Collection[int], batch_id: int | None = None, **notes: Any
     ) -> None:
         """In one step, drop the stored rows of ``parts`` and add ``rows``."""
-        if self.has_batch(batch_id):
+        if not self.has_batch(batch_id):
+            self._commit(rows, self._write(self._parted(rows)), self._held(parts), batch_id, notes)
+
+    def fold(
+        self,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_folders: int = MAX_FOLDERS,
+    ) -> None:
+        """Once appends have left over ``max_folders``, rewrite the newest as ``combine(rows)``.
+
+        An older folder is taken along only if it is not much larger than the newer ones together.
+        So each row is rewritten a logarithmic number of times, however large the table grows.
+        """
+        folders = self._listing["folders"]
+        if len(folders) <= max_folders:
+            return
+        chosen, total = {}, 0
+        for folder, held in reversed(folders.items()):
+            size = sum(map(self._files.size, self._paths({folder: held})))
+            if len(chosen) > 1 and size > 2 * total:
+                break
+            chosen[folder], total = held, total + size
+        rows = combine(self._read(chosen))
+        self._commit(rows, self._write(self._parted(rows)), chosen, None, {})
+
+    def sort_parts(self, parts: Collection[int], order: Sequence[str], file_rows: int) -> None:
+        """Rewrite those of ``parts`` that changed since they were last sorted, in one step.
+
+        Files get consecutive ranges of ``order``: one per part and one more per ``file_rows`` rows.
+        """
+        done = self.notes.get("sorted", [])
+        held = self._held(parts)
+        unsorted = self._held({part for folder in held.keys() - done for part in held[folder]})
+        if not unsorted:
             return
+        rows = self._read(unsorted)
+        written = self._write(
+            rows.withColumn("part", self._part())
+            .repartitionByRange(1 + rows.count() // file_rows, "part", *order)
+            .sortWithinPartitions("part", *order)
+        )
+        done = [*(self._listing["folders"].keys() & done), *written]
+        self._commit(rows, written, unsorted, None, {"sorted": done})
+
+    def vacuum(self) -> None:
+        """Delete the files that the last change replaced, if this process wrote them."""
+        for name in self._listing["replaced"]:
+            self._files.discard(f"{self.path}/{name}")
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer reads. Purge them only while nothing writes."""
+        on_disk = {
+            f"{self.path}/data/{folder}/{name}"
+            for folder in self._files.names(f"{self.path}/data")
+            for name in self._files.names(f"{self.path}/data/{folder}")
+            if name != "_SUCCESS"
+        }
+        return sorted(on_disk - set(self._paths(self._held(None))))
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        written: Folders,
+        dropped: Folders,
+        batch_id: int | None,
+        notes: Mapping[str, Any],
+    ) -> None:
         before = self._listing
         folders = {
-            folder: [part for part in held if part not in parts]
-            for folder, held in before["folders"].items()
+            folder: sorted(set(held) - set(dropped.get(folder, ())))
+            for folder, held in {**before["folders"], **written}.items()
         }
-        folders.update(self._write(rows))
         after = {
             **before,
             "version": before["version"] + 1,
             "schema": self._widened_schema(rows),
             "folders": {folder: held for folder, held in folders.items() if held},
             "replaced": [
-                *self._part_names(parts),
+                *_part_names(dropped),
                 *(f"data/{folder}" for folder, held in folders.items() if not held),
                 _listing_name(before["version"]),
             ],
@@ -162,27 +232,15 @@ class Table:
         self._files.create_text(f"{self.path}/{_listing_name(after['version'])}", json.dumps(after))
         self._listing = after
 
-    def vacuum(self) -> None:
-        """Delete the files that the last change replaced, if this process wrote them."""
-        for name in self._listing["replaced"]:
-            self._files.discard(f"{self.path}/{name}")
-
-    def unused_folders(self) -> list[str]:
-        """The folders that the table no longer reads. Purge them only while nothing writes."""
-        on_disk = {
-            f"{self.path}/data/{folder}/{name}"
-            for folder in self._files.names(f"{self.path}/data")
-            for name in self._files.names(f"{self.path}/data/{folder}")
-            if name != "_SUCCESS"
-        }
-        return sorted(on_disk - set(self._paths(None)))
-
-    def _write(self, rows: DataFrame) -> dict[str, list[int]]:
-        path = self._files.unique_path(f"{self.path}/data")
+    def _parted(self, rows: DataFrame) -> DataFrame:
         parted = rows.withColumn("part", self._part())
-        if self._listing["partitioning"] != UNPARTITIONED:
+        if self._gathers and self._listing["partitioning"] != UNPARTITIONED:
             # Gathers each part into a few files, and splits a large one over many tasks.
-            parted = parted.hint("rebalance", "part")
+            return parted.hint("rebalance", "part")
+        return parted
+
+    def _write(self, parted: DataFrame) -> Folders:
+        path = self._files.unique_path(f"{self.path}/data")
         parted.write.partitionBy("part").parquet(path)
         names = [name for name in self._files.adopt_contents(path) if name.startswith("part=")]
         return {path.rpartition("/")[2]: [int(name.removeprefix("part=")) for name in names]}
@@ -195,16 +253,21 @@ class Table:
     def _part(self) -> Column:
         return F.expr(self._listing["partitioning"])
 
-    def _part_names(self, parts: Collection[int] | None) -> list[str]:
-        return [
-            f"data/{folder}/part={part}"
+    def _held(self, parts: Collection[int] | None) -> Folders:
+        return {
+            folder: wanted
             for folder, held in self._listing["folders"].items()
-            for part in held
-            if parts is None or part in parts
-        ]
+            if (wanted := [part for part in held if parts is None or part in parts])
+        }
 
-    def _paths(self, parts: Collection[int] | None) -> list[str]:
-        return [f"{self.path}/{name}" for name in self._part_names(parts)]
+    def _read(self, folders: Folders) -> DataFrame:
+        schema = self._listing["schema"] or self._schema_when_new
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self.spark.read.schema(schema).parquet(*self._paths(folders))
+
+    def _paths(self, folders: Folders) -> list[str]:
+        return [f"{self.path}/{name}" for name in _part_names(folders)]
 
     def _latest_version(self) -> int:
         names = self._files.names(f"{self.path}/versions")
@@ -213,3 +276,7 @@ class Table:
 
 def _listing_name(version: int) -> str:
     return f"versions/{version:012d}.json"
+
+
+def _part_names(folders: Folders) -> list[str]:
+    return [f"data/{folder}/part={part}" for folder, held in folders.items() for part in held]

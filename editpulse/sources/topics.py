@@ -13,6 +13,7 @@ from editpulse.sources.files import Files
 from editpulse.sources.inputs import stream_files
 
 _SLICE_RECORDS_PER_CORE = 1_000_000
+_DEPLOYMENT_HEADER = "deployment-id"
 
 
 class Topic(Protocol):
@@ -86,6 +87,7 @@ class KafkaTopic:
         options = {
             "subscribePattern": rf"{re.escape(self.name)}(\..+)?",
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
         }
         if in_slices:
             cores = spark.sparkContext.defaultParallelism
@@ -106,15 +108,21 @@ def topic_at(location: str) -> Folder | KafkaTopic:
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Keyed records in the columns that Spark's Kafka sink takes."""
-    return records.selectExpr("record_key AS key", "record_value AS value")
+    """Keyed records in the columns of Spark's Kafka sink. A ``deployment_id`` becomes a header."""
+    columns = ["record_key AS key", "record_value AS value"]
+    if "deployment_id" in records.columns:
+        header = f"struct('{_DEPLOYMENT_HEADER}' AS key, binary(string(deployment_id)) AS value)"
+        columns.append(f"array({header}) AS headers")
+    return records.selectExpr(*columns)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as keyed records, or as the result messages of deployment 0."""
+    """Rows of Spark's Kafka source as keyed records or result messages, by default of deployment 0."""
+    header = f"get(filter(headers, header -> header.key = '{_DEPLOYMENT_HEADER}'), 0).value"
+    deployment = f"try_cast(string({header}) AS bigint)" if "headers" in rows.columns else "NULL"
     return rows.selectExpr(
         "shiftleft(offset, 16) + partition AS message_id",
-        "0L AS deployment_id",
+        f"coalesce({deployment}, 0L) AS deployment_id",
         "substring_index(topic, '.', -1) AS channel",
         "offset AS record_offset",
         "partition AS partition_no",

@@ -13,7 +13,7 @@ from editpulse.sources.inputs import SCHEMAS
 from editpulse.sources.scratch import materialize, scratch_scope
 from editpulse.sources.tables import Table
 from editpulse.sources.topics import Folder, KafkaTopic, from_kafka, to_kafka, topic_at
-from tests.helpers import at, tuples
+from tests.helpers import at, frame, message, tuples
 
 
 def ids(rows) -> list[int]:
@@ -112,3 +112,21 @@ def test_kafka_rows_map_to_records_and_back(spark):
     assert tuples(to_kafka(from_kafka(rows)), "key", "value") == [(None, None), ("é", "{}")]
     assert topic_at("kafka://a:1,b:2/edits") / "stats" == KafkaTopic("a:1,b:2", "edits.stats")
     assert topic_at("hdfs://name/edits") / "stats" == Folder("hdfs://name/edits/stats")
+
+
+def test_a_message_keeps_its_deployment_through_kafka(spark):
+    messages = frame(spark, "result_records", [message(1, 0, {}, deployment=7)])
+    received = to_kafka(messages).selectExpr(
+        "*", "'r.stats' AS topic", "0 AS partition", "0L AS offset", "now() AS timestamp"
+    )
+    assert dict(received.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
+    assert tuples(from_kafka(received), "deployment_id", "channel") == [(7, "stats")]
+
+
+def test_folding_keeps_the_rows_and_bounds_the_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id % 2")
+    for number in range(6):
+        table.append(spark.range(number, number + 1), batch_id=number)
+        table.fold(max_folders=2)
+        assert len({Path(file).parents[1] for file in table.read().inputFiles()}) <= 2
+    assert ids(table.read({1})) == [1, 3, 5] and table.has_batch(5)
