@@ -57,13 +57,49 @@ def edit_wars(events: DataFrame, min_reverts: int = 3) -> DataFrame:
     return totals.select(*PAGE, "edits", *measures)
 
 
+def length_breaks(events: DataFrame) -> DataFrame:
+    """Per site and hour, the edits that do not start from the length their page was left with.
+
+    Such a break means that an edit in between was never delivered. An event that was sent again
+    counts once, by its first arrival, and an edit is checked only where both lengths are known.
+    """
+    order = ["event_time", "seq"]
+    edits = events.where("title IS NOT NULL AND change_type IN ('edit', 'new')").selectExpr(
+        *PAGE,
+        *order,
+        "change_id",
+        "if(change_id IS NULL, seq, NULL) AS own_id",
+        "page_length.new_len",
+        "if(change_type = 'edit', page_length.old_len, NULL) AS old_len",
+    )
+    firsts = materialize(
+        top_n(edits, ["site", "change_id", "own_id"], order, 1).select(
+            *PAGE, *order, "new_len", "old_len"
+        )
+    )
+    return (
+        with_running(firsts, balanced(firsts, PAGE, order), before=previous("new_len"))
+        .withColumn("gap", F.expr("abs(bigint(old_len) - before.new_len)"))
+        .where("gap IS NOT NULL")
+        .groupBy("site", floor_time("event_time", HOUR).alias("hour_start"))
+        .agg(
+            *aggregates(
+                checked_edits="count(*)",
+                breaks="count_if(gap > 0)",
+                broken_pages="count(DISTINCT if(gap > 0, title, NULL))",
+                unexplained_bytes="sum(gap)",
+            )
+        )
+    )
+
+
 def page_states(events: DataFrame) -> DataFrame:
     """Each page's event count, last editor and current length.
 
     ``last_seq``, ``length_at`` and ``length_seq`` tell where those values come from, so that
     states can be merged in any order.
     """
-    return _combined_states(
+    return merge_page_states(
         events.where("title IS NOT NULL").selectExpr(
             *PAGE,
             "1L AS edits",
@@ -77,9 +113,20 @@ def page_states(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_page_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The states of the pages over both sets of events."""
-    return _combined_states(stored.unionByName(arrived))
+def merge_page_states(states: DataFrame) -> DataFrame:
+    """One state per page, from states over separate sets of events."""
+    length = "struct(length_at, length_seq, current_length)"
+    return (
+        states.groupBy(PAGE)
+        .agg(
+            *aggregates(
+                edits="sum(edits)",
+                last="max(struct(last_event_at, last_seq, last_user))",
+                length=f"max({length}) FILTER (WHERE current_length IS NOT NULL)",
+            )
+        )
+        .select(*PAGE, "edits", "last.*", "length.*")
+    )
 
 
 def creation_followups(events: DataFrame, span: timedelta = FOLLOWUP_SPAN) -> DataFrame:
@@ -125,18 +172,3 @@ def creation_followups(events: DataFrame, span: timedelta = FOLLOWUP_SPAN) -> Da
         .agg(*aggregates(followups=followups, first_followup_at=first))
         .withColumn("first_followup_at", F.expr("if(followups > 0, first_followup_at, NULL)"))
     )
-
-
-def _combined_states(states: DataFrame) -> DataFrame:
-    length = "struct(length_at, length_seq, current_length)"
-    return (
-        states.groupBy(PAGE)
-        .agg(
-            *aggregates(
-                edits="sum(edits)",
-                last="max(struct(last_event_at, last_seq, last_user))",
-                length=f"max({length}) FILTER (WHERE current_length IS NOT NULL)",
-            )
-        )
-        .select(*PAGE, "edits", "last.*", "length.*")
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.functions.results import invalid_messages, with_message_fault
-from editpulse.operators import audits
+from editpulse.operators import audits, pages
 from editpulse.rules import EXCERPT_LENGTH
 from editpulse.sources.inputs import read_changes, read_table
 
@@ -38,6 +38,11 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.partition_health(read_table(spark, data_dir, "change_records", spread=True))
 
 
+def missed_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and hour, how often a page's lengths fail to join up, a sign of undelivered edits."""
+    return pages.length_breaks(read_changes(spark, data_dir))
+
+
 def result_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result messages that serving would skip, with an excerpt and the kind of fault."""
     invalid = invalid_messages(read_table(spark, data_dir, "result_records", spread=True))

@@ -114,7 +114,7 @@ def stream_page_state_upsert(
     output, runner = _workplace(spark, work_dir)
     events = stream_changes(spark, data_dir)
     changes.start_page_states(events, output.path, runner).awaitTermination()
-    pages = changes.page_table(spark, output.path).read()
+    pages = changes.read_page_states(spark, output.path)
     return pages.select("site", "title", "edits", "last_event_at", "last_user", "current_length")
 
 
@@ -123,7 +123,8 @@ def stream_new_page_followups(
 ) -> DataFrame:
     """Each new page with the edits that other users made to it in its first half hour."""
     output, runner = _workplace(spark, work_dir)
-    changes.start_followups(stream_changes(spark, data_dir), output, runner).awaitTermination()
+    events, too_late = stream_changes(spark, data_dir), Folder(f"{output.path}-too-late")
+    changes.start_followups(events, output, too_late, runner).awaitTermination()
     return output.read(spark, changes.FOLLOWUP_SCHEMA)
 
 

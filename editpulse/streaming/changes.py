@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.functions.times import DAY, HOUR, from_micros, instant, to_micros
+from editpulse.functions.times import HOUR, from_micros, instant, to_micros
 from editpulse.operators.pages import (
     FOLLOWUP_SPAN,
     PAGE,
@@ -16,11 +16,10 @@ from editpulse.operators.pages import (
 )
 from editpulse.operators.resends import RESEND_GAP, drop_resends, sightings
 from editpulse.operators.sessions import GRACE
-from editpulse.sources.tables import Table, by_hash, by_time
+from editpulse.sources.tables import MAX_FOLDERS, Table, by_time
 from editpulse.sources.topics import Folder
 from editpulse.streaming.runner import Runner, advanced_clock, with_carried
 
-PAGE_BUCKETS = 16
 PAGE_STATE_SCHEMA = """
     site string, title string, edits bigint, last_event_at timestamp, last_seq bigint,
     last_user string, length_at timestamp, length_seq bigint, current_length int"""
@@ -30,48 +29,46 @@ FOLLOWUP_SCHEMA = """
 
 
 def start_dedup(
-    events: DataFrame,
-    output: Folder,
-    runner: Runner,
-    gap: timedelta = RESEND_GAP,
-    memory: timedelta = DAY,
+    events: DataFrame, output: Folder, runner: Runner, gap: timedelta = RESEND_GAP
 ) -> StreamingQuery:
     """Pass events on at once, without the copies that were sent again within ``gap``.
 
-    Sightings are remembered in hourly parts, of which a micro-batch reads only those near its own
-    events. Parts are forgotten when they are more than ``memory`` behind the stream.
+    No sighting is forgotten, so a copy is recognized however late it comes. Sightings are kept in
+    hourly parts, of which a micro-batch reads only those near its own events.
     """
     reach = -(-gap // HOUR)
 
     def dedup(batch: DataFrame, batch_id: int, remembered: Table) -> None:
-        seen, forgotten = None, set()
+        seen = None
         if remembered.parts:
             hours = remembered.parts_of(batch)
             seen = remembered.read({hour + n for hour in hours for n in range(-reach, reach + 1)})
-            oldest = max(hours, default=min(remembered.parts)) - memory // HOUR
-            forgotten = {hour for hour in remembered.parts if hour < oldest}
         output.publish(drop_resends(batch, seen, gap), batch_id)
-        remembered.replace(sightings(batch), forgotten, batch_id)
+        remembered.append(sightings(batch), batch_id)
+        remembered.fold()
 
     return runner.carrying(events, dedup, by_time("event_time"))
 
 
-def page_table(spark: SparkSession, path: str, buckets: int = PAGE_BUCKETS) -> Table:
-    """The table of page states at ``path``."""
-    return Table(spark, path, by_hash(*PAGE, buckets=buckets), PAGE_STATE_SCHEMA)
+def read_page_states(spark: SparkSession, path: str) -> DataFrame:
+    """The table of page states at ``path``, one row per page."""
+    return merge_page_states(Table(spark, path, schema=PAGE_STATE_SCHEMA).read())
 
 
 def start_page_states(
-    events: DataFrame, path: str, runner: Runner, buckets: int = PAGE_BUCKETS
+    events: DataFrame, path: str, runner: Runner, max_folders: int = MAX_FOLDERS
 ) -> StreamingQuery:
     """Keep the table of page states at ``path`` up to date.
 
-    The table records the batch id with each change, so no event is counted twice.
+    States merge in any order, so a micro-batch writes only the pages that it changes, and readers
+    merge them with the earlier ones. The newest writes are folded together when there are more than
+    ``max_folders``. The table records the batch id with each change, so no event is counted twice.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        pages = page_table(batch.sparkSession, path, buckets)
-        pages.upsert(page_states(batch), merge_page_states, batch_id)
+        pages = Table(batch.sparkSession, path)
+        pages.append(page_states(batch), batch_id)
+        pages.fold(merge_page_states, max_folders)
 
     return runner.each_batch(events, upsert)
 
@@ -79,6 +76,7 @@ def start_page_states(
 def start_followups(
     events: DataFrame,
     output: Folder,
+    too_late: Folder,
     runner: Runner,
     span: timedelta = FOLLOWUP_SPAN,
     grace: timedelta = GRACE,
@@ -86,7 +84,7 @@ def start_followups(
     """Report each page creation with its follow-ups, once ``span`` and ``grace`` have passed.
 
     Creations and edits are carried for that long. One that arrives after its span has closed is
-    dropped, as under a watermark.
+    set aside in ``too_late``.
     """
 
     def report(batch: DataFrame, batch_id: int, waiting: Table) -> None:
@@ -99,7 +97,9 @@ def start_followups(
             *PAGE, "seq", "editor", "event_time", "change_type"
         )
         if reached is not None:
-            arrived = arrived.where(time > instant(from_micros(reached) - span - grace))
+            in_time = time > instant(from_micros(reached) - span - grace)
+            too_late.publish(arrived.where(~in_time), batch_id)
+            arrived = arrived.where(in_time)
         known = with_carried(arrived, waiting)
         is_open = time > instant(clock - span - grace)
         ready = known.where(~is_open | (F.col("change_type") == "edit"))
