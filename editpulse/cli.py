@@ -4,23 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from editpulse import plans
 from editpulse.functions.times import HOUR, SECOND
-from editpulse.jobs import archive, history
-from editpulse.rules import HISTORY_RETENTION, STATS
+from editpulse.jobs import history, requests
+from editpulse.jobs.archive import Archive
+from editpulse.rules import HISTORY_RETENTION, STATS, Retention
 from editpulse.session import build_session
 from editpulse.sources.captures import stream_captures
 from editpulse.sources.inputs import SCHEMAS
 from editpulse.sources.topics import Folder, topic_at
 from editpulse.streaming.analytics import start_analytics
+from editpulse.streaming.chain import serving_store, start_application
 from editpulse.streaming.ingest import start_ingest
 from editpulse.streaming.records import start_live_feed
 from editpulse.streaming.runner import Runner
-from editpulse.streaming.serving import ServingStore, start_serving
+from editpulse.streaming.serving import ServingStore, start_serving, wall_clock, with_heartbeats
 
 _PLAN_TIMES = ("as_of", "start", "end", "split")
 _TOPIC = "a folder, or kafka://host:port/topic"
@@ -39,11 +41,7 @@ def run(args: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     for name in options.keys() - inspect.signature(plan).parameters.keys():
         raise SystemExit(f"{args.plan} does not take --{name.replace('_', '-')}")
-    result = plan(build_session(), args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _show_or_store(plan(build_session(), args.data_dir, **options), args.output)
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -67,28 +65,66 @@ def feed(args: argparse.Namespace) -> None:
 
 
 def serve(args: argparse.Namespace) -> None:
-    """Deliver results, and keep their latest values and their history."""
-    results, store = topic_at(args.results), ServingStore(args.store)
-    messages = results.stream(build_session(), SCHEMAS["result_records"], in_slices=True)
-    start_serving(messages, store, _runner(args), args.new_only).awaitTermination()
+    """Deliver results and keep latest values and history; then print the folders left unused."""
+    spark, store = build_session(), ServingStore(args.store)
+    messages = topic_at(args.results).stream(spark, SCHEMAS["result_records"], in_slices=True)
+    if args.wall_clock:
+        messages = with_heartbeats(messages, wall_clock(spark))
+    hourly = Retention(every=HOUR)
+    query = start_serving(messages, store, _runner(args), args.new_only, hourly, args.until)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+        _print_unused(store.unused_folders(spark))
+
+
+def start(args: argparse.Namespace) -> None:
+    """Run ingest, the four analyses and serving together; then print the folders left unused."""
+    spark = build_session()
+    lines = Folder(args.lines).stream(spark, SCHEMAS["feed_lines"], in_slices=True)
+    try:
+        start_application(lines, args.outputs, _every(args), args.deployment).await_termination()
+    finally:
+        _print_unused(serving_store(args.outputs).unused_folders(spark))
+
+
+def request(args: argparse.Namespace) -> None:
+    """Answer a request for history or a latest value from a serving store."""
+    asked = args.channel, args.request, args.as_of, args.start, args.end
+    try:
+        entries = requests.answer(build_session(), ServingStore(args.store), *asked)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    if args.deployment is not None:
+        entries = entries.where(entries.deployment_id == args.deployment)
+    _show_or_store(entries.orderBy("deployment_id", "position_no"), args.output)
 
 
 def archive_records(args: argparse.Namespace) -> None:
-    """Add landed event records to a typed table, each record once."""
-    records = Folder(args.records).read(build_session(), SCHEMAS["change_records"])
-    archive.archive_records(records, args.archive)
+    """Add the event records that have arrived to an archive, each record once."""
+
+    def load(records: DataFrame, batch_id: int) -> None:
+        Archive(records.sparkSession, args.archive).add_records(records)
+
+    _runner(args).each_batch(_records(args, in_slices=True), load).awaitTermination()
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Load text captures of the feed into a typed table, each file once."""
+    """Load text captures of the feed into an archive, each file once."""
 
     def load(captures: DataFrame, batch_id: int) -> None:
-        archive.backfill_captures(captures, args.archive, batch_id)
+        Archive(captures.sparkSession, args.archive).add_captures(captures, batch_id)
 
     arriving = stream_captures(build_session(), args.captures)
     _runner(args).each_batch(arriving, load).awaitTermination()
 
 
+def compact_archive(args: argparse.Namespace) -> None:
+    """Merge an archive's small files into few time-ordered ones, and print those left unused."""
+    _print_unused(Archive(build_session(), args.archive).compact().table.unused_folders())
+
+
 def compact(args: argparse.Namespace) -> None:
     """Condense the stats history into an hourly table."""
     stats = history.history_table(build_session(), args.history, STATS)
@@ -99,28 +135,44 @@ def sweep(args: argparse.Namespace) -> None:
     """Drop expired snapshots, and print the folders of earlier runs that are now unused."""
     swept = history.sweep_history(build_session(), args.history, args.as_of, args.keep_hours * HOUR)
     for table in swept.values():
-        for folder in table.unused_folders():
-            print(folder)
+        _print_unused(table.unused_folders())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("editpulse").setLevel(logging.INFO)
-    args = _parser().parse_args(arguments)
+    args = parser().parse_args(arguments)
     args.action(args)
 
 
-def _records(args: argparse.Namespace) -> DataFrame:
-    return topic_at(args.records).stream(build_session(), SCHEMAS["change_records"])
+def _records(args: argparse.Namespace, in_slices: bool = False) -> DataFrame:
+    return topic_at(args.records).stream(build_session(), SCHEMAS["change_records"], in_slices)
 
 
 def _runner(args: argparse.Namespace) -> Runner:
-    return Runner(args.checkpoint, args.every * SECOND if args.every else None)
+    return Runner(args.checkpoint, _every(args))
+
+
+def _every(args: argparse.Namespace) -> timedelta | None:
+    return args.every * SECOND if args.every else None
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="editpulse")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _show_or_store(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
+def _print_unused(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(folder)
+
+
+def parser() -> argparse.ArgumentParser:
+    """The commands and their arguments."""
+    program = argparse.ArgumentParser(prog="editpulse")
+    commands = program.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, **locations: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -130,8 +182,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     def stream(name: str, action: Callable, **locations: str) -> argparse.ArgumentParser:
-        added = command(name, action, **locations)
+        added = repeating(name, action, **locations)
         added.add_argument("--checkpoint", required=True, help="the job's own checkpoint folder")
+        return added
+
+    def repeating(name: str, action: Callable, **locations: str) -> argparse.ArgumentParser:
+        added = command(name, action, **locations)
         added.add_argument(
             "--every",
             type=float,
@@ -143,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", list_plans)
     running = command("run", run)
     running.add_argument("plan", choices=plans.catalog(), metavar="plan", help="see 'list'")
-    running.add_argument("data_dir", help="the folder that holds the input tables")
+    running.add_argument("data_dir", help="a folder of input tables, an archive or a store")
     running.add_argument("--output", help="a new folder for the result as Parquet")
     running.add_argument("--work-dir", help="where the plan keeps tables and checkpoints")
     for name in _PLAN_TIMES:
@@ -155,11 +211,26 @@ def _parser() -> argparse.ArgumentParser:
     stream("feed", feed, records=_TOPIC, output=_TOPIC)
     serving = stream("serve", serve, results=_TOPIC, store="a folder")
     serving.add_argument("--new-only", action="store_true", help="skip the backlog at first start")
-
-    command("archive", archive_records, records="a folder", archive="a folder")
+    serving.add_argument("--until", type=datetime.fromisoformat, help="run the clock on to then")
+    serving.add_argument(
+        "--wall-clock", action="store_true", help="follow the real time; fixed per checkpoint"
+    )
+    starting = repeating("start", start, lines="a folder", outputs="a folder for all it keeps")
+    starting.add_argument("--deployment", type=int, default=0, help="this installation's id")
+
+    asking = command("request", request, store="the folder that 'serve' keeps")
+    asking.add_argument("channel", choices=requests.REQUESTS)
+    asking.add_argument("request", choices=requests.REQUESTS[STATS])
+    asking.add_argument("--deployment", type=int, help="answer for this installation only")
+    asking.add_argument("--output", help="a new folder for the answer as Parquet")
+    for name in ("as-of", "start", "end"):
+        asking.add_argument(f"--{name}", type=datetime.fromisoformat)
+
+    stream("archive", archive_records, records=_TOPIC, archive="a folder")
+    command("compact-archive", compact_archive, archive="a folder")
     stream("backfill", backfill, captures="a folder of text files", archive="a folder")
     command("compact", compact, history="the store's history folder", hourly="a folder")
     sweeping = command("sweep", sweep, history="the store's history folder")
     sweeping.add_argument("--as-of", required=True, type=datetime.fromisoformat)
     sweeping.add_argument("--keep-hours", type=float, default=HISTORY_RETENTION / HOUR)
-    return parser
+    return program

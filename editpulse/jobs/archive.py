@@ -1,61 +1,131 @@
 """Jobs that move events between text and typed tables, and set aside what cannot be decoded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.events import decode_events, encode_events
+from editpulse.functions.events import decode_events, encode_events, with_defaults
 from editpulse.functions.feed import decode_lines, with_fault
-from editpulse.functions.times import DAY
+from editpulse.functions.measures import aggregates
+from editpulse.functions.times import DAY, from_micros, instant
+from editpulse.operators.skew import lookup
 from editpulse.session import cached
-from editpulse.sources.tables import Table, by_time
+from editpulse.sources.inputs import REJECTED_PART, SCHEMAS, STORED_AT
+from editpulse.sources.scratch import materialize
+from editpulse.sources.tables import Table, by_time, time_part
 from editpulse.sources.topics import Topic
 
-# The columns of a typed event table, after those that say where and when an event was seen.
-EVENT_COLUMNS = (
-    "change_id",
-    "change_type",
-    "wiki",
-    "title",
-    "user_name",
-    "is_bot AS bot",
-    "server_name",
-    "coalesce(change_epoch, 0) AS change_epoch",
-    "length_new",
-    "length_old",
-    "edit_size",
-    "edit_comment",
-    "meta",
-)
 REPUBLISHED_SCHEMA = """
     seq bigint, record_time timestamp, record_key string, record_value string, length_new int,
     length_old int"""
+ROWS_PER_FILE = 5_000_000
 
+_ARCHIVE_SCHEMA = f"""{SCHEMAS["wiki_changes"]},
+    record_offset bigint, capture_file string, fault string, raw_text string"""
 _RECORD_KEY = ["partition_no", "record_offset"]
 _LAST_SECOND_OF_9999 = 253402300799
 
 
-def archive_records(records: DataFrame, folder: str) -> Table:
-    """Add raw records to the table ``events`` below ``folder``, and invalid ones to ``invalid``.
+class Archive:
+    """The typed events stored below ``folder``, by day, whatever they were loaded from.
 
-    Each record is stored once, however often it was landed and however often the job runs.
+    Input that is no valid event goes to a part of its own in the same table. So a load decodes and
+    writes once, caches nothing, and stores its events and its rejects in one atomic step.
     """
-    spark = records.sparkSession
-    events = Table(spark, f"{folder}/events", by_time("event_time"))
-    invalid = Table(spark, f"{folder}/invalid", by_time("event_time", DAY))
-    timed = records.selectExpr(*_RECORD_KEY, "record_time AS event_time", "record_value")
-    distinct = events.unseen(timed.dropDuplicates(_RECORD_KEY), _RECORD_KEY)
-    origin = [*_RECORD_KEY, "event_time"]
-    decoded = decode_events(distinct, "record_value").selectExpr(
-        *origin,
-        *EVENT_COLUMNS,
-        "CASE WHEN valid THEN NULL WHEN well_formed THEN 'mistyped' ELSE 'malformed' END AS fault",
-        "if(valid, NULL, record_value) AS record_value",
-    )
-    with cached(decoded):
-        faulty = decoded.where("fault IS NOT NULL").select(*origin, "fault", "record_value")
-        invalid.append(invalid.unseen(faulty, _RECORD_KEY))
-        events.append(decoded.where("fault IS NULL").drop("fault", "record_value"))
-    return events
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        by_day = f"if(fault IS NULL, {by_time('event_time', DAY)}, {REJECTED_PART})"
+        path = f"{folder}/{STORED_AT['wiki_changes']}"
+        self.table = Table(spark, path, by_day, _ARCHIVE_SCHEMA, gathers=False)
+
+    def events(self) -> DataFrame:
+        """The stored events, ready for the analyses, each with the ``file_name`` that holds it."""
+        stored = self.table.read(self._days).drop("fault", "raw_text")
+        return with_defaults(stored.selectExpr("*", "_metadata.file_path AS file_name"))
+
+    def rejected(self) -> DataFrame:
+        """The records and lines that were set aside, with where they came from and their fault."""
+        origin = [*_RECORD_KEY, "event_time", "capture_file"]
+        return self.table.read({REJECTED_PART}).select(*origin, "fault", "raw_text")
+
+    def add_records(self, records: DataFrame) -> "Archive":
+        """Load raw records at their ``record_time``, each once however often it comes.
+
+        Copies are found on the two key columns, and only they are shuffled with their JSON.
+        ``seq`` follows the offsets, which is the order of arrival within each partition.
+        """
+        repeated = materialize(self._repeated_keys(records))
+        single = lookup(records, repeated.select(_RECORD_KEY), _RECORD_KEY, "left_anti")
+        unstored = repeated.where("NOT is_stored").select(_RECORD_KEY)
+        copies = lookup(records, unstored, _RECORD_KEY, "left_semi").dropDuplicates(_RECORD_KEY)
+        self._append(
+            decode_events(single.unionByName(copies), "record_value"),
+            seq="shiftleft(record_offset, 16) + partition_no",
+            event_time="record_time",
+            fault="CASE WHEN valid THEN NULL WHEN well_formed THEN 'mistyped' ELSE 'malformed' END",
+            raw_text="if(valid, NULL, record_value)",
+        )
+        return self
+
+    def add_captures(self, captures: DataFrame, batch_id: int = 0) -> "Archive":
+        """Load captured lines, unless a load of captures with this ``batch_id`` is stored.
+
+        Captures have no arrival times, so ``event_time`` is the event's own time, and an event
+        whose time is no date is rejected. ``seq`` is negative, as they precede the live records.
+        """
+        captured = self.table.read().where("capture_file IS NOT NULL")
+        first = captured.selectExpr(f"coalesce(max(seq) + 1, {-(2**62)})").first()[0]
+        undated = F.when(F.expr(f"change_epoch NOT BETWEEN 0 AND {_LAST_SECOND_OF_9999}"), "undated")
+        lines = with_fault(decode_lines(captures).where("payload IS NOT NULL"))
+        self._append(
+            lines.withColumn("fault", F.coalesce("fault", undated)),
+            ("captures", batch_id),
+            seq=f"monotonically_increasing_id() + {first}",
+            event_time="timestamp_seconds(if(fault IS NULL, coalesce(change_epoch, 0), NULL))",
+            raw_text="if(fault IS NULL, NULL, line_text)",
+        )
+        return self
+
+    def add_changes(self, changes: DataFrame, batch_id: int = 0) -> "Archive":
+        """Load typed events as they are, unless such a load with this ``batch_id`` is stored."""
+        self._append(changes, ("changes", batch_id))
+        return self
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> "Archive":
+        """Merge the files of each day that has had loads into few, in order of ``event_time``."""
+        self.table.sort_parts(self._days, ["event_time", "seq"], rows_per_file)
+        self.table.vacuum()
+        return self
+
+    @property
+    def _days(self) -> set[int]:
+        return self.table.parts - {REJECTED_PART}
+
+    def _append(self, rows: DataFrame, load: tuple[str, int] | None = None, **derived: str) -> None:
+        """Loads are numbered per source, and one whose number has been reached is a replay."""
+        if load and load[1] <= self.table.notes.get(load[0], -1):
+            return
+        values = {**{name: name for name in rows.columns}, **derived}
+        columns = [
+            f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}"
+            for name, kind in self.table.read(()).dtypes
+        ]
+        self.table.append(rows.selectExpr(*columns), **dict([load] if load else []))
+
+    def _repeated_keys(self, records: DataFrame) -> DataFrame:
+        """The keys that come twice or are stored. Copies share their time, which bounds the search."""
+        keys = records.selectExpr(*_RECORD_KEY, "false AS is_stored")
+        span = records.selectExpr("unix_micros(min(record_time))", "unix_micros(max(record_time))")
+        if self.table.parts and None not in (ends := span.first()):
+            first, last = map(from_micros, ends)
+            days = range(time_part(first, DAY), time_part(last, DAY) + 1)
+            stored = self.table.read({REJECTED_PART, *filter(days.__contains__, self._days)})
+            stored = stored.where(F.col("event_time").between(instant(first), instant(last)))
+            keys = keys.union(stored.selectExpr(*_RECORD_KEY, "true"))
+        return (
+            keys.groupBy(_RECORD_KEY)
+            .agg(*aggregates(copies="count(*)", is_stored="bool_or(is_stored)"))
+            .where("copies > 1")
+        )
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> Table:
@@ -69,34 +139,6 @@ def quarantine_lines(lines: DataFrame, path: str) -> Table:
     return quarantine
 
 
-def backfill_captures(captures: DataFrame, folder: str, batch_id: int = 0) -> Table:
-    """Load captured lines into the tables ``events`` and ``rejected`` below ``folder``.
-
-    Captures have no arrival times, so ``event_time`` is the event's own time, and an event whose
-    time is no date is rejected. Each ``batch_id`` is loaded once, so a rerun adds nothing.
-    """
-    spark = captures.sparkSession
-    events, rejected = Table(spark, f"{folder}/events"), Table(spark, f"{folder}/rejected")
-    undated = F.expr(f"change_epoch NOT BETWEEN 0 AND {_LAST_SECOND_OF_9999}")
-    decoded = (
-        with_fault(decode_lines(captures).where("payload IS NOT NULL"))
-        .withColumn("fault", F.coalesce("fault", F.when(undated, "undated")))
-        .selectExpr(
-            "capture_file",
-            "timestamp_seconds(if(fault IS NULL, coalesce(change_epoch, 0), NULL)) AS event_time",
-            "site",
-            *EVENT_COLUMNS,
-            "fault",
-            "if(fault IS NULL, NULL, line_text) AS line_text",
-        )
-    )
-    with cached(decoded):
-        faulty = decoded.where("fault IS NOT NULL").select("capture_file", "fault", "line_text")
-        rejected.append(faulty, batch_id)
-        events.append(decoded.where("fault IS NULL").drop("fault", "line_text"), batch_id)
-    return events
-
-
 def republish(events: DataFrame, output: Topic, batch_id: int = 0) -> None:
     """Publish archived events as keyed JSON records again, as batch ``batch_id`` of ``output``."""
     records = encode_events(events).selectExpr(

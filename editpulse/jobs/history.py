@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.results import results_of
-from editpulse.functions.times import DAY, instant
-from editpulse.operators.history import hourly_stats, sample_and_hold
+from editpulse.functions.times import DAY, MICROSECOND, instant
+from editpulse.operators.history import hourly_stats, minute_stats, sample_and_hold
 from editpulse.operators.ordered import in_blocks, running_count, with_running
 from editpulse.operators.ranking import newest
 from editpulse.rules import BOT_RATIO, HISTORY_RETENTION, SNAPSHOT_INTERVALS, STATS
@@ -64,15 +64,17 @@ def record_snapshots(
     return history.read(hours).where(F.col("snapshot_id") > last_id)
 
 
-def expire(table: Table, cutoff: datetime, time: str = "recorded_at") -> None:
-    """Drop the rows before ``cutoff`` from a table in hourly parts.
+def expire(table: Table, cutoff: datetime, time: str = "recorded_at") -> bool:
+    """Drop the rows before ``cutoff`` from a table in hourly parts, and tell if any part was due.
 
-    Older hours are dropped unread and only the cutoff's own hour is rewritten, all in one step.
+    Older hours are dropped unread and only an hour that the cutoff cuts is rewritten, in one step.
     """
     boundary = time_part(cutoff)
-    affected = {part for part in table.parts if part <= boundary}
+    affected = {part for part in table.parts if part <= time_part(cutoff - MICROSECOND)}
     if affected:
-        table.replace(table.read({boundary}).where(F.col(time) >= instant(cutoff)), affected)
+        remaining = table.read(affected & {boundary}).where(F.col(time) >= instant(cutoff))
+        table.replace(remaining, affected)
+    return bool(affected)
 
 
 def sweep_history(
@@ -89,17 +91,21 @@ def sweep_history(
 def compact_history(stats: DataFrame, path: str) -> Table:
     """Upsert the hours that stats snapshots cover into a table that outlives their retention.
 
-    A stored hour is replaced unless the new one covers fewer minutes, as it does once retention
-    has begun to remove its snapshots.
+    The table ``minutes`` below ``path`` keeps the newest snapshot of every minute seen so far, and
+    the days that a run touches are recomputed from it. So an hour stays whole even if retention has
+    removed its first minutes by the time that its last are compacted.
     """
 
-    def merge(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame, minutes: DataFrame) -> DataFrame:
         both = stored.withColumn("is_new", F.lit(False)).unionByName(
-            hours.withColumn("is_new", F.lit(True))
+            minutes.withColumn("is_new", F.lit(True))
         )
-        kept = newest(both, ["deployment_id", "hour_start"], ["minutes_covered", "is_new"])
-        return kept.drop("is_new")
+        return newest(both, ["deployment_id", "minute"], ["recorded_at", "is_new"]).drop("is_new")
 
+    ledger = Table(stats.sparkSession, f"{path}/minutes", by_time("minute", DAY))
     hourly = Table(stats.sparkSession, path, by_time("hour_start", DAY))
-    hourly.upsert(hourly_stats(stats), merge)
+    with cached(minute_stats(stats)) as minutes:
+        days = ledger.parts_of(minutes)
+        ledger.upsert(minutes, merge)
+    hourly.replace(hourly_stats(ledger.read(days)), days)
     return hourly

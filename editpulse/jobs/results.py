@@ -1,4 +1,4 @@
-"""Rebuilding the result topics from archived events, to refill a serving side that lost them."""
+"""The four analyses over stored events, as tables or as result topics to refill the serving side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,21 @@ from pyspark.sql import functions as F
 from editpulse.functions.results import as_messages
 from editpulse.operators import metrics, spikes
 from editpulse.rules import ALERTS, BOT_RATIO, STATS, TOP_WIKIS, WINDOWS
+from editpulse.sources.scratch import materialize
 from editpulse.sources.topics import Topic
 
 
+def analyze(events: DataFrame) -> dict[str, DataFrame]:
+    """The result of each analysis by its channel. One table of site counts serves three of them."""
+    counts = materialize(metrics.site_counts(events))
+    return {
+        STATS: metrics.edit_stats(events),
+        TOP_WIKIS: metrics.top_sites(counts),
+        BOT_RATIO: metrics.bot_ratio_of_counts(counts),
+        ALERTS: spikes.alerts(spikes.spikes(counts)),
+    }
+
+
 def rebuild_results(
     events: DataFrame, outputs: Topic, deployment_id: int = 0, batch_id: int = 0
 ) -> None:
@@ -19,12 +31,8 @@ def rebuild_results(
     """
     newest = events.selectExpr("unix_micros(max(event_time))").first()[0]
     clock = F.timestamp_micros(F.lit(newest).cast("bigint"))
-    results = {
-        STATS: metrics.edit_stats(events),
-        TOP_WIKIS: metrics.top_lists(metrics.top_sites(metrics.site_counts(events))),
-        BOT_RATIO: metrics.bot_ratio(events),
-        ALERTS: spikes.alerts(spikes.spikes(metrics.site_counts(events, WINDOWS[ALERTS]))),
-    }
+    results = analyze(events)
+    results[TOP_WIKIS] = metrics.top_lists(results[TOP_WIKIS])
     for channel, rows in results.items():
         messages = as_messages(rows, channel, WINDOWS[channel], deployment_id)
         (outputs / channel).publish(messages.where(F.col("record_time") <= clock), batch_id)

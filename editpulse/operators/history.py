@@ -135,10 +135,17 @@ def stale_runs(stats: DataFrame) -> DataFrame:
     )
 
 
-def hourly_stats(stats: DataFrame) -> DataFrame:
-    """Condense stats snapshots to hours, counting each minute once, by its newest snapshot."""
+def minute_stats(stats: DataFrame) -> DataFrame:
+    """The newest stats snapshot of each deployment and ``minute`` that it describes."""
     minute = floor_time(F.coalesce("window_start", "recorded_at"), MINUTE)
-    minutes = newest(stats.withColumn("minute", minute), [*DEPLOYMENT, "minute"], RECORDING_ORDER)
+    key = [*DEPLOYMENT, "minute"]
+    return newest(stats.withColumn("minute", minute), key, RECORDING_ORDER).select(
+        *key, "recorded_at", "total_edits", "unique_users", "avg_edit_size"
+    )
+
+
+def hourly_stats(minutes: DataFrame) -> DataFrame:
+    """Condense the rows of :func:`minute_stats` to hours."""
     weighted_size = "try_divide(sum(avg_edit_size * total_edits), sum(total_edits))"
     return minutes.groupBy("deployment_id", floor_time("minute", HOUR).alias("hour_start")).agg(
         *aggregates(

@@ -1,7 +1,8 @@
 """The windowed metrics: edit stats, busiest sites and bot ratio.
 
 The aggregations take a batch or a stream of events. On a stream they wait for a window's grace,
-emit it once, and drop what arrives for it later.
+emit it once, and drop what arrives for it later. A row that has nothing but an ``event_time`` is a
+heartbeat: it closes windows but is not counted.
 """
 
 from datetime import timedelta
@@ -27,8 +28,7 @@ def with_grace(events: DataFrame, grace: timedelta, counted: Column | None = Non
 def edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
     """Each window's edit count, exact distinct users, mean edit size and rate.
 
-    Grouping by editor first spreads a window, and its streaming state, over all tasks. Rows without
-    an editor are heartbeats: they close windows but are not counted.
+    Grouping by editor first spreads a window, and its streaming state, over all tasks.
     """
     return (
         with_grace(events, windowing.grace, counted=F.isnotnull("editor"))
@@ -51,7 +51,7 @@ def edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> Data
 def site_counts(events: DataFrame, windowing: Windowing = WINDOWS[TOP_WIKIS]) -> DataFrame:
     """``edits`` and ``bot_edits`` per site and non-empty window."""
     return (
-        with_grace(events, windowing.grace)
+        with_grace(events, windowing.grace, counted=F.isnotnull("site"))
         .groupBy(_window(events, windowing), "site")
         .agg(*aggregates(edits="count(*)", bot_edits="count_if(is_bot)"))
         .selectExpr("site", _window_start(events), "edits", "bot_edits")
@@ -88,11 +88,20 @@ def window_summary(counts: DataFrame) -> DataFrame:
 def bot_ratio(events: DataFrame, windowing: Windowing = WINDOWS[BOT_RATIO]) -> DataFrame:
     """Each window's bot edits, human edits and bot percentage."""
     return (
-        with_grace(events, windowing.grace)
+        with_grace(events, windowing.grace, counted=F.isnotnull("is_bot"))
         .groupBy(_window(events, windowing))
         .agg(*aggregates(bot_edits="count_if(is_bot)", human_edits="count_if(NOT is_bot)"))
         .selectExpr(_window_start(events), "bot_edits", "human_edits")
-        .withColumn("bot_percentage", percentage("bot_edits", F.expr("bot_edits + human_edits")))
+        .transform(_with_bot_percentage)
+    )
+
+
+def bot_ratio_of_counts(counts: DataFrame, windowing: Windowing = WINDOWS[BOT_RATIO]) -> DataFrame:
+    """Like :func:`bot_ratio`, from :func:`site_counts` over windows that divide these."""
+    return (
+        counts.groupBy(windowing.start("window_start").alias("window_start"))
+        .agg(*aggregates(bot_edits="sum(bot_edits)", human_edits="sum(edits - bot_edits)"))
+        .transform(_with_bot_percentage)
     )
 
 
@@ -116,6 +125,11 @@ def sliding_site_rates(
     )
 
 
+def _with_bot_percentage(counts: DataFrame) -> DataFrame:
+    share = percentage("bot_edits", F.expr("bot_edits + human_edits"))
+    return counts.withColumn("bot_percentage", share)
+
+
 def _window(events: DataFrame, windowing: Windowing) -> Column:
     """A stream needs Spark's window struct to close windows; a batch groups faster by the start."""
     if events.isStreaming:

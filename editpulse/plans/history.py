@@ -18,6 +18,7 @@ from editpulse.operators import history
 from editpulse.rules import BOT_RATIO, STATS
 from editpulse.sources.inputs import read_table, stream_table
 from editpulse.sources.scratch import scratch_folder
+from editpulse.sources.tables import time_part
 from editpulse.streaming.chain import run_feed_to_history
 
 DEFAULT_RANGE_START = datetime(2025, 4, 12, 12, 0, tzinfo=timezone.utc)
@@ -48,7 +49,7 @@ def stats_history_range(
     end: datetime = DEFAULT_RANGE_END,
 ) -> DataFrame:
     """All stats snapshots recorded between two times, oldest first per deployment."""
-    within = history.snapshots_between(_snapshots(spark, data_dir, STATS), start, end)
+    within = _snapshots_between(spark, data_dir, STATS, start, end)
     return history.with_window_fallback(within).select(*_RANGE_COLUMNS, *SNAPSHOT_VALUES[STATS])
 
 
@@ -59,7 +60,7 @@ def bot_ratio_history_range(
     end: datetime = DEFAULT_RANGE_END,
 ) -> DataFrame:
     """All bot-ratio snapshots recorded between two times, oldest first per deployment."""
-    within = history.snapshots_between(_snapshots(spark, data_dir, BOT_RATIO), start, end)
+    within = _snapshots_between(spark, data_dir, BOT_RATIO, start, end)
     return within.select(*_RANGE_COLUMNS, *SNAPSHOT_VALUES[BOT_RATIO])
 
 
@@ -107,7 +108,7 @@ def snapshot_retention(
     for channel in HISTORIES:
         history_table(spark, folder, channel).create(_snapshots(spark, data_dir, channel))
     tables = sweep_history(spark, folder, as_of)
-    edits = {STATS: "total_edits", BOT_RATIO: "bot_edits + human_edits"}
+    edits = {STATS: "total_edits", BOT_RATIO: "try_add(bot_edits, human_edits)"}
 
     def remaining(channel: str) -> DataFrame:
         columns = [f"'{channel}' AS history_name", "snapshot_id", *SNAPSHOT_KEY]
@@ -136,3 +137,11 @@ def feed_to_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def _snapshots(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORIES[channel])
+
+
+def _snapshots_between(
+    spark: SparkSession, data_dir: str, channel: str, start: datetime, end: datetime
+) -> DataFrame:
+    hours = range(time_part(start), time_part(end) + 1)
+    snapshots = read_table(spark, data_dir, HISTORIES[channel], parts=hours)
+    return history.snapshots_between(snapshots, start, end)

@@ -1,10 +1,15 @@
-"""Getting events in and out: the feed, its captures and the raw topic."""
+"""Getting events in and out: the feed, its captures, the raw topic and the archive."""
+
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.functions.measures import aggregates
 from editpulse.functions.times import MINUTE, floor_time
 from editpulse.jobs import archive
+from editpulse.jobs.results import analyze
+from editpulse.rules import ALERTS, BOT_RATIO, STATS, TOP_WIKIS
 from editpulse.sources.captures import read_captures, write_captures
 from editpulse.sources.inputs import read_changes, read_table, stream_table
 from editpulse.sources.scratch import scratch_folder
@@ -12,6 +17,13 @@ from editpulse.sources.topics import Folder
 from editpulse.streaming.ingest import RECORD_SCHEMA, start_ingest
 from editpulse.streaming.runner import Runner
 
+_SHARED_COLUMNS = {
+    STATS: ("total_edits AS edits", "unique_users", "avg_edit_size AS measure"),
+    TOP_WIKIS: ("wiki", "rank_no", "edits", "percentage AS measure"),
+    BOT_RATIO: ("bot_edits + human_edits AS edits", "bot_percentage AS measure"),
+    ALERTS: ("wiki", "edit_count AS edits", "baseline AS measure", "severity"),
+}
+
 
 def stream_feed_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -34,10 +46,7 @@ def capture_file_backfill(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Edits per site and minute of the events' own time, loaded from text captures of the feed."""
-    captures = f"{scratch_folder(spark)}/captures"
-    write_captures(read_table(spark, data_dir, "feed_lines", spread=True), captures)
-    folder = work_dir or scratch_folder(spark)
-    events = archive.backfill_captures(read_captures(spark, captures), folder).read()
+    events = _archive(spark, work_dir).add_captures(_captures(spark, data_dir)).events()
     return events.groupBy(floor_time("event_time", MINUTE).alias("window_start"), "site").agg(
         *aggregates(edits="count(*)", bot_edits="count_if(bot)")
     )
@@ -47,8 +56,56 @@ def archive_change_records(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The typed event table that holds each valid record of the raw topic once."""
-    records = read_table(spark, data_dir, "change_records")
-    return archive.archive_records(records, work_dir or scratch_folder(spark)).read()
+    records = read_table(spark, data_dir, "change_records", spread=True)
+    events = _archive(spark, work_dir).add_records(records).events()
+    return events.selectExpr(
+        "partition_no",
+        "record_offset",
+        "event_time",
+        "change_id",
+        "change_type",
+        "wiki",
+        "title",
+        "user_name",
+        "is_bot AS bot",
+        "server_name",
+        "coalesce(change_epoch, 0) AS change_epoch",
+        "length_new",
+        "length_old",
+        "edit_size",
+        "edit_comment",
+        "meta",
+    )
+
+
+def archive_to_analytics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The four analyses, in one table, over an archive of the raw topic and the feed's captures."""
+    stored = _archive(spark, work_dir)
+    stored.add_records(read_table(spark, data_dir, "change_records", spread=True))
+    stored.add_captures(_captures(spark, data_dir))
+    parts = [
+        rows.selectExpr(f"'{analysis}' AS analysis", "window_start", *_SHARED_COLUMNS[analysis])
+        for analysis, rows in analyze(stored.events()).items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        "analysis", "window_start", "wiki", "rank_no", "edits", "unique_users", "measure", "severity"
+    )
+
+
+def archive_compaction(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 12
+) -> DataFrame:
+    """The events and their files, in an archive that was filled in many loads and then compacted."""
+    changes = read_table(spark, data_dir, "wiki_changes")
+    first, last = changes.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
+    cuts = [first + (last - first + 1) * load // loads for load in range(loads + 1)]
+    stored = _archive(spark, work_dir)
+    for load, (start, end) in enumerate(pairwise(cuts)):
+        stored.add_changes(changes.where(f"seq BETWEEN {start} AND {end - 1}"), load)
+    columns = ["seq", "event_time", "server_name", "title", "user_name", "bot"]
+    return stored.compact().events().select(*columns, "page_length.*", "file_name")
 
 
 def republish_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,3 +113,13 @@ def republish_changes(spark: SparkSession, data_dir: str, work_dir: str | None =
     output = Folder(work_dir or scratch_folder(spark))
     archive.republish(read_changes(spark, data_dir), output)
     return output.read(spark, archive.REPUBLISHED_SCHEMA)
+
+
+def _archive(spark: SparkSession, work_dir: str | None) -> archive.Archive:
+    return archive.Archive(spark, work_dir or scratch_folder(spark))
+
+
+def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = f"{scratch_folder(spark)}/captures"
+    write_captures(read_table(spark, data_dir, "feed_lines", spread=True), folder)
+    return read_captures(spark, folder)

@@ -1,23 +1,35 @@
 """What a dashboard is served from the result messages: deliveries, latest values and alerts."""
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editpulse.functions.results import ranked_entries, results_of
-from editpulse.functions.times import instant
-from editpulse.jobs.history import SNAPSHOT_KEY, SNAPSHOT_VALUES
+from editpulse.functions.times import HOUR, instant
+from editpulse.jobs.history import HISTORIES, SNAPSHOT_KEY, SNAPSHOT_VALUES
+from editpulse.jobs.requests import REQUESTS, answer, served_minutes
 from editpulse.jobs.results import rebuild_results
 from editpulse.operators import latest
-from editpulse.rules import BOT_RATIO, STATS, TOP_WIKIS
+from editpulse.rules import BOT_RATIO, STATS, TOP_WIKIS, Retention
 from editpulse.sources.inputs import SCHEMAS, read_changes, read_table, stream_table
 from editpulse.sources.scratch import scratch_folder
 from editpulse.sources.topics import Folder
 from editpulse.streaming import serving
-from editpulse.streaming.runner import Runner
+from editpulse.streaming.chain import serving_store, start_application
+from editpulse.streaming.runner import Runner, advanced_clock
 
 DEFAULT_AS_OF = datetime(2025, 4, 13, 12, 50, tzinfo=timezone.utc)
 DEFAULT_CACHE_TIME = datetime(2025, 4, 13, 12, 0, tzinfo=timezone.utc)
+DEFAULT_REQUEST_START = datetime(2025, 4, 13, 12, 15, tzinfo=timezone.utc)
+DEFAULT_REQUEST_END = datetime(2025, 4, 13, 12, 45, tzinfo=timezone.utc)
+
+_EDITS = {
+    STATS: "total_edits",
+    BOT_RATIO: "try_add(bot_edits, human_edits)",
+    TOP_WIKIS: "aggregate(entries, 0L, (total, entry) -> try_add(total, entry.edits))",
+}
 
 
 def latest_stats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -125,6 +137,66 @@ def stream_serving_fanout(
     return store.summary(spark)
 
 
+def stream_serving_timers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Both stored histories after serving has run on for a silent hour, sweeping every hour."""
+    messages, store, runner = _serving_job(spark, data_dir, work_dir)
+    for channel, name in HISTORIES.items():
+        store.seed_history(read_table(spark, data_dir, name), channel)
+    last_heard = advanced_clock(read_table(spark, data_dir, "result_records"), "record_time")
+    hourly, until = Retention(every=HOUR), last_heard and last_heard + HOUR
+    serving.start_serving(messages, store, runner, retention=hourly, until=until).awaitTermination()
+    histories = [
+        store.history(spark, channel).read().withColumn("history_name", F.lit(channel))
+        for channel in HISTORIES
+    ]
+    return DataFrame.unionByName(*histories, allowMissingColumns=True).selectExpr(
+        "history_name",
+        *SNAPSHOT_KEY,
+        "if(message_id IS NULL, snapshot_id, NULL) AS kept_id",
+        "total_edits",
+        "bot_edits",
+        "human_edits",
+    )
+
+
+def serving_store_requests(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    start: datetime = DEFAULT_REQUEST_START,
+    end: datetime = DEFAULT_REQUEST_END,
+) -> DataFrame:
+    """The answers to the last-20, range and latest requests, from the stores that serving filled."""
+    messages, store, runner = _serving_job(spark, data_dir, work_dir)
+    serving.start_serving(messages, store, runner).awaitTermination()
+    answers = [
+        answer(spark, store, channel, request, start=start, end=end).selectExpr(
+            "deployment_id",
+            f"'{channel}' AS channel",
+            f"'{request}' AS request",
+            "position_no",
+            "stored_at",
+            f"{'timestamp(NULL)' if channel == TOP_WIKIS else 'window_start'} AS window_start",
+            f"{_EDITS[channel]} AS edits",
+        )
+        for channel, requests in REQUESTS.items()
+        for request in requests
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
+def stream_feed_to_dashboard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """What the dashboard showed each minute while the whole application ran on the feed."""
+    folder = work_dir or scratch_folder(spark)
+    lines = stream_table(spark, data_dir, "feed_lines", spread=True, in_slices=True)
+    start_application(lines, folder, retention=None).await_termination()
+    return served_minutes(spark, serving_store(folder)).drop("deployment_id")
+
+
 def _live(spark: SparkSession, data_dir: str, channel: str, as_of: datetime) -> DataFrame:
     live = latest.live_results(read_table(spark, data_dir, "result_records"), channel, as_of)
     leading = ["deployment_id", "message_id", "expires_at"]

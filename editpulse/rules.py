@@ -1,11 +1,11 @@
 """The product's defaults: windows, thresholds, limits and lifetimes."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 
-from editpulse.functions.times import HOUR, MINUTE, SECOND, floor_time, shift
+from editpulse.functions.times import EPOCH, HOUR, MICROSECOND, MINUTE, SECOND, floor_time, shift
 
 # Channels that carry the results of the four analyses, and the one for the live feed.
 STATS = "stats"
@@ -41,6 +41,18 @@ HISTORY_RETENTION = 24 * HOUR
 SNAPSHOT_INTERVALS = {STATS: MINUTE, BOT_RATIO: 5 * MINUTE}
 
 
+@dataclass(frozen=True)
+class Retention:
+    """How long snapshots are kept. They go at once, or in epoch-aligned sweeps ``every`` so often."""
+
+    keep: timedelta = HISTORY_RETENTION
+    every: timedelta = MICROSECOND
+
+    def cutoff(self, now: datetime) -> datetime:
+        """The time before which snapshots have been deleted by ``now``."""
+        return now - (now - EPOCH) % self.every - self.keep
+
+
 @dataclass(frozen=True)
 class Windowing:
     """Epoch-aligned tumbling windows that accept late events for ``grace`` after their end."""

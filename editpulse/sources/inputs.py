@@ -1,12 +1,17 @@
 """The input tables: declared schemas, and batch and streaming readers.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. The
+folder of an event archive or of a serving store is a data folder too, for the tables that it keeps.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from editpulse.functions.events import with_defaults
 from editpulse.sources.files import Files
+from editpulse.sources.tables import Table
 
 SCHEMAS = {
     "wiki_changes": """
@@ -33,17 +38,37 @@ SCHEMAS = {
         bot_percentage double, recorded_at timestamp""",
 }
 
+# Where the library's own jobs keep the same tables, and the archive's part for rejected input.
+STORED_AT = {
+    "wiki_changes": "events",
+    "latest_cache": "latest",
+    "stats_snapshots": "history/stats",
+    "ratio_snapshots": "history/bot-ratio",
+}
+REJECTED_PART = -(2**31)
+
 _SPREAD_BYTES_PER_CORE = 8 << 20
 _SLICE_BYTES_PER_CORE = 128 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table as a batch.
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spread: bool = False,
+    parts: Collection[int] | None = None,
+) -> DataFrame:
+    """One input table as a batch. Of a stored table, only ``parts`` need be read.
 
     Decoding JSON costs far more than reading it. With ``spread``, a table that is too small to give
     every core a split is dealt out over them; a larger one is processed where it is read.
     """
     path = _table_path(data_dir, name)
+    if name in STORED_AT and not Files(spark).exists(path):
+        stored = Table(spark, f"{str(data_dir).rstrip('/')}/{STORED_AT[name]}")
+        if stored.exists:
+            rows = stored.read(stored.parts - {REJECTED_PART} if parts is None else parts)
+            return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return _dealt_out(rows, path) if spread else rows
 

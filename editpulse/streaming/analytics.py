@@ -1,6 +1,6 @@
 """The four live analyses: from events to keyed JSON results, each once its window has closed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -114,17 +114,28 @@ def start_analytics(
     records into a narrow folder beside the checkpoints, which the four analyses follow.
     """
     decoded = Folder(f"{runner.checkpoint}/events")
-    narrow = events_of_records(records).select(StructType.fromDDL(_ANALYSIS_INPUT).names)
-    group = QueryGroup()
-    try:
-        decoder = (runner / "decode").into(narrow, decoded)
-        group.add(decoder)
+    with QueryGroup().starting() as group:
+        group.add((runner / "decode").into(analysis_input(records), decoded))
         if runner.every is None:
-            decoder.awaitTermination()
-        events = decoded.stream(records.sparkSession, _ANALYSIS_INPUT)
-        for channel, start in ANALYSES.items():
-            group.add(start(events, outputs / channel, runner / channel, deployment_id))
-    except BaseException:
-        group.stop()
-        raise
+            group.await_termination()
+        add_analyses(group, records.sparkSession, decoded, outputs, runner, deployment_id)
     return group
+
+
+def analysis_input(records: DataFrame) -> DataFrame:
+    """The few columns that the four analyses need, of the valid events among raw records."""
+    return events_of_records(records).select(StructType.fromDDL(_ANALYSIS_INPUT).names)
+
+
+def add_analyses(
+    group: QueryGroup,
+    spark: SparkSession,
+    decoded: Folder,
+    outputs: Topic,
+    runner: Runner,
+    deployment_id: int,
+) -> None:
+    """Start the four analyses on a folder that receives :func:`analysis_input`."""
+    events = decoded.stream(spark, _ANALYSIS_INPUT)
+    for channel, start in ANALYSES.items():
+        group.add(start(events, outputs / channel, runner / channel, deployment_id))

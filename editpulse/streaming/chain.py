@@ -1,19 +1,81 @@
-"""The whole chain in one job: feed lines, event records, minute stats and snapshot history."""
+"""The stages chained in one job: feed lines, event records, results and the serving store."""
+
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from editpulse.functions.events import events_of_records
-from editpulse.rules import STATS
+from editpulse.functions.times import HOUR
+from editpulse.rules import STATS, Retention
 from editpulse.sources.inputs import SCHEMAS
 from editpulse.sources.topics import Folder
-from editpulse.streaming.analytics import start_edit_stats
+from editpulse.streaming.analytics import add_analyses, analysis_input, start_edit_stats
 from editpulse.streaming.ingest import PROGRESS_SCHEMA, start_ingest
-from editpulse.streaming.runner import Runner
-from editpulse.streaming.serving import ServingStore, start_snapshots
+from editpulse.streaming.runner import QueryGroup, Runner
+from editpulse.streaming.serving import (
+    ServingStore,
+    start_serving,
+    start_snapshots,
+    with_heartbeats,
+)
+
+
+def serving_store(folder: str) -> ServingStore:
+    """The store of a chain whose outputs are below ``folder``."""
+    return ServingStore(f"{folder}/serving")
+
+
+def start_application(
+    lines: DataFrame,
+    folder: str,
+    every: timedelta | None = None,
+    deployment_id: int = 0,
+    retention: Retention | None = Retention(every=HOUR),
+) -> QueryGroup:
+    """Run ingest, the four analyses and serving on a stream of feed lines, below ``folder``.
+
+    The backlog goes through one stage after the other, so that none of it is late. With ``every``,
+    all stages then keep running until the returned group is stopped. The ingest's progress reports
+    serve as heartbeats, so keep-alive lines alone close windows and extend both histories.
+    """
+    spark, outputs = lines.sparkSession, Folder(folder)
+    records, reports, decoded, results = (
+        outputs / name for name in ("records", "ingest", "events", "results")
+    )
+    progress = (reports / "progress").stream(spark, PROGRESS_SCHEMA)
+
+    def decode(reported: DataFrame, batch_id: int) -> None:
+        """Follows the reports rather than the records, so no heartbeat overtakes its events."""
+        paths = [records.batch(row.batch_id).path for row in reported.select("batch_id").collect()]
+        events = analysis_input(spark.read.schema(SCHEMAS["change_records"]).parquet(*paths))
+        beats = reported.selectExpr("last_received_at AS event_time").dropna()
+        decoded.publish(beats.unionByName(events, allowMissingColumns=True), batch_id)
+
+    def start(runner: Runner) -> QueryGroup:
+        with QueryGroup().starting() as group:
+            stage_done = group.await_termination if runner.every is None else lambda: None
+            group.add(start_ingest(lines, records, reports, runner / "ingest"))
+            stage_done()
+            group.add((runner / "decode").each_batch(progress, decode))
+            stage_done()
+            add_analyses(group, spark, decoded, results, runner, deployment_id)
+            stage_done()
+            messages = with_heartbeats(
+                results.stream(spark, SCHEMAS["result_records"]), progress.select("last_received_at")
+            )
+            store = serving_store(folder)
+            group.add(start_serving(messages, store, runner / "serve", retention=retention))
+            stage_done()
+        return group
+
+    runner = Runner(f"{folder}/checkpoints")
+    finished = start(runner)
+    return start(replace(runner, every=every)) if every else finished
 
 
 def run_feed_to_history(lines: DataFrame, folder: str, deployment_id: int = 0) -> ServingStore:
-    """Take the lines that have arrived through all three stages, with outputs below ``folder``.
+    """Take the lines that have arrived to the stats history only, with outputs below ``folder``.
 
     Each stage reads what the one before has stored and has its own checkpoint, so a rerun picks up
     where the last one stopped. The ingest's progress reports serve as heartbeats: a feed that sends
@@ -22,7 +84,7 @@ def run_feed_to_history(lines: DataFrame, folder: str, deployment_id: int = 0) -
     spark = lines.sparkSession
     outputs, runner = Folder(folder), Runner(f"{folder}/checkpoints")
     records, reports, stats = outputs / "records", outputs / "ingest", outputs / STATS
-    store = ServingStore(f"{folder}/serving")
+    store = serving_store(folder)
 
     start_ingest(lines, records, reports, runner / "ingest").awaitTermination()
     progress = (reports / "progress").stream(spark, PROGRESS_SCHEMA)
@@ -32,8 +94,6 @@ def run_feed_to_history(lines: DataFrame, folder: str, deployment_id: int = 0) -
     timed_events = events.unionByName(heartbeats, allowMissingColumns=True)
     start_edit_stats(timed_events, stats, runner / STATS, deployment_id).awaitTermination()
 
-    messages = stats.stream(spark, SCHEMAS["result_records"]).unionByName(
-        heartbeats.toDF("record_time"), allowMissingColumns=True
-    )
+    messages = with_heartbeats(stats.stream(spark, SCHEMAS["result_records"]), heartbeats)
     start_snapshots(messages, store, runner / "snapshots", STATS).awaitTermination()
     return store

@@ -1,7 +1,8 @@
 """How streaming jobs are started, and where they keep what must survive a stop."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -114,6 +115,15 @@ class QueryGroup:
     def __exit__(self, *exception: object) -> None:
         self.stop()
 
+    @contextmanager
+    def starting(self) -> Iterator["QueryGroup"]:
+        """A block that adds queries. If it fails, those that it had started are stopped."""
+        try:
+            yield self
+        except BaseException:
+            self.stop()
+            raise
+
     def add(self, query: StreamingQuery) -> None:
         self.queries.append(query)
 

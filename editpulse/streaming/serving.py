@@ -1,9 +1,13 @@
-"""The serving side: delivering results, keeping their latest values and recording their history."""
+"""The serving side: delivering results, keeping their latest values and recording their history.
+
+Its clock is the greatest ``record_time`` so far. A row that has only that time is a heartbeat, which
+keeps snapshots and retention going while no result arrives.
+"""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from editpulse.functions.results import (
     with_delivery,
     with_message_fault,
 )
-from editpulse.functions.times import MICROSECOND, from_micros, to_micros
+from editpulse.functions.times import MICROSECOND, from_micros, instant, to_micros
 from editpulse.jobs.history import SNAPSHOT_KEY, SNAPSHOT_VALUES, expire, history_table
 from editpulse.operators.history import DEPLOYMENT, MESSAGE_ORDER, sample_and_hold
 from editpulse.operators.latest import ENTRY_KEY, entries_of, live_entries, merge_entries
@@ -25,9 +29,9 @@ from editpulse.operators.ranking import newest
 from editpulse.rules import (
     CACHED_CHANNELS,
     DESTINATION_PREFIX,
-    HISTORY_RETENTION,
     RESULT_CHANNELS,
     SNAPSHOT_INTERVALS,
+    Retention,
 )
 from editpulse.session import cached
 from editpulse.sources.files import Files
@@ -73,6 +77,21 @@ class ServingStore:
         no_message = F.lit(None).cast("bigint")
         self.latest(entries.sparkSession).create(entries.withColumn("message_id", no_message))
 
+    def seed_history(self, snapshots: DataFrame, channel: str) -> None:
+        """Start a history from existing snapshots, unless it exists already. They are never revised."""
+        no_message = ("timestamp(NULL) AS record_time", "bigint(NULL) AS message_id")
+        self.history(snapshots.sparkSession, channel).create(snapshots.selectExpr("*", *no_message))
+
+    def clock(self, spark: SparkSession) -> datetime | None:
+        """The time up to which the histories have been recorded."""
+        times = [self.history(spark, channel).notes.get("clock") for channel in SNAPSHOT_INTERVALS]
+        return None if None in times else from_micros(min(times))
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """The folders of expired and replaced rows that are still on disk, left by earlier runs."""
+        tables = [self.latest(spark), *(self.history(spark, name) for name in SNAPSHOT_INTERVALS)]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """Per deployment and channel: deliveries, skips, the live message and snapshots."""
         channel = f"substring(destination, {len(DESTINATION_PREFIX) + 1}) AS channel"
@@ -143,18 +162,40 @@ def start_serving(
     store: ServingStore,
     runner: Runner,
     new_only: bool = False,
-    retention: timedelta = HISTORY_RETENTION,
+    retention: Retention | None = Retention(),
+    until: datetime | None = None,
 ) -> StreamingQuery:
-    """Do all serving work in one query: delivery, latest values, both histories and retention."""
+    """Do all serving work in one query: delivery, latest values, both histories and retention.
+
+    The clock runs on to ``until`` even if no message does. To keep it running without an end, add
+    :func:`wall_clock` or other heartbeats to the messages.
+    """
+    spark = messages.sparkSession
+    timer = Folder(f"{runner.checkpoint}/timer")
+    if until is not None:
+        beat = spark.range(1, numPartitions=1).select(instant(until).alias("record_time"))
+        timer.publish(beat, to_micros(until))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_delivery(batch)) as checked:
-            _deliver(checked, batch_id, store)
-            _renew_latest(checked.where("valid").select(batch.columns), store)
+        with cached(with_delivery(batch.where("message_id IS NOT NULL"))) as checked:
+            if not checked.isEmpty():
+                _deliver(checked, batch_id, store)
+                _renew_latest(checked.where("valid").select(batch.columns), store)
         for channel in SNAPSHOT_INTERVALS:
             _record_snapshots(batch, batch_id, store, runner, channel, retention)
 
-    return _start(messages, serve, runner, new_only)
+    timed = with_heartbeats(messages, timer.stream(spark, "record_time timestamp"))
+    return _start(timed, serve, runner, new_only)
+
+
+def with_heartbeats(messages: DataFrame, times: DataFrame) -> DataFrame:
+    """The messages, and a heartbeat for each row of a stream of one timestamp column."""
+    return messages.unionByName(times.toDF("record_time"), allowMissingColumns=True)
+
+
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """A stream of the current time, once a second."""
+    return spark.readStream.format("rate").option("numPartitions", 1).load().select("timestamp")
 
 
 def _start(
@@ -191,7 +232,7 @@ def _record_snapshots(
     store: ServingStore,
     runner: Runner,
     channel: str,
-    retention: timedelta | None = None,
+    retention: Retention | None = None,
 ) -> None:
     """Append the ticks that this batch reaches. Any message, valid or not, advances the clock.
 
@@ -205,7 +246,7 @@ def _record_snapshots(
     if held.has_batch(batch_id) or clock is None:
         return
     history = store.history(spark, channel)
-    oldest = clock - retention if retention else None
+    oldest = retention.cutoff(clock) if retention else None
 
     def snapshots(results: DataFrame, since: datetime | None, until: datetime) -> DataFrame:
         return sample_and_hold(results, SNAPSHOT_INTERVALS[channel], until, since).selectExpr(
@@ -222,12 +263,18 @@ def _record_snapshots(
             history.upsert(snapshots(arrived, oldest, from_micros(reached)), _newest_snapshots)
             since = max(filter(None, [oldest, from_micros(reached) + MICROSECOND]))
         known = with_carried(arrived, held)
-        history.append(snapshots(known, since, clock), batch_id)
-        if oldest:
-            expire(history, oldest)
+        due = history.unseen(snapshots(known, since, clock), SNAPSHOT_KEY)
+        history.append(due, batch_id, clock=to_micros(clock))
+        history.fold()
+        if oldest and expire(history, oldest):
+            history.vacuum()
         held.overwrite(newest(known, DEPLOYMENT, MESSAGE_ORDER), batch_id, clock=to_micros(clock))
 
 
 def _newest_snapshots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = stored.unionByName(arrived, allowMissingColumns=True)
-    return newest(both, SNAPSHOT_KEY, MESSAGE_ORDER)
+    """The newer message takes a tick, unless that has a stored snapshot which names no message."""
+    stored = stored.unionByName(arrived.limit(0), allowMissingColumns=True)
+    seeded = stored.where("message_id IS NULL")
+    both = stored.where("message_id IS NOT NULL").unionByName(arrived)
+    revised = newest(both, SNAPSHOT_KEY, MESSAGE_ORDER).join(seeded, SNAPSHOT_KEY, "left_anti")
+    return seeded.unionByName(revised)

@@ -1,6 +1,8 @@
 """The commands, chained as the README shows them."""
 
 import json
+import re
+import shutil
 
 import pytest
 
@@ -8,7 +10,7 @@ from editpulse import cli
 from editpulse.plans import catalog
 from editpulse.sources.tables import Table
 from editpulse.streaming.serving import ServingStore
-from tests.helpers import at, land, line, tuples
+from tests.helpers import at, frame, land, line, message, tuples
 
 
 @pytest.fixture
@@ -24,6 +26,14 @@ def test_every_plan_is_listed_with_its_purpose(run, capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_the_commands_in_the_readme_have_all_their_arguments(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text()
+    commands = re.findall(r"^python -m editpulse ([^#\n]+)", readme, re.MULTILINE)
+    assert len(commands) > 10
+    for command in commands:
+        cli.parser().parse_args(command.split())
+
+
 def test_a_plan_takes_its_own_options_only(spark, run, data_dir, tmp_path):
     run(f"run latest_stats {data_dir} --as-of 2025-04-13T14:10:00+02:00 --output ~/latest")
     expiries = tuples(spark.read.parquet(f"{tmp_path}/latest"), "expires_at")
@@ -50,9 +60,18 @@ def test_the_stages_feed_each_other(spark, run, tmp_path):
     run("feed ~/records ~/feed --checkpoint ~/state/feed")
     feed = spark.read.parquet(f"{tmp_path}/feed")
     assert tuples(feed, "record_offset") == [(0,), (1,), (3,), (4,)]
-    for _ in range(2):
-        run("archive ~/records ~/archive")
-    assert Table(spark, f"{tmp_path}/archive/events").read().count() == 5
+    for state in ("first", "second"):
+        run(f"archive ~/records ~/archive --checkpoint ~/state/{state}")
+    run("compact-archive ~/archive")
+    run("run edit_stats ~/archive --output ~/stats")
+    stats = tuples(spark.read.parquet(f"{tmp_path}/stats"), "window_start", "total_edits")
+    assert stats == [(at(0), 1), (at(60), 3), (at(300), 1)]
+
+    run("run stats_history ~/store --output ~/history")
+    run("request ~/store stats last-20 --deployment 7 --output ~/answer")
+    for output in ("history", "answer"):
+        served = tuples(spark.read.parquet(f"{tmp_path}/{output}"), "position_no", "total_edits")
+        assert served == [(1, 1), (2, 3), (3, 3), (4, 3)]
 
     run("compact ~/store/history ~/hourly")
     run("sweep ~/store/history --as-of 2025-04-14T12:04:00Z")
@@ -60,6 +79,18 @@ def test_the_stages_feed_each_other(spark, run, tmp_path):
     assert tuples(store.history(spark, "stats").read(), "recorded_at") == [(at(240),), (at(300),)]
 
 
+def test_serving_reports_the_expired_files_of_an_earlier_run(spark, run, tmp_path, capsys):
+    land(tmp_path, "result_records", [message(1, 0, {})])
+    earlier = frame(spark, "stats_snapshots", [{"deployment_id": 9, "recorded_at": at(-86400)}])
+    ServingStore(f"{tmp_path}/earlier").seed_history(earlier, "stats")
+    shutil.copytree(tmp_path / "earlier", tmp_path / "store")
+    (expired,) = tmp_path.glob("store/history/stats/data/*/part=*")
+    run("serve ~/result_records.parquet ~/store --checkpoint ~/state --until 2025-04-13T13:00:00Z")
+    history = ServingStore(f"{tmp_path}/store").history(spark, "stats").read()
+    assert tuples(history, "recorded_at") == [(at(60 * minute),) for minute in range(61)]
+    assert capsys.readouterr().out.split() == [str(expired)]
+
+
 def test_each_capture_file_is_loaded_once(spark, run, tmp_path):
     (tmp_path / "captures").mkdir()
     for name in ("first", "second"):

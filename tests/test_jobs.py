@@ -8,14 +8,15 @@ import pytest
 from editpulse.functions.results import results_of
 from editpulse.functions.times import MINUTE
 from editpulse.jobs import archive, history
+from editpulse.jobs.archive import Archive
 from editpulse.jobs.corrections import CorrectableStats
 from editpulse.operators.history import sample_and_hold
 from editpulse.plans import ingest
 from editpulse.sources.captures import read_captures, write_captures
-from editpulse.sources.tables import Table
 from tests import plain_json
 from tests.failures import despite_stops
 from tests.helpers import (
+    assert_same,
     at,
     change,
     events,
@@ -111,10 +112,39 @@ def test_archiving_again_adds_only_new_records(spark, tmp_path):
     first = [record(1, 0), record(1, 0), record(2, 1, "{"), record(1, 4000, partition=1)]
     for landed in (first, [*first, record(3, 2), record(4, 3, "[]")]):
         records = frame(spark, "change_records", landed)
-        stored = despite_stops(tmp_path, lambda: archive.archive_records(records, str(tmp_path)))
-    assert tuples(stored.read(), "partition_no", "record_offset") == [(0, 1), (0, 3), (1, 1)]
-    invalid = Table(spark, f"{tmp_path}/invalid").read()
-    assert tuples(invalid, "record_value", "fault") == [("[]", "mistyped"), ("{", "malformed")]
+        stored = despite_stops(tmp_path, lambda: Archive(spark, str(tmp_path)).add_records(records))
+    assert tuples(stored.events(), "partition_no", "record_offset") == [(0, 1), (0, 3), (1, 1)]
+    invalid = stored.rejected()
+    assert tuples(invalid, "raw_text", "fault") == [("[]", "mistyped"), ("{", "malformed")]
+
+
+def test_compaction_orders_each_day_into_few_files_and_changes_no_event(spark, tmp_path):
+    seconds = [n * 7919 % 500 for n in range(300)] + [250] * 200 + [DAY, 3 * DAY]
+    changes = frame(spark, "wiki_changes", numbered(change(s, meta=f"{s}") for s in seconds))
+    for load in range(3):
+        Archive(spark, str(tmp_path)).add_changes(changes.where(f"seq % 3 = {load}"), load)
+    stored = despite_stops(tmp_path, lambda: Archive(spark, str(tmp_path)).compact(100))
+    assert_same(stored.events().select(changes.columns).drop("page_length"), changes.drop("page_length"))
+
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert 3 < len(files) <= 3 + len(seconds) / 100
+    times = sorted(pq.read_table(file)["event_time"].to_pylist() for file in files)
+    assert sum(times, []) == sorted(map(at, seconds))
+    stored.compact(100)
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+    stored.add_changes(frame(spark, "wiki_changes", [change(DAY + 1, seq=0)]), 3).compact(100)
+    assert len(set(tmp_path.rglob("*.parquet")) ^ set(files)) == 2
+
+
+def test_the_compaction_plan_returns_every_event_in_one_file_per_day(spark, awkward_dir):
+    rows = table_rows(awkward_dir, "wiki_changes")
+    stored = tuples(ingest.archive_compaction(spark, awkward_dir))
+    names = ("seq", "event_time", "server_name", "title", "user_name", "bot")
+    sides = [(row["page_length"] or dict.fromkeys("ab")).values() for row in rows]
+    expected = [(*map(row.get, names), *lengths) for row, lengths in zip(rows, sides)]
+    assert [row[:-1] for row in stored] == sorted(expected)
+    assert len({row[-1] for row in stored}) == len({row["event_time"].date() for row in rows})
 
 
 def test_quarantining_again_adds_no_line_twice(spark, tmp_path):
@@ -134,11 +164,11 @@ def test_captures_split_at_line_breaks_and_need_a_real_date(spark, tmp_path):
     lines = frame(spark, "feed_lines", [line(n, 0, text) for n, text in enumerate(texts)])
     write_captures(lines, f"{tmp_path}/captures")
     captures = read_captures(spark, f"{tmp_path}/captures")
-    stored = despite_stops(tmp_path, lambda: archive.backfill_captures(captures, str(tmp_path)))
-    seconds = stored.read().selectExpr("unix_seconds(event_time)")
+    stored = despite_stops(tmp_path, lambda: Archive(spark, str(tmp_path)).add_captures(captures))
+    seconds = stored.events().selectExpr("unix_seconds(event_time)")
     assert tuples(seconds) == [(0,), (61,), (253402300799,)]
-    rejected = Table(spark, f"{tmp_path}/rejected").read()
-    assert tuples(rejected, "fault") == [("malformed",), ("undated",), ("undated",)]
+    assert tuples(stored.rejected(), "fault") == [("malformed",), ("undated",), ("undated",)]
+    assert len(set(tuples(stored.add_captures(captures, batch_id=1).events(), "seq"))) == 6
 
 
 def test_a_snapshot_holds_the_last_result_and_misses_one_replaced_between_ticks(spark):
@@ -199,6 +229,8 @@ def test_compaction_replaces_its_hours_but_outlives_retention(spark, tmp_path):
 
     assert compact((0, 1), (1, 2), (60, 4)) == [(at(0), 2, 3), (at(3600), 1, 4)]
     assert compact((1, 2), (60, 8)) == [(at(0), 2, 3), (at(3600), 1, 8)]
+    compact(*((minute, 1) for minute in range(40)))
+    assert compact(*((minute, 1) for minute in range(40, 60)))[0] == (at(0), 60, 60)
 
 
 def test_late_events_are_merged_once_and_users_stay_distinct(spark, tmp_path):

@@ -2,19 +2,32 @@
 
 import json
 import time
-from datetime import timedelta
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from editpulse.functions.results import ranked_entries, results_of
+from editpulse.jobs.history import HISTORIES
 from editpulse.plans import catalog, equivalent_sql, history, ingest, live, serving
-from editpulse.sources.inputs import SCHEMAS, stream_table
+from editpulse.sources.inputs import SCHEMAS, stream_changes, stream_table
 from editpulse.sources.topics import Folder
 from editpulse.streaming.analytics import start_analytics
+from editpulse.streaming.chain import serving_store, start_application
+from editpulse.streaming.changes import read_page_states, start_page_states
 from editpulse.streaming.ingest import PROGRESS_SCHEMA, REJECTED_SCHEMA
 from editpulse.streaming.runner import QueryGroup, Runner
-from editpulse.streaming.serving import DELIVERY_SCHEMA, SKIPPED_SCHEMA, ServingStore, start_routing
+from editpulse.streaming.serving import (
+    DELIVERY_SCHEMA,
+    SKIPPED_SCHEMA,
+    ServingStore,
+    start_routing,
+    start_serving,
+    wall_clock,
+    with_heartbeats,
+)
 from tests import plain_json
 from tests.failures import despite_stops
 from tests.helpers import (
@@ -39,9 +52,18 @@ def fed(spark, folder, plan, table, *deliveries):
     return result
 
 
+def resumed(spark, folder, plan, table, *deliveries):
+    """The plan's result after it was run on each delivery of rows in turn."""
+    for rows in deliveries:
+        land(folder / "data", table, rows)
+        result = plan(spark, f"{folder}/data", f"{folder}/work")
+    return result
+
+
 @pytest.mark.parametrize(
     ("name", "table", "arrival_order"),
     [
+        ("stream_feed_to_dashboard", "feed_lines", "received_at"),
         ("stream_edit_stats", "change_records", "record_time"),
         ("stream_top_wikis", "change_records", "record_time"),
         ("stream_bot_ratio", "change_records", "record_time"),
@@ -57,6 +79,7 @@ def fed(spark, folder, plan, table, *deliveries):
         ("stream_latest_upsert", "result_records", ""),
         ("stream_stats_snapshots", "result_records", ""),
         ("stream_serving_fanout", "result_records", "message_id"),
+        ("stream_serving_timers", "result_records", "message_id"),
         ("feed_to_history", "feed_lines", "received_at"),
     ],
 )
@@ -67,7 +90,8 @@ def test_stops_and_restarts_do_not_change_the_result(
         folder = tmp_path_factory.mktemp(name)
         rows = table_rows(awkward_dir, table)
         rows.sort(key=lambda row: [row[column] for column in arrival_order.split()])
-        land(folder / "data", "latest_cache", table_rows(awkward_dir, "latest_cache"))
+        for stored in ("latest_cache", "stats_snapshots", "ratio_snapshots"):
+            land(folder / "data", stored, table_rows(awkward_dir, stored))
         first, second = len(rows) // 5, len(rows) * 3 // 4
         deliveries = rows[:first], rows[first:second], rows[second:]
         result = fed(spark, folder, catalog()[name], table, *deliveries)
@@ -223,3 +247,93 @@ def test_keep_alive_lines_close_windows_and_repeat_the_last_snapshot(spark, tmp_
     deliveries = [line(1, 0, "{}")], [line(2, 180, ": ping")]
     snapshots = fed(spark, tmp_path, history.feed_to_history, "feed_lines", *deliveries)
     assert tuples(snapshots) == [(at(120), at(0), 1, 1, 0.0), (at(180), at(0), 1, 1, 0.0)]
+
+
+def test_the_running_application_extends_both_histories_on_keep_alive_lines(spark, tmp_path):
+    land(tmp_path, "feed_lines", [line(1, 0, '{"bot":true}')])
+    lines, store = stream_table(spark, str(tmp_path), "feed_lines"), serving_store(str(tmp_path))
+    with start_application(lines, str(tmp_path), every=timedelta(seconds=1)) as group:
+        land(tmp_path, "feed_lines", [line(2, 900, ": ping")])
+        deadline = time.monotonic() + 300
+        while [store.history(spark, name).read().count() for name in HISTORIES] != [14, 2]:
+            assert time.monotonic() < deadline and all(query.isActive for query in group.queries)
+            time.sleep(1)
+    ratios = store.history(spark, "bot-ratio").read()
+    assert tuples(ratios, "recorded_at", "bot_percentage") == [(at(600), 100), (at(900), 100)]
+
+
+def test_the_wall_clock_keeps_serving_recording_without_messages(spark, tmp_path):
+    sent = (datetime.now(timezone.utc) - at(180)).total_seconds()
+    land(tmp_path, "result_records", [message(1, sent, {})])
+    messages = with_heartbeats(stream_table(spark, str(tmp_path), "result_records"), wall_clock(spark))
+    store, runner = ServingStore(f"{tmp_path}/store"), Runner(str(tmp_path), timedelta(seconds=1))
+    with QueryGroup() as group:
+        group.add(start_serving(messages, store, runner))
+        deadline = time.monotonic() + 180
+        while store.history(spark, "stats").read().count() < 3:
+            assert time.monotonic() < deadline
+            time.sleep(1)
+
+
+def test_an_event_dated_far_ahead_lets_no_copy_through(spark, tmp_path):
+    deliveries = [
+        [change(seconds, seq=seq, change_id=change_id)]
+        for seq, (seconds, change_id) in enumerate([(0, "a"), (3 * 86400, "b"), (60, "a")])
+    ]
+    kept = resumed(spark, tmp_path, live.stream_dedup_changes, "wiki_changes", *deliveries)
+    assert tuples(kept, "seq") == [(0,), (1,)]
+
+
+def test_a_small_batch_writes_only_its_own_pages_even_when_writes_are_folded(spark, tmp_path):
+    deliveries = [range(5000), range(100), range(50, 150)]
+    written = []
+    for number, pages in enumerate(deliveries):
+        changes = [change(number, title=str(page), seq=5000 * number + page) for page in pages]
+        land(tmp_path, "wiki_changes", changes)
+        before = set(tmp_path.glob("pages/**/*.parquet"))
+        events, runner = stream_changes(spark, str(tmp_path)), Runner(f"{tmp_path}/checkpoint")
+        start_page_states(events, f"{tmp_path}/pages", runner, max_folders=2).awaitTermination()
+        new_files = set(tmp_path.glob("pages/**/*.parquet")) - before
+        written.append(sum(pq.read_metadata(file).num_rows for file in new_files))
+    assert written == [5000, 100, 100 + 150]
+    edits = Counter(str(page) for pages in deliveries for page in pages)
+    assert dict(tuples(read_page_states(spark, f"{tmp_path}/pages"), "title", "edits")) == edits
+
+
+def test_in_arrival_order_every_closed_creation_is_reported_or_set_aside(spark, tmp_path):
+    first = [change(0, seq=1, title="A", change_type="new"), change(7200, seq=2)]
+    late = [change(60, seq=3, title="B", change_type="new"), change(7300, seq=4)]
+    reported = resumed(spark, tmp_path, live.stream_new_page_followups, "wiki_changes", first, late)
+    assert tuples(reported, "seq") == [(1,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/work/output-too-late"), "seq") == [(3,)]
+
+
+def test_in_arrival_order_a_window_loses_only_what_came_after_it_closed(spark, data_dir, tmp_path):
+    rows = sorted(table_rows(data_dir, "wiki_changes"), key=lambda row: row["seq"])
+    deliveries = rows[:4000], rows[4000:8000], rows[8000:]
+    expected, clock, dropped = Counter(), 0, 0
+    for delivery in deliveries:
+        for row in delivery:
+            minute = row["event_time"].timestamp() // 60 * 60
+            starts = [minute - 60 * n for n in range(5) if minute - 60 * n + 330 > clock]
+            expected.update(starts)
+            dropped += 5 - len(starts)
+        clock = max(clock, *(row["event_time"].timestamp() for row in delivery))
+    rates = fed(spark, tmp_path, live.stream_sliding_site_rates, "wiki_changes", *deliveries)
+    totals = tuples(rates.groupBy("window_start").sum("edits"))
+    assert dropped and [(start.timestamp(), edits) for start, edits in totals] == sorted(
+        (start, edits) for start, edits in expected.items() if start + 330 <= clock
+    )
+
+
+@pytest.mark.parametrize("early", [0, 1])
+@pytest.mark.parametrize(
+    ("name", "wait"), [("stream_editor_sessions", 1830), ("stream_site_silence", 630)]
+)
+def test_runs_end_to_the_microsecond(side_by_side, tmp_path_factory, name, wait, early):
+    def check(spark, name, wait, early):
+        changes = [change(0.0005, seq=1), change(wait + 0.0005 - early / 1e6, "de", "bob", seq=2)]
+        folder = tmp_path_factory.mktemp(name)
+        assert resumed(spark, folder, catalog()[name], "wiki_changes", changes).count() == 1 - early
+
+    side_by_side(check)
