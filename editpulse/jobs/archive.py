@@ -74,7 +74,9 @@ class Archive:
         """
         captured = self.table.read().where("capture_file IS NOT NULL")
         first = captured.selectExpr(f"coalesce(max(seq) + 1, {-(2**62)})").first()[0]
-        undated = F.when(F.expr(f"change_epoch NOT BETWEEN 0 AND {_LAST_SECOND_OF_9999}"), "undated")
+        undated = F.when(
+            F.expr(f"change_epoch NOT BETWEEN 0 AND {_LAST_SECOND_OF_9999}"), "undated"
+        )
         lines = with_fault(decode_lines(captures).where("payload IS NOT NULL"))
         self._append(
             lines.withColumn("fault", F.coalesce("fault", undated)),
@@ -112,7 +114,7 @@ class Archive:
         self.table.append(rows.selectExpr(*columns), **dict([load] if load else []))
 
     def _repeated_keys(self, records: DataFrame) -> DataFrame:
-        """The keys that come twice or are stored. Copies share their time, which bounds the search."""
+        """The keys that come twice or are stored. Copies share a time, so few days are read."""
         keys = records.selectExpr(*_RECORD_KEY, "false AS is_stored")
         span = records.selectExpr("unix_micros(min(record_time))", "unix_micros(max(record_time))")
         if self.table.parts and None not in (ends := span.first()):

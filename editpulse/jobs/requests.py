@@ -34,8 +34,8 @@ def answer(
     """Each deployment's entries for a request: ``position_no``, ``stored_at`` and their values.
 
     ``last-20`` gives the newest snapshots at ``as_of``, and ``range`` those from ``start`` through
-    ``end``, reading only these hours; both oldest first. ``latest`` gives the stored value unless it
-    has expired at ``as_of``. That time is by default the one that the store has reached.
+    ``end``, reading only these hours; both oldest first. ``latest`` gives the stored value unless
+    it has expired at ``as_of``. That time is by default the one that the store has reached.
     """
     if request not in REQUESTS.get(channel, ()):
         raise ValueError(f"the channel {channel} does not answer {request}")

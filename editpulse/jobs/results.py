@@ -1,4 +1,4 @@
-"""The four analyses over stored events, as tables or as result topics to refill the serving side."""
+"""The four analyses over stored events, as tables or as result topics for the serving side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -98,7 +98,9 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
             for analysis in analyses
         ]
         return (
-            with_running(events, replace(in_order, keys=keys), stream_time=running_max("event_time"))
+            with_running(
+                events, replace(in_order, keys=keys), stream_time=running_max("event_time")
+            )
             .where("stream_time > event_time")
             .select("seq", "event_time", "stream_time", F.inline(F.array(*verdicts)))
             .where("closes_at <= stream_time")

@@ -39,7 +39,7 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site and hour, how often a page's lengths fail to join up, a sign of undelivered edits."""
+    """Per site and hour, how often a page's lengths fail to join up, a sign of lost edits."""
     return pages.length_breaks(read_changes(spark, data_dir))
 
 

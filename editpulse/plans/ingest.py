@@ -89,15 +89,16 @@ def archive_to_analytics(
         rows.selectExpr(f"'{analysis}' AS analysis", "window_start", *_SHARED_COLUMNS[analysis])
         for analysis, rows in analyze(stored.events()).items()
     ]
+    key = ["analysis", "window_start", "wiki"]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
-        "analysis", "window_start", "wiki", "rank_no", "edits", "unique_users", "measure", "severity"
+        *key, "rank_no", "edits", "unique_users", "measure", "severity"
     )
 
 
 def archive_compaction(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 12
 ) -> DataFrame:
-    """The events and their files, in an archive that was filled in many loads and then compacted."""
+    """The events and their files, in an archive that was filled in many loads and compacted."""
     changes = read_table(spark, data_dir, "wiki_changes")
     first, last = changes.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
     cuts = [first + (last - first + 1) * load // loads for load in range(loads + 1)]

@@ -168,7 +168,7 @@ def serving_store_requests(
     start: datetime = DEFAULT_REQUEST_START,
     end: datetime = DEFAULT_REQUEST_END,
 ) -> DataFrame:
-    """The answers to the last-20, range and latest requests, from the stores that serving filled."""
+    """The answers to last-20, range and latest requests, from the stores that serving filled."""
     messages, store, runner = _serving_job(spark, data_dir, work_dir)
     serving.start_serving(messages, store, runner).awaitTermination()
     answers = [

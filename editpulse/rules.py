@@ -43,7 +43,7 @@ SNAPSHOT_INTERVALS = {STATS: MINUTE, BOT_RATIO: 5 * MINUTE}
 
 @dataclass(frozen=True)
 class Retention:
-    """How long snapshots are kept. They go at once, or in epoch-aligned sweeps ``every`` so often."""
+    """How long snapshots are kept. They go at once, or in aligned sweeps ``every`` so often."""
 
     keep: timedelta = HISTORY_RETENTION
     every: timedelta = MICROSECOND

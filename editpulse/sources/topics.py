@@ -117,7 +117,7 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as keyed records or result messages, by default of deployment 0."""
+    """Rows of Spark's Kafka source as keyed records or messages, by default of deployment 0."""
     header = f"get(filter(headers, header -> header.key = '{_DEPLOYMENT_HEADER}'), 0).value"
     deployment = f"try_cast(string({header}) AS bigint)" if "headers" in rows.columns else "NULL"
     return rows.selectExpr(

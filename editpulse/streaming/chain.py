@@ -61,9 +61,8 @@ def start_application(
             stage_done()
             add_analyses(group, spark, decoded, results, runner, deployment_id)
             stage_done()
-            messages = with_heartbeats(
-                results.stream(spark, SCHEMAS["result_records"]), progress.select("last_received_at")
-            )
+            messages = results.stream(spark, SCHEMAS["result_records"])
+            messages = with_heartbeats(messages, progress.select("last_received_at"))
             store = serving_store(folder)
             group.add(start_serving(messages, store, runner / "serve", retention=retention))
             stage_done()

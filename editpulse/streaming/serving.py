@@ -1,7 +1,7 @@
 """The serving side: delivering results, keeping their latest values and recording their history.
 
-Its clock is the greatest ``record_time`` so far. A row that has only that time is a heartbeat, which
-keeps snapshots and retention going while no result arrives.
+Its clock is the greatest ``record_time`` so far. A row that has only that time is a heartbeat,
+which keeps snapshots and retention going while no result arrives.
 """
 
 import logging
@@ -78,7 +78,7 @@ class ServingStore:
         self.latest(entries.sparkSession).create(entries.withColumn("message_id", no_message))
 
     def seed_history(self, snapshots: DataFrame, channel: str) -> None:
-        """Start a history from existing snapshots, unless it exists already. They are never revised."""
+        """Start a history, unless it exists, from snapshots that no message will revise."""
         no_message = ("timestamp(NULL) AS record_time", "bigint(NULL) AS message_id")
         self.history(snapshots.sparkSession, channel).create(snapshots.selectExpr("*", *no_message))
 

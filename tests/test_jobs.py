@@ -124,7 +124,7 @@ def test_compaction_orders_each_day_into_few_files_and_changes_no_event(spark, t
     for load in range(3):
         Archive(spark, str(tmp_path)).add_changes(changes.where(f"seq % 3 = {load}"), load)
     stored = despite_stops(tmp_path, lambda: Archive(spark, str(tmp_path)).compact(100))
-    assert_same(stored.events().select(changes.columns).drop("page_length"), changes.drop("page_length"))
+    assert_same(stored.events().select(changes.columns), changes)
 
     files = sorted(tmp_path.rglob("*.parquet"))
     assert 3 < len(files) <= 3 + len(seconds) / 100

@@ -182,7 +182,9 @@ def test_results_survive_decoding_and_encoding(spark, channel, value, edits):
 
 def test_numbers_in_meta_stay_as_they_were_written(spark):
     def spelled(text):
-        return json.loads(text, parse_int=lambda n: ("number", n), parse_float=lambda n: ("number", n))
+        return json.loads(
+            text, parse_int=lambda n: ("number", n), parse_float=lambda n: ("number", n)
+        )
 
     meta = '{"big":%s,"huge":1e400,"one":1.0,"a|b":["|","1|",{"":-0.0}],"q":"\\":1.5"}' % ("1" * 45)
     texts = spark.createDataFrame([(f'{{"meta":7.0,"meta":{meta}}} 2.5"',)], "text string")

@@ -265,7 +265,9 @@ def test_the_running_application_extends_both_histories_on_keep_alive_lines(spar
 def test_the_wall_clock_keeps_serving_recording_without_messages(spark, tmp_path):
     sent = (datetime.now(timezone.utc) - at(180)).total_seconds()
     land(tmp_path, "result_records", [message(1, sent, {})])
-    messages = with_heartbeats(stream_table(spark, str(tmp_path), "result_records"), wall_clock(spark))
+    messages = with_heartbeats(
+        stream_table(spark, str(tmp_path), "result_records"), wall_clock(spark)
+    )
     store, runner = ServingStore(f"{tmp_path}/store"), Runner(str(tmp_path), timedelta(seconds=1))
     with QueryGroup() as group:
         group.add(start_serving(messages, store, runner))
