@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from editpulse.llm.bpe import with_token_ids
 from editpulse.llm.decontamination import drop_contaminated
 from editpulse.llm.language import LanguageModel, drop_rejected, fit_dictionaries, is_held_out
-from editpulse.llm.minhash import drop_near_duplicates
-from editpulse.llm.queries import ENCODING_VOCABULARY, NEAR_COPIES, SCANNING_VOCABULARY
+from editpulse.llm.minhash import MinHash, drop_near_duplicates
+from editpulse.llm.queries import ENCODING_VOCABULARY, SCANNING_VOCABULARY
 from editpulse.llm.secrets import Scanner, redact_secrets
 from editpulse.llm.tables import read_spread, read_table
 from editpulse.llm.vocabularies import read_ranks, vocabulary_path
 from editpulse.sources.scratch import materialize
 
+# Twenty collections find a pair at exactly this similarity with a probability of 0.9996.
+NEAR_COPIES = MinHash(min_percent=80, shingle_words=5, collections=20)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is uncertain, by dictionaries from their own labels."""
@@ -57,8 +60,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned documents of a corpus folder as token ids.
 
-    Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read again, so a lost
-    executor never repeats an earlier stage.
+    Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read again, so a
+    lost executor never repeats an earlier stage.
     """
     docs = read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES:
