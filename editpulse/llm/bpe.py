@@ -1,74 +1,75 @@
 """Byte-level BPE in linear time, by backtracking from longest matches.
 
 A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours in it are the
-encoding of their own bytes. So the merges need not be replayed: an Aho-Corasick automaton finds the
+encoding of their own bytes. So the merges need not be replayed: the trie of pyahocorasick finds the
 longest token at each position, and the encoder falls back to shorter ones until one is compatible
 with its predecessor. A position that led nowhere is never entered again, which keeps the time
 linear in the length of the text.
 """
 
 from array import array
-from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Mapping
+from functools import cached_property
 from math import inf
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.tasks import per_value, text_of
+from editpulse.llm.tasks import Memo, per_value, text_of
 from editpulse.llm.vocabularies import BYTE_LEVEL_PATTERN, Splitter, letters_known_to_tiktoken
 
-_ROWS_PER_DECODE = 512
+# Two characters beyond Latin-1, which therefore occur in no token.
+_BETWEEN_TOKENS, _UNKNOWN = "\u0100", "\u0101"
 
 
 class Backtracker:
-    """Encodes one pre-token. Tokens are held as Latin-1 text, one character per byte."""
+    """Encodes one pre-token. Tokens are matched as Latin-1 text, one character per byte."""
 
     def __init__(self, ranks: Mapping[bytes, int], cache_entries: int) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._automaton = ahocorasick.Automaton()
-        self._next_shorter = {}
-        for token in self._ranks:
-            self._automaton.add_word(token, (len(token) - 1, token))
-            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-            self._next_shorter[token] = next(filter(self._ranks.__contains__, prefixes), None)
-        self._automaton.make_automaton()
-        self._compatible = lru_cache(cache_entries)(self._stay_apart)
+        # One id beyond the vocabulary stands for the empty token.
+        self._empty = max(ranks.values()) + 1
+        self._texts = [""] * (self._empty + 1)
+        self._next_shorter = array("i", [self._empty]) * len(self._texts)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, rank in self._ranks.items():
+            self._texts[rank], longest = token, self._empty
+            # Every node of the trie names the longest token on the way to it.
+            for end in range(1, len(token) + 1):
+                self._next_shorter[rank], longest = longest, self._ranks.get(token[:end], longest)
+                self._automaton.add_word(token[:end], longest)
+        self._lengths = list(map(len, self._texts))
+        self._reach = max(self._lengths)
+        self._compatible = Memo(self._stay_apart, cache_entries)
 
     def __call__(self, piece: str) -> bytes:
         """The ids of a pre-token, as packed 32-bit integers."""
         data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._tokens(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _tokens(self, data: str) -> list[str]:
-        size, compatible, next_shorter = len(data), self._compatible, self._next_shorter
-        longest = [None] * (size + 1)
-        for last, (reach, token) in self._automaton.iter(data):
-            longest[last - reach] = token
-
-        # An empty token in front makes the first one prove that merges can form it at all.
-        tokens, dead_ends = [""], set()
-        position, token = 0, longest[0]
-        while position < size:
-            if token is None:
-                dead_ends.add(position)
-                position -= len(tokens[-1])
-                token = next_shorter[tokens.pop()]
-            elif position + len(token) in dead_ends or not compatible(tokens[-1], token):
+        whole = self._ranks.get(data)
+        return array("i", self._tokens(data) if whole is None else [whole]).tobytes()
+
+    def _tokens(self, data: str) -> list[int]:
+        automaton, compatible = self._automaton, self._compatible
+        lengths, next_shorter, empty = self._lengths, self._next_shorter, self._empty
+        # The empty token in front makes the first one prove that merges can form it at all.
+        tokens, dead_ends, position = [empty], set(), 0
+        while ahead := data[position : position + self._reach]:
+            token = automaton.get(ahead[: automaton.longest_prefix(ahead)])
+            while position + lengths[token] in dead_ends or not compatible[tokens[-1] * empty + token]:
                 token = next_shorter[token]
-            else:
-                tokens.append(token)
-                position += len(token)
-                token = longest[position]
+                while token == empty:
+                    dead_ends.add(position)
+                    position -= lengths[tokens[-1]]
+                    token = next_shorter[tokens.pop()]
+            tokens.append(token)
+            position += lengths[token]
         return tokens[1:]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, pair: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives just these two."""
+        left, right = (self._texts[token] for token in divmod(pair, self._empty))
         rank_of = self._ranks.get
         parts = list(left + right)
         ranks = [rank_of(one + other, inf) for one, other in zip(parts, parts[1:])]
@@ -94,7 +95,7 @@ class Encoder:
         self,
         ranks: Mapping[bytes, int],
         pattern: str = BYTE_LEVEL_PATTERN,
-        cache_entries: int = 1 << 18,
+        cache_entries: int = 650_000,
     ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -102,8 +103,8 @@ class Encoder:
         self._split = Splitter(pattern, letters_known_to_tiktoken)
 
     @cached_property
-    def _encode_piece(self):
-        return lru_cache(self._cache_entries)(Backtracker(self._ranks, self._cache_entries))
+    def _encode_piece(self) -> Callable[[str], bytes]:
+        return Memo(Backtracker(self._ranks, self._cache_entries), self._cache_entries).__getitem__
 
     def __call__(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._encode_piece, self._split(text))), np.int32)
@@ -128,18 +129,10 @@ def with_decoded(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_
 
     It is null if the list is null or holds an id that is null or not in the vocabulary.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(tokens)
-
-    def decode(id_lists: pa.Array) -> pa.Array:
-        decoded = []
-        for start in range(0, len(id_lists), _ROWS_PER_DECODE):
-            part = pa.concat_arrays([id_lists.slice(start, _ROWS_PER_DECODE)])
-            known = pc.and_(pc.greater_equal(part.values, 0), pc.less(part.values, len(shared.value)))
-            pieces = shared.value.take(pc.if_else(known, part.values, None))
-            lists = pa.ListArray.from_arrays(part.offsets, pieces, mask=part.is_null())
-            decoded.append(pc.binary_join(lists, b""))
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
-
-    return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(ids))
+    by_id = {rank: token.decode("latin-1") for token, rank in ranks.items()}
+    listed = _BETWEEN_TOKENS.join(by_id.get(rank, _UNKNOWN) for rank in range(max(by_id) + 1))
+    # Spark folds this to one constant array, so decoding stays in the JVM.
+    tokens = F.split(F.lit(listed), _BETWEEN_TOKENS)
+    latin_1 = F.array_join(F.transform(ids, lambda rank: F.get(tokens, rank)), "", _UNKNOWN)
+    decoded = F.when(~F.col("decoded").contains(_UNKNOWN), F.encode("decoded", "ISO-8859-1"))
+    return rows.withColumn("decoded", latin_1).withColumn("decoded", decoded)

@@ -26,6 +26,24 @@ _ROWS_PER_SLICE = 256
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
+class Memo(dict):
+    """The results of ``function`` by argument, computed when first looked up.
+
+    At ``entries`` results it forgets the newer half: frequent arguments turn up early, so this keeps
+    them without the bookkeeping on every hit that makes an LRU cache twice as slow and large.
+    """
+
+    def __init__(self, function: Callable[[Any], Any], entries: int) -> None:
+        self._function, self._entries = function, entries
+
+    def __missing__(self, argument: Any) -> Any:
+        if len(self) >= self._entries:
+            while len(self) > self._entries // 2:
+                self.popitem()
+        result = self[argument] = self._function(argument)
+        return result
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, present and future, so that they need not install it."""
     context = spark.sparkContext

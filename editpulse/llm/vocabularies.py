@@ -53,7 +53,7 @@ class Splitter:
 
     def __call__(self, text: str) -> list[str]:
         if text.isascii() or not self._too_new.search(text):
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         as_signs = self._too_new.sub("�", text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
 

@@ -49,9 +49,9 @@ def test_the_work_on_one_endless_word_is_linear():
     class Counting(Backtracker):
         checks = 0
 
-        def _stay_apart(self, left, right):
+        def _stay_apart(self, pair):
             self.checks += 1
-            return super()._stay_apart(left, right)
+            return super()._stay_apart(pair)
 
     word = "".join(random.Random(0).choices("aeinrst", k=20_000))
     backtracker = Counting(ranks(), cache_entries=0)
