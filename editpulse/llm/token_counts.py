@@ -10,7 +10,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from editpulse.llm.tasks import in_slices, per_value, ship_package, text_of
+from editpulse.llm.tasks import Memo, in_slices, per_value, ship_package, text_of
 from editpulse.llm.vocabularies import BYTE_LEVEL_PATTERN, Splitter
 
 _SAMPLE_TASKS = 8
@@ -100,7 +100,7 @@ class TokenCounter:
 
     @cached_property
     def _encoded_length(self) -> Callable[[str], int]:
-        return lru_cache(self._cache_entries)(self._tokenizer.load())
+        return Memo(self._tokenizer.load(), self._cache_entries).__getitem__
 
     def __call__(self, text: str) -> int:
         pieces = self._tokenizer.pre_tokens(text)
@@ -148,7 +148,7 @@ def with_token_counts(
     tokenizer: Tokenizer,
     text: str = "text",
     table: LengthTable | None = None,
-    cache_entries: int = 1 << 18,
+    cache_entries: int = 650_000,
 ) -> DataFrame:
     """Add ``n_tokens``, the number of tokens in each whole text; 0 for a null or empty one.
 
