@@ -9,9 +9,9 @@ TEXT = "#text"
 
 # Elements that end a line of text, and elements whose content is never read as text.
 _BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search
-    section summary table tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
 _UNREAD = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -30,10 +30,10 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
+    footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
@@ -118,10 +118,11 @@ class _TreeBuilder(HTMLParser):
     def _begin_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         words = set(map(str.lower, _NAME_WORD.findall(names)))
+        in_landmark = self._open_tags["article"] or self._open_tags["main"]
         is_furniture = (
             tag in _FURNITURE_TAGS
             or not words.isdisjoint(_FURNITURE_WORDS)
-            or (tag == "header" or "header" in words) and not self._open_tags["article"]
+            or ("header" in (tag, *words) and not in_landmark)
             or "hidden" in attributes
             or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         )
@@ -138,5 +139,7 @@ class _TreeBuilder(HTMLParser):
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             links = min(self._link_chars, len(text))
-            self.nodes.append(Node(TEXT, self._open[-1], len(self._open), text=text, link_chars=links))
+            self.nodes.append(
+                Node(TEXT, self._open[-1], len(self._open), text=text, link_chars=links)
+            )
         self._pieces, self._link_chars = [], 0
