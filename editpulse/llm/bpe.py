@@ -57,7 +57,9 @@ class Backtracker:
         tokens, dead_ends, position = [empty], set(), 0
         while ahead := data[position : position + self._reach]:
             token = automaton.get(ahead[: automaton.longest_prefix(ahead)])
-            while position + lengths[token] in dead_ends or not compatible[tokens[-1] * empty + token]:
+            while (
+                position + lengths[token] in dead_ends or not compatible[tokens[-1] * empty + token]
+            ):
                 token = next_shorter[token]
                 while token == empty:
                     dead_ends.add(position)
@@ -68,7 +70,10 @@ class Backtracker:
         return tokens[1:]
 
     def _stay_apart(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives just these two."""
+        """Whether merging the bytes of two tokens, lowest rank first, gives just these two.
+
+        The pair is packed into one number, which makes its memo small and quick.
+        """
         left, right = (self._texts[token] for token in divmod(pair, self._empty))
         rank_of = self._ranks.get
         parts = list(left + right)

@@ -1,8 +1,8 @@
 """Rendering conversations as training text, after the cheapest repair of their roles.
 
 An automaton says which role may follow which. Dynamic programming finds the cheapest way to make a
-conversation legal by merging a turn into the message before it, relabelling it, or inserting an empty
-message. No text is dropped.
+conversation legal by merging a turn into the message before it, relabelling it, or inserting an
+empty message. No text is dropped.
 
 A conversation of any length is repaired exactly. A long one is cut into parts, each part is reduced
 to the cost of getting from every state to every other, and a second pass of the same algorithm over
@@ -87,7 +87,9 @@ class TurnRules:
     def moves(self) -> list[list[list[Move]]]:
         """The cheapest move by the turn's own role, the state before it and the state after it."""
         states = range(len(self.roles))
-        return [[[self._move(role, old, new) for new in states] for old in states] for role in states]
+        return [
+            [[self._move(role, old, new) for new in states] for old in states] for role in states
+        ]
 
     @cached_property
     def costs(self) -> np.ndarray:
@@ -99,10 +101,12 @@ class TurnRules:
         """By state, the empty messages that bring a conversation to its final role."""
         final = self.roles.index(self.final)
         paths = [() if old == final else self._path(old, final) for old in range(len(self.roles))]
-        return [Move(inf) if path is None else Move(self.insert * len(path), path) for path in paths]
+        return [
+            Move(inf) if path is None else Move(self.insert * len(path), path) for path in paths
+        ]
 
     def cheapest_states(self, steps: np.ndarray, first: int, last: int | None) -> list[int]:
-        """The states from ``first`` through cost matrices to ``last``, or to the cheapest ending."""
+        """The states from ``first`` through cost matrices to ``last``, or to the best ending."""
         totals = np.where(np.arange(len(self.roles)) == first, 0, inf)
         origins = []
         for step in steps:
@@ -118,7 +122,9 @@ class TurnRules:
 
     def transfer(self, roles: list[int]) -> np.ndarray:
         """The least cost of taking some turns from each state to each state, row by row."""
-        product = reduce(lambda one, other: (one[:, :, None] + other).min(axis=1), self.costs[roles])
+        product = reduce(
+            lambda one, other: (one[:, :, None] + other).min(axis=1), self.costs[roles]
+        )
         return product.ravel()
 
     def _move(self, role: int, old: int, new: int) -> Move:
@@ -152,13 +158,13 @@ def render_conversations(
     """Repair and render a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the rendered ``text``, the ``roles`` of the messages
-    that it opens, the counts ``n_turns``, ``n_merged``, ``n_relabelled`` and ``n_inserted``, and the
-    ``cost``. A conversation is one row unless it has over ``part_turns`` turns. Then the texts of its
-    parts, in order, make up the whole, and their counts add up.
+    that it opens, the counts ``n_turns``, ``n_merged``, ``n_relabelled`` and ``n_inserted``, and
+    the ``cost``. A conversation is one row unless it has over ``part_turns`` turns. Then the texts
+    of its parts, in order, make up the whole, and their counts add up.
 
     Turns go by number, nulls last; ties go by role and then by a hash of the text. Repeated rows
-    count once. A null text is empty, a null or unknown role gets the cheapest label, and rows without
-    a ``conv_id`` form one conversation.
+    count once. A null text is empty, a null or unknown role gets the cheapest label, and rows
+    without a ``conv_id`` form one conversation.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -183,10 +189,10 @@ def render_conversations(
 
 
 def _with_cuts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``cut``, which sorts like the turns and is shared by at most ``part_turns`` distinct ones.
+    """Add ``cut``, which sorts like the turns; at most ``part_turns`` distinct ones share it.
 
-    A crowded part is divided evenly along the first ordering column that varies in it, until none is
-    left. Only pre-aggregated counts are shuffled for this.
+    A crowded part is divided evenly along the first ordering column that varies in it, until none
+    is left. Only pre-aggregated counts are shuffled for this.
     """
     rows = rows.withColumn("cut", F.array().cast("array<bigint>"))
     ranges = ", ".join(
@@ -215,11 +221,13 @@ def _with_cuts(rows: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _seams(parts: DataFrame, rules: TurnRules) -> DataFrame:
-    """The number and the ``first`` and ``last`` state of each part; the final part's is left open."""
+    """Each part's number and its ``first`` and ``last`` state. The very last is left open."""
 
     def chained(summaries: pa.Table) -> pa.Table:
         count, size = len(summaries), len(rules.roles)
-        summaries = summaries.take(sorted(range(count), key=summaries["cut"].to_pylist().__getitem__))
+        summaries = summaries.take(
+            sorted(range(count), key=summaries["cut"].to_pylist().__getitem__)
+        )
         steps = summaries["costs"].combine_chunks().flatten().to_numpy().reshape(count, size, size)
         states = rules.cheapest_states(steps, 0, None)
         found = {

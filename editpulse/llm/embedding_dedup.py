@@ -2,9 +2,9 @@
 
 Between unit vectors, a cosine of at least c is a distance of at most sqrt(2 - 2c). Gaussian
 projections, cut into cells a few such distances wide, put near vectors into the same cell far more
-often than distant ones (Datar, Immorlica, Indyk and Mirrokni, 2004). Several cells make the key of a
-table, and enough tables are used to reach the wanted recall. Vectors that share a bucket are compared
-by exact cosine, as a matrix product per tile.
+often than distant ones (Datar, Immorlica, Indyk and Mirrokni, 2004). Several cells make the key of
+a table, and enough tables are used to reach the wanted recall. Vectors that share a bucket are
+compared by exact cosine, as a matrix product per tile.
 """
 
 import math
@@ -65,7 +65,8 @@ class StableHashing:
 def collision_chance(distance: float, width: float) -> float:
     """The probability that one projection puts two points at this distance into the same cell."""
     ratio = width / distance
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-ratio**2 / 2)
+    across_a_wall = -math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
+    return math.erf(ratio / math.sqrt(2)) - across_a_wall
 
 
 def embedding_groups(
@@ -89,7 +90,9 @@ def embedding_groups(
     points = materialize(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        )
     )
     hashing = StableHashing.planned(points.count(), min_cosine, recall)
     ship_package(vectors.sparkSession)
@@ -179,7 +182,8 @@ def _links_in_tile(
         ones, others = ones[is_new], others[is_new]
 
     ids, copies = tile["id"].to_numpy()[involved], tile["copies"].to_numpy()[involved]
-    links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
+    links = np.bincount(ones, copies[others], len(ids))
+    links += np.bincount(others, copies[ones], len(ids))
     yield ids[links > 0], spanning_forest(ids, ones, others)[links > 0], links[links > 0]
 
 

@@ -5,8 +5,8 @@ states carry down and evidence carry up, so a two-word paragraph within an artic
 one within the comments goes. A run of text is kept if its marginal for content exceeds one half.
 
 The model is trained on a bounded sample of labelled pages. Where no labels are at hand, pages that
-mark their article with ``<article>`` or ``<main>`` label themselves. Every example is also shown with
-such markup hidden, so that the model learns to manage from the shape of the tree alone.
+mark their article with ``<article>`` or ``<main>`` label themselves. Every example is also shown
+with such markup hidden, so that the model learns to manage from the shape of the tree alone.
 """
 
 import math
@@ -50,8 +50,8 @@ _MOSTLY = 0.8
 class Layout:
     """What can be measured on a page's tree, node by node.
 
-    The core is where the article seems to be: the landmark with the most prose, or else the container
-    with the most prose close below it. Prose is text outside links and furniture.
+    The core is where the article seems to be: the landmark with the most prose, or else the
+    container with the most prose close below it. Prose is text outside links and furniture.
     """
 
     def __init__(self, nodes: Sequence[Node]) -> None:
@@ -69,7 +69,8 @@ class Layout:
         """The tree with the features that ``PRIOR_WEIGHTS`` names."""
         is_text = np.array([node.tag == TEXT for node in self.nodes])
         link_density = self._link_chars / np.maximum(self._chars, 1)
-        is_link_list = (self.totals(is_text.tolist()) >= _LINKS_IN_A_LIST) & (link_density > _MOSTLY)
+        is_list = self.totals(is_text.tolist()) >= _LINKS_IN_A_LIST
+        is_link_list = is_list & (link_density > _MOSTLY)
         in_core = self.below([self.core])
         headlines = self._headline(in_core)
         above = np.zeros(len(self.nodes), bool)
@@ -164,9 +165,9 @@ def fit_extractor(
 ) -> TreeModel:
     """Train on at most ``sample_pages`` distinct pages of at most ``max_page_bytes`` each.
 
-    The column ``label`` holds a page's main text, one block per line. Pages where it is null, or all
-    if it is not given, are labelled by their markup if they can be. Without any labelled page the
-    result is the prior.
+    The column ``label`` holds a page's main text, one block per line. Pages where it is null, or
+    all if it is not given, are labelled by their markup if they can be. Without any labelled page
+    the result is the prior.
     """
     total = max(pages.count(), 1)
     sample = (
@@ -189,8 +190,8 @@ def with_main_text(pages: DataFrame, model: TreeModel, html: str = "html") -> Da
     """Add ``text``: the content blocks of each whole page, in order, one per line.
 
     Character references are decoded, and white space within a block becomes one space. The text is
-    empty for a null or empty page and for one without content. Every row is kept, repeated ones too,
-    and nothing is shuffled.
+    empty for a null or empty page and for one without content. Every row is kept, repeated ones
+    too, and nothing is shuffled.
     """
     extract = per_slice(pages.sparkSession, partial(main_texts, model), "string")
     return pages.withColumn("text", extract(text_of(html)))
@@ -208,7 +209,7 @@ def main_texts(model: TreeModel, pages: Sequence[str]) -> list[str]:
 
 
 def _examples(html: str, main_text: str | None) -> Iterator[tuple[Forest, np.ndarray]]:
-    """A page with the true state of each node, once as it is and once without its markup's hints."""
+    """A page with the true state of each node, as it is and without its markup's hints."""
     layout = Layout(parse_page(html))
     if main_text is not None:
         blocks = set(main_text.split("\n")) - {""}

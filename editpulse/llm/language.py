@@ -46,7 +46,8 @@ class LanguageModel:
 
     A text is compressed in chunks of ``chunk_bytes``, so that a long one keeps drawing on the
     dictionary rather than on itself. The score is the share of bytes that the best language saves
-    over the second best (over no dictionary, if only one is known); below ``min_margin`` it rejects.
+    over the second best (over no dictionary, if only one is known); below ``min_margin`` it
+    rejects.
     """
 
     def __init__(
@@ -75,7 +76,9 @@ class LanguageModel:
         parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
         dictionaries = []
         for content in self.dictionaries.values():
-            dictionaries.append(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
+            dictionaries.append(
+                zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            )
             dictionaries[-1].precompute_compress(compression_params=parameters)
         return [
             zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
@@ -124,8 +127,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``rejected``, judging each whole text.
 
     A rejected text still gets its best language. One that is null or has no letter, and any text
-    under a model without languages, is rejected as ``und`` with score 0. Every row is kept, repeated
-    ones too, and nothing is shuffled.
+    under a model without languages, is rejected as ``und`` with score 0. Every row is kept,
+    repeated ones too, and nothing is shuffled.
     """
     return with_fields(docs, per_value(docs.sparkSession, model, _PREDICTION)(text_of(text)))
 

@@ -37,14 +37,14 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences whose template some passage matches with a Dice of ``min_percent`` or more.
 
-    Case, signs, line breaks and the spelling of "licence" do not matter, and a passage counts for its
-    best template only. Returns ``doc_id``, the ``license`` of the best match with its ``dice``, and
-    all ``licenses`` found, sorted. The best match shares the most bigrams; ties go to the higher Dice
-    and then to the least name.
+    Case, signs, line breaks and the spelling of "licence" do not matter, and a passage counts for
+    its best template only. Returns ``doc_id``, the ``license`` of the best match with its ``dice``,
+    and all ``licenses`` found, sorted. The best match shares the most bigrams; ties go to the
+    higher Dice and then to the least name.
 
     A text without a match, or a null or empty one, gets null, 0 and no licences. Rows that repeat
-    both id and text are reported once. The templates are broadcast, and refused if they have more than
-    ``MAX_TEMPLATE_CHARS`` characters in all.
+    both id and text are reported once. The templates are broadcast, and refused if they have more
+    than ``MAX_TEMPLATE_CHARS`` characters in all.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
@@ -134,7 +134,7 @@ def _passages(sentences: DataFrame) -> DataFrame:
 
 
 def _best_templates(passages: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
-    """For each passage that matches, the ``license``, ``dice`` and ``common`` bigrams of the best."""
+    """The ``license``, ``dice`` and ``common`` bigrams of each passage's best match, if any."""
     sizes_allow = F.expr(f"200 * least(size, length) >= {min_percent} * (size + length)")
     return (
         passages.selectExpr("passage", "size(bigrams) AS size", "explode(bigrams) AS own")

@@ -83,8 +83,8 @@ def near_duplicate_groups(
     """Group the documents that links join, directly or through others.
 
     Returns per row ``doc_id``, ``n_shingles`` (the size of its set), ``component_id`` (the least id
-    in its group) and ``kept`` (it is that id). A text that is null or has no word links with nothing,
-    and neither does a row without an id; these are kept. Repeated rows get equal results.
+    in its group) and ``kept`` (it is that id). A text that is null or has no word links with
+    nothing, and neither does a row without an id; these are kept. Repeated rows get equal results.
     """
     texts = docs.select(
         F.col(doc_id).cast("bigint").alias("id"),
@@ -116,7 +116,8 @@ def near_duplicate_groups(
         .where("copies > 1 OR component < id")
         .selectExpr("digest", "coalesce(component, id) AS least")
     )
-    return lookup(signed.select("id", "size", "digest"), groups, ["digest"], "left", "id").selectExpr(
+    rows = signed.select("id", "size", "digest")
+    return lookup(rows, groups, ["digest"], "left", spread_by="id").selectExpr(
         "id AS doc_id",
         "size AS n_shingles",
         "if(least < id, least, id) AS component_id",
@@ -246,7 +247,9 @@ def _confirmed_groups(blocks: DataFrame, rule: MinHash) -> DataFrame:
 
     def links(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         if len(block) > 1:
-            sets = [shingle_set(text or b"", rule.shingle_words) for text in block["text"].to_pylist()]
+            sets = [
+                shingle_set(text or b"", rule.shingle_words) for text in block["text"].to_pylist()
+            ]
             nodes = block["node"].to_numpy()
             roots = spanning_forest(nodes, *similar_pairs(sets, rule.min_percent))
             yield roots[roots != nodes], nodes[roots != nodes]

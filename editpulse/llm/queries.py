@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a corpus folder, with the production settings.
 
-Long outputs such as token ids and spans are reported as counts and digests, which makes runs cheap to
-store and to compare. Vocabulary files come from ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+Long outputs such as token ids and spans are reported as counts and digests, which makes runs cheap
+to store and to compare. Vocabulary files come from ``tokenizer_dir``, by default
+``$TOKENIZER_DIR``.
 """
 
 from collections.abc import Callable
@@ -129,7 +130,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equivalent_sql(query: Callable[..., DataFrame]) -> str:
-    """DuckDB SQL that states a query's result by brute force, for those that have a file in ``sql``."""
+    """DuckDB SQL that states a query's result by brute force, if ``sql`` has a file for it."""
     return (resources.files(__package__) / "sql" / f"{query.__name__}.sql").read_text("utf-8")
 
 

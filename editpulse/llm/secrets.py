@@ -62,15 +62,18 @@ class Span(NamedTuple):
 class Scanner:
     """Finds the secrets of one text.
 
-    A run of at least ``min_chars`` key characters is ``random`` if the vocabulary ``ranks`` gives it
-    fewer than ``max_chars_per_token``. Runs that a shape has found already are not reported again.
+    A run of at least ``min_chars`` key characters is ``random`` if the vocabulary ``ranks`` gives
+    it fewer than ``max_chars_per_token``. Runs that a shape has found already are not reported
+    again.
     """
 
     def __init__(
         self, ranks: Mapping[bytes, int], min_chars: int = 20, max_chars_per_token: float = 2.0
     ) -> None:
         self._ranks, self._max_chars_per_token = dict(ranks), max_chars_per_token
-        self._candidate = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}")
+        self._candidate = re.compile(
+            rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}"
+        )
 
     def spans(self, text: str) -> list[Span]:
         """All secrets, by start and then in the order of ``KINDS``."""
@@ -124,7 +127,8 @@ def with_secrets(docs: DataFrame, scanner: Scanner, text: str = "text") -> DataF
     kept, repeated ones too, and nothing is shuffled.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return docs.withColumn("secrets", per_value(docs.sparkSession, scanner.spans, spans)(text_of(text)))
+    scan = per_value(docs.sparkSession, scanner.spans, spans)
+    return docs.withColumn("secrets", scan(text_of(text)))
 
 
 def redact_secrets(

@@ -6,7 +6,8 @@ texts AS (
     FROM documents
 ),
 words AS (
-    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
+        unnest(words) AS word
     FROM texts
 ),
 shingles AS (

@@ -29,8 +29,8 @@ _shipped_to: WeakSet[SparkContext] = WeakSet()
 class Memo(dict):
     """The results of ``function`` by argument, computed when first looked up.
 
-    At ``entries`` results it forgets the newer half: frequent arguments turn up early, so this keeps
-    them without the bookkeeping on every hit that makes an LRU cache twice as slow and large.
+    At ``entries`` results it forgets the newer half: frequent arguments turn up early, so this
+    keeps them without the bookkeeping on every hit that makes an LRU cache twice as slow and large.
     """
 
     def __init__(self, function: Callable[[Any], Any], entries: int) -> None:

@@ -27,8 +27,9 @@ def map_tiles(
     are known to need no comparison, so slices of them never meet: a bucket in which all but a few
     are settled takes linear work.
 
-    ``compare(tile, left, right)`` gets the rows of a tile and the places of its two sides, which are
-    one and the same array for a single slice. It yields an integer array for each of ``columns``.
+    ``compare(tile, left, right)`` gets the rows of a tile and the places of its two sides, which
+    are one and the same array for a single slice. It yields an integer array for each of
+    ``columns``.
     """
     large = (
         entries.groupBy("bucket")
@@ -66,9 +67,7 @@ def map_tiles(
     return map_groups(tiles, ["bucket", "low", "high"], with_sides, columns)
 
 
-def spanning_forest(
-    ids: np.ndarray, ones: np.ndarray, others: np.ndarray
-) -> np.ndarray:
+def spanning_forest(ids: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """For each of ``ids``, the least id that it reaches by the links between places in ``ids``."""
     by_id = np.argsort(ids, kind="stable")
     rank = np.argsort(by_id)

@@ -31,8 +31,9 @@ _PROBE = "Count these words, 12 of them:  twice über\n the end. Do they add up?
 class Tokenizer:
     """A ``tokenizers`` file (``.json``) or a SentencePiece model (``.model``), seen as pre-tokens.
 
-    A plain byte-level vocabulary is cut by its own pattern and around its special strings. Any other
-    is cut at single spaces between words, and is refused if that changes the count of a probe text.
+    A plain byte-level vocabulary is cut by its own pattern and around its special strings. Any
+    other is cut at single spaces between words, and is refused if that changes the count of a probe
+    text.
     """
 
     def __init__(self, path: Path | str) -> None:
@@ -154,8 +155,9 @@ def with_token_counts(
 
     Every row is kept, repeated ones too. Without a ``table``, one is built from the documents.
     """
-    counter = TokenCounter(tokenizer, table or frequent_lengths(docs, tokenizer, text), cache_entries)
-    return docs.withColumn("n_tokens", per_value(docs.sparkSession, counter, "bigint")(text_of(text)))
+    table = table or frequent_lengths(docs, tokenizer, text)
+    count = per_value(docs.sparkSession, TokenCounter(tokenizer, table, cache_entries), "bigint")
+    return docs.withColumn("n_tokens", count(text_of(text)))
 
 
 def _hashes(pieces: Sequence[str]) -> np.ndarray:

@@ -55,7 +55,9 @@ class TreeModel:
         beliefs = np.exp(inside - _log_sum(inside)[:, None])
         expected = np.zeros_like(self.transitions)
         for nodes in forest.levels:
-            given_parent = np.exp(self.transitions + inside[nodes, None, :] - upward[nodes, :, None])
+            given_parent = np.exp(
+                self.transitions + inside[nodes, None, :] - upward[nodes, :, None]
+            )
             joint = beliefs[forest.parents[nodes], :, None] * given_parent
             beliefs[nodes] = joint.sum(axis=1)
             expected += joint.sum(axis=0)

@@ -7,6 +7,7 @@ import base64
 import os
 import re
 import sys
+from array import array
 from collections.abc import Callable, Mapping
 from functools import cache
 from itertools import chain
@@ -54,7 +55,7 @@ class Splitter:
     def __call__(self, text: str) -> list[str]:
         if text.isascii() or not self._too_new.search(text):
             return self._pattern.findall(text, concurrent=False)
-        as_signs = self._too_new.sub("�", text)
+        as_signs = self._too_new.sub("\ufffd", text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
 
 
@@ -66,8 +67,8 @@ def letters_known_to_tiktoken(text: str) -> str:
 
 @cache
 def _too_new(known_letters: Callable[[str], str]) -> re.Pattern:
-    code_points = chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
-    letters = "".join(regex.findall(f"{LETTER_OR_NUMBER}+", "".join(map(chr, code_points))))
+    code_points = array("I", chain(range(0xD800), range(0xE000, sys.maxunicode + 1)))
+    letters = "".join(regex.findall(f"{LETTER_OR_NUMBER}+", code_points.tobytes().decode("utf-32")))
     unknown = set(map(ord, letters)) - set(map(ord, known_letters(letters)))
     if not unknown:
         return re.compile("(?!)")

@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "It's they'll 'S ''re don't",
     "naïve café İSTANBUL ΟΔΟΣ ß 中文字符 🙂👩‍👩‍👧 ١٢٣",
     "a<|endoftext|>b  <|endoftext|> <|endoftext",
-    "\x00\x01\x1c\x1f\x85\xa0  ﻿",
-    "letters of a recent Unicode version: a՘!b \U000323b0x 1\U00011de0",
+    "\x00\x01\x1c\x1f\x85\xa0\u2028 \ufeff",
+    "letters of a recent Unicode version: a\u0558!b \U000323b0x 1\U00011de0",
     "a" * 5000,
     " " * 3000 + "end",
     "twice",

@@ -84,6 +84,8 @@ def test_the_query_digests_every_document(spark, data_dir):
     expected = []
     for row in table_rows(data_dir, "documents"):
         ids = encoders()[1](row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
+        digests = (
+            sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"])
+        )
         expected.append((row["doc_id"], len(ids), *digests))
     assert tuples(queries.token_round_trips(spark, data_dir)) == sorted(expected)

@@ -21,7 +21,9 @@ def least_cost(roles: tuple, state: str = "", insertions: int = 2) -> float:
         return 0
     options = [float("inf")]
     if insertions:
-        options += [RULES.insert + least_cost(roles, new, insertions - 1) for new in FOLLOWERS[state]]
+        options += [
+            RULES.insert + least_cost(roles, new, insertions - 1) for new in FOLLOWERS[state]
+        ]
     for new in [*FOLLOWERS[state], state] if roles else []:
         label = 0 if roles[0] == new else RULES.relabel if roles[0] else RULES.assign
         options += [label + RULES.merge * (new == state) + least_cost(roles[1:], new)] * bool(new)
@@ -42,7 +44,9 @@ def assert_repaired(text: str, cost: int, roles: tuple) -> None:
 def test_every_short_sequence_of_roles_gets_its_cheapest_repair(spark):
     names = ("system", "user", "assistant", None)
     cases = [roles for length in range(1, 6) for roles in product(names, repeat=length)]
-    rows = [(n, at, role, str(at)) for n, roles in enumerate(cases) for at, role in enumerate(roles)]
+    rows = [
+        (n, at, role, str(at)) for n, roles in enumerate(cases) for at, role in enumerate(roles)
+    ]
     rendered = render_conversations(spark.createDataFrame(rows, SCHEMA), template=SHORT)
     found = tuples(rendered, "conv_id", "text", "cost")
     assert len(found) == len(cases)
@@ -56,11 +60,15 @@ def test_a_long_conversation_is_repaired_exactly_in_bounded_parts(spark):
     rows = [(1, number, role, str(at)) for at, (number, role) in enumerate(zip(numbers, roles))]
     tied = [(2, 0, "user", f"tie {n}") for n in range(60)] + [(2, 0, "user", "same")] * 60
     turns = spark.createDataFrame(rows + tied, SCHEMA)
-    parts = dicts(render_conversations(turns, template=SHORT, part_turns=16).orderBy("conv_id", "part"))
+    parts = dicts(
+        render_conversations(turns, template=SHORT, part_turns=16).orderBy("conv_id", "part")
+    )
     assert max(part["n_turns"] for part in parts) <= 16
     long, ties = (list(group) for _, group in groupby(parts, lambda part: part["conv_id"]))
-    assert [(part["part"], part["n_parts"]) for part in long] == [(n, len(long)) for n in range(len(long))]
-    assert_repaired("".join(part["text"] for part in long), sum(part["cost"] for part in long), roles)
+    assert [part["part"] for part in long] == list(range(long[0]["n_parts"]))
+    assert_repaired(
+        "".join(part["text"] for part in long), sum(part["cost"] for part in long), roles
+    )
     assert sum(part["n_turns"] for part in ties) == 61
 
 

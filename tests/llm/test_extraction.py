@@ -18,15 +18,17 @@ from tests.llm.corpora import with_clutter, words
 
 PROSE = "This paragraph is long enough to be taken for a part of the article itself."
 NOISE = "Readers, sponsors and lawyers also have rather a lot to say on this page. " * 2
-BODY = f"<p>{PROSE}</p><p>Yes.</p><h2>Part</h2><p>{PROSE} <a href=/x>Link</a></p><ul><li>A<li>B</ul>"
+BODY = f"<p>{PROSE}</p><p>Yes.<h2>Part</h2><p>{PROSE} <a href=/x>Link</a></p><ul><li>A<li>B</ul>"
 ARTICLE = f"Title\n{PROSE}\nYes.\nPart\n{PROSE} Link\nA\nB"
 MENU = "<ul>" + "<li><a href=/>Home</a></li>" * 5 + "</ul>"
 COMMENT = f"<div><div>Reader</div><p>{NOISE}</p></div>"
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title
-        </h1></header>{BODY}<footer>Tags</footer></article><p>{NOISE}</main><aside>{NOISE}</aside>""",
-    "furniture inside": f"""<article><h1>Title</h1><div class="ad-slot">{NOISE}</div>{BODY}<form>Send
-        </form><div hidden>No</div>{MENU}<section id=comments>{COMMENT * 20}</section></article>""",
+        </h1></header>{BODY}<footer>Tags</footer></article><p>{NOISE}</main>
+        <aside>{NOISE}</aside>""",
+    "furniture inside": f"""<article><h1>Title</h1><div class="ad-slot">{NOISE}</div>{BODY}
+        <form>Send</form><div hidden>No</div>{MENU}
+        <section id=comments>{COMMENT * 20}</section></article>""",
     "comments as articles": f"""<article><h1>Title</h1>{BODY}</article>
         <div class=commentList>{f"<article><p>{NOISE * 3}</article>" * 3}</div>""",
     "named blocks": f"""<div class="page has-sidebar"><div class=cookie-notice>Accept</div>
@@ -35,7 +37,7 @@ LAYOUTS = {
         <h1>Title</h1>{BODY}</div><div class=comments>{COMMENT * 9}</div></div>""",
     "nameless blocks": f"""<div><div>{MENU}</div><div>We use cookies.</div><div><h1>Title</h1>{BODY}
         </div><div>{COMMENT * 3}</div><div>All of this is ours.</div></div>""",
-    "detached headline": f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div><div>Bye</div>",
+    "detached headline": f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div>Bye",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td>Buy now<tr><td>Imprint</table>",
     "one form": f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div></form>",
     "bare": f"<h1>Title</h1>{BODY}",
@@ -87,17 +89,24 @@ def test_odd_pages(spark, model):
         "": "",
         "plain text": "plain text",
         f"<nav>{MENU}</nav><footer>Imprint</footer>": "",
-        "<p>a &amp;lt; b&nbsp;&eacute;&#x1F642;\n\t<b>bo</b>ld<br>1 < 2": "a &lt; b é🙂 bold 1 < 2",
+        "<p>a &amp;lt; b&nbsp;&eacute;&#x1F642;": "a &lt; b é🙂",
+        "<p>in\n\t<b>bo</b>ld<br>1 < 2": "in bold 1 < 2",
         '<p>a<script>"</p>"</script><!-- <p>no --><style>p{}</style><![x]>b<a href="': "ab",
         "<div>" * 5000 + "deep": "deep",
         "<article>" + "<p>long</p>" * 20_000: "\n".join(["long"] * 20_000),
     }
-    pages = with_clutter(spark.createDataFrame(enumerate([*cases, ""]), "n int, html string"), "text")
-    assert tuples(with_main_text(pages, model), "n", "text") == list(enumerate([*cases.values(), ""]))
+    pages = with_clutter(
+        spark.createDataFrame(enumerate([*cases, ""]), "n int, html string"), "text"
+    )
+    assert tuples(with_main_text(pages, model), "n", "text") == list(
+        enumerate([*cases.values(), ""])
+    )
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ -- & &# ; = \" p div td a h1 svg x 9".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< > </ <! <![ -- & &# ; = \" p div td a h1 svg x 9".split() + [" "]))
+)
 def test_no_markup_is_too_broken(pieces):
     assert len(main_texts(PRIOR, ["".join(pieces), "&#" + "9" * 5000])) == 2
 

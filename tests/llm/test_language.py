@@ -15,7 +15,9 @@ GERMAN = "Das Wetter war kalt, und die Kinder blieben zu Hause, um ihre Bücher
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    rows = [(ENGLISH, "en"), (ENGLISH, "en"), (GERMAN, "de"), (None, "fr"), ("42", "es"), ("x", None)]
+    rows = [
+        (ENGLISH, "en"), (ENGLISH, "en"), (GERMAN, "de"), (None, "fr"), ("42", "es"), ("x", None)
+    ]
     return LanguageModel(fit_dictionaries(spark.createDataFrame(rows, "text string, lang string")))
 
 
@@ -27,7 +29,9 @@ def test_held_out_documents_are_identified_without_their_labels(spark, data_dir,
     rows = tuples(queries.document_languages(spark, str(tmp_path)))
     assert [row[:2] for row in rows] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(truth)]
     assert all(0 <= score <= 1 and lang != "wrong" for _, _, lang, score, _ in rows)
-    right = [lang == truth[n] and not rejected for n, held_out, lang, _, rejected in rows if held_out]
+    right = [
+        lang == truth[n] and not rejected for n, held_out, lang, _, rejected in rows if held_out
+    ]
     assert sum(right) >= 0.97 * len(right)
 
 
@@ -48,12 +52,14 @@ def test_odd_rows_and_narrow_margins(spark, model):
         (4, "en", False),
         (5, "de", False),
     ]
-    assert tuples(drop_rejected(docs, model), "doc_id", "rejected") == [(4, "clutter"), (5, "clutter")]
+    assert tuples(drop_rejected(docs, model), "doc_id", "rejected") == [
+        (4, "clutter"), (5, "clutter")
+    ]
 
 
 def test_one_language_is_measured_against_none_and_none_rejects_all(model):
     english_only = LanguageModel({"en": model.dictionaries["en"]})
-    assert [english_only(text).rejected for text in (ENGLISH, "Привет, как дела")] == [False, True]
+    assert english_only("Привет, как дела").rejected and not english_only(ENGLISH).rejected
     assert LanguageModel({})(ENGLISH) == ("und", 0, True)
 
 

@@ -53,7 +53,7 @@ def test_query_runs_on_empty_tables(side_by_side, empty_corpus, query):
     side_by_side(check)
 
 
-def test_each_stage_of_the_pipeline_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_path):
+def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_path):
     items = table_rows(data_dir, "benchmark")
     quoted = max((item["text"] for item in items), key=len)
     clean = {}
@@ -67,7 +67,9 @@ def test_each_stage_of_the_pipeline_takes_effect_and_clean_documents_stay(spark,
     secret = {**second, "text": second["text"] + " password = correct.horse.battery"}
     planted = [first["text"], first["text"] + " extra", quoted, "1 2 3", None]
     rows = [first, secret, *rest]
-    rows += [{**first, "doc_id": 10**9 + n, "text": text, "lang": None} for n, text in enumerate(planted)]
+    rows += [
+        {**first, "doc_id": 10**9 + n, "text": text, "lang": None} for n, text in enumerate(planted)
+    ]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(items), tmp_path / "benchmark.parquet")
 

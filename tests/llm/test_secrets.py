@@ -24,8 +24,11 @@ def scanner() -> Scanner:
 
 
 def shapes_by_brute_force(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    assign = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, length in rules
@@ -83,7 +86,10 @@ def test_redaction_changes_only_secrets_and_their_lengths(spark, scanner):
     docs = with_clutter(documents(spark, [dirty, *ODD_TEXTS]), "secrets").selectExpr("*", "7L AS n")
     redacted = redact_secrets(docs, scanner, length="n")
     clean = "token=[REDACTED] and [REDACTED]" + " more" * 200_000
-    expected = [(n, "[REDACTED]", 10) if text == "a" * 5000 else (n, text, 7) for n, text in enumerate(ODD_TEXTS, 1)]
+    expected = [
+        (n, "[REDACTED]", 10) if text == "a" * 5000 else (n, text, 7)
+        for n, text in enumerate(ODD_TEXTS, 1)
+    ]
     assert tuples(redacted, "doc_id", "text", "n") == [(0, clean, len(clean)), *expected]
     assert with_secrets(redacted, scanner).where("size(secrets) <> 0").isEmpty()
 
