@@ -71,9 +71,10 @@ def expire(table: Table, cutoff: datetime, time: str = "recorded_at") -> bool:
     """
     boundary = time_part(cutoff)
     affected = {part for part in table.parts if part <= time_part(cutoff - MICROSECOND)}
-    if affected:
-        remaining = table.read(affected & {boundary}).where(F.col(time) >= instant(cutoff))
-        table.replace(remaining, affected)
+    if boundary in affected:
+        table.replace(table.read({boundary}).where(F.col(time) >= instant(cutoff)), affected)
+    elif affected:
+        table.drop(affected)
     return bool(affected)
 
 

@@ -143,6 +143,10 @@ class Table:
         if not self.has_batch(batch_id):
             self._commit(rows, self._write(self._parted(rows)), self._held(parts), batch_id, notes)
 
+    def drop(self, parts: Collection[int]) -> None:
+        """Drop the rows of whole parts, which takes no Spark job."""
+        self._commit(self.read(()), {}, self._held(parts), None, {})
+
     def fold(
         self,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
