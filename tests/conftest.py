@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
     "spark.sql.ui.explainMode": "simple",
+    # Thousands of tiny jobs gain nothing from the optimizing compiler or from reserved disk space.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

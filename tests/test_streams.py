@@ -87,6 +87,7 @@ def test_stops_and_restarts_do_not_change_the_result(
     side_by_side, awkward_dir, tmp_path_factory, name, table, arrival_order
 ):
     def check(spark, name, table, arrival_order):
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
         folder = tmp_path_factory.mktemp(name)
         rows = table_rows(awkward_dir, table)
         rows.sort(key=lambda row: [row[column] for column in arrival_order.split()])
