@@ -112,7 +112,8 @@ class Encoder:
         return Memo(Backtracker(self._ranks, self._cache_entries), self._cache_entries).__getitem__
 
     def __call__(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._encode_piece, self._split(text))), np.int32)
+        packed = (b"".join(map(self._encode_piece, pieces)) for pieces in self._split(text))
+        return np.frombuffer(b"".join(packed), np.int32)
 
 
 def with_token_ids(

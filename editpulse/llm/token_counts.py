@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -46,18 +47,16 @@ class Tokenizer:
             specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
             self._specials = re.compile(f"({'|'.join(map(re.escape, specials[::-1])) or '(?!)'})")
         length_of = self.load()
-        if sum(map(length_of, self.pre_tokens(_PROBE))) != length_of(_PROBE):
+        if sum(map(length_of, chain(*self.pre_tokens(_PROBE)))) != length_of(_PROBE):
             raise ValueError(f"the tokenizer {path} does not encode words independently")
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The parts of a text whose token counts add up to its own."""
+    def pre_tokens(self, text: str) -> Iterator[list[str]]:
+        """The parts of a text whose token counts add up to its own, some at a time."""
         if self._splitter is None:
-            return _BETWEEN_WORDS.split(text)
-        parts = self._specials.split(text)
-        pieces = parts[1::2]
-        for ordinary in parts[::2]:
-            pieces += self._splitter(ordinary)
-        return pieces
+            yield _BETWEEN_WORDS.split(text)
+            return
+        for place, part in enumerate(self._specials.split(text)):
+            yield from [[part]] if place % 2 else self._splitter(part)
 
     def load(self) -> Callable[[str], int]:
         """The library's own count: nothing added at either end, no truncation and no padding."""
@@ -104,7 +103,9 @@ class TokenCounter:
         return Memo(self._tokenizer.load(), self._cache_entries).__getitem__
 
     def __call__(self, text: str) -> int:
-        pieces = self._tokenizer.pre_tokens(text)
+        return sum(map(self._count, self._tokenizer.pre_tokens(text)))
+
+    def _count(self, pieces: list[str]) -> int:
         lengths = self._table.lengths(pieces)
         misses = map(pieces.__getitem__, np.flatnonzero(lengths == 0).tolist())
         return int(lengths.sum()) + sum(map(self._encoded_length, misses))
@@ -126,9 +127,8 @@ def frequent_lengths(
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            for texts in in_slices(batch.column(0)):
-                for one in texts:
-                    counts.update(tokenizer.pre_tokens(one))
+            for whole_text in chain.from_iterable(in_slices(batch.column(0))):
+                counts.update(chain.from_iterable(tokenizer.pre_tokens(whole_text)))
         if repeated := [entry for entry in counts.most_common(entries) if entry[1] > 1]:
             yield pa.record_batch(list(map(list, zip(*repeated))), names=["piece", "count"])
 

@@ -8,9 +8,9 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import regex
@@ -22,6 +22,9 @@ BYTE_LEVEL_PATTERN = (
 )
 LETTER_OR_NUMBER = r"[\p{L}\p{N}]"
 
+_A_SIGN = "\ufffd"
+_PIECES_PER_LIST = 1 << 18
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
@@ -52,11 +55,15 @@ class Splitter:
         self._pattern = regex.compile(pattern)
         self._too_new = _too_new(known_letters)
 
-    def __call__(self, text: str) -> list[str]:
-        if text.isascii() or not self._too_new.search(text):
-            return self._pattern.findall(text, concurrent=False)
-        as_signs = self._too_new.sub("\ufffd", text)
-        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
+    def __call__(self, text: str) -> Iterator[list[str]]:
+        """The pre-tokens in order, in lists of bounded length however long the text is."""
+        masked = text if text.isascii() else self._too_new.sub(_A_SIGN, text)
+        if len(text) <= _PIECES_PER_LIST and masked == text:
+            yield self._pattern.findall(text, concurrent=False)
+            return
+        pieces = (text[match.start() : match.end()] for match in self._pattern.finditer(masked))
+        while some := list(islice(pieces, _PIECES_PER_LIST)):
+            yield some
 
 
 def letters_known_to_tiktoken(text: str) -> str:
