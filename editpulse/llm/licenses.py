@@ -8,9 +8,9 @@ Dice can reach t only if the sizes of two sets are within a factor of (2 - t) /
 templates that a passage is joined with. A passage is scored once, however many documents repeat it.
 """
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,15 +71,12 @@ def scan_licenses(
 
 def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
     """One row per template and bigram."""
-    table = pa.table(
-        {
-            "template": pa.array(range(len(templates)), pa.int32()),
-            "license": pa.array([template.license for template in templates], pa.string()),
-            "text": pa.array([template.text for template in templates], pa.string()),
-        }
-    )
+    listed = F.lit(json.dumps([template._asdict() for template in templates]))
+    rows = F.posexplode(F.from_json(listed, "array<struct<license: string, text: string>>"))
     return (
-        spark.createDataFrame(table)
+        spark.range(1, numPartitions=1)
+        .select(rows.alias("template", "row"))
+        .select("template", "row.*")
         .withColumn("words", _words("text"))
         .withColumn("bigrams", F.array_distinct(_bigrams("words")))
         .selectExpr("template", "license", "size(bigrams) AS length", "explode(bigrams) AS bigram")

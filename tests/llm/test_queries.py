@@ -1,14 +1,18 @@
 """The queries against their SQL and on empty tables, and the pipeline from end to end."""
 
+import re
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from editpulse.llm import queries
 from editpulse.llm.vocabularies import read_ranks, tiktoken_encoding, vocabulary_path
 from tests.helpers import assert_same, dicts, table_rows
+from tests.llm.corpora import physical_plan
 
 TABLES = ("documents", "embeddings", "pages", "benchmark", "conversations")
 WITH_SQL = [queries.embedding_duplicates, queries.benchmark_contamination, queries.near_duplicates]
@@ -80,3 +84,17 @@ def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, data_d
         row["token_ids"] = encoding.encode_ordinary(row.pop("text"))
         row["n_tokens"] = len(row["token_ids"])
     assert dicts(corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id")) == expected
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.document_licenses])
+def test_query_needs_no_python_on_the_executors(spark, data_root, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(physical_plan(query(spark, str(data_root / "sf0.001"))))
+    assert len(plans) > 2
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
