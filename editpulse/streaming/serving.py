@@ -5,7 +5,6 @@ which keeps snapshots and retention going while no result arrives.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -134,7 +133,8 @@ def start_routing(
         with cached(with_delivery(batch)) as checked:
             _deliver(checked, batch_id, store)
 
-    return _start(messages, route, runner, new_only)
+    _prepare_first_start(messages, runner, new_only)
+    return runner.each_batch(messages, route)
 
 
 def start_latest(messages: DataFrame, store: ServingStore, runner: Runner) -> StreamingQuery:
@@ -172,9 +172,6 @@ def start_serving(
     """
     spark = messages.sparkSession
     timer = Folder(f"{runner.checkpoint}/timer")
-    if until is not None:
-        beat = spark.range(1, numPartitions=1).select(instant(until).alias("record_time"))
-        timer.publish(beat, to_micros(until))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         with cached(with_delivery(batch.where("message_id IS NOT NULL"))) as checked:
@@ -185,7 +182,11 @@ def start_serving(
             _record_snapshots(batch, batch_id, store, runner, channel, retention)
 
     timed = with_heartbeats(messages, timer.stream(spark, "record_time timestamp"))
-    return _start(timed, serve, runner, new_only)
+    _prepare_first_start(timed, runner, new_only)
+    if until is not None:
+        beat = spark.range(1, numPartitions=1).select(instant(until).alias("record_time"))
+        timer.publish(beat, to_micros(until))
+    return runner.each_batch(timed, serve)
 
 
 def with_heartbeats(messages: DataFrame, times: DataFrame) -> DataFrame:
@@ -198,16 +199,13 @@ def wall_clock(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate").option("numPartitions", 1).load().select("timestamp")
 
 
-def _start(
-    messages: DataFrame, handle: Callable[[DataFrame, int], None], runner: Runner, new_only: bool
-) -> StreamingQuery:
+def _prepare_first_start(messages: DataFrame, runner: Runner, new_only: bool) -> None:
     files = Files(messages.sparkSession)
     marker = f"{runner.checkpoint}/started"
     if not files.exists(marker):
         if new_only:
             replace(runner, every=None).each_batch(messages, lambda *_: None).awaitTermination()
         files.create_text(marker, "")
-    return runner.each_batch(messages, handle)
 
 
 def _deliver(checked: DataFrame, batch_id: int, store: ServingStore) -> None:
