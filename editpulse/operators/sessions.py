@@ -62,13 +62,10 @@ def site_silences(
 
 def _runs(events: DataFrame, key: str, gap: timedelta, grace: timedelta) -> GroupedData:
     """The events with a ``key``, grouped into runs, with their own time in ``real_time``."""
-    bounded = f"greatest(least(unix_micros(event_time), {_MAX_MICROS}), -{_MAX_MICROS})"
-    stretched = events.dropna(subset="event_time").withColumns(
-        {
-            "real_time": F.col("event_time"),
-            "event_time": F.expr(f"timestamp_micros({bounded} * {_STRETCH})"),
-        }
-    )
+    time = F.col("event_time")
+    bounded = F.expr(f"greatest(least(unix_micros(event_time), {_MAX_MICROS}), -{_MAX_MICROS})")
+    stretched_time = F.when(time.isNotNull(), F.timestamp_micros(bounded * _STRETCH))
+    stretched = events.withColumns({"real_time": time, "event_time": stretched_time})
     return with_grace(stretched, grace * _STRETCH, counted=F.isnotnull(key)).groupBy(
         key, F.session_window("event_time", interval(gap * _STRETCH))
     )
