@@ -17,6 +17,7 @@ _UNREAD = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+_ASIDES = frozenset(("a", "ins", "small", "span"))
 # The open elements that a start tag ends by implication. Any block ends an open paragraph.
 _ENDED_BY = {
     "li": {"p", "li"},
@@ -28,12 +29,14 @@ _ENDED_BY = {
 }
 # Tags, and words in classes, ids and roles, that announce the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
-    footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog discussion foot footer masthead menu modal nav navbar navigation
+    newsletter notice pagination popup related replies reply share sharing side sidebar signup
+    social subscribe toolbar topbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
@@ -73,9 +76,9 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread_depth:
+        if self._is_unread(tag):
             self._unread_depth += tag == self._unread_tag
-        elif tag in _UNREAD:
+        elif tag in _UNREAD or (tag in _ASIDES and _is_inline_aside(dict(attrs))):
             self._unread_tag, self._unread_depth = tag, 1
         elif tag in _BLOCKS:
             self._end_text()
@@ -89,7 +92,7 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread_depth:
+        if self._is_unread(tag):
             self._unread_depth -= tag == self._unread_tag
         elif tag in _BLOCKS:
             self._end_text()
@@ -115,16 +118,20 @@ class _TreeBuilder(HTMLParser):
         super().close()
         self._end_text()
 
+    def _is_unread(self, tag: str) -> bool:
+        """An inline element that was left open hides nothing beyond its own block."""
+        if tag in _BLOCKS and self._unread_tag in _ASIDES:
+            self._unread_depth = 0
+        return self._unread_depth > 0
+
     def _begin_element(self, tag: str, attributes: dict[str, str | None]) -> None:
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        words = _name_words(attributes)
         in_landmark = self._open_tags["article"] or self._open_tags["main"]
         is_furniture = (
             tag in _FURNITURE_TAGS
             or not words.isdisjoint(_FURNITURE_WORDS)
             or ("header" in (tag, *words) and not in_landmark)
-            or "hidden" in attributes
-            or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+            or _is_hidden(attributes)
         )
         is_landmark = tag in ("article", "main") or attributes.get("role") in ("article", "main")
         self.nodes.append(Node(tag, self._open[-1], len(self._open), is_landmark, is_furniture))
@@ -143,3 +150,16 @@ class _TreeBuilder(HTMLParser):
                 Node(TEXT, self._open[-1], len(self._open), text=text, link_chars=links)
             )
         self._pieces, self._link_chars = [], 0
+
+
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    return set(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+
+
+def _is_inline_aside(attributes: dict[str, str | None]) -> bool:
+    return _is_hidden(attributes) or not _ADVERT_WORDS.isdisjoint(_name_words(attributes))

@@ -92,6 +92,7 @@ def test_odd_pages(spark, model):
         "<p>a &amp;lt; b&nbsp;&eacute;&#x1F642;": "a &lt; b é🙂",
         "<p>in\n\t<b>bo</b>ld<br>1 < 2": "in bold 1 < 2",
         '<p>a<script>"</p>"</script><!-- <p>no --><style>p{}</style><![x]>b<a href="': "ab",
+        "<p>a <span class=ad>no <span>no</span> no</span>b<span hidden>no<p>c": "a b\nc",
         "<div>" * 5000 + "deep": "deep",
         "<article>" + "<p>long</p>" * 20_000: "\n".join(["long"] * 20_000),
     }
