@@ -63,7 +63,6 @@ def resumed(spark, folder, plan, table, *deliveries):
 @pytest.mark.parametrize(
     ("name", "table", "arrival_order"),
     [
-        ("stream_feed_to_dashboard", "feed_lines", "received_at"),
         ("stream_edit_stats", "change_records", "record_time"),
         ("stream_top_wikis", "change_records", "record_time"),
         ("stream_bot_ratio", "change_records", "record_time"),
@@ -79,7 +78,6 @@ def resumed(spark, folder, plan, table, *deliveries):
         ("stream_latest_upsert", "result_records", ""),
         ("stream_stats_snapshots", "result_records", ""),
         ("stream_serving_fanout", "result_records", "message_id"),
-        ("stream_serving_timers", "result_records", "message_id"),
         ("feed_to_history", "feed_lines", "received_at"),
     ],
 )
@@ -91,8 +89,7 @@ def test_stops_and_restarts_do_not_change_the_result(
         folder = tmp_path_factory.mktemp(name)
         rows = table_rows(awkward_dir, table)
         rows.sort(key=lambda row: [row[column] for column in arrival_order.split()])
-        for stored in ("latest_cache", "stats_snapshots", "ratio_snapshots"):
-            land(folder / "data", stored, table_rows(awkward_dir, stored))
+        land(folder / "data", "latest_cache", table_rows(awkward_dir, "latest_cache"))
         first, second = len(rows) // 5, len(rows) * 3 // 4
         deliveries = rows[:first], rows[first:second], rows[second:]
         result = fed(spark, folder, catalog()[name], table, *deliveries)
@@ -101,6 +98,29 @@ def test_stops_and_restarts_do_not_change_the_result(
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "arrival_order"),
+    [
+        ("stream_feed_to_dashboard", "feed_lines", "received_at"),
+        ("stream_serving_timers", "result_records", "message_id"),
+    ],
+)
+def test_jobs_of_many_stages_survive_a_stop_at_every_output(
+    side_by_side, awkward_dir, tmp_path_factory, name, table, arrival_order
+):
+    def check(spark, name, table, arrival_order):
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        folder = tmp_path_factory.mktemp(name)
+        for stored in HISTORIES.values():
+            land(folder / "data", stored, table_rows(awkward_dir, stored))
+        rows = sorted(table_rows(awkward_dir, table), key=lambda row: row[arrival_order])
+        resumed(spark, folder, catalog()[name], table, rows[: len(rows) // 3])
+        result = fed(spark, folder, catalog()[name], table, rows[len(rows) // 3 :])
+        assert_same(result, run_sql(awkward_dir, equivalent_sql()[name]))
+
+    side_by_side(check)
+
+
 def test_a_backlog_is_never_late_but_later_arrivals_for_closed_windows_are(spark, tmp_path):
     backlog = [record(1, 70), record(2, 0), record(3, 9999, "invalid, so it closes nothing")]
     later = [record(4, 1), record(5, 61), record(6, 130)]
