@@ -100,7 +100,7 @@ class Encoder:
         self,
         ranks: Mapping[bytes, int],
         pattern: str = BYTE_LEVEL_PATTERN,
-        cache_entries: int = 650_000,
+        cache_entries: int = 340_000,
     ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.tasks import ship_package
+from editpulse.llm.tasks import prepare_workers
 from editpulse.llm.tiles import map_tiles, spanning_forest
 from editpulse.operators.graphs import components
 from editpulse.operators.skew import lookup
@@ -95,7 +95,7 @@ def embedding_groups(
         )
     )
     hashing = StableHashing.planned(points.count(), min_cosine, recall)
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     hashed = materialize(points.select("id", "copies", "vector", _buckets(hashing).alias("keys")))
     entries = hashed.selectExpr(
         "id", "copies", "vector", "false AS settled", "posexplode(keys) AS (table_no, bucket)"

@@ -21,6 +21,8 @@ from pyspark.sql.types import DataType
 import editpulse
 from editpulse.sources.files import Files
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _ROWS_PER_SLICE = 256
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -44,7 +46,18 @@ class Memo(dict):
         return result
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this package's functions in bounded memory.
+
+    Spark's default batch of 10,000 rows is tens of megabytes of documents, held several times over
+    in the JVM and in Python. So the session gets a byte limit on Arrow batches, unless it has one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, present and future, so that they need not install it."""
     context = spark.sparkContext
     if context in _shipped_to:
@@ -78,7 +91,7 @@ def per_slice(
     The function, typically a method of a model of bounded size, is broadcast. A Python worker
     unpacks it once, so whatever it builds or caches serves all tasks of that worker.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
@@ -120,7 +133,7 @@ def map_groups(
     It yields one integer array for each of ``columns``. The caller bounds the size of a group.
     Unlike ``applyInArrow``, this sends many groups per batch, which suits millions of small ones.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in _whole_groups(batches, keys):

@@ -21,7 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from editpulse.llm.tasks import Memo, in_slices, per_value, ship_package, text_of
+from editpulse.llm.tasks import Memo, in_slices, per_value, prepare_workers, text_of
 from editpulse.llm.vocabularies import BYTE_LEVEL_PATTERN, Splitter
 
 _SAMPLE_TASKS = 8
@@ -132,7 +132,7 @@ def frequent_lengths(
         if repeated := [entry for entry in counts.most_common(entries) if entry[1] > 1]:
             yield pa.record_batch(list(map(list, zip(*repeated))), names=["piece", "count"])
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     share = min(1.0, sample_docs / max(docs.count(), 1))
     sample = docs.select(text).sample(share, seed=0).repartition(_SAMPLE_TASKS)
     reports = sample.select(text_of(text).alias("text"))
