@@ -5,6 +5,11 @@ projections, cut into cells a few such distances wide, put near vectors into the
 often than distant ones (Datar, Immorlica, Indyk and Mirrokni, 2004). Several cells make the key of
 a table, and enough tables are used to reach the wanted recall. Vectors that share a bucket are
 compared by exact cosine, as a matrix product per tile.
+
+Two steps keep this affordable. Vectors within half the threshold angle of a crowded bucket's mean
+direction are all linked to each other, so they are counted without being compared. And the tables
+first carry only a short sketch of each vector, which then follows to just those buckets in which
+its sketch has found a possible partner.
 """
 
 import math
@@ -14,10 +19,10 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm.tasks import prepare_workers
+from editpulse.llm.tasks import per_value, prepare_workers, with_fields
 from editpulse.llm.tiles import map_tiles, spanning_forest
 from editpulse.operators.graphs import components
 from editpulse.operators.skew import lookup
@@ -25,6 +30,9 @@ from editpulse.sources.scratch import materialize
 
 _CELL_WIDTH_IN_RADII = 4
 _MIN_PROJECTIONS = 4
+_SKETCH_BITS = 256
+_SKETCH_MISSES = 1e-7
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -57,10 +65,14 @@ class StableHashing:
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector its bucket in every table. No two tables or dimensions share any."""
-        directions, offsets, mix, salt = _random_parts(self, units.shape[1])
+        directions, offsets, mix, salt, _ = _random_parts(self, units.shape[1])
         cells = np.floor(units @ directions / self.width + offsets).astype(np.int64)
         return (cells * mix).reshape(len(units), self.tables, self.projections).sum(axis=2) + salt
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """The packed signs of further projections. Two vectors differ in a sign by their angle."""
+        return np.packbits(units @ _random_parts(self, units.shape[1])[-1] > 0, axis=1)
+
 
 def collision_chance(distance: float, width: float) -> float:
     """The probability that one projection puts two points at this distance into the same cell."""
@@ -95,14 +107,11 @@ def embedding_groups(
         )
     )
     hashing = StableHashing.planned(points.count(), min_cosine, recall)
-    prepare_workers(vectors.sparkSession)
-    hashed = materialize(points.select("id", "copies", "vector", _buckets(hashing).alias("keys")))
-    entries = hashed.selectExpr(
-        "id", "copies", "vector", "false AS settled", "posexplode(keys) AS (table_no, bucket)"
-    )
-    compare = partial(_links_in_tile, hashing, min_cosine)
+    hashed = materialize(with_fields(points.drop("digest"), _hashed(vectors.sparkSession, hashing)))
+    cliques = materialize(_cliques(hashed, min_cosine, slice_rows))
     found = materialize(
-        map_tiles(entries, slice_rows, compare, ["id", "root", "links"])
+        _links_across_cliques(hashed, cliques, hashing, min_cosine, slice_rows)
+        .unionByName(cliques)
         .groupBy("id", "root")
         .agg(F.sum("links").alias("links"))
     )
@@ -146,17 +155,109 @@ def _distinct_rows(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame
     )
 
 
-def _buckets(hashing: StableHashing) -> Column:
+def _hashed(spark: SparkSession, hashing: StableHashing) -> Column:
+    """A struct of each vector's ``buckets``, one per table, and its ``sketch``."""
+
     def of_batch(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
-        keys = np.empty((len(vectors), hashing.tables), np.int64)
+        buckets = np.empty((len(vectors), hashing.tables), np.int64)
+        sketches = np.empty((len(vectors), _SKETCH_BITS // 8), np.uint8)
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
             for places in np.array_split(alike, math.ceil(len(alike) / 1024)):
-                keys[places] = hashing.buckets(_unit_vectors(vectors.take(places)))
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * hashing.tables, keys.ravel())
+                units = _unit_vectors(vectors.take(places))
+                buckets[places], sketches[places] = hashing.buckets(units), hashing.sketches(units)
+        fields = pa.array(list(buckets)), pa.array(map(bytes, sketches), pa.binary())
+        return pa.StructArray.from_arrays(fields, ["buckets", "sketch"])
+
+    prepare_workers(spark)
+    return F.arrow_udf(of_batch, "struct<buckets: array<bigint>, sketch: binary>")("vector")
+
+
+def _cliques(hashed: DataFrame, min_cosine: float, slice_rows: int) -> DataFrame:
+    """The ``id`` of each vector in a clique, its least member ``root``, and its ``links`` in it."""
+    entries = hashed.select("id", F.explode("buckets").alias("bucket"))
+    crowded = (
+        entries.groupBy("bucket")
+        .agg(F.min("id").alias("least"), F.count("*").alias("size"))
+        .where(F.col("size") > slice_rows)
+    )
+    # A home is named by a least id, which the buckets that one cluster fills mostly agree on.
+    homes = (
+        lookup(entries, crowded, ["bucket"], "inner", spread_by="id")
+        .groupBy("id")
+        .agg(F.expr("max_by(least, struct(size, bucket)) AS home"))
+    )
+    housed = materialize(lookup(hashed.select("id", "copies", "vector"), homes, ["id"], "inner"))
+    centres = (
+        housed.selectExpr("home", "vector", "array_max(transform(vector, x -> abs(x))) AS scale")
+        .select("home", "scale", F.posexplode("vector").alias("place", "value"))
+        .groupBy("home", "place")
+        .agg(F.expr("sum(value / scale) AS value"))
+        .groupBy("home")
+        .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS centre"))
+        .where("exists(centre, x -> x <> 0)")
+    )
+    is_member = per_value(hashed.sparkSession, partial(_is_within_half, min_cosine), "boolean")
+    members = materialize(
+        lookup(housed, centres, ["home"], "inner", spread_by="id").select(
+            "id", "copies", "home", is_member(F.struct("vector", "centre")).alias("is_member")
+        )
+    ).where("is_member")
+    totals = members.groupBy("home").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    return lookup(members, totals, ["home"], "inner", spread_by="id").selectExpr(
+        "id", "root", "total - copies AS links"
+    )
+
 
-    return F.arrow_udf(of_batch, "array<bigint>")("vector")
+def _is_within_half(min_cosine: float, pair: dict) -> bool:
+    vector, centre = _unit_vectors(pa.array([pair["vector"], pair["centre"]]))
+    return bool(vector @ centre >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
+
+
+def _links_across_cliques(
+    hashed: DataFrame,
+    cliques: DataFrame,
+    hashing: StableHashing,
+    min_cosine: float,
+    slice_rows: int,
+) -> DataFrame:
+    """Rows like those of :func:`_cliques` for all other links, several per vector."""
+    points = lookup(hashed, cliques.selectExpr("id", "root AS component"), ["id"], "left")
+    sketched = points.selectExpr(
+        "id", "component", "sketch", "posexplode(buckets) AS (table_no, bucket)"
+    )
+    screen = partial(_possible_partners, _most_flips(min_cosine))
+    wanted = (
+        map_tiles(sketched, slice_rows, screen, ["id", "table_no", "bucket"])
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("table_no", "bucket")).alias("wanted"))
+    )
+    entries = lookup(points, wanted, ["id"], "inner").selectExpr(
+        "id", "component", "copies", "vector", "inline(wanted)"
+    )
+    compare = partial(_links_in_tile, hashing, min_cosine)
+    return map_tiles(entries, slice_rows, compare, ["id", "root", "links"])
+
+
+def _most_flips(min_cosine: float) -> int:
+    """The number of differing sketch bits that a pair at the threshold all but never exceeds."""
+    chance, flips, tail = math.acos(min_cosine) / math.pi, _SKETCH_BITS + 1, 0.0
+    while tail <= _SKETCH_MISSES:
+        flips -= 1
+        ways = math.comb(_SKETCH_BITS, flips)
+        tail += ways * chance**flips * (1 - chance) ** (_SKETCH_BITS - flips)
+    return flips
+
+
+def _possible_partners(
+    most_flips: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    bits = np.unpackbits(np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8))
+    signs = 2 * bits.reshape(len(tile), -1).astype(np.float32) - 1
+    possible = wanted & (signs[left] @ signs[right].T >= _SKETCH_BITS - 2 * most_flips)
+    places = np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)])
+    yield tuple(tile[name].to_numpy()[places] for name in ("id", "table_no", "bucket"))
 
 
 def _links_in_tile(
@@ -165,14 +266,14 @@ def _links_in_tile(
     tile: pa.RecordBatch,
     left: np.ndarray,
     right: np.ndarray,
+    wanted: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Per linked vector its id, the root of its group within the tile, and its number of links.
 
     A pair counts only in the first table that brings it together, so the numbers can be summed.
     """
     units = _unit_vectors(tile["vector"])
-    near = units[left] @ units[right].T >= min_cosine
-    rows, columns = np.nonzero(np.triu(near, 1) if left is right else near)
+    rows, columns = np.nonzero(wanted & (units[left] @ units[right].T >= min_cosine))
     if not len(rows):
         return
     involved, ends = np.unique([left[rows], right[columns]], return_inverse=True)
@@ -204,4 +305,5 @@ def _random_parts(hashing: StableHashing, dimensions: int) -> tuple[np.ndarray,
         random.random(count),
         random.integers(-(2**63), 2**63, count),
         random.integers(-(2**63), 2**63, hashing.tables),
+        random.standard_normal((dimensions, _SKETCH_BITS)),
     )

@@ -202,29 +202,25 @@ def _pairs_across_groups(
     """The candidates ``(one, other)`` that lie in different groups and may still be linked."""
     labelled = lookup(entries, labels.withColumnRenamed("node", "id"), ["id"], "inner")
     mixed = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .selectExpr("bucket", "largest.component AS largest")
+        labelled.groupBy("bucket")
+        .agg(F.expr("min(component) < max(component) AS is_mixed"))
+        .where("is_mixed")
     )
     unsettled = materialize(
-        lookup(labelled, mixed, ["bucket"], "inner", spread_by="id")
+        lookup(labelled, mixed, ["bucket"], "left_semi", spread_by="id")
         .groupBy("id", "size", "component")
-        .agg(F.expr("collect_list(struct(bucket, component = largest AS settled)) AS buckets"))
+        .agg(F.collect_list("bucket").alias("buckets"))
         .join(sets.select("id", "size", "sketch"), ["id", "size"])
-    ).select("id", "size", "component", "sketch", F.inline("buckets"))
+    ).select("id", "size", "component", "sketch", F.explode("buckets").alias("bucket"))
     compare = partial(_plausible_pairs, rule.min_percent)
     return map_tiles(unsettled, rule.block_rows, compare, ["one", "other"]).distinct()
 
 
 def _plausible_pairs(
-    min_percent: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray
+    min_percent: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    ids, sizes, groups = (tile[name].to_numpy() for name in ("id", "size", "component"))
-    differ = np.less if left is right else np.not_equal
-    rows, columns = np.nonzero(differ.outer(groups[left], groups[right]))
+    ids, sizes = tile["id"].to_numpy(), tile["size"].to_numpy()
+    rows, columns = np.nonzero(wanted)
     ones, others = left[rows], right[columns]
     possible = may_be_similar(tile["sketch"].to_pylist(), sizes, ones, others, min_percent)
     ones, others = ids[ones[possible]], ids[others[possible]]

@@ -9,36 +9,41 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.llm.tasks import map_groups
 from editpulse.operators.skew import lookup
 
-Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, ...]]]
+Comparison = Callable[
+    [pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, ...]]
+]
 
 
 def map_tiles(
     entries: DataFrame, slice_rows: int, compare: Comparison, columns: list[str]
 ) -> DataFrame:
-    """Let ``compare`` see each two entries of a bucket together exactly once.
+    """Let ``compare`` see each two entries of a bucket and of different groups exactly once.
 
-    Entries have the integers ``bucket`` and ``id`` and the boolean ``settled``. Two settled entries
-    are known to need no comparison, so slices of them never meet: a bucket in which all but a few
-    are settled takes linear work.
+    Entries have the integers ``bucket``, ``id`` and ``component``, the id of a member of the group
+    that they are known to belong to, or null. Slices of a bucket's largest group never meet, so a
+    bucket that is one group but for a few entries takes linear work.
 
-    ``compare(tile, left, right)`` gets the rows of a tile and the places of its two sides, which
-    are one and the same array for a single slice. It yields an integer array for each of
-    ``columns``.
+    ``compare(tile, left, right, wanted)`` gets the rows of a tile, the places of its two sides, and
+    a matrix that marks the pairs to compare. It yields an integer array for each of ``columns``.
     """
     large = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.count_if("settled").alias("settled"))
+        entries.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"), F.count("component").alias("members"))
+        .groupBy("bucket")
+        .agg(F.sum("size").alias("size"), F.max(F.struct("members", "component")).alias("largest"))
         .where(F.col("size") > slice_rows)
         .selectExpr(
             "bucket",
-            f"int(ceil((size - settled) / {slice_rows})) AS open_slices",
-            f"int(ceil(settled / {slice_rows})) AS settled_slices",
+            "largest.component AS largest_group",
+            f"int(ceil((size - largest.members) / {slice_rows})) AS open_slices",
+            f"int(ceil(largest.members / {slice_rows})) AS settled_slices",
         )
     )
     own = """CASE WHEN open_slices IS NULL THEN 0
@@ -47,6 +52,7 @@ def map_tiles(
     partners = "coalesce(open_slices + if(settled, 0, settled_slices), 1)"
     tiles = (
         lookup(entries, large, ["bucket"], "left", spread_by="id")
+        .selectExpr("*", "(component = largest_group) IS TRUE AS settled")
         .where(f"{partners} > 0")
         .selectExpr("*", f"{own} AS own", f"explode(sequence(0, {partners} - 1)) AS partner")
         .selectExpr(
@@ -58,11 +64,13 @@ def map_tiles(
     )
 
     def with_sides(tile: pa.RecordBatch) -> Iterable[tuple[np.ndarray, ...]]:
-        if len(tile) < 2:
+        groups = pc.coalesce(tile["component"], tile["id"]).to_numpy()
+        if (groups == groups[0]).all():
             return ()
         side = tile["side"].to_numpy()
-        left = np.flatnonzero(side <= 0)
-        return compare(tile, left, np.flatnonzero(side > 0) if side[0] else left)
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        differ = np.not_equal if side[0] else np.less
+        return compare(tile, left, right, differ.outer(groups[left], groups[right]))
 
     return map_groups(tiles, ["bucket", "low", "high"], with_sides, columns)
 

@@ -81,15 +81,14 @@ def test_sketches_pass_every_true_pair_and_stop_distant_ones(size):
 
 
 def test_tiles_are_small_and_bring_each_open_pair_together_once(spark):
-    def pairs(tile, left, right):
-        ids, settled = tile["id"].to_pylist(), tile["settled"].to_pylist()
-        assert len(ids) <= 40
-        for m in left:
-            for n in right:
-                if (m < n or left is not right) and not (settled[m] and settled[n]):
-                    yield [min(ids[m], ids[n])], [max(ids[m], ids[n])]
-
-    entries = spark.range(105).selectExpr("id", "id div 100 AS bucket", "id < 70 AS settled")
+    def pairs(tile, left, right, wanted):
+        assert len(tile) <= 40
+        for row, column in np.argwhere(wanted):
+            yield np.sort(tile["id"].to_numpy()[[left[row], right[column]]]).reshape(2, 1)
+
+    entries = spark.range(105).selectExpr(
+        "id", "id div 100 AS bucket", "if(id < 70, 0L, NULL) AS component"
+    )
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = Counter(tuples(map_tiles(entries, 10, pairs, ["one", "other"])))
     expected = [(m, n) for m, n in combinations(range(105), 2) if m // 100 == n // 100 and n >= 70]
