@@ -10,8 +10,8 @@ bucket is capped, yet a group of many near copies does not become a row per pair
 1. Documents with equal sets are hashed as one.
 2. Each candidate joins the least document that it shares a bucket with, and the documents that
    gather there are compared in blocks. This links nearly all of a group in linear work.
-3. Only buckets that still span several groups are searched further, and only across groups. Pairs
-   that a lossless sketch test cannot rule out are confirmed like the others.
+3. Only buckets that still span several groups are searched further, by a lossless test on sketches.
+   Where two blocks may hold a link between them, just the documents concerned meet to be compared.
 """
 
 from collections.abc import Iterator
@@ -102,14 +102,18 @@ def near_duplicate_groups(
         )
     )
     entries = materialize(_shared_buckets(sets))
-    leaders = entries.groupBy("id", "size").agg(F.min("least").alias("leader"))
-    candidates = materialize(lookup(texts, leaders, ["id"], "inner").distinct())
+    candidates = materialize(lookup(texts, _homes(entries, rule), ["id"], "inner").distinct())
 
+    gathered = candidates.selectExpr("explode(blocks) AS block", "id AS node", "text")
     labels = candidates.selectExpr("id AS node", "id AS component").distinct()
-    labels = materialize(relabelled(labels, _confirmed_groups(_gathered(candidates, rule), rule)))
-    pairs = materialize(_pairs_across_groups(entries, labels, sets, rule))
-    if not pairs.isEmpty():
-        labels = relabelled(labels, _confirmed_groups(_paired(pairs, candidates, labels), rule))
+    labels = materialize(relabelled(labels, _confirmed_groups(gathered, rule)))
+    labelled = lookup(candidates, labels.withColumnRenamed("node", "id"), ["id"], "inner")
+    meetings = materialize(_meetings(entries, labelled, sets, rule))
+    if not meetings.isEmpty():
+        met = lookup(labelled, meetings, ["id"], "inner").selectExpr(
+            "block", "component AS node", "text"
+        )
+        labels = relabelled(labels, _confirmed_groups(met, rule))
 
     groups = (
         lookup(sets, labels.withColumnRenamed("node", "id"), ["id"], "left")
@@ -172,70 +176,69 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return lookup(entries, buckets.where("sets > 1").drop("sets"), ["bucket"], "inner", "id")
 
 
-def _gathered(candidates: DataFrame, rule: MinHash) -> DataFrame:
-    """Blocks of the candidates that have the same leader.
+def _homes(entries: DataFrame, rule: MinHash) -> DataFrame:
+    """Each candidate's ``home`` block among those with its leader, and all ``blocks`` it attends.
 
-    A large gathering is cut into blocks by weight. Its leader and a few random envoys visit every
+    A large gathering is cut into blocks by weight. Its leader and a few random envoys attend every
     block, which ties the blocks together without comparing them with each other.
     """
+    leaders = entries.groupBy("id", "size").agg(F.min("least").alias("leader"))
     gatherings = (
-        candidates.groupBy("leader")
+        leaders.groupBy("leader")
         .agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
         .selectExpr(
             "leader",
             "members",
-            f"ceil((members + shingles / {_SHINGLES_PER_BLOCK_ROW}) / {rule.block_rows}) AS blocks",
+            f"ceil((members + shingles / {_SHINGLES_PER_BLOCK_ROW}) / {rule.block_rows}) AS parts",
         )
-        .where("blocks > 1")
+        .where("parts > 1")
     )
-    parts = f"""CASE WHEN blocks IS NULL THEN array(0L)
-        WHEN id = leader OR pmod(xxhash64(1, id), members) < {_ENVOYS} THEN sequence(0L, blocks - 1)
-        ELSE array(pmod(xxhash64(id), blocks)) END"""
-    return lookup(candidates, gatherings, ["leader"], "left", spread_by="id").selectExpr(
-        "leader AS block", f"explode({parts}) AS part", "id AS node", "text"
+    is_envoy = f"parts > 1 AND (id = leader OR pmod(xxhash64(1, id), members) < {_ENVOYS})"
+    every_block = "transform(sequence(0L, parts - 1), part -> xxhash64(leader, part))"
+    return (
+        lookup(leaders, gatherings, ["leader"], "left", spread_by="id")
+        .selectExpr("*", "xxhash64(leader, pmod(xxhash64(id), coalesce(parts, 1))) AS home")
+        .selectExpr("id", "size", "home", f"if({is_envoy}, {every_block}, array(home)) AS blocks")
     )
 
 
-def _pairs_across_groups(
-    entries: DataFrame, labels: DataFrame, sets: DataFrame, rule: MinHash
-) -> DataFrame:
-    """The candidates ``(one, other)`` that lie in different groups and may still be linked."""
-    labelled = lookup(entries, labels.withColumnRenamed("node", "id"), ["id"], "inner")
+def _meetings(entries: DataFrame, labelled: DataFrame, sets: DataFrame, rule: MinHash) -> DataFrame:
+    """A ``block`` per two homes, with the ``id`` of each document that may link to the other."""
+    known = materialize(labelled.select("id", "size", "component", "home").distinct())
+    placed = lookup(entries, known, ["id", "size"], "inner")
     mixed = (
-        labelled.groupBy("bucket")
-        .agg(F.expr("min(component) < max(component) AS is_mixed"))
+        placed.groupBy("bucket")
+        .agg(F.expr("min(component) < max(component) AND min(home) < max(home) AS is_mixed"))
         .where("is_mixed")
     )
     unsettled = materialize(
-        lookup(labelled, mixed, ["bucket"], "left_semi", spread_by="id")
-        .groupBy("id", "size", "component")
+        lookup(placed, mixed, ["bucket"], "left_semi", spread_by="id")
+        .groupBy(known.columns)
         .agg(F.collect_list("bucket").alias("buckets"))
         .join(sets.select("id", "size", "sketch"), ["id", "size"])
-    ).select("id", "size", "component", "sketch", F.explode("buckets").alias("bucket"))
-    compare = partial(_plausible_pairs, rule.min_percent)
-    return map_tiles(unsettled, rule.block_rows, compare, ["one", "other"]).distinct()
+    ).select(*known.columns, "sketch", F.explode("buckets").alias("bucket"))
+    screen = partial(_possible_partners, rule.min_percent)
+    return (
+        map_tiles(unsettled, rule.block_rows, screen, ["id", "home", "other"])
+        .selectExpr("id", "xxhash64(least(home, other), greatest(home, other)) AS block")
+        .distinct()
+    )
 
 
-def _plausible_pairs(
+def _possible_partners(
     min_percent: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    ids, sizes = tile["id"].to_numpy(), tile["size"].to_numpy()
-    rows, columns = np.nonzero(wanted)
+    """Each document with its home, once for every other home in which it may have a partner."""
+    ids, sizes, homes = (tile[name].to_numpy() for name in ("id", "size", "home"))
+    rows, columns = np.nonzero(wanted & np.not_equal.outer(homes[left], homes[right]))
     ones, others = left[rows], right[columns]
     possible = may_be_similar(tile["sketch"].to_pylist(), sizes, ones, others, min_percent)
-    ones, others = ids[ones[possible]], ids[others[possible]]
-    yield np.minimum(ones, others), np.maximum(ones, others)
-
-
-def _paired(pairs: DataFrame, candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """A block for each pair, in which the two texts stand for their groups."""
-    sides = pairs.selectExpr("one AS block", "other AS part", "explode(array(one, other)) AS id")
-    texts = (
-        candidates.join(sides.select("id").distinct(), "id", "left_semi")
-        .join(labels.withColumnRenamed("node", "id"), "id")
-        .selectExpr("id", "component AS node", "text")
-    )
-    return lookup(sides, texts, ["id"], "inner", spread_by="block, part").drop("id")
+    ones, others = ones[possible], others[possible]
+    names, numbers = np.unique(homes, return_inverse=True)
+    visits = np.zeros((len(tile), len(names)), bool)
+    visits[ones, numbers[others]] = visits[others, numbers[ones]] = True
+    visitors, visited = np.nonzero(visits)
+    yield ids[visitors], homes[visitors], names[visited]
 
 
 def _confirmed_groups(blocks: DataFrame, rule: MinHash) -> DataFrame:
@@ -250,4 +253,4 @@ def _confirmed_groups(blocks: DataFrame, rule: MinHash) -> DataFrame:
             roots = spanning_forest(nodes, *similar_pairs(sets, rule.min_percent))
             yield roots[roots != nodes], nodes[roots != nodes]
 
-    return components(materialize(map_groups(blocks, ["block", "part"], links, ["a", "b"])))
+    return components(materialize(map_groups(blocks, ["block"], links, ["a", "b"])))

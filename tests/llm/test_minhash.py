@@ -28,7 +28,7 @@ def groups_by_brute_force(texts: list[str | None]) -> list[tuple]:
 
 
 def corpus() -> list[str | None]:
-    """A hot group around the threshold, a chain, a common passage, a boundary and odd rows."""
+    """Hot groups around and just below the threshold, a chain, a common passage and odd rows."""
     rng = random.Random(0)
     original, passage, drifting, edge = (words(rng, n) for n in (150, 60, 300, 104))
     sequences = [original] * 20 + [edge, edge[:89], edge[16:]]
@@ -36,6 +36,7 @@ def corpus() -> list[str | None]:
         changed = rng.sample(range(150), rng.randint(1, 4))
         sequences.append([words(rng, 1)[0] if n in changed else w for n, w in enumerate(original)])
     sequences += [passage + words(rng, rng.randint(1, 30)) for _ in range(80)]
+    sequences += [drifting[::-1][:104] + words(rng, 9) for _ in range(60)]
     sequences += [drifting[start : start + 100] for start in range(0, 200, 6)]
     texts = [" ".join(sequence) for sequence in sequences] + [*ODD_TEXTS, "TWICE\n", "É", "é"]
     rng.shuffle(texts)
