@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Plain banding spends new minhashes on every table. Here a document gets a few small collections of
-minhashes, and every pair of collections is the key of a table (Andoni and Indyk, 2006): 16
-collections of 4 give 120 tables with keys of 8 minhashes, from 64 minhashes instead of 960.
+minhashes, and every pair of collections is the key of a table (Andoni and Indyk, 2006): 20
+collections of 4 give 190 tables with keys of 8 minhashes, from 80 minhashes instead of 1,520.
 
 Documents that share a key are candidates, and every link is confirmed on the full shingle sets. No
 bucket is capped, yet a group of many near copies does not become a row per pair:
@@ -48,13 +48,13 @@ class MinHash:
 
     min_percent: int = 85
     shingle_words: int = 5
-    collections: int = 16
+    collections: int = 20
     minhashes: int = 4
     seed: int = 0
     block_rows: int = 1024
 
     def recall(self, similarity: float) -> float:
-        """The probability that a pair becomes a candidate; by default 0.9999 at 0.85."""
+        """The probability that a pair becomes a candidate; by default 0.99999 at 0.85."""
         agree, count = similarity**self.minhashes, self.collections
         return 1 - (1 - agree) ** count - count * agree * (1 - agree) ** (count - 1)
 
