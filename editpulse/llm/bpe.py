@@ -8,8 +8,8 @@ linear in the length of the text.
 """
 
 from array import array
-from collections.abc import Callable, Mapping
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 from math import inf
 
 import ahocorasick
@@ -42,7 +42,7 @@ class Backtracker:
                 self._automaton.add_word(token[:end], longest)
         self._lengths = list(map(len, self._texts))
         self._reach = max(self._lengths)
-        self._compatible = Memo(self._stay_apart, cache_entries)
+        self._compatible = Memo(partial(_stay_apart, self._ranks, self._texts), cache_entries)
 
     def __call__(self, piece: str) -> bytes:
         """The ids of a pre-token, as packed 32-bit integers."""
@@ -69,29 +69,6 @@ class Backtracker:
             position += lengths[token]
         return tokens[1:]
 
-    def _stay_apart(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives just these two.
-
-        The pair is packed into one number, which makes its memo small and quick.
-        """
-        left, right = (self._texts[token] for token in divmod(pair, self._empty))
-        rank_of = self._ranks.get
-        parts = list(left + right)
-        ranks = [rank_of(one + other, inf) for one, other in zip(parts, parts[1:])]
-        seam = len(left) - 1
-        while (lowest := min(ranks, default=inf)) < inf:
-            place = ranks.index(lowest)
-            if place == seam:
-                return False
-            seam -= place < seam
-            parts[place] += parts.pop(place + 1)
-            del ranks[place]
-            if place > 0:
-                ranks[place - 1] = rank_of(parts[place - 1] + parts[place], inf)
-            if place < len(ranks):
-                ranks[place] = rank_of(parts[place] + parts[place + 1], inf)
-        return len(parts) == 1 + bool(left)
-
 
 class Encoder:
     """Encodes text as tiktoken does without special tokens. Its tables are built on first use."""
@@ -142,3 +119,27 @@ def with_decoded(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_
     latin_1 = F.array_join(F.transform(ids, lambda rank: F.get(tokens, rank)), "", _UNKNOWN)
     decoded = F.when(~F.col("decoded").contains(_UNKNOWN), F.encode("decoded", "ISO-8859-1"))
     return rows.withColumn("decoded", latin_1).withColumn("decoded", decoded)
+
+
+def _stay_apart(vocabulary: Mapping[str, int], texts: Sequence[str], pair: int) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank first, gives just these two.
+
+    The pair is packed into one number, which makes its memo small and quick.
+    """
+    left, right = (texts[token] for token in divmod(pair, len(texts) - 1))
+    rank_of = vocabulary.get
+    parts = list(left + right)
+    ranks = [rank_of(one + other, inf) for one, other in zip(parts, parts[1:])]
+    seam = len(left) - 1
+    while (lowest := min(ranks, default=inf)) < inf:
+        place = ranks.index(lowest)
+        if place == seam:
+            return False
+        seam -= place < seam
+        parts[place] += parts.pop(place + 1)
+        del ranks[place]
+        if place > 0:
+            ranks[place - 1] = rank_of(parts[place - 1] + parts[place], inf)
+        if place < len(ranks):
+            ranks[place] = rank_of(parts[place] + parts[place + 1], inf)
+    return len(parts) == 1 + bool(left)

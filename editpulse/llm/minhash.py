@@ -51,7 +51,7 @@ class MinHash:
     collections: int = 20
     minhashes: int = 4
     seed: int = 0
-    block_rows: int = 1024
+    block_rows: int = 512
 
     def recall(self, similarity: float) -> float:
         """The probability that a pair becomes a candidate; by default 0.99999 at 0.85."""

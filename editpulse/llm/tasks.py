@@ -22,7 +22,7 @@ import editpulse
 from editpulse.sources.files import Files
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _ROWS_PER_SLICE = 256
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -97,6 +97,7 @@ def per_slice(
     arrow_type = to_arrow_type(result_type)
 
     def apply(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         results = [pa.array(shared.value(part), arrow_type) for part in in_slices(values)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 

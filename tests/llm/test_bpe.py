@@ -3,12 +3,13 @@
 import random
 from functools import cache
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from editpulse.llm import queries
+from editpulse.llm import bpe, queries
 from editpulse.llm.bpe import Backtracker, Encoder, with_decoded, with_token_ids
 from editpulse.llm.vocabularies import read_ranks, tiktoken_encoding, vocabulary_path
 from tests.helpers import table_rows, tuples
@@ -46,17 +47,10 @@ def test_arbitrary_ranks_with_unreachable_tokens_give_the_same_merges(seed):
 
 
 def test_the_work_on_one_endless_word_is_linear():
-    class Counting(Backtracker):
-        checks = 0
-
-        def _stay_apart(self, pair):
-            self.checks += 1
-            return super()._stay_apart(pair)
-
     word = "".join(random.Random(0).choices("aeinrst", k=20_000))
-    backtracker = Counting(ranks(), cache_entries=0)
-    backtracker(word)
-    assert backtracker.checks < 2 * len(word)
+    with patch.object(bpe, "_stay_apart", wraps=bpe._stay_apart) as check:
+        Backtracker(ranks(), cache_entries=0)(word)
+    assert 0 < check.call_count < 2 * len(word)
 
 
 def test_a_vocabulary_must_cover_all_bytes():
