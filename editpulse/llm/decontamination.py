@@ -1,9 +1,9 @@
 """Benchmark decontamination by winnowing, in Spark's own functions.
 
 A window is a run of consecutive words of a benchmark item. Winnowing (Schleimer, Wilkerson and
-Aiken, 2003) hashes all k-grams of a text and keeps the least hash of each sliding stretch, chosen so
-that a stretch spans a window. Equal windows therefore have equal fingerprints, and none is missed,
-although neighbouring windows mostly share theirs and only about one k-gram in four is kept.
+Aiken, 2003) hashes all k-grams of a text and keeps the least hash of each sliding stretch, chosen
+so that a stretch spans a window. Equal windows therefore have equal fingerprints, and none is
+missed, although neighbouring windows mostly share theirs and only about one k-gram in four is kept.
 
 Fingerprints of documents are joined to those of the benchmark. Only documents with such a hit are
 read again: each hit is extended to the windows that chose it, and these are compared word for word.
@@ -21,8 +21,8 @@ from editpulse.llm.keys import document_key
 from editpulse.operators.skew import lookup
 from editpulse.sources.scratch import materialize
 
-# After A-Z is lower-cased: digits, a-z and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between words once A-Z is lower-cased: all of ASCII but digits and a-z.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,17 @@ class Winnowing:
 
     def with_minima(self, texts: DataFrame) -> DataFrame:
         """Add the column ``minima``: the fingerprint of the span that starts at each word."""
-        grams = _sliding("hashes", self.gram_words, lambda g: F.xxhash64(F.lit(self.guarantee), g))
-        least = _sliding("grams", self.guarantee - self.gram_words + 1, F.array_min)
-        return texts.withColumn("grams", grams).withColumn("minima", least)
+        grams = _slid(texts.withColumn("minima", F.col("hashes")), self.gram_words, F.xxhash64)
+        least = _slid(grams, self.guarantee - self.gram_words + 1, F.least)
+        spans = F.greatest(F.size("minima") - self.guarantee + 1, F.lit(0))
+        return least.withColumn("minima", F.slice("minima", 1, spans))
 
     def with_runs(self, texts: DataFrame, name: str) -> DataFrame:
         """Add each fingerprint once, with the ``first`` and ``last`` start that chose it."""
         minima, changes = F.col("minima"), F.col("changes")
-        starts = F.filter(_positions(F.size(minima)), lambda i: ~minima[i].eqNullSafe(F.get(minima, i - 1)))
+        starts = F.filter(
+            _positions(F.size(minima)), lambda i: ~minima[i].eqNullSafe(F.get(minima, i - 1))
+        )
         runs = F.transform(
             changes,
             lambda first, i: F.struct(
@@ -66,10 +69,10 @@ def benchmark_overlap(
 ) -> DataFrame:
     """How much of each document repeats the ``benchmark``, a table of ``item_id`` and ``text``.
 
-    A window is ``window_words`` consecutive words of an item, or all words of a shorter one. Returns
-    ``doc_id``, ``n_words``, ``n_hit`` (the words inside an occurrence of any window), ``item_ids``
-    (the sorted items of these windows), ``hit_spans`` (from word ``start`` to before ``end``) and
-    ``contaminated``: some words are hit, and at least ``min_percent`` of all.
+    A window is ``window_words`` consecutive words of an item, or all words of a shorter one.
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (the words inside an occurrence of any window),
+    ``item_ids`` (the sorted items of these windows), ``hit_spans`` (from word ``start`` to before
+    ``end``) and ``contaminated``: some words are hit, and at least ``min_percent`` of all.
 
     A null or empty text has no words and is clean, as are all under an empty benchmark. Rows that
     repeat both id and text are reported once. An item without an id hits words but is not listed.
@@ -86,7 +89,7 @@ def drop_contaminated(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`benchmark_overlap` does not find contaminated, with all their columns."""
+    """The rows that :func:`benchmark_overlap` finds clean, with all their columns."""
     overlap = _overlap(docs, benchmark, window_words, min_percent, doc_id, text)
     keyed = docs.select(document_key(doc_id, text), F.struct("*").alias("row"))
     dirty = overlap.where("contaminated").select("key")
@@ -128,7 +131,9 @@ def _benchmark_windows(
         .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
         .drop("text")
     )
-    lengths = [row.length for row in items.where("length > 0").select("length").distinct().collect()]
+    lengths = [
+        row.length for row in items.where("length > 0").select("length").distinct().collect()
+    ]
     shortest = {length.bit_length(): length for length in sorted(lengths, reverse=True)}
     levels = [Winnowing(length) for length in shortest.values()] or [Winnowing(window_words)]
 
@@ -163,7 +168,7 @@ def _fingerprint_hits(
     hit = F.when(F.col("lengths").isNotNull(), F.struct("first", "last", "lengths"))
     # The first run stands in for a document without hits, which saves counting its words again.
     return (
-        lookup(runs.select("key", "n_words", "place", "run.*"), known, ["fingerprint"], "left", "key")
+        lookup(runs.select("*", "run.*").drop("run"), known, ["fingerprint"], "left", "key")
         .where("lengths IS NOT NULL OR coalesce(place, 0) = 0")
         .groupBy("key", "n_words")
         .agg(F.collect_set(hit).alias("hits"))
@@ -175,7 +180,9 @@ def _extended(texts: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
 
     def candidates(hit: Column) -> Column:
         def of_length(length: Column) -> Column:
-            starts = F.filter(F.sequence(hit.first, hit.last), lambda s: s + length <= F.size("words"))
+            starts = F.filter(
+                F.sequence(hit.first, hit.last), lambda s: s + length <= F.size("words")
+            )
             return F.transform(
                 starts, lambda s: F.struct(s.alias("start"), _window(s, length).alias("window"))
             )
@@ -215,8 +222,9 @@ def _with_merged_spans(rows: DataFrame) -> DataFrame:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0)).withColumn(
+    text = F.coalesce("text", F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return texts.withColumn("words", F.array_remove(F.split(lowered, SEPARATORS), "")).withColumn(
         "hashes", F.transform("words", lambda word: F.xxhash64(word))
     )
 
@@ -229,7 +237,14 @@ def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def _sliding(values: str, width: int, summary: Callable[[Column], Column]) -> Column:
-    """A summary of every ``width`` consecutive elements of an array column."""
-    starts = _positions(F.size(values) - width + 1)
-    return F.transform(starts, lambda start: summary(F.slice(values, start + 1, width)))
+def _slid(texts: DataFrame, width: int, combine: Callable[..., Column]) -> DataFrame:
+    """Let each element of ``minima`` combine the ``width`` from it on, by repeated doubling."""
+    reach = 1
+    while reach < width:
+        shift = min(reach, width - reach)
+        shifted = F.slice("minima", shift + 1, F.size("minima"))
+        texts = texts.withColumn(
+            "minima", F.zip_with("minima", shifted, lambda a, b: combine(a, b))
+        )
+        reach += shift
+    return texts
