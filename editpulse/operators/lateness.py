@@ -10,14 +10,13 @@ closed its window, and that is one row per window, so the events need not be sor
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editpulse.functions.measures import aggregates, percentage
 from editpulse.functions.times import DAY, MICROSECOND, MINUTE, SECOND, floor_time, micros
-from editpulse.operators.ordered import balanced, in_blocks, running_max, running_min, with_running
+from editpulse.operators.ordered import balanced, in_blocks, running_min, with_running
 from editpulse.operators.skew import lookup
 from editpulse.operators.spikes import spikes
 from editpulse.rules import ALERTS, SPIKE_RULE, STATS, WINDOWS, SpikeRule, Windowing
@@ -86,29 +85,55 @@ def late_events(events: DataFrame, windows: Mapping[str, Windowing] = WINDOWS) -
 
     Alerts keep a clock per topic partition; the other analyses share a single one.
     """
-    in_order = balanced(events, [], ["seq"])
-
-    def dropped_by(analyses: list[str], keys: list[str]) -> DataFrame:
-        verdicts = [
-            F.struct(
-                F.lit(analysis).alias("analysis"),
-                windows[analysis].start("event_time").alias("window_start"),
-                windows[analysis].closes_at("event_time").alias("closes_at"),
-            )
-            for analysis in analyses
-        ]
-        return (
-            with_running(
-                events, replace(in_order, keys=keys), stream_time=running_max("event_time")
-            )
-            .where("stream_time > event_time")
-            .select("seq", "event_time", "stream_time", F.inline(F.array(*verdicts)))
-            .where("closes_at <= stream_time")
-            .select("seq", "analysis", "event_time", "window_start", "stream_time")
+    verdicts = [
+        F.struct(
+            F.lit(analysis).alias("analysis"),
+            windowing.start("event_time").alias("window_start"),
+            windowing.closes_at("event_time").alias("closes_at"),
+            F.col("partition_time" if analysis == ALERTS else "shared_time").alias("stream_time"),
         )
+        for analysis, windowing in windows.items()
+    ]
+    return (
+        _with_clocks(events.select("seq", "event_time", "partition_no"))
+        .where("shared_time > event_time")
+        .select("seq", "event_time", F.inline(F.array(*verdicts)))
+        .where("closes_at <= stream_time")
+        .select("seq", "analysis", "event_time", "window_start", "stream_time")
+    )
 
-    sharing = [analysis for analysis in windows if analysis != ALERTS]
-    return dropped_by(sharing, []).unionByName(dropped_by([ALERTS], ["partition_no"]))
+
+def _with_clocks(events: DataFrame) -> DataFrame:
+    """Add the stream times at each arrival, ``shared_time`` and ``partition_time``, in one shuffle.
+
+    Arrivals are cut into blocks. Each block starts with a row per topic partition that carries both
+    clocks from the blocks before it, and that sorts first because it has no ``seq``.
+    """
+    clocks = {"shared_time": [], "partition_time": ["partition_no"]}
+
+    def advanced(frame: WindowSpec, *within: str) -> dict[str, Column]:
+        return {
+            name: F.max(name).over(frame.partitionBy(*within, *keys))
+            for name, keys in clocks.items()
+        }
+
+    cut = balanced(events, [], ["seq"]).cut or in_blocks([], ["seq"], F.lit(0)).cut
+    blocks = cut(events).withColumns(dict.fromkeys(clocks, F.col("event_time")))
+    earlier_blocks = Window.orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    so_far = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carries = (
+        blocks.groupBy("_block", "partition_no")
+        .agg(*(F.max(name).alias(name) for name in clocks))
+        .withColumns(advanced(earlier_blocks))
+    )
+    return (
+        blocks.drop(*clocks)
+        .unionByName(carries, allowMissingColumns=True)
+        .repartition("_block")
+        .withColumns({name: F.coalesce("event_time", name) for name in clocks})
+        .withColumns(advanced(so_far, "_block"))
+        .where("seq IS NOT NULL")
+    )
 
 
 def replay_edit_stats(events: DataFrame, windowing: Windowing = WINDOWS[STATS]) -> DataFrame:
