@@ -81,7 +81,7 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if how == "left":
         return _salted_join(rows, table, keys, how, spread_by)
-    marked = _with_may_match(rows, table, keys)
+    marked = with_may_match(rows, table, keys, "_may_match")
     suspects = marked.where("_may_match").select(rows.columns)
     joined = _salted_join(suspects, table, keys, how, spread_by)
     if how == "left_anti":
@@ -89,6 +89,25 @@ def lookup(
     return joined
 
 
+def with_may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, false only for rows whose key the table lacks, without a shuffle.
+
+    In this Bloom filter a key sets three bits of one 64-bit word, and there are never more than
+    ``_FILTER_WORDS`` words. A table of more than some ten million keys fills it, so that ever more
+    rows pass; a match is never lost.
+    """
+    code = f"xxhash64({', '.join(keys)})"
+    word = f"int(pmod({code}, {_FILTER_WORDS})) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (40, 46, 52))
+    words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        rows.selectExpr("*", word)
+        .join(F.broadcast(words), "_word", "left")
+        .selectExpr("*", f"(({bits}) & ~_bits = 0) IS TRUE AS {name}")
+        .drop("_word", "_bits")
+    )
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str | None
 ) -> DataFrame:
@@ -103,23 +122,6 @@ def _salted_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _with_may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_may_match`` by a Bloom filter in which a key sets three bits of one 64-bit word.
-
-    The filter never has more than ``_FILTER_WORDS`` rows. A table of more than some ten million
-    keys fills it, so that ever more rows pass; a match is never lost.
-    """
-    code = f"xxhash64({', '.join(keys)})"
-    word = f"int(pmod({code}, {_FILTER_WORDS})) AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (40, 46, 52))
-    words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return (
-        rows.selectExpr("*", word)
-        .join(F.broadcast(words), "_word", "left")
-        .selectExpr("*", f"(({bits}) & ~_bits = 0) IS TRUE AS _may_match")
-    )
-
-
 def _unpacked_bytes(table: DataFrame) -> int:
     """The size of the rows as JSON. Unlike the size of their files, it grows with every repeat."""
     return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
