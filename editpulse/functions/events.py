@@ -11,6 +11,7 @@ from editpulse.functions.json_shapes import (
     Boolean,
     Integer,
     Object,
+    SkippedObject,
     Text,
     as_written,
     decode,
@@ -36,6 +37,9 @@ EVENT = Object(
     }
 )
 
+# The same texts are valid in this shape, but ``meta`` is only checked.
+EVENT_WITHOUT_META = Object({**EVENT.fields, "meta": SkippedObject()})
+
 _COLUMNS_FROM_WIRE = {
     "change_id": "decoded.id",
     "change_type": "decoded.type",
@@ -86,15 +90,13 @@ def decode_events(rows: DataFrame, text: str) -> DataFrame:
     ``checked_meta`` repeats ``meta`` and tells :func:`encode_events` that it is a JSON object.
     """
     meta = as_written("decoded.meta", f"`{text}`", "meta")
-    values = {**_COLUMNS_FROM_WIRE, "meta": meta, "checked_meta": meta}
-    columns = [f"{sql} AS {name}" for name, sql in values.items()]
-    return with_defaults(decode(rows, text, EVENT).selectExpr("*", *columns).drop("decoded"))
+    return _as_columns(decode(rows, text, EVENT), meta=meta, checked_meta=meta)
 
 
 def events_of_records(records: DataFrame) -> DataFrame:
-    """The valid events among keyed records, timed by when they were published."""
+    """The valid events among keyed records, without ``meta``, timed by their publication."""
     return (
-        decode_events(records, "record_value")
+        _as_columns(decode(records, "record_value", EVENT_WITHOUT_META))
         .where("valid")
         .withColumnRenamed("record_time", "event_time")
     )
@@ -115,3 +117,8 @@ def encode_events(events: DataFrame) -> DataFrame:
 def to_wire_json(value: Column) -> Column:
     """JSON text in which null fields are written out, as consumers expect."""
     return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def _as_columns(rows: DataFrame, **further: str) -> DataFrame:
+    columns = [f"{sql} AS {name}" for name, sql in {**_COLUMNS_FROM_WIRE, **further}.items()]
+    return with_defaults(rows.selectExpr("*", *columns).drop("decoded"))

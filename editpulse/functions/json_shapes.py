@@ -155,6 +155,15 @@ class AnyObject(Shape):
         return [f"NOT ({value} IS NULL OR {is_object})"]
 
 
+class SkippedObject(Shape):
+    """An object whose content must be well-formed, but is not kept."""
+
+    sql_type = "struct<>"
+
+    def value(self, node: Node) -> str:
+        return node.cast(self.sql_type)
+
+
 @dataclass(frozen=True)
 class Object(Shape):
     """An object with known fields, decoded to a struct."""

@@ -5,7 +5,7 @@ import json
 import pyarrow as pa
 import pytest
 
-from editpulse.functions.events import EVENT, decode_events, encode_events
+from editpulse.functions.events import EVENT, EVENT_WITHOUT_META, decode_events, encode_events
 from editpulse.functions.feed import decode_lines, with_fault
 from editpulse.functions.json_shapes import decode
 from editpulse.functions.results import SHAPES, result_json, results_of, with_delivery
@@ -73,6 +73,16 @@ def test_events_decode_by_the_rules(spark):
     assert_decodes_by_the_rules(spark, texts, EVENT, plain_json.EVENT)
 
 
+def test_skipping_meta_changes_no_verdict(spark):
+    nested = [f'{{"meta":{{"a":{value}}},"user":"ann"}}' for value in VALUES]
+    texts = objects({"meta": None}) + nested + framed('{"meta":{"a":[1,"b"]},"user":"ann"}')
+    decoded = decode(spark.createDataFrame(pa.table({"text": texts})), "text", EVENT_WITHOUT_META)
+    plain = {text: plain_json.decode(text, plain_json.EVENT) for text in texts}
+    assert dict(tuples(decoded.where("valid"), "text", "decoded.user")) == {
+        text: event["user"] for text, event in plain.items() if event is not None
+    }
+
+
 @pytest.mark.parametrize("channel", ["stats", "bot-ratio", "alerts"])
 def test_results_decode_by_the_rules(spark, channel):
     shape = plain_json.MESSAGES[channel]
