@@ -91,6 +91,12 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
+        self.publish_as_own(draft, path)
+
+    def publish_as_own(self, draft: str, path: str) -> None:
+        """Publish a draft that this process wrote, and keep it removable under its final name."""
+        if draft not in _created:
+            raise ValueError(f"{draft} was not created by this process")
         self.publish(draft, path)
         _created.add(path)
 

@@ -45,6 +45,11 @@ class Folder:
         """The part of the folder that holds one published batch."""
         return self / f"batch={batch_id}"
 
+    @property
+    def every_batch(self) -> str:
+        """A pattern that matches the paths of all published batches."""
+        return (self / "batch=*").path
+
     def publish(self, rows: DataFrame, batch_id: int) -> bool:
         files = Files(rows.sparkSession)
         target = self.batch(batch_id).path

@@ -1,6 +1,8 @@
 """The four live analyses: from events to keyed JSON results, each once its window has closed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,9 +25,10 @@ from editpulse.rules import (
 from editpulse.session import cached
 from editpulse.sources.tables import Table
 from editpulse.sources.topics import Folder, Topic
+from editpulse.streaming.relay import Relay
 from editpulse.streaming.runner import QueryGroup, Runner, with_carried
 
-_ANALYSIS_INPUT = """
+ANALYSIS_INPUT = """
     event_time timestamp, site string, editor string, is_bot boolean, edit_size bigint"""
 
 
@@ -111,31 +114,36 @@ def start_analytics(
     """Run all four analyses on raw records and publish each to ``outputs / channel``.
 
     Streaming queries cannot share a scan, and JSON is most of their cost. So one query decodes the
-    records into a narrow folder beside the checkpoints, which the four analyses follow.
+    records into a narrow folder beside the checkpoints, where a batch stays until all four have it.
     """
-    decoded = Folder(f"{runner.checkpoint}/events")
+    decoded = Relay(records.sparkSession, Folder(f"{runner.checkpoint}/events"), ANALYSIS_INPUT)
     with QueryGroup().starting() as group:
-        group.add((runner / "decode").into(analysis_input(records), decoded))
-        if runner.every is None:
-            group.await_termination()
-        add_analyses(group, records.sparkSession, decoded, outputs, runner, deployment_id)
+        decoding = (runner / "decode").each_batch(analysis_input(records), decoded.publish)
+        add_analyses(group, decoding, decoded, outputs, runner, deployment_id)
     return group
 
 
 def analysis_input(records: DataFrame) -> DataFrame:
     """The few columns that the four analyses need, of the valid events among raw records."""
-    return events_of_records(records).select(StructType.fromDDL(_ANALYSIS_INPUT).names)
+    return events_of_records(records).select(StructType.fromDDL(ANALYSIS_INPUT).names)
 
 
 def add_analyses(
     group: QueryGroup,
-    spark: SparkSession,
-    decoded: Folder,
+    decoding: StreamingQuery,
+    decoded: Relay,
     outputs: Topic,
     runner: Runner,
     deployment_id: int,
 ) -> None:
-    """Start the four analyses on a folder that receives :func:`analysis_input`."""
-    events = decoded.stream(spark, _ANALYSIS_INPUT)
+    """Add a query that relays :func:`analysis_input`, and start the four analyses behind it."""
+    group.add(decoding)
+    if runner.every is None:
+        group.await_termination()
+    decoded.wake_readers()
+    events, analyses = decoded.stream(), []
     for channel, start in ANALYSES.items():
-        group.add(start(events, outputs / channel, runner / channel, deployment_id))
+        analyses.append(start(events, outputs / channel, runner / channel, deployment_id))
+        group.add(analyses[-1])
+    decoded.is_read_by(analyses)
+    group.after_stop(partial(decoded.release_after, decoding))

@@ -10,8 +10,14 @@ from editpulse.functions.times import HOUR
 from editpulse.rules import STATS, Retention
 from editpulse.sources.inputs import SCHEMAS
 from editpulse.sources.topics import Folder
-from editpulse.streaming.analytics import add_analyses, analysis_input, start_edit_stats
+from editpulse.streaming.analytics import (
+    ANALYSIS_INPUT,
+    add_analyses,
+    analysis_input,
+    start_edit_stats,
+)
 from editpulse.streaming.ingest import PROGRESS_SCHEMA, start_ingest
+from editpulse.streaming.relay import Relay
 from editpulse.streaming.runner import QueryGroup, Runner
 from editpulse.streaming.serving import (
     ServingStore,
@@ -40,9 +46,8 @@ def start_application(
     serve as heartbeats, so keep-alive lines alone close windows and extend both histories.
     """
     spark, outputs = lines.sparkSession, Folder(folder)
-    records, reports, decoded, results = (
-        outputs / name for name in ("records", "ingest", "events", "results")
-    )
+    records, reports, results = outputs / "records", outputs / "ingest", outputs / "results"
+    decoded = Relay(spark, outputs / "events", ANALYSIS_INPUT)
     progress = (reports / "progress").stream(spark, PROGRESS_SCHEMA)
 
     def decode(reported: DataFrame, batch_id: int) -> None:
@@ -57,9 +62,8 @@ def start_application(
             stage_done = group.await_termination if runner.every is None else lambda: None
             group.add(start_ingest(lines, records, reports, runner / "ingest"))
             stage_done()
-            group.add((runner / "decode").each_batch(progress, decode))
-            stage_done()
-            add_analyses(group, spark, decoded, results, runner, deployment_id)
+            decoding = (runner / "decode").each_batch(progress, decode)
+            add_analyses(group, decoding, decoded, results, runner, deployment_id)
             stage_done()
             messages = results.stream(spark, SCHEMAS["result_records"])
             messages = with_heartbeats(messages, progress.select("last_received_at"))

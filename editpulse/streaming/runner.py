@@ -108,6 +108,7 @@ class QueryGroup:
 
     def __init__(self) -> None:
         self.queries: list[StreamingQuery] = []
+        self._last_steps: list[Callable[[], None]] = []
 
     def __enter__(self) -> "QueryGroup":
         return self
@@ -127,6 +128,10 @@ class QueryGroup:
     def add(self, query: StreamingQuery) -> None:
         self.queries.append(query)
 
+    def after_stop(self, step: Callable[[], None]) -> None:
+        """Run ``step`` once, as soon as the group has ended or was stopped."""
+        self._last_steps.append(step)
+
     def await_termination(self) -> None:
         """Wait until all have ended. If one fails, stop the others and raise its error."""
         with self:
@@ -137,6 +142,8 @@ class QueryGroup:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        while self._last_steps:
+            self._last_steps.pop()()
 
 
 def advanced_clock(rows: DataFrame, time: str, before: int | None = None) -> datetime | None:

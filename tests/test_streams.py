@@ -159,11 +159,22 @@ def test_results_rebuilt_from_the_archive_equal_those_of_replaying_it(spark, awk
     records = Folder(f"{tmp_path}/records").stream(spark, SCHEMAS["change_records"])
     outputs = Folder(f"{tmp_path}/results")
     start_analytics(records, outputs, Runner(f"{tmp_path}/checkpoint")).await_termination()
+    assert not list(tmp_path.glob("checkpoint/events/*"))
     rebuilt = serving.rebuilt_result_messages(spark, awkward_dir)
     assert len(set(tuples(rebuilt, "channel"))) == 4
     assert_same(rebuilt, outputs.read(spark, SCHEMAS["result_records"]))
 
 
+def test_a_stop_before_closed_windows_are_published_is_made_up_without_new_input(spark, tmp_path):
+    land(tmp_path / "data", "change_records", [record(1, 0), record(2, 330)])
+    ending_early = spark.newSession()
+    ending_early.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    for session, channels in (ending_early, []), (spark, ["bot-ratio", "stats", "top-wikis"]):
+        published = live.stream_analytics_fanout(session, f"{tmp_path}/data", f"{tmp_path}/work")
+        assert tuples(published, "channel") == [(channel,) for channel in channels]
+        assert not list(tmp_path.glob("work/checkpoint/events/*"))
+
+
 def edits_of(value: dict | list) -> int:
     if isinstance(value, list):
         return sum(entry["edits"] for entry in value)
