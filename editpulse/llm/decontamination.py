@@ -5,8 +5,9 @@ Aiken, 2003) hashes all k-grams of a text and keeps the least hash of each slidi
 so that a stretch spans a window. Equal windows therefore have equal fingerprints, and none is
 missed, although neighbouring windows mostly share theirs and only about one k-gram in four is kept.
 
-Fingerprints of documents are joined to those of the benchmark. Only documents with such a hit are
-read again: each hit is extended to the windows that chose it, and these are compared word for word.
+Fingerprints of documents pass a Bloom filter of bounded size where they are made, and the few that
+remain are joined to those of the benchmark. Only documents with such a hit are read again: each hit
+is extended to the windows that chose it, and these are compared word for word.
 """
 
 import string
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.llm.keys import document_key
-from editpulse.operators.skew import lookup
+from editpulse.operators.skew import lookup, with_may_match
 from editpulse.sources.scratch import materialize
 
 # What lies between words once A-Z is lower-cased: all of ASCII but digits and a-z.
@@ -106,11 +107,18 @@ def _overlap(
 ) -> DataFrame:
     texts = docs.select(document_key(doc_id, text), F.col(text).alias("text"))
     windows, levels = _benchmark_windows(benchmark, window_words)
-    scanned = materialize(_fingerprint_hits(texts, windows, levels))
-    matches = _extended(texts, scanned.where("size(hits) > 0").select("key", "hits"), windows)
+    lengths = F.collect_set("length").alias("lengths")
+    known = materialize(windows.groupBy("fingerprint").agg(lengths))
+    runs = materialize(_screened_runs(texts, known, levels))
+    hits = (
+        lookup(runs.where("may_hit"), known, ["fingerprint"], "inner", spread_by="key")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("first", "last", "lengths")).alias("hits"))
+    )
+    sizes = runs.where("is_first").select("key", "n_words").distinct()
     n_hit = F.aggregate("hit_spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return (
-        lookup(scanned.select("key", "n_words"), matches, ["key"], "left")
+        lookup(sizes, _extended(texts, hits, windows), ["key"], "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "hit_spans")})
         .withColumn("n_hit", n_hit.cast("bigint"))
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
@@ -121,7 +129,7 @@ def _overlap(
 def _benchmark_windows(
     benchmark: DataFrame, window_words: int
 ) -> tuple[DataFrame, list[Winnowing]]:
-    """All windows with their fingerprints, and the winnowings that find them.
+    """Each window once, with its fingerprint and ``item_ids``, and the winnowings that find them.
 
     Short items need a smaller guarantee. Window lengths within a factor of two share one, so a text
     is winnowed at most four times for windows of 13 words, and once if no item is short.
@@ -150,29 +158,30 @@ def _benchmark_windows(
         ).select("item_id", "length", F.inline(own_windows))
         for level in levels
     ]
-    return materialize(reduce(DataFrame.unionByName, parts).distinct()), levels
+    windows = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("window", "length", "fingerprint")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return materialize(windows), levels
 
 
-def _fingerprint_hits(
-    texts: DataFrame, windows: DataFrame, levels: Sequence[Winnowing]
-) -> DataFrame:
-    """Per document, its number of words and the runs whose fingerprint the benchmark has too."""
+def _screened_runs(texts: DataFrame, known: DataFrame, levels: Sequence[Winnowing]) -> DataFrame:
+    """The runs that ``may_hit`` a ``known`` fingerprint, found where the documents are read.
+
+    One row that ``is_first`` stays of every document, which saves counting its words again.
+    """
     texts = _with_words(texts)
     names = [f"runs_{level.guarantee}" for level in levels]
     for level, name in zip(levels, names):
         texts = level.with_runs(texts, name)
-    runs = texts.select(
-        "key", F.size("words").cast("bigint").alias("n_words"), F.concat(*names).alias("runs")
-    ).select("key", "n_words", F.posexplode_outer("runs").alias("place", "run"))
-    known = windows.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths"))
-    hit = F.when(F.col("lengths").isNotNull(), F.struct("first", "last", "lengths"))
-    # The first run stands in for a document without hits, which saves counting its words again.
-    return (
-        lookup(runs.select("*", "run.*").drop("run"), known, ["fingerprint"], "left", "key")
-        .where("lengths IS NOT NULL OR coalesce(place, 0) = 0")
-        .groupBy("key", "n_words")
-        .agg(F.collect_set(hit).alias("hits"))
+    n_words = F.size("words").cast("bigint").alias("n_words")
+    runs = (
+        texts.select("key", n_words, F.concat(*names).alias("runs"))
+        .select("key", "n_words", F.posexplode_outer("runs").alias("place", "run"))
+        .selectExpr("key", "n_words", "coalesce(place, 0) = 0 AS is_first", "run.*")
     )
+    return with_may_match(runs, known, ["fingerprint"], "may_hit").where("may_hit OR is_first")
 
 
 def _extended(texts: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFrame:
@@ -196,7 +205,7 @@ def _extended(texts: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
         lookup(tried, windows.drop("fingerprint"), ["window"], "inner", spread_by="key")
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
             F.collect_set(span).alias("spans"),
         )
         .withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})

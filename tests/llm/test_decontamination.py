@@ -69,3 +69,11 @@ def test_winnowing_keeps_about_a_quarter_of_the_hashes(spark):
     text = spark.range(1).selectExpr("sequence(1L, 20000L) AS hashes")
     (kept,) = Winnowing(13).with_runs(text, "runs").selectExpr("size(runs)").first()
     assert kept == pytest.approx(5000, rel=0.05)
+
+
+def test_an_opening_that_many_items_and_documents_share_lists_every_item(spark):
+    rng = random.Random(0)
+    opening = words(rng, 40)
+    items, texts = ([" ".join([*opening, f"{kind}{n}"]) for n in range(300)] for kind in "ab")
+    overlap = benchmark_overlap(documents(spark, texts), benchmark(spark, items))
+    assert tuples(overlap, "n_words", "n_hit", "item_ids") == [(41, 40, list(range(300)))] * 300
