@@ -1,15 +1,16 @@
 """Licence scans by the Dice coefficient over word bigrams, in Spark's own functions.
 
 A licence is usually a small part of its document, so passages are compared rather than whole texts.
-A text is cut into sentences, also at line ends, and those that consist mainly of bigrams from the
-templates are kept. Each is a passage, and so is every line, paragraph and run that they form.
+Bigrams are formed over the whole text. A passage is any span of consecutive sentences, where a line
+end closes a sentence too. Passages are scored where their text is read; only matches are shuffled.
 
-Dice can reach t only if the sizes of two sets are within a factor of (2 - t) / t, which prunes the
-templates that a passage is joined with. A passage is scored once, however many documents repeat it.
+Two rules prune the search, and neither loses a match. Dice can reach t only if two sets share
+t / (2 - t) of each, which rules out most templates for a text and bounds the size of a passage. And
+a passage whose first or last sentence adds no bigram of a template scores no less without it.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,15 +18,11 @@ from pyspark.sql import functions as F
 from editpulse.llm.keys import document_key
 from editpulse.llm.license_texts import TEMPLATES, LicenseTemplate
 from editpulse.operators.skew import lookup
-from editpulse.sources.scratch import materialize
 
 MAX_TEMPLATE_CHARS = 2_000_000
 
-# A sentence with the signs and white space after it, which tell whether a line or paragraph ends.
-_SENTENCE = r"(?s)\G[^\p{L}\p{N}]*+.+?(?:[.!?]\s|\n|\z)[^\p{L}\p{N}]*+"
+_SENTENCE_END = r"[.!?]\s|\n"
 _WORD = r"[\p{L}\p{N}]+"
-_MIN_KNOWN_SHARE = 0.5
-_MAX_SENTENCES_SKIPPED = 2
 
 
 def scan_licenses(
@@ -37,10 +34,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences whose template some passage matches with a Dice of ``min_percent`` or more.
 
-    Case, signs, line breaks and the spelling of "licence" do not matter, and a passage counts for
-    its best template only. Returns ``doc_id``, the ``license`` of the best match with its ``dice``,
-    and all ``licenses`` found, sorted. The best match shares the most bigrams; ties go to the
-    higher Dice and then to the least name.
+    Case, signs, the wrapping of lines and the spelling of "licence" do not change a passage's
+    score. It counts for its best template only, and not at all if half of it lies in closer
+    matches, so a piece of one licence is not taken for a similar one. Returns ``doc_id``, the
+    ``license`` of the best match with its ``dice``, and all ``licenses`` found, sorted. The best
+    match shares the most bigrams; ties go to the higher Dice and then to the least name.
 
     A text without a match, or a null or empty one, gets null, 0 and no licences. Rows that repeat
     both id and text are reported once. The templates are broadcast, and refused if they have more
@@ -49,12 +47,11 @@ def scan_licenses(
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARS} characters")
     texts = docs.select(document_key(doc_id, text), F.col(text).alias("text"))
-    index = _template_index(docs.sparkSession, templates)
-    known = {row.bigram for row in index.select("bigram").collect()}
-    passages = materialize(_passages(_likely_sentences(texts, known)))
-    matches = _best_templates(passages.drop("key").dropDuplicates(["passage"]), index, min_percent)
+    candidates = _candidates(texts, _template_sets(docs.sparkSession, templates), min_percent)
+    sentences = F.sequence(F.lit(0), F.size("cuts") - 2)
+    matches = F.flatten(F.transform(sentences, lambda first: _matches_from(first, min_percent)))
     found = (
-        lookup(passages.drop("bigrams"), matches, ["passage"], "inner", spread_by="key")
+        _closest(candidates.select("key", F.inline(matches)))
         .groupBy("key")
         .agg(
             F.expr("min(struct(-common, -dice, license, dice)) AS best"),
@@ -69,88 +66,198 @@ def scan_licenses(
     )
 
 
-def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
-    """One row per template and bigram."""
+def _template_sets(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> Column:
+    """A constant array of each template's ``license`` and distinct ``bigrams``."""
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
-    rows = F.posexplode(F.from_json(listed, "array<struct<license: string, text: string>>"))
-    return (
+    rows = (
         spark.range(1, numPartitions=1)
-        .select(rows.alias("template", "row"))
-        .select("template", "row.*")
-        .withColumn("words", _words("text"))
-        .withColumn("bigrams", F.array_distinct(_bigrams("words")))
-        .selectExpr("template", "license", "size(bigrams) AS length", "explode(bigrams) AS bigram")
+        .select(F.inline(F.from_json(listed, "array<struct<license: string, text: string>>")))
+        .select("license", F.array_distinct(_bigrams("text")).alias("bigrams"))
+        .collect()
     )
+    sets = F.lit(json.dumps([row.asDict() for row in rows if row.bigrams]))
+    return F.from_json(sets, "array<struct<license: string, bigrams: array<bigint>>>")
+
+
+def _candidates(texts: DataFrame, templates: Column, min_percent: int) -> DataFrame:
+    """The texts that hold enough bigrams of some ``templates``. This step shuffles nothing.
+
+    Each comes with all its ``bigrams`` in order, those ``wanted`` by its templates, the size of the
+    ``longest`` template, and ``cuts``: the number of words before each sentence and before the end.
+    """
+
+    def possible(known: Column) -> Column:
+        def is_covered(template: Column) -> Column:
+            common = F.size(F.array_intersect(template.bigrams, known))
+            return _is_enough(common, F.size(template.bigrams), min_percent)
 
+        return F.when(F.size(known) > 0, F.filter(templates, is_covered))
 
-def _likely_sentences(texts: DataFrame, known: set[int]) -> DataFrame:
-    """The sentences of which the templates know enough bigrams. This step shuffles nothing."""
-    is_known = f"bigram IN ({', '.join(f'{bigram}L' for bigram in known)})" if known else "false"
-    is_likely = f"""size(bigrams) > 0
-        AND size(filter(bigrams, bigram -> {is_known})) >= {_MIN_KNOWN_SHARE}D * size(bigrams)"""
-    sentences = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
+    def cuts(gaps: Column) -> Column:
+        words = F.size(gaps) - 1
+        places = F.sequence(F.lit(0), words)
+        return F.filter(places, lambda n: (n == 0) | (n == words) | gaps[n].rlike(_SENTENCE_END))
+
+    known = F.array_intersect("bigrams", F.array_distinct(F.flatten(templates.bigrams)))
+    unless_empty = F.filter(F.array(_let(known, possible)), lambda some: F.size(some) > 0)
+    layout = F.struct(
+        F.array_distinct(F.flatten("templates.bigrams")).alias("wanted"),
+        F.array_max(F.transform("templates.bigrams", lambda own: F.size(own))).alias("longest"),
+        _let(F.split(F.lower("text"), _WORD), cuts).alias("cuts"),
+    )
     return (
-        texts.select("key", F.posexplode(sentences).alias("place", "sentence"))
-        .withColumn("words", _words("sentence"))
-        .withColumn("bigrams", _bigrams("words"))
-        # A filter would be pushed down, and then split the sentence anew for every bigram.
-        .selectExpr("*", f"explode(if({is_likely}, array(1), NULL))")
-        .select(
-            "key",
-            "place",
-            "words",
-            F.regexp_count("sentence", F.lit("\n")).alias("line_ends"),
-        )
+        texts.withColumn("bigrams", _bigrams("text"))
+        # A filter or a plain column would be inlined, and then computed anew for every use.
+        .withColumn("templates", F.explode(unless_empty))
+        .select("key", "bigrams", "templates", F.inline(F.array(layout)))
     )
 
 
-def _passages(sentences: DataFrame) -> DataFrame:
-    """Per document ``key``, each ``passage`` as a digest with its distinct ``bigrams``."""
-    in_order = Window.partitionBy("key").orderBy("place")
-    skipped = F.col("place") - F.lag("place").over(in_order) - 1
-    line_ends = F.when(skipped == 0, F.lag("line_ends").over(in_order))
-    breaks = {
-        "line": (skipped > 0) | (line_ends > 0),
-        "paragraph": (skipped > 0) | (line_ends > 1),
-        "run": skipped > _MAX_SENTENCES_SKIPPED,
-    }
-    return (
-        sentences.withColumns(breaks)
-        .withColumns({name: F.count_if(name).over(in_order) for name in breaks})
-        .select("*", F.posexplode(F.array("place", *breaks)).alias("level", "number"))
-        .groupBy("key", "level", "number")
-        .agg(F.expr("flatten(sort_array(collect_set(struct(place, words))).words) AS words"))
-        .select("key", "words")
-        .distinct()
-        .select(
-            "key",
-            F.xxhash64("words").alias("passage"),
-            F.array_distinct(_bigrams("words")).alias("bigrams"),
+def _matches_from(first: Column, min_percent: int) -> Column:
+    """The matches among the passages that open with the sentence number ``first``."""
+    cuts = F.col("cuts")
+    start = cuts[first]
+
+    def up_to(limit: Column) -> Column:
+        stops = F.slice(cuts, first + 2, limit - first)
+        news = _let(_between(first, limit), lambda own: _first_sightings(own, start, min_percent))
+        return _let(news, lambda news: _matches_to(stops, news, start, min_percent))
+
+    def search(opening: Column) -> Column:
+        matches = _let(_reach(first, opening, min_percent), up_to)
+        return F.when(F.size(opening) > 0, matches).otherwise(F.array())
+
+    opening = F.slice("bigrams", start + 1, cuts[first + 1] - start)
+    return _let(F.array_intersect("wanted", opening), search)
+
+
+def _reach(first: Column, opening: Column, min_percent: int) -> Column:
+    """A cut beyond which passages from ``first`` are too large or repeat all of its ``opening``.
+
+    The number of sentences is doubled until that is so, or until the text ends.
+    """
+    sentences = F.size("cuts") - 1
+
+    def doubled(found: Column, power: Column) -> Column:
+        limit = F.least(first + F.pow(F.lit(2), power), sentences).cast("int")
+        size = F.size(F.array_distinct(_between(first, limit)))
+        is_spent = (
+            (limit == sentences)
+            | ~_is_enough(F.col("longest"), size, min_percent)
+            | (F.size(F.array_except(opening, _between(first + 1, limit))) == 0)
         )
+        return F.coalesce(found, F.when(is_spent, limit))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(31)), F.lit(None).cast("int"), doubled)
+
+
+def _first_sightings(bigrams: Column, start: Column, min_percent: int) -> Column:
+    """Each distinct ``bigram`` in order, with the ``stop`` from which a passage holds it.
+
+    The list ends with the first bigram that makes a passage too large for every template.
+    """
+    fitting = F.filter(
+        F.array_distinct(bigrams), lambda _, size: _is_enough(F.col("longest"), size, min_percent)
+    )
+    return F.transform(
+        fitting,
+        lambda bigram: F.struct(
+            bigram.alias("bigram"), (start + F.array_position(bigrams, bigram) + 1).alias("stop")
+        ),
     )
 
 
-def _best_templates(passages: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
-    """The ``license``, ``dice`` and ``common`` bigrams of each passage's best match, if any."""
-    sizes_allow = F.expr(f"200 * least(size, length) >= {min_percent} * (size + length)")
+def _matches_to(stops: Column, sightings: Column, start: Column, min_percent: int) -> Column:
+    """The matches among the passages from the word ``start`` to one of the ``stops``."""
+
+    def useful(stops: Column) -> Column:
+        def adds_wanted(stop: Column, n: Column) -> Column:
+            before = F.coalesce(F.get(stops, n - 1), start)
+            return F.exists(
+                sightings,
+                lambda new: (new.stop > before)
+                & (new.stop <= stop)
+                & F.array_contains("wanted", new.bigram),
+            )
+
+        return F.filter(stops, adds_wanted)
+
+    def match(stop: Column) -> Column:
+        held = F.filter(sightings, lambda new: new.stop <= stop).bigram
+        return _let(held, lambda own: _best_template(own, start, stop, min_percent))
+
+    return F.filter(F.transform(_let(stops, useful), match), lambda best: best.isNotNull())
+
+
+def _best_template(own: Column, start: Column, stop: Column, min_percent: int) -> Column:
+    """The best match of a passage with the bigrams ``own``, or null. Closer matches sort first."""
+
+    def match(template: Column) -> Column:
+        sizes = F.size(own), F.size(template.bigrams)
+        total = sizes[0] + sizes[1]
+
+        def scored(common: Column) -> Column:
+            dice = 2 * common / total
+            fields = F.struct(
+                F.array(-dice, -common).alias("rank"),
+                template.license.alias("license"),
+                start.alias("start"),
+                stop.alias("stop"),
+                dice.alias("dice"),
+                common.alias("common"),
+            )
+            return F.when(200 * common >= min_percent * total, fields)
+
+        common = F.size(F.array_intersect(template.bigrams, own))
+        sizes_allow = _is_enough(F.least(*sizes), F.greatest(*sizes), min_percent)
+        return F.when(sizes_allow, _let(common, scored))
+
+    return F.array_min(F.transform("templates", match))
+
+
+def _closest(matches: DataFrame) -> DataFrame:
+    """Take the matches closest first, and drop each of which half lies in those taken before."""
+
+    def take(taken: Column, match: Column) -> Column:
+        def add_overlap(words: Column, other: Column) -> Column:
+            shared = F.least(match.stop, other.stop) - F.greatest(match.start, other.start)
+            return words + F.greatest(shared, F.lit(0))
+
+        is_new = 2 * F.aggregate(taken, F.lit(0), add_overlap) < match.stop - match.start
+        return F.when(is_new, F.concat(taken, F.array(match))).otherwise(taken)
+
+    in_order = Window.partitionBy("key").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    match = F.struct(*matches.drop("key").columns)
     return (
-        passages.selectExpr("passage", "size(bigrams) AS size", "explode(bigrams) AS own")
-        .join(F.broadcast(index), (F.col("own") == F.col("bigram")) & sizes_allow)
-        .groupBy("passage", "size", "template", "license", "length")
-        .agg(F.count("*").alias("common"))
-        .where(f"200 * common >= {min_percent} * (size + length)")
-        .withColumn("dice", F.expr("2 * common / (size + length)"))
-        .groupBy("passage")
-        .agg(F.expr("min(struct(-dice, -common, license, dice, common)) AS best"))
-        .select("passage", "best.license", "best.dice", "best.common")
+        matches.withColumn("is_apart", F.col("start") >= reached)
+        .withColumn("cluster", F.count_if("is_apart").over(in_order))
+        .groupBy("key", "cluster")
+        .agg(F.sort_array(F.collect_set(match)).alias("rivals"))
+        .select("key", F.inline(F.aggregate("rivals", F.slice("rivals", 1, 0), take)))
     )
 
 
-def _words(text: str) -> Column:
+def _is_enough(common: Column, size: Column, min_percent: int) -> Column:
+    """Whether a set of ``size`` bigrams can match one with which it shares ``common``."""
+    return (200 - min_percent) * common.cast("bigint") >= min_percent * size.cast("bigint")
+
+
+def _between(first: Column, limit: Column) -> Column:
+    """The bigrams of the sentences from number ``first`` to ``limit``, which is excluded."""
+    cuts = F.col("cuts")
+    return F.slice("bigrams", cuts[first] + 1, cuts[limit] - cuts[first] - 1)
+
+
+def _bigrams(text: str) -> Column:
+    def pairs(words: Column) -> Column:
+        later = F.slice(words, 2, F.size(words))
+        return F.transform(later, lambda word, before: F.xxhash64(words[before], word))
+
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled, F.lit(_WORD), 0)
+    return _let(F.regexp_extract_all(spelled, F.lit(_WORD), 0), pairs)
 
 
-def _bigrams(words: str) -> Column:
-    later = F.slice(words, 2, F.size(words))
-    return F.transform(later, lambda word, before: F.xxhash64(F.col(words)[before], word))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

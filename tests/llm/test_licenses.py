@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -52,6 +52,54 @@ def test_every_template_is_found_rewrapped_as_a_comment_within_other_text(spark)
     assert found == list(enumerate(template.license for template in TEMPLATES))
 
 
+def scan_by_sliding_windows(text: str) -> tuple[str | None, float, list[str]]:
+    words, cuts = [], {0}
+    for sentence in re.split(r"[.!?]\s|\n", text.lower()):
+        words += re.findall(r"[^\W_]+", sentence)
+        cuts.add(len(words))
+    scored = []
+    for start, stop in combinations(sorted(cuts), 2):
+        own = set(pairwise(words[start:stop]))
+        best = min(
+            (-2 * len(own & other) / (len(own) + len(other)), -len(own & other), license)
+            for license, other in SETS
+        )
+        scored.append((*best, start, stop))
+    taken, covered = [], []
+    for dice, common, license, start, stop in sorted(scored):
+        if -dice >= 0.8 and 2 * sum(start <= word < stop for word in covered) < stop - start:
+            taken.append((common, dice, license))
+            covered += range(start, stop)
+    _, dice, license = min(taken, default=(0, 0, None))
+    return license, -dice, sorted({match[2] for match in taken})
+
+
+def full_text(license: str) -> str:
+    return max((template.text for template in TEMPLATES if template.license == license), key=len)
+
+
+def test_adjacent_licences_and_interrupted_clauses_equal_sliding_windows(spark):
+    # The notices, and the damage done to them, are made up for the test.
+    others = ["BSD-3-Clause", "BSD-2-Clause", "Apache-2.0"]
+    texts = [full_text("MIT") + "\nlibsample\nBy Ann\n" + full_text(name) for name in others]
+    for gap in ["3. <deleted>\n4. ", "(omitted)\n" * 40, "All rights reserved.\n"]:
+        texts.append(full_text("BSD-3-Clause").replace("Neither", gap + "Neither"))
+    rng = random.Random(0)
+    for _ in range(30):
+        chosen = rng.choices(TEMPLATES[:14], k=2) + rng.choices(TEMPLATES, k=2)
+        lines = [line for one in rng.sample(chosen, 4) for line in textwrap.wrap(one.text, 60)]
+        ends = rng.choices(["\n", " ", " x\n", "\n1. 2. 3. ", "\n" + PROSE], [12, 2, 2, 2, 1], k=99)
+        texts.append("".join(line + end for line, end in zip(lines, ends) if rng.random() > 0.05))
+    found = tuples(scan_licenses(documents(spark, texts)))
+    assert [row[3] for row in found[:6]] == [
+        *([name, "MIT"] for name in others),
+        ["BSD-3-Clause"],
+        ["BSD-3-Clause"],
+        ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"],
+    ]
+    assert found == [(n, *scan_by_sliding_windows(text)) for n, text in enumerate(texts)]
+
+
 def test_odd_rows_and_several_notices(spark):
     both = PROSE * 20_000 + "By Ann. All rights reserved. Released under the MIT Licence. Bye."
     texts = [both, both, "All rights reserved", "She has a licence to drive.", *ODD_TEXTS]
