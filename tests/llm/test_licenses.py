@@ -100,6 +100,17 @@ def test_adjacent_licences_and_interrupted_clauses_equal_sliding_windows(spark):
     assert found == [(n, *scan_by_sliding_windows(text)) for n, text in enumerate(texts)]
 
 
+def test_every_template_is_found_whole_wherever_its_lines_are_wrapped(spark):
+    cases = [("By Ann and contributors. All\nrights reserved.", "LicenseRef-All-Rights-Reserved")]
+    for license, text in TEMPLATES:
+        words = text.split()
+        cases.append(("\n".join(words), license))
+        for n in range(1, len(words)):
+            cases.append((f"{PROSE}{' '.join(words[:n])}\n{' '.join(words[n:])}\n{PROSE}", license))
+    found = tuples(scan_licenses(documents(spark, [text for text, _ in cases])))
+    assert found == [(n, license, 1, [license]) for n, (_, license) in enumerate(cases)]
+
+
 def test_odd_rows_and_several_notices(spark):
     both = PROSE * 20_000 + "By Ann. All rights reserved. Released under the MIT Licence. Bye."
     texts = [both, both, "All rights reserved", "She has a licence to drive.", *ODD_TEXTS]
