@@ -47,6 +47,9 @@ _KNOWN_LABEL = re.compile(
 )
 _LABEL_REACH = 16
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+# Signs and changes of case part the words of a name. Digits alone do not, as keys have them too.
+_WORD_BREAK = re.compile(r"[+/_=-]|(?<=[a-z])[0-9]*+(?=[A-Z])|(?=[A-Z][a-z])")
+_MIN_WORD_CHARS, _MAX_WORD_CHARS = 3, 19
 _CHARS_PER_NAME_PART = 3.5
 _VOWELS_IN_NAMES = 0.25
 
@@ -151,7 +154,10 @@ def redact_secrets(
 
 
 def _is_name(run: str) -> bool:
-    """Whether a run is made of numbers and speakable words, like a path or a variable."""
+    """Whether a run is made of numbers and several speakable words, like a path or a variable."""
+    lengths = [len(word) for word in _WORD_BREAK.split(run) if not word.isdigit()]
+    if sum(length >= _MIN_WORD_CHARS for length in lengths) < 2 or max(lengths) > _MAX_WORD_CHARS:
+        return False
     parts = _NAME_PART.findall(run)
     letters = "".join(filter(str.isalpha, parts))
     vowels = sum(map(letters.lower().count, "aeiou"))

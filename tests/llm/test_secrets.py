@@ -11,7 +11,7 @@ import pytest
 
 from editpulse.llm import queries
 from editpulse.llm.secrets import Scanner, redact_secrets, with_secrets
-from editpulse.llm.vocabularies import read_ranks, vocabulary_path
+from editpulse.llm.vocabularies import read_ranks, tiktoken_encoding, vocabulary_path
 from tests.helpers import table_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, documents, with_clutter
 
@@ -81,6 +81,20 @@ def test_random_keys_are_found_and_prose_is_left_alone(scanner, data_dir):
         assert scanner.spans(row["text"]) == shapes_by_brute_force(row["text"])
 
 
+@pytest.mark.parametrize("length", [20, 32])
+@pytest.mark.parametrize(
+    "alphabet", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_uppercase + "234567"]
+)
+def test_keys_in_one_case_are_judged_by_their_tokens_not_their_vowels(scanner, alphabet, length):
+    # The keys are made up for the test.
+    rng = random.Random(0)
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(500)]
+    encoding = tiktoken_encoding(read_ranks(vocabulary_path(queries.SCANNING_VOCABULARY)))
+    found = [key for key in keys if scanner.spans(f"use {key} here") == [("random", 4, 4 + length)]]
+    assert found == [key for key in keys if length < 2 * len(encoding.encode_ordinary(key))]
+    assert len(found) >= 0.8 * len(keys)
+
+
 def test_redaction_changes_only_secrets_and_their_lengths(spark, scanner):
     dirty = f"token=0123456789abcdefXYZ and {KEY}" + " more" * 200_000
     docs = with_clutter(documents(spark, [dirty, *ODD_TEXTS]), "secrets").selectExpr("*", "7L AS n")
