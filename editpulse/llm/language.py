@@ -98,18 +98,18 @@ def fit_dictionaries(
 
     Texts are hashed into that many slots per language, and the least hash wins each slot. So the
     sample is bounded, takes one pre-aggregated pass, and is swayed neither by copies nor by the
-    order of rows. Rows without a language or a letter teach nothing. Languages come with the most
+    order of rows. An excerpt may come from anywhere in its text, so a shared header gets no more
+    than its share. Rows without a language or a letter teach nothing. Languages come with the most
     frequent first, which is the one that a tie goes to.
     """
-    excerpts = labelled.where(F.col(lang).isNotNull()).select(
+    excerpts = labelled.where(F.col(lang).isNotNull() & text_of(text).rlike(r"\p{L}")).select(
         F.col(lang).cast("string").alias("lang"),
         F.xxhash64(text).alias("hash"),
-        F.substring(text_of(text), 1, excerpt_chars).alias("excerpt"),
+        _excerpt(text_of(text), excerpt_chars).alias("excerpt"),
     )
     bound = max_languages * sample_docs
     sample = (
-        excerpts.where(F.col("excerpt").rlike(r"\p{L}"))
-        .groupBy("lang", F.pmod("hash", F.lit(sample_docs)))
+        excerpts.groupBy("lang", F.pmod("hash", F.lit(sample_docs)))
         .agg(F.min_by("excerpt", "hash"), F.count("*"))
         .take(bound + 1)
     )
@@ -143,6 +143,16 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def _excerpt(text: Column, chars: int) -> Column:
+    """Up to ``chars`` characters at a hashed offset; from the first letter if they have none."""
+    offsets = F.greatest(F.length(text) - chars + 1, F.lit(1))
+    # Hashed twice, so that the offset does not follow from the text's slot in the sample.
+    start = F.pmod(F.xxhash64(F.xxhash64(text)), offsets).cast("int") + 1
+    drawn = F.substring(text, start, chars)
+    from_letter = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{chars - 1}}}", 0)
+    return F.when(drawn.rlike(r"\p{L}"), drawn).otherwise(from_letter)
+
+
 def _normalized(text: str) -> bytes:
     """Lower-case words between single spaces. ASCII digits and signs tell nothing of a language."""
     return b" ".join([b"", *text.lower().encode().translate(_SIGNS_TO_SPACES).split(), b""])

@@ -63,6 +63,20 @@ def test_one_language_is_measured_against_none_and_none_rejects_all(model):
     assert LanguageModel({})(ENGLISH) == ("und", 0, True)
 
 
+def test_texts_teach_beyond_a_shared_header_and_wherever_their_letters_are(spark):
+    # The header and the texts are made up for the test.
+    header = "Home | Contact | Imprint\n" * 50
+    bodies = {"en": ENGLISH, "de": GERMAN}
+    rows = [(f"{header}{body * 40}{n}", lang) for lang, body in bodies.items() for n in range(20)]
+    rows.append(("1 " * 2000 + "bonjour" + " 2" * 100_000, "fr"))
+    dictionaries = fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    for lang, body in bodies.items():
+        prediction = LanguageModel(dictionaries)(body)
+        assert prediction.lang_pred == lang and not prediction.rejected
+        assert len(dictionaries[lang].decode()) <= 20 * (1024 + 2)
+    assert dictionaries["fr"] == b" bonjour "
+
+
 def test_the_sample_is_bounded(spark):
     rows = spark.range(500).selectExpr("concat('text ', id) AS text", "string(id % 3) AS lang")
     dictionaries = fit_dictionaries(rows, sample_docs=4)
