@@ -33,6 +33,8 @@ SHAPES = {
 RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
 
+_WHOLE_MATCH, _SECRET = 0, 1
+
 # Digests and identifiers: hexadecimal and decimal numbers, UUIDs, ULIDs, integrity and content ids.
 _KNOWN_FORM = re.compile(
     r"(?:0x)?[0-9a-fA-F_/+-]+"
@@ -80,23 +82,15 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         """All secrets, by start and then in the order of ``KINDS``."""
-        spans = [
-            Span(kind, *match.span(1))
-            for kind, (pattern, min_chars) in SHAPES.items()
-            for match in pattern.finditer(text)
-            if len(match[1]) >= min_chars
-        ]
-        if random := list(self._random_runs(text)):
-            covered = bytearray(len(text))
-            for _, start, end in spans:
-                covered[start:end] = b"\1" * (end - start)
-            spans += [span for span in random if 0 in covered[span.start : span.end]]
-        return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+        return self._find(text, _WHOLE_MATCH)
 
     def redact(self, text: str, placeholder: str) -> str | None:
-        """The text with one placeholder for each stretch of secrets; None if it has none."""
+        """The text with one placeholder for each stretch of secrets; None if it has none.
+
+        An assignment keeps its name, which is not confidential.
+        """
         parts, position = [], 0
-        for _, start, end in self.spans(text):
+        for _, start, end in self._find(text, _SECRET):
             if start > position or not parts:
                 parts += [text[position:start], placeholder]
             position = max(position, end)
@@ -106,6 +100,22 @@ class Scanner:
     def _encoding(self):
         return tiktoken_encoding(self._ranks)
 
+    def _find(self, text: str, group: int) -> list[Span]:
+        """The sorted spans of all kinds, where that of a shape is the ``group`` of its match."""
+        matches = [
+            (kind, match)
+            for kind, (pattern, min_chars) in SHAPES.items()
+            for match in pattern.finditer(text)
+            if len(match[_SECRET]) >= min_chars
+        ]
+        spans = [Span(kind, *match.span(group)) for kind, match in matches]
+        if random := list(self._random_runs(text)):
+            covered = bytearray(len(text))
+            for start, end in (match.span(_SECRET) for _, match in matches):
+                covered[start:end] = b"\1" * (end - start)
+            spans += [span for span in random if 0 in covered[span.start : span.end]]
+        return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+
     def _random_runs(self, text: str) -> Iterator[Span]:
         for match in self._candidate.finditer(text):
             run, start = match[0], match.start()
@@ -126,8 +136,8 @@ class Scanner:
 def with_secrets(docs: DataFrame, scanner: Scanner, text: str = "text") -> DataFrame:
     """Add ``secrets``, the spans in each whole text; none for a null or empty one.
 
-    An ``assign`` span covers the assigned value. Spans of different kinds may overlap. Every row is
-    kept, repeated ones too, and nothing is shuffled.
+    An ``assign`` span runs from the keyword to the end of the value. Spans of different kinds may
+    overlap. Every row is kept, repeated ones too, and nothing is shuffled.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"
     scan = per_value(docs.sparkSession, scanner.spans, spans)

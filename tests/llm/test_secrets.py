@@ -30,7 +30,7 @@ def shapes_by_brute_force(text: str) -> list[tuple[str, int, int]]:
         ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -41,19 +41,26 @@ def shapes_by_brute_force(text: str) -> list[tuple[str, int, int]]:
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('🙂 Token" = "0123456789abcdef"', [("assign", 12, 28), ("hex", 12, 28)]),
-        ("password: elevenchars, API_KEY=twelve.chars", [("assign", 31, 43)]),
+        ('🙂 Token" = "0123456789abcdef"', [("assign", 2, 28), ("hex", 12, 28)]),
+        ("password: elevenchars, API_KEY=twelve.chars", [("assign", 23, 43)]),
         ("token=token : abcdefghijklmnop", []),
         ("ſecret=abcdefghijklmnop", []),
         ("AKIA0123456789ABC AKIA0123456789ABCD", [("access", 18, 36)]),
         (f"Bearer {KEY}.", [("random", 7, 31)]),
-        (f"secret={KEY}", [("assign", 7, 31)]),
+        (f"secret={KEY}", [("assign", 0, 31)]),
     ],
 )
 def test_spans_by_hand(scanner, text, expected):
     assert scanner.spans(text) == expected
 
 
+def test_an_assignment_is_reported_whole_and_loses_only_its_value(scanner):
+    # The password is made up for the test.
+    text = "é db_PassWd : 'open.sesame.123' end"
+    assert scanner.spans(text) == [("assign", 5, 30)]
+    assert scanner.redact(text, "***") == "é db_PassWd : '***' end"
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -111,7 +118,7 @@ def test_redaction_changes_only_secrets_and_their_lengths(spark, scanner):
 def test_the_query_reports_base_spans_apart_from_added_ones(spark, tmp_path):
     texts = [None, f'{KEY} token="0123456789abcdef" AKIA0123456789ABCD']
     pq.write_table(pa.table({"doc_id": [0, 1], "text": texts}), tmp_path / "documents.parquet")
-    base = "assign:32:48,hex:32:48,access:50:68"
+    base = "assign:25:48,hex:32:48,access:50:68"
     assert tuples(queries.secret_findings(spark, str(tmp_path))) == [
         (0, 0, 0, 0, sha256(b"").hexdigest(), "", 0),
         (1, 1, 1, 1, sha256(base.encode()).hexdigest(), f"random:0:24,{base}", 1),
