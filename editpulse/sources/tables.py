@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from editpulse.functions.times import HOUR, micros, to_micros
 from editpulse.session import cached
@@ -19,6 +20,11 @@ from editpulse.sources.files import Files
 
 UNPARTITIONED = "0"
 MAX_FOLDERS = 32
+SORT_SETTING = "spark.editpulse.sortBytes"
+
+_DEFAULT_SORT_BYTES = 256 << 20
+_MIN_FILE_ROWS = 100_000
+_BYTES_PER_FIELD = 8
 
 # Some parts of some of a table's data folders, by folder name, the oldest first.
 Folders = dict[str, list[int]]
@@ -173,6 +179,8 @@ class Table:
         """Rewrite those of ``parts`` that changed since they were last sorted, in one step.
 
         Files get consecutive ranges of ``order``: one per part and one more per ``file_rows`` rows.
+        A task sorts one range, so ranges are cut shorter where their rows, uncompressed, would take
+        more than ``spark.editpulse.sortBytes``, down to 100,000 rows each.
         """
         done = self.notes.get("sorted", [])
         held = self._held(parts)
@@ -182,7 +190,7 @@ class Table:
         rows = self._read(unsorted)
         written = self._write(
             rows.withColumn("part", self._part())
-            .repartitionByRange(1 + rows.count() // file_rows, "part", *order)
+            .repartitionByRange(_range_count(rows, file_rows), "part", *order)
             .sortWithinPartitions("part", *order)
         )
         done = [*(self._listing["folders"].keys() & done), *written]
@@ -278,6 +286,19 @@ class Table:
         return max((int(name.removesuffix(".json")) for name in names if name[0] != "_"), default=0)
 
 
+def _range_count(rows: DataFrame, file_rows: int) -> int:
+    """Into how many ranges to sort rows. They are measured, as their files may be far smaller."""
+    lengths = [
+        F.coalesce(F.octet_length(rows[place].cast("string")), F.lit(0))
+        for place, field in enumerate(rows.schema)
+        if not isinstance(field.dataType, (BooleanType, DatetimeType, NumericType))
+    ]
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    limit = int(rows.sparkSession.conf.get(SORT_SETTING, str(_DEFAULT_SORT_BYTES)))
+    return 1 + max(count // file_rows, min((size or 0) // limit, count // _MIN_FILE_ROWS))
+
+
 def _listing_name(version: int) -> str:
     return f"versions/{version:012d}.json"
 

@@ -12,6 +12,7 @@ from editpulse.jobs.archive import Archive
 from editpulse.jobs.corrections import CorrectableStats
 from editpulse.operators.history import sample_and_hold
 from editpulse.plans import ingest
+from editpulse.session import default_settings
 from editpulse.sources.captures import read_captures, write_captures
 from tests import plain_json
 from tests.failures import despite_stops
@@ -137,6 +138,19 @@ def test_compaction_orders_each_day_into_few_files_and_changes_no_event(spark, t
     assert len(set(tmp_path.rglob("*.parquet")) ^ set(files)) == 2
 
 
+def test_compaction_sorts_a_heavy_day_in_several_ranges_but_no_tiny_ones(spark, tmp_path):
+    changes = spark.range(210_000).selectExpr(
+        "id AS seq", "timestamp_seconds(id % 2) AS event_time", "repeat('x', 400) AS meta"
+    )
+    with default_settings(spark, {"spark.editpulse.sortBytes": str(32 << 20)}):
+        stored = Archive(spark, str(tmp_path)).add_changes(changes).compact()
+    files = sorted(pq.read_table(file)["seq"].to_pylist() for file in tmp_path.rglob("*.parquet"))
+    assert stored.events().select("file_name").distinct().count() == len(files) == 3
+    assert max(map(len, files)) < 100_000
+    files.sort(key=lambda seqs: seqs[0] % 2)
+    assert sum(files, []) == [*range(0, 210_000, 2), *range(1, 210_000, 2)]
+
+
 def test_the_compaction_plan_returns_every_event_in_one_file_per_day(spark, awkward_dir):
     rows = table_rows(awkward_dir, "wiki_changes")
     stored = tuples(ingest.archive_compaction(spark, awkward_dir))
