@@ -12,6 +12,9 @@ bucket is capped, yet a group of many near copies does not become a row per pair
    gather there are compared in blocks. This links nearly all of a group in linear work.
 3. Only buckets that still span several groups are searched further, by a lossless test on sketches.
    Where two blocks may hold a link between them, just the documents concerned meet to be compared.
+4. If such a bucket is larger than a block, its documents get new buckets from their rarest shingles
+   first (prefix filtering; Xiao, Wang, Lin and Yu, 2008). That loses no link, and documents that
+   have only a widespread text in common, and too little of it, are never paired.
 """
 
 from collections.abc import Iterator
@@ -20,11 +23,17 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from editpulse.llm.shingles import may_be_similar, parity_sketch, shingle_set, similar_pairs
+from editpulse.llm.shingles import (
+    may_be_similar,
+    parity_sketch,
+    shared_prefix,
+    shingle_set,
+    similar_pairs,
+)
 from editpulse.llm.tasks import map_groups, per_value, with_fields
 from editpulse.llm.tiles import map_tiles, spanning_forest
 from editpulse.operators.graphs import components, relabelled
@@ -35,6 +44,7 @@ _SIGNATURE = "struct<size: bigint, digest: binary, halves: array<bigint>, sketch
 _SHINGLES_PER_STEP = 8192
 _SHINGLES_PER_BLOCK_ROW = 1000
 _ENVOYS = 8
+_IS_MIXED = "min(component) < max(component) AND min(home) < max(home)"
 
 
 @dataclass(frozen=True)
@@ -206,15 +216,24 @@ def _meetings(entries: DataFrame, labelled: DataFrame, sets: DataFrame, rule: Mi
     """A ``block`` per two homes, with the ``id`` of each document that may link to the other."""
     known = materialize(labelled.select("id", "size", "component", "home").distinct())
     placed = lookup(entries, known, ["id", "size"], "inner")
-    mixed = (
+    mixed = materialize(
         placed.groupBy("bucket")
-        .agg(F.expr("min(component) < max(component) AND min(home) < max(home) AS is_mixed"))
+        .agg(
+            F.expr(f"{_IS_MIXED} AS is_mixed"),
+            F.expr(f"count(*) > {rule.block_rows} AS is_crowded"),
+        )
         .where("is_mixed")
     )
+    searched = lookup(placed, mixed.where("NOT is_crowded"), ["bucket"], "left_semi", "id")
+    crowded = mixed.where("is_crowded")
+    if not crowded.isEmpty():
+        members = lookup(entries, crowded, ["bucket"], "left_semi", spread_by="id")
+        crowd = lookup(labelled, members.select("id", "size").distinct(), ["id", "size"], "inner")
+        regrouped = _rare_shingle_buckets(materialize(crowd), rule)
+        searched = searched.select(regrouped.columns).union(regrouped)
     unsettled = materialize(
-        lookup(placed, mixed, ["bucket"], "left_semi", spread_by="id")
-        .groupBy(known.columns)
-        .agg(F.collect_list("bucket").alias("buckets"))
+        searched.groupBy(known.columns)
+        .agg(F.collect_set("bucket").alias("buckets"))
         .join(sets.select("id", "size", "sketch"), ["id", "size"])
     ).select(*known.columns, "sketch", F.explode("buckets").alias("bucket"))
     screen = partial(_possible_partners, rule.min_percent)
@@ -225,6 +244,53 @@ def _meetings(entries: DataFrame, labelled: DataFrame, sets: DataFrame, rule: Mi
     )
 
 
+def _rare_shingle_buckets(crowd: DataFrame, rule: MinHash) -> DataFrame:
+    """Entries of new buckets, such that any two linked documents of ``crowd`` share one.
+
+    Two sets meet under the rarest shingle that they have in common, so neither's rarer shingles
+    count towards their intersection. A document stays out where that leaves too few even for the
+    smallest set there. Buckets are named after their least id, which merges the many nearly equal
+    ones of a shared passage.
+    """
+    labels = ["id", "component", "home"]
+
+    def count_holders(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        shingles, holders = np.unique(np.concatenate(_sets_of(block, rule)), return_counts=True)
+        yield np.full(len(shingles), block["home"][0].as_py()), shingles, holders
+
+    def take_prefixes(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        docs, counts = block.filter(block["id"].is_valid()), block.filter(block["id"].is_null())
+        shared, order = np.unique(counts["shingle"].to_numpy().view(np.uint64), return_index=True)
+        holders = counts["holders"].to_numpy()[order]
+        for doc, members in zip(docs.select(labels).to_pylist(), _sets_of(docs, rule)):
+            prefix, overlaps = shared_prefix(members, shared, holders, rule.min_percent)
+            yield np.broadcast_arrays(*doc.values(), len(members), prefix, overlaps)
+
+    counts = (
+        map_groups(crowd, ["home"], count_holders, ["home", "shingle", "holders"])
+        .withColumn("holders", F.sum("holders").over(Window.partitionBy("shingle")))
+        .where("holders > 1")
+    )
+    blocks = crowd.unionByName(counts, allowMissingColumns=True)
+    prefixes = materialize(
+        map_groups(blocks, ["home"], take_prefixes, [*labels, "size", "shingle", "overlap"])
+    )
+    buckets = (
+        prefixes.groupBy("shingle")
+        .agg(
+            F.min("id").alias("bucket"),
+            F.min("size").alias("smallest"),
+            F.expr(f"{_IS_MIXED} AS is_mixed"),
+        )
+        .where("is_mixed")
+    )
+    return (
+        lookup(prefixes, buckets, ["shingle"], "inner", spread_by="id")
+        .where(f"100 * overlap >= {rule.min_percent} * (size + smallest - overlap)")
+        .select(*labels, "size", "bucket")
+    )
+
+
 def _possible_partners(
     min_percent: int, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
@@ -246,11 +312,12 @@ def _confirmed_groups(blocks: DataFrame, rule: MinHash) -> DataFrame:
 
     def links(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         if len(block) > 1:
-            sets = [
-                shingle_set(text or b"", rule.shingle_words) for text in block["text"].to_pylist()
-            ]
             nodes = block["node"].to_numpy()
-            roots = spanning_forest(nodes, *similar_pairs(sets, rule.min_percent))
+            roots = spanning_forest(nodes, *similar_pairs(_sets_of(block, rule), rule.min_percent))
             yield roots[roots != nodes], nodes[roots != nodes]
 
     return components(materialize(map_groups(blocks, ["block"], links, ["a", "b"])))
+
+
+def _sets_of(block: pa.RecordBatch, rule: MinHash) -> list[np.ndarray]:
+    return [shingle_set(text or b"", rule.shingle_words) for text in block["text"].to_pylist()]

@@ -56,6 +56,23 @@ def similar_pairs(sets: Sequence[np.ndarray], min_percent: int) -> tuple[np.ndar
     return np.nonzero(np.triu(100 * common >= min_percent * union, 1))
 
 
+def shared_prefix(
+    members: np.ndarray, shared: np.ndarray, holders: np.ndarray, min_percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members that can be the rarest one in common with a similar set, rarest first.
+
+    Each comes with the largest intersection that is possible if it is. ``shared`` lists in order
+    the shingles that several sets hold, and ``holders`` says how many do.
+    """
+    places = np.searchsorted(shared, members)
+    places = places[places < len(shared)]
+    places = places[shared[places] == members[: len(places)]]
+    by_rarity = shared[places[np.argsort(holders[places], kind="stable")]]
+    overlaps = np.arange(len(by_rarity), 0, -1)
+    is_enough = 100 * overlaps >= min_percent * len(members)
+    return by_rarity[is_enough], overlaps[is_enough]
+
+
 def parity_sketch(members: np.ndarray) -> bytes:
     """A bitmap of two to four bits per member, in which each member flips the bit it hashes to.
 

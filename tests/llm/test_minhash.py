@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from editpulse.llm import tiles
 from editpulse.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
-from editpulse.llm.shingles import may_be_similar, parity_sketch
+from editpulse.llm.shingles import may_be_similar, parity_sketch, shared_prefix, similar_pairs
 from editpulse.llm.tiles import map_tiles
 from editpulse.session import default_settings
 from tests.helpers import NO_BROADCASTS, tuples
@@ -54,6 +55,26 @@ def test_groups_equal_brute_force_whatever_the_block_size(side_by_side, block_ro
     side_by_side(check)
 
 
+def test_a_crowd_of_loose_copies_is_not_paired_and_keeps_its_few_links(spark, monkeypatch):
+    rng, rule, sequences = random.Random(0), MinHash(block_rows=16), []
+    original = words(rng, 104)
+    for n in range(400):
+        sequences.append(original + words(rng, 12))
+        if n % 10 == 0:
+            sequences.append(sequences[-1][:-2] + words(rng, 2))
+    texts = [" ".join(sequence) for sequence in sequences]
+    dealt, map_groups = [], tiles.map_groups
+
+    def count_and_map(rows, *arguments):
+        dealt.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "map_groups", count_and_map)
+    found = near_duplicate_groups(documents(spark, texts), rule)
+    assert tuples(found) == groups_by_brute_force(texts)
+    assert 0 < sum(dealt) < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long = " ".join(words(random.Random(0), 200_000))
     texts = [long, long + " more", "same", "same", "same", None, None, "same"]
@@ -81,6 +102,20 @@ def test_sketches_pass_every_true_pair_and_stop_distant_ones(size):
     assert possible.tolist() == [True, False]
 
 
+@pytest.mark.parametrize("min_percent", [50, 85, 100])
+def test_similar_sets_meet_in_their_prefixes_with_room_for_their_intersection(min_percent):
+    rng = np.random.default_rng(0)
+    pool = np.sort(rng.integers(0, 2**64, 20, np.uint64))
+    sets = [pool[rng.random(20) < share] for share in np.linspace(0, 1.1, 150)]
+    shared, holders = np.unique(np.concatenate(sets), return_counts=True)
+    prefixes = [dict(zip(*shared_prefix(s, shared, holders, min_percent))) for s in sets]
+    pairs = [(m, n) for m, n in zip(*similar_pairs(sets, min_percent)) if len(sets[m])]
+    assert pairs
+    for m, n in pairs:
+        room = [min(prefixes[m][s], prefixes[n][s]) for s in prefixes[m].keys() & prefixes[n]]
+        assert max(room) >= len(np.intersect1d(sets[m], sets[n]))
+
+
 def test_tiles_are_small_and_bring_each_open_pair_together_once(spark):
     def pairs(tile, left, right, wanted):
         assert len(tile) <= 40
