@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.keys import document_key
 from editpulse.llm.license_texts import TEMPLATES, LicenseTemplate
 from editpulse.operators.skew import lookup
+from editpulse.sources.scratch import materialize
 
 MAX_TEMPLATE_CHARS = 2_000_000
 
@@ -50,8 +51,10 @@ def scan_licenses(
     candidates = _candidates(texts, _template_sets(docs.sparkSession, templates), min_percent)
     sentences = F.sequence(F.lit(0), F.size("cuts") - 2)
     matches = F.flatten(F.transform(sentences, lambda first: _matches_from(first, min_percent)))
+    # Scoring is nearly all of the work. Once its few rows are stored, no lost executor repeats it.
+    scored = materialize(candidates.select("key", F.inline(matches)))
     found = (
-        _closest(candidates.select("key", F.inline(matches)))
+        _closest(scored)
         .groupBy("key")
         .agg(
             F.expr("min(struct(-common, -dice, license, dice)) AS best"),
